@@ -1,0 +1,35 @@
+"""The declared schemas of the files that arrive. A stream never infers one."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from lendlens import loans
+from lendlens.loans import LOAN_TO_VALUE, OUTCOME, PROBABILITY
+
+
+def _columns(names: Iterable[str], kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
+
+
+_FEATURE_CODES = [name for name in loans.CODES if name not in loans.NON_FEATURE_CODES]
+_DERIVED_FEATURES = [*(f"log_{name}" for name in loans.LOG_MEASURES), LOAN_TO_VALUE]
+
+# Register files have more columns; those that are not declared are never read.
+APPLICATIONS = f"{loans.APPLICATION_ID} bigint, {_columns(loans.KEPT_COLUMNS, 'string')}"
+
+UPLOAD_REQUESTS = "upload_id bigint, received_at timestamp, kind string, file_name string"
+
+UPLOAD_ROWS = ", ".join(
+    [
+        f"row_id bigint, upload_id bigint, {OUTCOME} int",
+        _columns(loans.MEASURES, "double"),
+        _columns([*_FEATURE_CODES, loans.HAS_CO_APPLICANT], "string"),
+        _columns(_DERIVED_FEATURES, "double"),
+    ]
+)
+
+SCORED_LOANS = (
+    f"score_id bigint, batch_id bigint, {OUTCOME} int,"
+    f" loan_purpose string, occupancy_type string, {PROBABILITY} double"
+)
