@@ -8,7 +8,6 @@ are sorted independently and then stitched together from their totals.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,7 +22,8 @@ from lendlens.sources.scratch import checkpoint
 MAX_RANGES = 20_000
 
 # Ranges are hashed to tasks, and several small ranges per task even out the load.
-_RANGES_PER_SORT = 4
+_RANGES_PER_TASK = 3
+_MAX_ROWS_PER_RANGE = 2_000_000
 _RANGE = "_range"
 
 
@@ -146,6 +146,7 @@ def _in_ranges(table: SizedTable, order: Sequence[Column | str]) -> DataFrame:
     The numbers are stored with the rows, so every reader, including a task that is run again,
     finds a row in the same range.
     """
-    n_ranges = math.ceil(table.max_rows / rows_per_sort(table.rows.sparkSession))
-    ranged = table.rows.repartitionByRange(min(_RANGES_PER_SORT * n_ranges, MAX_RANGES), *order)
+    n_tasks = int(table.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = max(_RANGES_PER_TASK * n_tasks, table.max_rows // _MAX_ROWS_PER_RANGE)
+    ranged = table.rows.repartitionByRange(min(n_ranges, MAX_RANGES), *order)
     return checkpoint(ranged.withColumn(_RANGE, F.spark_partition_id()))

@@ -26,6 +26,11 @@ def finite(number: str) -> str:
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
+def is_probability(number: str) -> str:
+    """Whether it lies from 0 to 1. DuckDB answers a bare range from file statistics, which omit NaN."""
+    return f"(isfinite({number}) AND {number} BETWEEN 0 AND 1)"
+
+
 def decimal(text: str) -> str:
     """The text as a number, or null unless it is a finite ASCII decimal."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"

@@ -1,16 +1,17 @@
 """The metrics of the candidate models, stated in DuckDB SQL."""
 
+from lendlens.plans.common_sql import is_probability
 from lendlens.plans.evaluation_sql import curve, ranking_metrics
 
-USABLE_SCORES = """(
+USABLE_SCORES = f"""(
     SELECT DISTINCT score_id, model_name, fold, probability AS p, loan_approved AS y
     FROM candidate_scores JOIN scored_loans USING (score_id)
-    WHERE probability BETWEEN 0 AND 1 AND loan_approved IN (0, 1))"""
+    WHERE {is_probability("probability")} AND loan_approved IN (0, 1))"""
 
-ATTACHED_SCORES = """
+ATTACHED_SCORES = f"""
 SELECT score_id,
     CASE WHEN batch_id IS NULL THEN 'no_loan' WHEN model_name IS NULL THEN 'no_score'
-        WHEN c.probability BETWEEN 0 AND 1 THEN 'ok' ELSE 'bad_score' END AS status,
+        WHEN {is_probability("c.probability")} THEN 'ok' ELSE 'bad_score' END AS status,
     batch_id, loan_approved, if(status = 'ok', c.probability, NULL) AS probability,
     CASE status WHEN 'ok' THEN (c.probability >= 0.65)::INT WHEN 'bad_score' THEN 0 END
         AS predicted_label

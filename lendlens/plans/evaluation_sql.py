@@ -1,12 +1,12 @@
 """The metrics of the model in service, stated in DuckDB SQL."""
 
-from lendlens.plans.common_sql import decision, finite, log_loss, ratio
+from lendlens.plans.common_sql import decision, finite, is_probability, log_loss, ratio
 
 _LOG = f"""(
     SELECT batch_id, coalesce(county_code, '(none)') AS county, 0 AS pooled, loan_approved AS y,
         predicted_probability_approved AS p, {decision("p")} AS decision
     FROM scored_loans)"""
-_EVALUATED = f"(FROM {_LOG} WHERE y IN (0, 1) AND p BETWEEN 0 AND 1)"
+_EVALUATED = f"(FROM {_LOG} WHERE y IN (0, 1) AND {is_probability('p')})"
 
 
 def ranking_metrics(rows: str, by: str) -> str:

@@ -7,6 +7,7 @@ import pytest
 
 from lendlens.session import BROADCAST_BYTES, ROWS_PER_SORT, build_session
 from tests.helpers import settings
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,10 +37,15 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory):
+    return write_odd_tables(tiny_dir, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make even small tables take the paths meant for large ones: split sorts and salted joins."""
-    with settings(spark, {ROWS_PER_SORT: "20", BROADCAST_BYTES: "0"}):
+    with settings(spark, {ROWS_PER_SORT: "0", BROADCAST_BYTES: "0"}):
         yield
 
 

@@ -104,3 +104,8 @@ every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__nam
 @every_job
 def test_on_the_sample_tables(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, STATEMENTS[job])
+
+
+@every_job
+def test_on_odd_tables_treated_as_huge(spark, odd_dir, as_if_huge, job):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
