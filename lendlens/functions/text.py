@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import string
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendlens.functions.numeric import finite
-
 # Every character with the Unicode White_Space property. Spark's plain trim removes spaces only.
 _ASCII_SPACE = "\t\n\v\f\r "
 _OTHER_SPACE = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -21,8 +21,7 @@ _WHOLE = r"\A[+-]?+[0-9]{1,18}+\z"
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
     # Trimming takes time in proportion to the character set, and nearly all cells are ASCII.
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.btrim(text, F.when(is_ascii, _ASCII_SPACE).otherwise(WHITE_SPACE))
+    return F.btrim(text, F.when(_is_ascii(text), _ASCII_SPACE).otherwise(WHITE_SPACE))
 
 
 def null_if_in(value: Column, tokens: Iterable[object]) -> Column:
@@ -43,7 +42,8 @@ def parse_decimal(text: Column) -> Column:
 
     A bare cast is too lenient: it accepts ``1d``, ``0x1p3``, ``inf``, ``nan`` and padding.
     """
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    # The remainder keeps a finite number and turns an overflow into NaN, with only one cast.
+    return F.when(text.rlike(_DECIMAL), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def is_whole_number(text: Column) -> Column:
@@ -58,4 +58,11 @@ def standard_name(name: str) -> str:
 
 def standard_name_of(name: Column) -> Column:
     """``standard_name`` for names that are data, such as the fields of header lines."""
-    return F.translate(F.lower(strip(name)), "- ", "__")
+    # The first call of lower makes each executor spend seconds on loading Unicode case tables.
+    ascii_lower = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    lower = F.when(_is_ascii(name), ascii_lower).otherwise(F.lower(name))
+    return F.translate(F.btrim(lower, F.lit(WHITE_SPACE)), "- ", "__")
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)

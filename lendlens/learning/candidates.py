@@ -6,24 +6,24 @@ import random
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import Binarizer, ElementwiseProduct, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.learning.encoding import COMPACT_VECTOR, WIDE_VECTOR, Encoding
-from lendlens.learning.stages import RandomCuts
 from lendlens.operators.sampling import repeat_rows
 
 
 @dataclass(frozen=True)
 class Candidate(ABC):
-    """A classifier with fixed settings. Its family is the part of ``name`` before any underscore."""
+    """A classifier with fixed settings. ``name`` gives its family up to the first underscore."""
 
     name: str
 
@@ -76,7 +76,7 @@ class RandomForest(Candidate):
     n_trees: int = 30
 
     def fit(self, rows: DataFrame, encoding: Encoding, seed: int) -> list[Transformer]:
-        return [self._learner(seed).fit(rows)]
+        return [_fit(self._learner(seed), rows)]
 
     def _learner(self, seed: int, inputs: str | None = None) -> RandomForestClassifier:
         return RandomForestClassifier(
@@ -101,15 +101,19 @@ class ExtraTrees(RandomForest):
     cuts_per_input: int = 6
 
     def fit(self, rows: DataFrame, encoding: Encoding, seed: int) -> list[Transformer]:
-        draws = random.Random(seed)
-        cuts = [
-            [slot, draws.uniform(low, high)]
-            for slot, (low, high) in enumerate(encoding.compact_ranges())
-            for _ in range(self.cuts_per_input)
+        draws, ranges = random.Random(seed), encoding.compact_ranges() * self.cuts_per_input
+        cuts = [draws.uniform(low, high) or 1.0 for low, high in ranges]
+        repeated, ratios, sides = (f"_{s}_{self.name}" for s in ("repeated", "ratios", "sides"))
+        # An input lies beyond its cut, as seen from zero, if their ratio exceeds 1.
+        cutting = [
+            VectorAssembler(inputCols=[self.inputs] * self.cuts_per_input, outputCol=repeated),
+            ElementwiseProduct(
+                scalingVec=[1 / cut for cut in cuts], inputCol=repeated, outputCol=ratios
+            ),
+            Binarizer(threshold=1.0, inputCol=ratios, outputCol=sides),
         ]
-        cutter = RandomCuts(cuts=cuts, inputCol=self.inputs, outputCol=f"_cuts_{self.name}")
-        learner = self._learner(seed, cutter.getOutputCol()).setBootstrap(False).setMaxBins(2)
-        return [cutter, learner.fit(cutter.transform(rows))]
+        learner = self._learner(seed, sides).setBootstrap(False).setMaxBins(2)
+        return [*cutting, _fit(learner, PipelineModel(cutting).transform(rows))]
 
 
 @dataclass(frozen=True)
@@ -126,7 +130,7 @@ class NeuralNet(Candidate):
             seed=seed,
             **self._columns(),
         )
-        return [learner.fit(repeat_rows(rows, F.col("copies")))]
+        return [_fit(learner, repeat_rows(rows, F.col("copies")))]
 
 
 @dataclass(frozen=True)
@@ -146,7 +150,18 @@ class Linear(Candidate):
             weightCol="weight",
             **self._columns(),
         )
-        return [learner.fit(rows)]
+        return [_fit(learner, rows)]
+
+
+def _fit(learner: Estimator, rows: DataFrame) -> Transformer:
+    """Fit, and drop the training summary.
+
+    The summary refers to the session and travels with the model into every scoring task. In Spark
+    4.1 that fails with "Task not serializable" once anything in the session has used ``observe``.
+    """
+    model = learner.fit(rows)
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 # One model of each family, and a second of the family that usually wins.

@@ -10,7 +10,7 @@ from itertools import zip_longest
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.names import quoted
@@ -53,7 +53,8 @@ def feature_statistics(df: DataFrame, roles: Roles, label: str | None = None) ->
     ]
     if label:
         figures.append(F.count_if(F.col(label) == 1).alias("n_positive"))
-    totals = cells(df, roles, [label] if label else []).groupBy("position", "category").agg(*figures)
+    values = cells(df, roles, [label] if label else [])
+    totals = values.groupBy("position", "category").agg(*figures)
     named = name_columns(totals, roles).where(roles.is_numeric() | F.isnotnull("category"))
     return named.fillna("", ["category"])
 
@@ -109,7 +110,7 @@ class Encoding:
         return [(-2.0, 2.0)] * len(self.scales) + [(min(w), max(w)) for w in weights]
 
     def stages(self, spark: SparkSession) -> list[Transformer]:
-        """Spark ML stages that add both vectors. They are fitted on the known codes, not on rows."""
+        """Spark ML stages that add both vectors, fitted on the known codes rather than on rows."""
         scaled = [f"_scaled_{i}" for i in range(len(self.scales))]
         texts, indexes, weights, flags = (
             [f"_{kind}_{i}" for i in range(len(self.evidence))]

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from lendlens.sources.scratch import checkpoint
 
 FOLD = "fold"
 _PROBABILITY = "_probability"
+_BINS_PER_UNIT = 20
 
 # Learners make hundreds of passes. Below the first size a task costs more to start than to run;
 # above the second its cached rows grow unwieldy.
@@ -33,7 +37,7 @@ _MAX_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class Problem:
-    """What to learn: ``label`` from all other columns but ``key``, and from those ``derive`` adds."""
+    """What to learn: ``label`` from the other columns but ``key``, and those ``derive`` adds."""
 
     key: str
     label: str
@@ -45,32 +49,32 @@ class Problem:
 class Members:
     """Candidates fitted on the same rows, behind one shared preparation.
 
-    They learn on balanced classes, so the log-odds of the true class ratio are added back to give
-    probabilities that mean what they say. If the rows lacked one of the outcomes there was nothing
-    to learn, ``fitted`` is empty, and every member predicts that ratio.
+    They learn on balanced classes, so each gets an offset on its log-odds that restores the true
+    class ratio. If the rows lacked one of the outcomes there was nothing to learn: ``fitted`` is
+    empty, and the offsets alone predict that ratio.
     """
 
-    candidates: Sequence[Candidate]
-    prior_log_odds: float
+    offsets: Mapping[str, float]
     preparation: Sequence[Transformer] = ()
     fitted: Mapping[Candidate, Sequence[Transformer]] = field(default_factory=dict)
 
     def log_odds(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, and each member's log-odds under its name."""
-        own = {candidate: log_odds_of(candidate.output) for candidate in self.fitted}
+        own = {candidate.name: log_odds_of(candidate.output) for candidate in self.fitted}
         scores = [
-            (own.get(candidate, F.lit(0.0)) + self.prior_log_odds).alias(candidate.name)
-            for candidate in self.candidates
+            (own.get(name, F.lit(0.0)) + offset).alias(name)
+            for name, offset in self.offsets.items()
         ]
         return PipelineModel(self._stages(list(self.fitted))).transform(rows).select(*keep, *scores)
 
     def model(self, blend: LogisticFit) -> PipelineModel:
         """A model that can be saved: a weighted sum of the log-odds of the members named."""
         used = [candidate for candidate in self.fitted if candidate.name in blend.weights]
+        offset = sum(weight * self.offsets[name] for name, weight in blend.weights.items())
         last = Blend(
             inputCols=[candidate.output for candidate in used],
             weights=[blend.weights[candidate.name] for candidate in used],
-            intercept=blend.intercept + self.prior_log_odds * sum(blend.weights.values()),
+            intercept=blend.intercept + offset,
             outputCol=_PROBABILITY,
         )
         return PipelineModel([*self._stages(used), last])
@@ -79,6 +83,16 @@ class Members:
         return [*self.preparation, *(stage for member in used for stage in self.fitted[member])]
 
 
+@dataclass(frozen=True)
+class _TrainingSet:
+    """Stored, encoded rows and their class sizes. With one class only, nothing is encoded."""
+
+    rows: DataFrame
+    sizes: Mapping[int, int]
+    encoding: Encoding | None = None
+    preparation: Sequence[Transformer] = ()
+
+
 def alone(name: str) -> LogisticFit:
     """The blend that consists of a single member."""
     return LogisticFit(0.0, {name: 1.0})
@@ -115,20 +129,23 @@ def fit_members(
 ) -> list[Members]:
     """Fit every candidate on every subset, each with an encoding and class balance of its own."""
     spark = subsets[0].sparkSession
-    encoded = run_concurrently(
-        spark, [partial(_encode, rows, problem, candidates) for rows in subsets]
-    )
+    sets = run_concurrently(spark, [partial(_encode, df, problem, candidates) for df in subsets])
     fits = {
-        (at, candidate): partial(candidate.fit, rows, encoding, problem.seed)
+        (at, candidate): partial(candidate.fit, data.rows, data.encoding, problem.seed)
         for candidate in candidates
-        for at, (_, encoding, rows) in enumerate(encoded)
-        if encoding
+        for at, data in enumerate(sets)
+        if data.encoding
     }
     stages = dict(zip(fits, run_concurrently(spark, fits.values())))
-    return [
-        replace(members, fitted={c: stages[at, c] for c in candidates if (at, c) in stages})
-        for at, (members, _, _) in enumerate(encoded)
-    ]
+
+    def assemble(at: int, data: _TrainingSet) -> Members:
+        if data.encoding is None:
+            prior = smoothed_log_odds(data.sizes.get(1, 0), data.sizes.get(0, 0))
+            return Members({candidate.name: prior for candidate in candidates})
+        fitted = {candidate: stages[at, candidate] for candidate in candidates}
+        return Members(_offsets(data, fitted), data.preparation, fitted)
+
+    return run_concurrently(spark, [partial(assemble, at, data) for at, data in enumerate(sets)])
 
 
 def other_folds(rows: DataFrame, n_folds: int) -> list[DataFrame]:
@@ -157,21 +174,37 @@ def cross_validate(
     return score_out_of_fold(rows, problem, by_fold)
 
 
-def _encode(
-    rows: DataFrame, problem: Problem, candidates: Sequence[Candidate]
-) -> tuple[Members, Encoding | None, DataFrame]:
+def _encode(rows: DataFrame, problem: Problem, candidates: Sequence[Candidate]) -> _TrainingSet:
     key, label = problem.key, problem.label
     sizes = class_sizes(rows, label)
-    members = Members(candidates, smoothed_log_odds(sizes.get(1, 0), sizes.get(0, 0)))
     if len(sizes) < 2:
-        return members, None, rows
+        return _TrainingSet(rows, sizes)
     derived = PipelineModel(list(problem.derive)).transform(rows)
     encoding = Encoding.fit(derived, Roles.of(derived, without=[key, label]), label, sizes)
     stages = encoding.stages(rows.sparkSession)
-    encoded = PipelineModel(stages).transform(derived).select(
+    columns = [
         F.col(label).cast("double").alias("label"),
         class_weight(label, sizes).alias("weight"),
         balancing_copies(key, label, sizes, problem.seed).alias("copies"),
         *sorted({candidate.inputs for candidate in candidates}),
-    )
-    return replace(members, preparation=[*problem.derive, *stages]), encoding, checkpoint(encoded)
+    ]
+    encoded = checkpoint(PipelineModel(stages).transform(derived).select(columns))
+    return _TrainingSet(encoded, sizes, encoding, [*problem.derive, *stages])
+
+
+def _offsets(
+    data: _TrainingSet, fitted: Mapping[Candidate, Sequence[Transformer]]
+) -> dict[str, float]:
+    """The shift of each member's log-odds at which its mean probability is the true rate.
+
+    One pass gives a histogram of the log-odds, a few hundred bins per member, to solve it on.
+    """
+    scored = PipelineModel([stage for own in fitted.values() for stage in own]).transform(data.rows)
+    bins = [F.rint(log_odds_of(c.output) * _BINS_PER_UNIT).alias(c.name) for c in fitted]
+    counts = scored.unpivot([], bins, "name", "bin").groupBy("name", "bin").count().collect()
+    offsets, trials = {}, np.linspace(-25, 25, 2501)
+    for name, rows in groupby(sorted(counts), itemgetter(0)):
+        _, centers, n_rows = map(np.array, zip(*rows))
+        positives = n_rows @ (1 / (1 + np.exp(-np.add.outer(centers / _BINS_PER_UNIT, trials))))
+        offsets[name] = float(np.interp(data.sizes[1], positives, trials))
+    return {candidate.name: offsets[candidate.name] for candidate in fitted}

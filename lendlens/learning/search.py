@@ -37,7 +37,7 @@ STACK_PENALTY = 0.001
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The winner's name, the winner fitted on all rows, and every model's cross-validated metrics."""
+    """The winner's name, the winner fitted on all rows, and the cross-validated metrics."""
 
     leader: str
     model: PipelineModel
@@ -52,7 +52,8 @@ def search_models(
     A stack's combiner learns from out-of-fold scores only, and is itself judged out of fold.
     """
     rows = _with_folds(df, problem, n_folds)
-    *by_fold, final = fit_members([*other_folds(rows, n_folds), rows.drop(FOLD)], problem, candidates)
+    subsets = [*other_folds(rows, n_folds), rows.drop(FOLD)]
+    *by_fold, final = fit_members(subsets, problem, candidates)
     scores = score_out_of_fold(rows, problem, by_fold)
     names = [candidate.name for candidate in candidates]
     singles = _metrics(scores, problem, {name: F.col(name) for name in names})

@@ -5,9 +5,9 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,23 +26,6 @@ class SavedStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**settings)
 
 
-class RandomCuts(SavedStage, HasInputCol, HasOutputCol):
-    """Turns a vector into 0/1 answers to questions of the form "is this slot above this cut?"."""
-
-    cuts = Param(Params._dummy(), "cuts", "pairs of a slot and a cut point")
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        cuts = self.getOrDefault(self.cuts)
-        slots = ", ".join(str(slot) for slot, _ in cuts)
-        points = ", ".join(f"{point!r}D" for _, point in cuts)
-        answers = F.expr(f"zip_with(array({slots}), array({points}), (s, p) -> double(_x[s] > p))")
-        return (
-            dataset.withColumn("_x", vector_to_array(F.col(self.getInputCol())))
-            .withColumn(self.getOutputCol(), array_to_vector(answers))
-            .drop("_x")
-        )
-
-
 class Blend(SavedStage, HasInputCols, HasOutputCol):
     """Turns the class probabilities of any number of classifiers into one probability."""
 

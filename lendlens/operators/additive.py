@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import add, attrgetter
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -18,6 +20,10 @@ from lendlens.functions.scores import sigmoid
 from lendlens.operators.columns import columns_of_type, text_columns
 from lendlens.operators.joins import lookup, row_bytes
 
+# Spark searches a literal map entry by entry, which beats a join only while the map is short.
+_MAX_INLINED_TERMS = 64
+_FEATURE = attrgetter("feature")
+
 
 def usable_models(listing: DataFrame) -> DataFrame:
     """The entries of a model folder's listing that are files and not hidden, newest first."""
@@ -30,13 +36,13 @@ class AdditiveModels:
     """One or more exported models, prepared for rows with certain columns.
 
     A numeric term adds ``weight * (x - center)``; a category term adds ``weight`` if the row has
-    that code. Missing numbers, unseen codes and absent columns add nothing. Numeric terms, at most
-    one per model and column, become expressions. Category terms stay in a table and are joined.
+    that code. Missing numbers, unseen codes and absent columns add nothing. Features with few terms
+    become plain expressions. Those with many, such as the county, stay in the table and are joined.
     """
 
     intercepts: Mapping[int, float]
-    slopes: Mapping[tuple[int, str], tuple[float, float]]
-    lookup_bytes: Mapping[str, int]
+    inlined: Sequence[Row]
+    joined_bytes: Mapping[str, int]
     terms: DataFrame
 
     @classmethod
@@ -44,45 +50,49 @@ class AdditiveModels:
         cls, intercepts: Mapping[int, float], terms: DataFrame, like: DataFrame
     ) -> AdditiveModels:
         """Pick from ``terms`` what the models named in ``intercepts`` need to score ``like``."""
-        feature, is_slope = F.col("feature"), F.isnull("category")
-        fits = F.when(is_slope, feature.isin(columns_of_type(like, DoubleType))).otherwise(
-            feature.isin(text_columns(like))
-        )
-        terms = terms.where(F.col("model_id").isin(list(intercepts)))
-        overview = terms.where(fits).groupBy("model_id", feature, is_slope).agg(
-            F.first("center"), F.first("weight"), F.sum(row_bytes(terms))
+        feature = F.col("feature")
+        fits = F.when(F.isnull("category"), feature.isin(columns_of_type(like, DoubleType)))
+        terms = terms.where(
+            F.col("model_id").isin(list(intercepts))
+            & fits.otherwise(feature.isin(text_columns(like)))
+            & finite(F.col("weight")).isNotNull()
         )
-        slopes, lookup_bytes = {}, defaultdict(int)
-        for model_id, name, numeric, center, weight, n_bytes in sorted(overview.collect()):
-            if numeric:
-                slopes[model_id, name] = (center, weight)
-            else:
-                lookup_bytes[name] += n_bytes * len(intercepts)
-        return cls(intercepts, slopes, dict(lookup_bytes), terms.where(~is_slope))
+        # At most one row per column of ``like``.
+        sizes = terms.groupBy(feature).agg(F.count("*"), F.sum(row_bytes(terms))).collect()
+        limit = _MAX_INLINED_TERMS * len(intercepts)
+        joined_bytes = {name: size for name, n_terms, size in sorted(sizes) if n_terms > limit}
+        inlined = terms.where(~feature.isin(list(joined_bytes))).collect()
+        return cls(intercepts, inlined, joined_bytes, terms)
 
     def score(self, rows: DataFrame, outputs: Mapping[int, str]) -> DataFrame:
         """Add each model's probability, under the name that ``outputs`` gives for its id."""
-        joined, log_odds = rows, {model: self._numeric_part(model) for model in outputs}
-        for position, (name, n_bytes) in enumerate(self.lookup_bytes.items()):
+        joined, addends = rows, {model: list(self._inlined_addends(model)) for model in outputs}
+        for position, (name, n_bytes) in enumerate(self.joined_bytes.items()):
             weights = {model: f"_weight_{position}_{i}" for i, model in enumerate(outputs)}
             joined = lookup(joined, self._weights(name, weights), [name], table_bytes=n_bytes)
             for model, weight in weights.items():
-                log_odds[model] += F.coalesce(weight, F.lit(0.0))
-        probabilities = [sigmoid(log_odds[model]).alias(name) for model, name in outputs.items()]
+                addends[model].append(F.col(weight))
+        probabilities = [
+            sigmoid(reduce(add, map(F.zeroifnull, addends[model]))).alias(name)
+            for model, name in outputs.items()
+        ]
         kept = [column(name) for name in rows.columns if name not in outputs.values()]
         return joined.select(*kept, *probabilities)
 
-    def _numeric_part(self, model: int) -> Column:
-        intercept = self.intercepts[model]
-        total = F.lit(intercept if intercept is not None and math.isfinite(intercept) else 0.0)
-        for (owner, name), (center, weight) in self.slopes.items():
-            if owner == model:
-                total += F.coalesce(finite((column(name) - center) * weight), F.lit(0.0))
-        return total
+    def _inlined_addends(self, model: int) -> Iterator[Column]:
+        yield finite(F.lit(self.intercepts[model]).cast("double"))
+        own = sorted((term for term in self.inlined if term.model_id == model), key=_FEATURE)
+        for feature, group in groupby(own, _FEATURE):
+            terms = list(group)
+            if terms[0].category is None:
+                yield finite((column(feature) - terms[0].center) * terms[0].weight)
+            else:
+                weights = json.dumps({term.category: term.weight for term in terms})
+                yield F.from_json(F.lit(weights), "map<string, double>")[column(feature)]
 
     def _weights(self, feature: str, names: Mapping[int, str]) -> DataFrame:
         terms = self.terms.where(F.col("feature") == feature)
-        code, weight = F.col("category").alias(feature), finite(F.col("weight"))
+        code, weight = F.col("category").alias(feature), F.col("weight")
         if len(self.intercepts) == 1:
             return terms.select(code, *[weight.alias(name) for name in names.values()])
         return terms.groupBy(code).agg(

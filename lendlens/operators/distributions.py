@@ -20,6 +20,7 @@ from lendlens.functions.numeric import finite
 from lendlens.functions.text import null_if_in
 from lendlens.operators.columns import Roles
 from lendlens.operators.ordered import SizedTable
+from lendlens.sources.tables import literal_table
 
 # A wide table is read in slices of columns. Parquet still reads each column once, and every
 # slice stays narrow enough for Spark to compile it into one loop.
@@ -60,8 +61,8 @@ def count_values(
     ``counts`` replaces ``n`` by one count for each named condition on the rows of ``df``.
     """
     conditions = dict(counts or {"n": F.lit(True)})
-    values = cells(df.withColumns({f"_{n}": c for n, c in conditions.items()}), roles,
-                   [*by, *[f"_{name}" for name in conditions]])
+    flags = {f"_{name}": condition for name, condition in conditions.items()}
+    values = cells(df.withColumns(flags), roles, [*by, *flags])
     if blanks:
         values = values.withColumn("category", null_if_in(F.col("category"), blanks))
     totals = [F.count_if(f"_{name}").alias(name) for name in conditions]
@@ -90,7 +91,13 @@ class Distributions:
         counts: Mapping[str, Column] | None = None,
     ) -> Distributions:
         """Count the values of ``df`` now, as ``count_values`` does."""
-        return cls(SizedTable.measure(count_values(df, roles, by, counts)), roles, tuple(by))
+        table = SizedTable.measure(count_values(df, roles, by, counts))
+        if table.max_rows == 0 and not by:
+            # A table without rows still has columns, and their statistics are to be reported.
+            zeros = [(name, None, None, *[0] * len(counts or ["n"])) for name in roles.numeric]
+            rows = literal_table(df.sparkSession, zeros, table.rows.schema.toNullable().toDDL())
+            table = SizedTable(rows, len(zeros), stored=True)
+        return cls(table, roles, tuple(by))
 
     @property
     def rows(self) -> DataFrame:

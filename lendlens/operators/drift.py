@@ -119,7 +119,8 @@ def _paired_wasserstein(counts: Distributions) -> DataFrame:
     )
     gap = F.expr("abs(baseline_before / baseline_total - current_before / current_total)")
     area = F.zeroifnull(F.sum(gap * F.expr("number - number_before")))
-    variance = F.expr("sum(baseline / baseline_total * pow(number - sum_total / baseline_total, 2))")
+    deviation = F.expr("number - sum_total / baseline_total")
+    variance = F.sum(F.expr("baseline / baseline_total") * deviation**2)
     return _per_pair(steps.rows, counts.keys, _scaled(area, variance))
 
 
@@ -165,23 +166,22 @@ def _shared_wasserstein(counts: Distributions) -> DataFrame:
     stretches = _with_starts(_with_ends(counts.table, family, group), counts.keys)
     rows = _with_crossings(stretches, family, group).where("NOT is_baseline")
 
-    def excess(left: str, right: str) -> Column:
-        return F.expr(f"{right}.integral - {left}.integral - level * ({right}.x - {left}.x)")
-
-    # The limit is mathematically idle, but keeps equal distributions at exactly zero.
-    limit = F.expr("(level - start.share) * (crossing.x - start.x)")
-    below = F.greatest(F.least(-excess("start", "crossing"), limit), F.lit(0.0))
-    above = F.greatest(excess("crossing", "end"), F.lit(0.0))
+    below = F.expr("level * (crossing - start) - (crossing_integral - start_integral)")
+    above = F.expr("integral - crossing_integral - level * (number - crossing)")
     beyond = F.expr("if(n_before + n = n_total, baseline_beyond, 0)")
+    # Mathematically these limits never bind. They keep equal distributions at exactly zero.
+    below = F.least(below, F.expr("(level - start_share) * (crossing - start)"))
+    above = F.least(above, F.expr("(share - level) * (number - crossing)"))
+    area = sum(F.greatest(part, F.lit(0.0)) for part in (below, above, beyond))
     return rows.groupBy(*counts.keys).agg(
         F.max("baseline_total").alias("n_baseline"),
         F.sum("n").alias("n_current"),
-        _scaled(F.sum(below + above + beyond), F.expr("max(squares_total / baseline_total)")),
+        _scaled(F.sum(area), F.expr("max(squares_total / baseline_total)")),
     )
 
 
 def _with_ends(table: SizedTable, family: Sequence[str], group: str) -> SizedTable:
-    """Walk all groups' values together, noting F and its integral at each as ``end``."""
+    """Walk all groups' values together, noting at each F as ``share``, and F's ``integral``."""
     weighted = table.rows.selectExpr(
         "*", "if(is_baseline, n, 0) AS baseline", "if(is_baseline, number * n, 0) AS mass"
     )
@@ -191,31 +191,30 @@ def _with_ends(table: SizedTable, family: Sequence[str], group: str) -> SizedTab
         walked.rows.where("baseline_total > 0").selectExpr(
             *table.rows.columns,
             "baseline_total",
-            """named_struct(
-                'x', number,
-                'share', baseline_before / baseline_total,
-                'integral', (number * baseline_before - mass_before) / baseline_total
-            ) AS end""",
+            "baseline_before / baseline_total AS share",
+            "(number * baseline_before - mass_before) / baseline_total AS integral",
             """if(
                 baseline_before = baseline_total,
                 0,
-                (mass_total - mass_before - number * (baseline_total - baseline_before))
+                mass_total - mass_before - number * (baseline_total - baseline_before)
             ) / baseline_total AS baseline_beyond""",
         )
     )
 
 
 def _with_starts(table: SizedTable, keys: Sequence[str]) -> SizedTable:
-    """Walk each group alone, noting its previous point as ``start`` and its ``level`` there."""
+    """Walk each group alone, noting its previous value as ``start``, and its ``level`` there."""
     weighted = table.with_rows(table.rows.withColumn("sum", F.expr("number * n")))
-    walked = accumulate(weighted, keys, ["number"], ["n", "sum"], maxima=["end"])
+    walked = accumulate(weighted, keys, ["number"], ["n", "sum"], ["number", "share", "integral"])
     return walked.with_rows(
         walked.rows.selectExpr(
             *table.rows.columns,
             "n_before",
             "n_total",
-            "end_before AS start",
             "n_before / n_total AS level",
+            "number_before AS start",
+            "share_before AS start_share",
+            "integral_before AS start_integral",
             "if(is_baseline, n * pow(number - sum_total / n_total, 2), 0) AS squares",
         )
     )
@@ -223,7 +222,13 @@ def _with_starts(table: SizedTable, keys: Sequence[str]) -> SizedTable:
 
 def _with_crossings(table: SizedTable, family: Sequence[str], group: str) -> DataFrame:
     """Walk all groups' levels together, noting where F first exceeds each as ``crossing``."""
-    marked = table.with_rows(table.rows.withColumn("step", F.expr("if(is_baseline, end, null)")))
+    steps = table.rows.selectExpr(
+        "*", "if(is_baseline, number, null) AS step", "if(is_baseline, integral, null) AS rise"
+    )
     order = ["level", ~F.col("is_baseline"), group]
-    walked = accumulate(marked, family, order, ["squares"], maxima=["step"])
-    return walked.rows.withColumn("crossing", F.least(F.greatest("step_before", "start"), "end"))
+    walked = accumulate(table.with_rows(steps), family, order, ["squares"], ["step", "rise"])
+    return walked.rows.selectExpr(
+        "*",
+        "least(greatest(step_before, start), number) AS crossing",
+        "least(greatest(rise_before, start_integral), integral) AS crossing_integral",
+    )

@@ -48,13 +48,15 @@ def estimate_drift(
 
 def _count_on_grid(df: DataFrame, roles: Roles, grids: DataFrame, by: Sequence[str]) -> DataFrame:
     center, scale = F.col("center"), F.col("scale")
-    cell = F.rint(F.asinh((F.col("number") - center) / scale) / _CELL_WIDTH)
+    deviation = (F.col("number") - center) / scale
+    cell = F.signum(deviation) * F.rint(F.log1p(F.abs(deviation)) / _CELL_WIDTH)
+    snapped = center + scale * F.signum("cell") * F.expm1(F.abs("cell") * _CELL_WIDTH)
     values = name_columns(cells(df, roles, by).where(F.isnotnull("number")), roles)
     return (
         # One row per column.
         values.join(F.broadcast(grids), "column_name")
         .groupBy(*by, "column_name", center, scale, cell.alias("cell"))
         .agg(F.count("*").alias("n"))
-        .withColumn("number", center + scale * F.sinh(F.col("cell") * _CELL_WIDTH))
+        .withColumn("number", snapped)
         .drop("cell")
     )

@@ -48,7 +48,8 @@ def lookup(
     content = [column(f.name) for f in rows.schema if not isinstance(f.dataType, MapType)]
     salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(*content), F.lit(SALTS)))
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join_null_safe(salted_rows, salted_table, [*on, _SALT], how).drop(_SALT)
+    # The hint stops Spark from broadcasting on an estimate what was measured to be too large.
+    return join_null_safe(salted_rows, salted_table.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -71,28 +71,21 @@ def rejections(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> Dat
     )
 
 
-def funnel_steps(first_step: str, rules: Sequence[Rule]) -> Column:
-    """Aggregate: the rows before, removed by and after each rule, as an array of structs.
-
-    ``first_step`` names a column computed by ``first_broken_step``.
-    """
-    steps = [
-        F.struct(
-            F.lit(step).alias("step"),
-            F.lit(rule.description).alias("description"),
-            F.expr(f"count(*) - count_if({first_step} <= {step - 1}) AS n_before"),
-            F.expr(f"count_if({first_step} = {step}) AS n_removed"),
-            F.expr(f"count(*) - count_if({first_step} <= {step}) AS n_after"),
-        )
-        for step, rule in enumerate(rules, 1)
-    ]
-    return F.array(*steps)
-
-
 def funnel(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with the rows it removes when the rules apply in order; one pass."""
     marked = df.select(first_broken_step(rules).alias("first_step"))
-    return marked.agg(funnel_steps("first_step", rules).alias("steps")).select(F.inline("steps"))
+    removed = [F.count_if(F.col("first_step") == step) for step in range(1, len(rules) + 1)]
+    steps = marked.agg(F.count("*").alias("n_rows"), F.array(*removed).alias("removed")).select(
+        "*", F.posexplode("removed").alias("earlier", "n_removed")
+    )
+    n_before = F.reduce(F.slice("removed", 1, "earlier"), "n_rows", lambda left, gone: left - gone)
+    return steps.select(
+        (F.col("earlier") + 1).alias("step"),
+        F.lit([rule.description for rule in rules])[F.col("earlier")].alias("description"),
+        n_before.alias("n_before"),
+        "n_removed",
+        (n_before - F.col("n_removed")).alias("n_after"),
+    )
 
 
 def _step_numbers(rules: Sequence[Rule]) -> list[Column]:

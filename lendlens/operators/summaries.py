@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -198,31 +198,30 @@ def approximate_percentiles(
 
 def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each ordered pair of columns, over the rows that have both."""
-    indexes = range(len(names))
     numbers = df.select(
         *[finite(column(name).cast("double")).alias(f"x{i}") for i, name in enumerate(names)]
     )
-    pairs = combinations_with_replacement(indexes, 2)
-    figures = numbers.agg(*[_pearson(f"x{i}", f"x{j}").alias(f"r{i}_{j}") for i, j in pairs])
-    matrix = [
-        F.struct(
-            F.lit(names[i]).alias("column_a"),
-            F.lit(names[j]).alias("column_b"),
-            F.col(f"r{min(i, j)}_{max(i, j)}").alias("pair"),
-        )
-        for i, j in product(indexes, indexes)
-    ]
-    return figures.select(F.inline(F.array(*matrix))).select("column_a", "column_b", "pair.*")
-
-
-def _pearson(first: str, second: str) -> Column:
-    both = F.isnotnull(first) & F.isnotnull(second)
-    a, b = F.when(both, F.col(first)), F.when(both, F.col(second))
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    records = ", ".join(f"({i} AS i, {j} AS j, x{i} AS a, x{j} AS b)" for i, j in pairs)
     # Spark's corr raises an error on a constant column when ANSI mode is on.
-    ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    beyond_range = F.lit(first == second) | (F.abs(ratio) > 1)
-    coefficient = F.when(beyond_range, F.signum(ratio)).otherwise(ratio)
-    return F.struct(F.count(a).alias("n_pairs"), coefficient.alias("correlation"))
+    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    is_perfect = (F.col("i") == F.col("j")) | (F.abs(ratio) > 1)
+    upper_half = (
+        numbers.selectExpr(f"inline(array({records}))")
+        .selectExpr("i", "j", "if(b IS NULL, null, a) AS a", "if(a IS NULL, null, b) AS b")
+        .groupBy("i", "j")
+        .agg(
+            F.count("a").alias("n_pairs"),
+            F.when(is_perfect, F.signum(ratio)).otherwise(ratio).alias("correlation"),
+        )
+    )
+    name_at = F.lit(list(names))
+    return upper_half.withColumn("at", F.explode(F.array_distinct(F.array("i", "j")))).select(
+        name_at[F.col("at")].alias("column_a"),
+        name_at[F.col("i") + F.col("j") - F.col("at")].alias("column_b"),
+        "n_pairs",
+        "correlation",
+    )
 
 
 def _neighbours(percentile: int) -> list[Column]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens import loans
@@ -22,6 +22,8 @@ from lendlens.operators.columns import (
     text_columns,
 )
 from lendlens.operators.drift import compare_subsets
+from lendlens.operators.summaries import missing_values
+from lendlens.session import run_concurrently
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_loans, read_table
 
@@ -118,15 +120,13 @@ def clean_for_exploration(
 
     The summary gives the row counts, the dropped and absent columns, and each column's role.
     """
-    outputs, counts = Outputs(spark, output_dir), Observation()
-    raw = standardize_names(read_table(spark, data_dir, "applications"))
-    typed = type_applications(raw).observe(
-        counts, F.count("*").alias("rows_before"), F.count(OUTCOME).alias("rows_after")
-    )
-    explored = outputs.publish("explored_loans", typed.where(F.isnotnull(OUTCOME)))
+    outputs = Outputs(spark, output_dir)
+    raw = standardize_names(read_table(spark, data_dir, "applications", spread=True))
+    explored = outputs.publish("explored_loans", decided_applications(raw))
     _, dropped, not_found = drop_columns(raw, loans.UNUSED_COLUMNS)
     summary = {
-        **counts.get,
+        "rows_before": raw.count(),
+        "rows_after": explored.count(),
         "dropped_columns": dropped,
         "columns_not_found": not_found,
         "columns": describe_schema(explored, APPLICATION_ID, OUTCOME),
@@ -138,22 +138,22 @@ def clean_for_exploration(
 def clean_for_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the explored loans that pass screening as the table ``model_loans``.
 
-    The summary, gathered in the same pass, gives the rows that each rule removed and the missing
-    values that remain.
+    The summary gives the rows that each rule removed, and the missing values that remain.
     """
-    outputs, removed, remaining = Outputs(spark, output_dir), Observation(), Observation()
-    explored = require_columns(read_loans(spark, data_dir, "explored_loans"), [ACTION, OUTCOME])
-    usable = (
-        mark_unusable(explored)
-        .observe(removed, screening.funnel_steps(FIRST_STEP, screening_rules()).alias("steps"))
-        .where(F.isnull(FIRST_STEP))
-        .drop(FIRST_STEP)
+    outputs = Outputs(spark, output_dir)
+    explored = read_loans(spark, data_dir, "explored_loans", spread=True)
+    usable = usable_loans(require_columns(explored, [ACTION, OUTCOME]))
+    stored, steps = run_concurrently(
+        spark,
+        [
+            lambda: outputs.publish("model_loans", usable),
+            lambda: cleaning_funnel(spark, data_dir).collect(),
+        ],
     )
-    nulls = [F.count_if(column(name).isNull()).alias(name) for name in usable.columns]
-    stored = outputs.publish("model_loans", usable.observe(remaining, *nulls))
+    missing = missing_values(stored, Roles.of(stored, without=loans.MEASURES)).collect()
     summary = {
-        "steps": [step.asDict() for step in removed.get["steps"]],
-        "missing_values": {name: count for name, count in remaining.get.items() if count},
+        "steps": [step.asDict() for step in steps],
+        "missing_values": {row.column_name: row.missing_count for row in missing},
     }
     outputs.write_summary("screening_summary", summary)
     return stored
@@ -173,7 +173,7 @@ def rejected_loans_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far screening shifts each column's distribution, the outcome included."""
-    marked = mark_unusable(read_loans(spark, data_dir, "explored_loans"))
+    marked = mark_unusable(read_loans(spark, data_dir, "explored_loans", spread=True))
     roles = Roles.of(marked, without=[LOAN_ID, FIRST_STEP])
     shifts = compare_subsets(marked, roles, F.lit(True), F.isnull(FIRST_STEP))
     return shifts.withColumnsRenamed({"n_baseline": "n_before", "n_current": "n_after"})

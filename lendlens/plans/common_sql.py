@@ -27,7 +27,7 @@ def finite(number: str) -> str:
 
 
 def is_probability(number: str) -> str:
-    """Whether it lies from 0 to 1. DuckDB answers a bare range from file statistics, which omit NaN."""
+    """Whether it lies from 0 to 1. DuckDB settles a bare range by statistics that omit NaN."""
     return f"(isfinite({number}) AND {number} BETWEEN 0 AND 1)"
 
 

@@ -29,7 +29,7 @@ SUMMARY_COLUMNS = (
 
 
 def summarize(predictions: DataFrame, by: str) -> DataFrame:
-    """Each group's approval rates at the threshold in service, with metrics where outcomes are known."""
+    """Each group's approval rates and metrics at the threshold in service."""
     return evaluation.summarize_predictions(
         predictions, OUTCOME, PROBABILITY, APPROVAL_THRESHOLD, [by]
     )
@@ -68,7 +68,7 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_threshold_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report each batch's AUC, log loss and every metric at its own best threshold, also as text."""
+    """Report each batch's AUC, log loss and each metric at its own best threshold, also as text."""
     metrics = evaluation.evaluate(_scored(spark, data_dir), OUTCOME, PROBABILITY, ["batch_id"])
     metrics = checkpoint(metrics.where(F.isnotnull("auc")))
     text = evaluation.readable_report(F.format_string("Batch %s", "batch_id"))

@@ -133,7 +133,8 @@ GROUP BY column_name, meaning
 """
 
 CODE_FREQUENCIES = f"""
-SELECT column_name, place, code, coalesce(code || ': ' || meaning, code) AS label, n_loans, "percent"
+SELECT column_name, place, code, coalesce(code || ': ' || meaning, code) AS label, n_loans,
+    "percent"
 FROM {_frequencies(_MAIN_CODES)} LEFT JOIN code_labels USING (column_name, code)
 """
 

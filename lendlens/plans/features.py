@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens import loans
@@ -17,7 +17,7 @@ from lendlens.operators import sampling
 from lendlens.operators.categories import unseen
 from lendlens.operators.columns import Roles, common_columns, require_columns, text_columns
 from lendlens.operators.distributions import Distributions, count_values
-from lendlens.plans.cleaning import FIRST_STEP, mark_unusable, type_applications
+from lendlens.plans.cleaning import decided_applications, usable_loans
 from lendlens.session import run_concurrently
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_loans, read_table
@@ -57,20 +57,25 @@ def in_holdout(usable: DataFrame, key: str, n_rows: int) -> Column:
 def prepare_training_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Go from the raw register to the stored table ``features`` in one pass, without a shuffle.
+    """Go from the raw register to the stored table ``features`` in a single pass.
 
-    The summary gives the rows left after each stage.
+    The summary gives the rows left after each stage; counting them reads only the action column.
     """
-    outputs, counts = Outputs(spark, output_dir), Observation()
-    survives = F.isnotnull(OUTCOME) & F.isnull(FIRST_STEP)
-    marked = mark_unusable(type_applications(read_table(spark, data_dir, "applications"))).observe(
-        counts,
-        F.count("*").alias("raw"),
-        F.count(OUTCOME).alias("decided"),
-        F.count_if(survives).alias("usable"),
+    outputs = Outputs(spark, output_dir)
+    raw = read_table(spark, data_dir, "applications", spread=True)
+    decided = decided_applications(raw)
+    features, n_raw, n_decided = run_concurrently(
+        spark,
+        [
+            lambda: outputs.publish("features", add_features(usable_loans(decided))),
+            raw.count,
+            decided.count,
+        ],
+    )
+    n_usable = features.count()
+    outputs.write_summary(
+        "stage_rows", {"raw": n_raw, "decided": n_decided, "usable": n_usable, "features": n_usable}
     )
-    features = outputs.publish("features", add_features(marked.where(survives).drop(FIRST_STEP)))
-    outputs.write_summary("stage_rows", {**counts.get, "features": counts.get["usable"]})
     return features
 
 
@@ -140,7 +145,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_by_oversampling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store ``balanced_loans``, in which the rarer outcome is repeated; return each loan's copies."""
+    """Store ``balanced_loans``, which repeats the rarer outcome; return each loan's copies."""
     rows = _model_loans(spark, data_dir).where(is_outcome(F.col(OUTCOME)))
     copies = sampling.balancing_copies(LOAN_ID, OUTCOME, sampling.class_sizes(rows, OUTCOME), SEED)
     Outputs(spark, output_dir).table("balanced_loans").write(sampling.repeat_rows(rows, copies))

@@ -15,7 +15,8 @@ def _with_features(table: str) -> str:
     return f"""
         SELECT * EXCLUDE (preapproval, reverse_mortgage), {logs}, CASE
             WHEN NOT (isfinite(loan_amount) AND isfinite(property_value)) THEN NULL
-            WHEN property_value <> 0 THEN greatest(0, least(200, loan_amount / property_value * 100))
+            WHEN property_value <> 0
+                THEN greatest(0, least(200, loan_amount / property_value * 100))
             WHEN loan_amount > 0 THEN 200 WHEN loan_amount < 0 THEN 0 END AS loan_to_value_ratio
         FROM {table}"""
 

@@ -63,7 +63,7 @@ def raw_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def typed_csv_handoff(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the explored loans as CSV files for other tools, and read them back with their types."""
+    """Write the explored loans as CSV files for other tools, and read them back typed."""
     explored = read_loans(spark, data_dir, "explored_loans")
     folder = Outputs(spark, output_dir).write_csv("explored_loans_csv", explored)
     return read_typed_csv(spark, folder, explored.schema)

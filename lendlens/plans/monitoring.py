@@ -24,7 +24,7 @@ BATCH = "batch_id"
 
 
 def is_first_batch(rows: DataFrame) -> Column:
-    """Whether a row belongs to the baseline. The id is a literal, so the filter reaches the scan."""
+    """Whether a row is in the baseline. The id is a literal, so a filter reaches the scan."""
     return F.col(BATCH) == F.lit(rows.agg(F.min(BATCH)).first()[0])
 
 
@@ -58,7 +58,8 @@ def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The JSON ``drift_report`` holds each distance together with the batch's profile of that column.
     """
     counts = _count_by_batch(*_monitored(spark, data_dir))
-    distances = checkpoint(with_verdict(compare_groups(counts, is_first_batch(counts.rows)), [BATCH]))
+    distances = compare_groups(counts, is_first_batch(counts.rows))
+    distances = checkpoint(with_verdict(distances, [BATCH]))
     columns = profiles.column_profiles(counts)
     profile = F.struct(*[name for name in columns.columns if name not in counts.keys])
     report = distances.join(columns.select(*counts.keys, profile.alias("profile")), counts.keys)

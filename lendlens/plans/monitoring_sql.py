@@ -53,7 +53,8 @@ GROUP BY column_name
 
 BATCH_DISTANCES = f"""
 WITH sides AS {batch_pairs(DECIDED_LOG)}
-SELECT pair AS batch_id, * EXCLUDE pair FROM {distances("sides", MONITORED_NUMBERS, MONITORED_CODES)}
+SELECT pair AS batch_id, * EXCLUDE pair
+FROM {distances("sides", MONITORED_NUMBERS, MONITORED_CODES)}
 """
 
 BATCH_DRIFT = f"""

@@ -51,7 +51,7 @@ def raw_data_check(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out from all of its cells, not from a sample, which type each column can be loaded as."""
+    """Work out from all its cells, not from a sample, which type each column can be loaded as."""
     raw, roles = _read_register(spark, data_dir)
     cell = F.col("cell")
     kinds = {
@@ -99,8 +99,8 @@ def numeric_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each lender's volume, approval rate, median loan and loans that are fit for modelling."""
-    raw, _ = _read_register(spark, data_dir)
+    """Give each lender's volume, approval rate, median loan and loans fit for modelling."""
+    raw, _ = _read_register(spark, data_dir, spread=True)
     decided = F.isnotnull(OUTCOME)
     marked = mark_unusable(type_applications(_with_lender(raw)), spare=["lender"])
     counts = {
@@ -166,8 +166,10 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.withColumn("few_values", F.col("distinct_estimate") <= quality.FEW_VALUES)
 
 
-def _read_register(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
-    raw = standardize_names(read_table(spark, data_dir, "applications"))
+def _read_register(
+    spark: SparkSession, data_dir: str, spread: bool = False
+) -> tuple[DataFrame, Roles]:
+    raw = standardize_names(read_table(spark, data_dir, "applications", spread))
     return raw, Roles(categorical=tuple(name for name in raw.columns if name != APPLICATION_ID))
 
 

@@ -12,7 +12,7 @@ from lendlens.sources.tables import read_table
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each run's data, leader and test metrics; mark the best per dataset and the newest model.
+    """List each run's data, leader and test metrics; mark the best per dataset and the newest.
 
     A value is the one logged last. For metrics, entries that are not numbers are passed over.
     """

@@ -43,7 +43,7 @@ COEFFICIENT_PENALTY = 0.005
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A finished model search: its id in the run log, and its leader with the version it is under."""
+    """A finished model search: its id in the run log, its leader, and the version saved."""
 
     run_id: int
     leader: str
@@ -72,18 +72,22 @@ def select_model(
     dataset_path: str,
     outputs: Outputs,
     candidates: Sequence[Candidate] = QUICK_SEARCH,
+    sample_rows: int | None = None,
 ) -> TrainingRun:
     """Search models on the training rows, test the leader on the others, save it and log the run.
 
     Besides the model, this writes the ``leaderboard`` as CSV and a readable ``test_report``.
+    All rows are used unless ``sample_rows`` asks for a random sample of them.
     """
+    if sample_rows is not None:
+        rows = sampling.sample_exactly(rows, key, sample_rows, SEED)
     is_test = train_or_test(key) == "test"
     training = require_columns(rows, [key, OUTCOME]).where(~is_test & is_outcome(F.col(OUTCOME)))
     found = search_models(training, approval_problem(key), candidates, N_FOLDS)
 
     def report_on_test_rows() -> tuple[dict[str, float | None], str]:
-        scored = predict(found.model, rows.where(is_test))
-        metrics = checkpoint(evaluate(checkpoint(scored.select(OUTCOME, "probability")), OUTCOME, "probability"))
+        scored = predict(found.model, rows.where(is_test)).select(OUTCOME, "probability")
+        metrics = checkpoint(evaluate(checkpoint(scored), OUTCOME, "probability"))
         text = metrics.select(readable_report(F.lit(f"Test metrics of {found.leader}")))
         return metrics.first().asDict(), outputs.write_lines("test_report", text)
 
@@ -102,6 +106,7 @@ def select_model(
         params={
             "dataset_path": dataset_path,
             "target": OUTCOME,
+            "sample_size": n_train + metrics["n_rows"],
             "random_state": SEED,
             "balance_classes": True,
             "nfolds": N_FOLDS,
@@ -122,11 +127,12 @@ def train_and_select_model(
     data_dir: str,
     output_dir: str | None = None,
     candidates: Sequence[Candidate] = QUICK_SEARCH,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Search classifiers and stacks by cross-validation; save the leader and score every loan."""
     rows = _labelled_loans(spark, data_dir)
     source = table_path(spark, data_dir, "model_loans")
-    run = select_model(rows, LOAN_ID, source, Outputs(spark, output_dir), candidates)
+    run = select_model(rows, LOAN_ID, source, Outputs(spark, output_dir), candidates, sample_rows)
     return predict(run.model, rows).select(
         LOAN_ID,
         OUTCOME,

@@ -1,4 +1,4 @@
-"""The scoring service: validate and score uploads, hold the first as baseline, report later drift."""
+"""The scoring service: score uploads, hold the first as baseline, and report later ones' drift."""
 
 from __future__ import annotations
 
@@ -25,6 +25,7 @@ from lendlens.sources.scratch import checkpoint
 from lendlens.sources.tables import read_table
 from lendlens.sources.versions import Version, VersionedFolder
 
+MONITOR = "monitor"
 UPLOAD = "upload_id"
 ROLE = "upload_role"
 BASELINE = "baseline_upload_id"
@@ -112,30 +113,18 @@ class UploadMonitor:
         with self._steps.new_version() as step:
             accepted = roles.where(F.isnotnull(BASELINE)).select(UPLOAD, ROLE, BASELINE)
             scored = score(lookup(rows, accepted, [UPLOAD], "inner"))
-            predictions = step.write(scored, "predictions", partition_by=[ROLE, UPLOAD])
-            drift, summaries, _, step.manifest["held"] = run_concurrently(
-                self.spark,
-                [
-                    partial(self._measure_drift, step, predictions),
-                    lambda: checkpoint(summarize(predictions, UPLOAD).select(UPLOAD, *SUMMARY_COLUMNS)),
-                    partial(self._profile_baselines, step, predictions),
-                    partial(_held_after, roles, held, step.number),
-                ],
-            )
-            verdicts = drift.groupBy(UPLOAD, BASELINE).agg(*drift_verdict())
-            ledger = roles.drop(BASELINE).join(summaries, UPLOAD, "left").join(verdicts, UPLOAD, "left")
-
-            def extend(name: str, new: DataFrame) -> None:
-                step.write(new.unionByName(last.read(self.spark, name)) if last else new, name)
-
-            run_concurrently(
-                self.spark, [partial(extend, "drift", drift), partial(extend, "ledger", ledger)]
-            )
+            self._report(step, roles, step.write(scored, "predictions", [ROLE, UPLOAD]))
+            step.manifest["held"] = _held_after(roles, held, step.number)
 
     def ledger(self) -> DataFrame:
-        """Every request handled so far: its role, and its summary and drift verdict if it has any."""
+        """Every request handled so far, with its role and any summary and drift verdict."""
         return self._steps.version().read(self.spark, "ledger")
 
+    def next_upload_id(self) -> int:
+        """An id that no handled request has."""
+        highest = self.ledger().agg(F.max(UPLOAD)).first()[0] if self._steps.latest() else None
+        return (highest or 0) + 1
+
     def drift_history(self) -> DataFrame:
         """The distances of every upload that was ever compared with a baseline."""
         return self._steps.version().read(self.spark, "drift")
@@ -164,6 +153,27 @@ class UploadMonitor:
         rows = self._steps.version(entry["step"]).read(self.spark, table)
         return rows.where(F.col(UPLOAD) == entry[UPLOAD])
 
+    def _report(self, step: Version, roles: DataFrame, predictions: DataFrame) -> None:
+        """Write the step's profiles, and the drift history and ledger with its uploads added."""
+        drift, summaries, _ = run_concurrently(
+            self.spark,
+            [
+                partial(self._measure_drift, step, predictions),
+                lambda: checkpoint(summarize(predictions, UPLOAD).select(UPLOAD, *SUMMARY_COLUMNS)),
+                partial(self._profile_baselines, step, predictions),
+            ],
+        )
+        verdicts = drift.groupBy(UPLOAD, BASELINE).agg(*drift_verdict())
+        ledger = roles.drop(BASELINE).join(summaries.join(verdicts, UPLOAD, "left"), UPLOAD, "left")
+        last = self._steps.latest()
+
+        def extend(name: str, new: DataFrame) -> None:
+            step.write(new.unionByName(last.read(self.spark, name)) if last else new, name)
+
+        run_concurrently(
+            self.spark, [partial(extend, "drift", drift), partial(extend, "ledger", ledger)]
+        )
+
     def _measure_drift(self, step: Version, predictions: DataFrame) -> DataFrame:
         """Compare the step's uploads with their baselines; a held one is known by its counts."""
         roles, by = monitored_roles(predictions), (BASELINE, UPLOAD)
@@ -193,7 +203,7 @@ def monitor_uploads(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Run the scoring service over all requests it has not handled yet, and return its ledger."""
     requests, rows = (read_table(spark, data_dir, name) for name in ("uploads", "upload_rows"))
     model = ServedModel.load(spark, data_dir, rows)
-    monitor = UploadMonitor(spark, Outputs(spark, output_dir).folder("monitor").path)
+    monitor = UploadMonitor(spark, Outputs(spark, output_dir).folder(MONITOR).path)
     # Without a model the requests stay unhandled, so they are picked up once there is one.
     monitor.handle(requests.where(F.lit(model.model_id is not None)), rows, model)
     return monitor.ledger().select(

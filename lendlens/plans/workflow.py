@@ -58,6 +58,7 @@ def training_workflow(
     data_dir: str,
     output_dir: str | None = None,
     candidates: Sequence[Candidate] = QUICK_SEARCH,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Clean the register, build features and search for a model, resuming where a run stopped.
 
@@ -68,7 +69,7 @@ def training_workflow(
     raw = _register(outputs, data_dir)
     explored = raw.then("explored_loans", decided_applications)
     training, holdout = _split(explored.then("model_loans", usable_loans))
-    model = _leader(training, candidates)
+    model = _leader(training, candidates, sample_rows)
 
     subsets = training.rows.withColumn("subset", train_or_test(APPLICATION_ID)).unionByName(
         holdout.rows.withColumn("subset", F.lit("holdout"))
@@ -138,15 +139,19 @@ def _split(usable: Stage) -> tuple[Stage, Stage]:
     return usable.then("train", subset(False)), usable.then("holdout", subset(True))
 
 
-def _leader(training: Stage, candidates: Sequence[Candidate]) -> PipelineModel:
-    """Search for a model, unless a search of these candidates on these rows ran to its end."""
-    outputs, source = training.outputs, f"{training.source} searched with {list(candidates)}"
+def _leader(
+    training: Stage, candidates: Sequence[Candidate], sample_rows: int | None
+) -> PipelineModel:
+    """Search for a model, unless the same search on the same rows has run to its end."""
+    outputs, source = training.outputs, repr((training.source, list(candidates), sample_rows))
     searches = outputs.folder("model_search")
     finished = searches.made_from(source)
     if finished:
         return model_folder(outputs).load(finished.manifest["model_version"])
     with searches.new_version(source=source) as version:
-        run = select_model(training.rows, APPLICATION_ID, training.source, outputs, candidates)
+        run = select_model(
+            training.rows, APPLICATION_ID, training.source, outputs, candidates, sample_rows
+        )
         version.manifest.update(run_id=run.run_id, model_version=run.model_version)
     return run.model
 

@@ -32,14 +32,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    system, location = _locate(spark, path)
+    content = system.getContentSummary(location)
+    return content.getFileCount(), content.getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file, or the set of files in the folder, does."""
     system, location = _locate(spark, path)
-    content, status = system.getContentSummary(location), system.getFileStatus(location)
-    return (
-        f"{status.getPath().toString()} ({content.getFileCount()} files, "
-        f"{content.getLength()} bytes, modified {status.getModificationTime()})"
-    )
+    status, (n_files, n_bytes) = system.getFileStatus(location), size(spark, path)
+    name, modified = status.getPath().toString(), status.getModificationTime()
+    return f"{name} ({n_files} files, {n_bytes} bytes, modified {modified})"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import DefaultParamsReader
 
+from lendlens.session import run_concurrently
 from lendlens.sources import files
 from lendlens.sources.versions import Version, VersionedFolder
 
@@ -18,13 +21,22 @@ class ModelFolder(VersionedFolder):
     """
 
     def save(self, model: PipelineModel, **notes: Any) -> Version:
-        """Store a model as the newest."""
-        with self.new_version(**notes) as version:
-            model.save(files.join(version.path, "pipeline"))
+        """Store a model as the newest. Stages take a few tiny jobs each, which run side by side."""
+        with self.new_version(n_stages=len(model.stages), **notes) as version:
+            saves = [partial(s.save, path) for s, path in zip(model.stages, _stage_paths(version))]
+            run_concurrently(self.spark, saves)
         return version
 
     def load(self, number: int | None = None) -> PipelineModel:
         """Load a model, by default the newest; ``FileNotFoundError`` if none is saved."""
         if self.latest() is None:
             raise FileNotFoundError(f"No model is saved in {self.path}")
-        return PipelineModel.load(files.join(self.version(number).path, "pipeline"))
+        loads = [
+            partial(DefaultParamsReader.loadParamsInstance, path, self.spark)
+            for path in _stage_paths(self.version(number))
+        ]
+        return PipelineModel(run_concurrently(self.spark, loads))
+
+
+def _stage_paths(version: Version) -> list[str]:
+    return [files.join(version.path, f"stage_{at}") for at in range(version.manifest["n_stages"])]

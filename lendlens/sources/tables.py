@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendlens.functions.names import column
 from lendlens.loans import APPLICATION_ID, LOAN_ID
 from lendlens.sources import files
 from lendlens.sources.versions import VersionedTable
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_MIN_TASK_BYTES = 256 * 2**10
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies: at ``<name>.parquet``, or as the newest version that a job stored."""
@@ -25,14 +29,26 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return stored.path
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table; ``FileNotFoundError`` names it if it is missing."""
-    return spark.read.parquet(table_path(spark, data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read an input table; ``FileNotFoundError`` names it if it is missing.
+
+    A job that does much work per row asks to ``spread``. If the table has too few row groups to
+    occupy the cores, its rows are then dealt out by the first column, which must be its key.
+    A large table is never shuffled for this.
+    """
+    path = table_path(spark, data_dir, name)
+    rows = spark.read.parquet(path)
+    if spread:
+        n_files, n_bytes = files.size(spark, path)
+        n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _MIN_TASK_BYTES)
+        if n_tasks > 2 * max(n_files, n_bytes // _ROW_GROUP_BYTES):
+            return rows.repartition(n_tasks, column(rows.columns[0]))
+    return rows
 
 
-def read_loans(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_loans(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table of loans. One cleaned from the register uses the application's id as its own."""
-    return read_table(spark, data_dir, name).withColumnRenamed(APPLICATION_ID, LOAN_ID)
+    return read_table(spark, data_dir, name, spread).withColumnRenamed(APPLICATION_ID, LOAN_ID)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:

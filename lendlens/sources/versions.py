@@ -33,7 +33,7 @@ class Version:
     manifest: dict[str, Any] = field(default_factory=dict)
 
     def write(self, df: DataFrame, name: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a Parquet table as this version, or as a named part of it; return the stored rows."""
+        """Store a Parquet table as this version, or as a named part of it, and read it back."""
         df.write.partitionBy(*partition_by).parquet(files.join(self.path, name))
         self.manifest.setdefault("schemas", {})[name] = df.schema.toNullable().jsonValue()
         return self.read(df.sparkSession, name)

@@ -53,5 +53,6 @@ def backfill_inbox(outputs: Outputs, data_dir: str, table: str) -> Inbox:
     if n_files < BACKFILL_BATCHES:
         n_files = BACKFILL_BATCHES * max(2, rows.rdd.getNumPartitions())
         pieces = outputs.table(f"{table}_pieces")
-        path = pieces.refresh(files.fingerprint(spark, path), lambda: rows.repartition(n_files)).path
+        source = files.fingerprint(spark, path)
+        path = pieces.refresh(source, lambda: rows.repartition(n_files)).path
     return Inbox(path, math.ceil(n_files / BACKFILL_BATCHES))

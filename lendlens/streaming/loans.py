@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lendlens.loans import APPLICATION_ID, DECISION, OUTCOME, PROBABILITY
 from lendlens.plans.cleaning import FIRST_STEP, mark_unusable, type_applications
 from lendlens.plans.scoring import Scorer, ServedModel
-from lendlens.sources import files
+from lendlens.sources import files, schemas
 from lendlens.sources.outputs import Outputs
-from lendlens.streaming import schemas
 from lendlens.streaming.inbox import Inbox, backfill_inbox
 
 CLEANED = "cleaned_applications"
@@ -89,7 +88,8 @@ def stream_score_uploads(
     outputs = Outputs(spark, output_dir)
     inbox = backfill_inbox(outputs, data_dir, "upload_rows")
     model = ServedModel.load(spark, data_dir, inbox.read(spark, schemas.UPLOAD_ROWS))
-    start_scoring(spark, inbox, outputs.path, lambda rows: model.sign(model(rows))).awaitTermination()
+    stream = start_scoring(spark, inbox, outputs.path, lambda rows: model.sign(model(rows)))
+    stream.awaitTermination()
     return streamed_predictions(spark, outputs.path).select(
         "row_id", "upload_id", "model_id", PROBABILITY, DECISION
     )

@@ -23,9 +23,9 @@ from lendlens.operators.evaluation import confusion_counts
 from lendlens.operators.ordered import SizedTable
 from lendlens.plans.monitoring import BATCH, is_first_batch, monitored_roles
 from lendlens.plans.scoring import with_decisions
+from lendlens.sources import schemas
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.versions import VersionedTable
-from lendlens.streaming import schemas
 from lendlens.streaming.inbox import Inbox, backfill_inbox
 
 SUMMARY = "running_summary"
@@ -54,7 +54,7 @@ def start_category_drift(spark: SparkSession, inbox: Inbox, output_dir: str) ->
     def distances(counts: DataFrame) -> DataFrame:
         table = SizedTable.measure(counts)
         drift = compare_groups(Distributions(table, roles, (BATCH,)), is_first_batch(table.rows))
-        return drift.selectExpr(BATCH, "column_name", "n_current AS n_values", "distance", "drifted")
+        return drift.drop("n_baseline", "measure").withColumnRenamed("n_current", "n_values")
 
     counts = count_values(rows, roles, [BATCH])
     return _keep_current(counts, inbox, output_dir, CATEGORY_DRIFT, distances)

@@ -10,15 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlens.operators.ordered import SizedTable, with_place
 from lendlens.plans.scoring import Scorer, ServedModel
-from lendlens.plans.uploads import ARRIVAL_ORDER, BASELINE, UPLOAD, UploadMonitor
-from lendlens.sources import files
+from lendlens.plans.uploads import ARRIVAL_ORDER, BASELINE, MONITOR, UPLOAD, UploadMonitor
+from lendlens.sources import files, schemas
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
-from lendlens.streaming import schemas
 from lendlens.streaming.inbox import Inbox
 
-MONITOR = "monitor"
-
 _BACKFILL_DELIVERIES = 2
 
 

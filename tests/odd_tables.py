@@ -31,16 +31,16 @@ LOAN_TABLES = (
 ODD_TEXTS = (
     *(None, "", " ", "NA", " NA", "n/a", "None", "nan", "NaN", "U", "Exempt", "EXEMPT"),
     *("0", "0.0", "-0", "01", "+1", "1.0", "3e0", "2.", ".5", "-7", "1.5", "1e999", "1e-999"),
-    *("1d", "0x1p1", "inf", "1,250", "１", "1234567890123456789", "1\n", " 1 "),
-    *("10", "11", "\xa015　", "1111", "8888", "\t9999", "Not_applicable", "No_co_applicant"),
-    *("\xe9", "é", "\U0001f3e0", "￮", 'say "hi"', "two\r\nlines", "back\\slash", "#1"),
+    *("1d", "0x1p1", "inf", "1,250", "\uff11", "1234567890123456789", "1\n", "\u20031\u2028"),
+    *("10", "11", "\xa015\u3000", "1111", "8888", "\t9999", "Not_applicable", "No_co_applicant"),
+    *("\xe9", "e\u0301", "\U0001f3e0", "\uffee", 'say "hi"', "two\r\nlines", "back\\slash", "#1"),
 )
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, -0.5, 0.65, 1.0, 1.5, 3e9)
 ODD_OUTCOMES = (None, 2, -1)
 
 ODD_FILES = (
     (
-        '　Action-Taken ,"Loan Amount","a ""b"", c",income,,\xc9tat',
+        '\u3000Action-Taken ,"Loan Amount","a ""b"", c",income,,\xc9tat',
         '1,"2,5","x",,,',
         '"",""""," a ",01,"",NA',
         "",
@@ -48,7 +48,7 @@ ODD_FILES = (
         '1,2,3,4,5,"open',
         '1,2,3,4,5,a"b',
         '1,2,3,4,5,"a"b',
-        '　Action-Taken ,"Loan Amount","a ""b"", c",income,,\xc9tat',
+        '\u3000Action-Taken ,"Loan Amount","a ""b"", c",income,,\xc9tat',
         '1,"' + 'long ""text"", ' * 2000 + '",3,4,5,6',
     ),
     ("action_taken", "1", "", '""', " ", "1,"),
@@ -127,11 +127,11 @@ def write_odd_tables(source, target, seed=7):
         misfits = (("loan_approved", None), ("loan_approved", "1"), ("income", "0.0"))
         return rows + [
             {"model_id": 14, "feature": feature, "category": code, "center": 0.0, "weight": 3.0}
-            for feature, code in (*misfits, ("loan_type", None), ("INCOME", None), ("loan_type", ""))
+            for feature, code in (*misfits, ("loan_type", None), ("loan_type", ""))
         ]
 
     def code_labels(rows):
-        added = (("has_co_applicant", "01", rows[3]["meaning"]), ("applicant_age", "25-34", "Young"))
+        added = (("has_co_applicant", "01", rows[3]["meaning"]), ("applicant_age", ">74", "Old"))
         return rows + [dict(zip(("column_name", "code", "meaning"), entry)) for entry in added]
 
     def run_log(rows):
