@@ -35,6 +35,15 @@ def ratio_percent(numerator: Column, denominator: Column) -> Column:
     )
 
 
+def round_to_bits(number: Column, bits: int) -> Column:
+    """The nearest double with this many significant bits (Veltkamp's splitting).
+
+    Rounding keeps order and sign. Numbers so large that it would overflow stay as they are.
+    """
+    scaled = number * (2.0 ** (53 - bits) + 1)
+    return F.when(F.abs(number) < 2.0**900, scaled - (scaled - number)).otherwise(number)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """100 times the share, or null if the whole is zero."""
     return F.try_divide(part * 100.0, whole)

@@ -165,6 +165,65 @@ SOLE_APPLICANT_CODES = {"co_applicant_age": "9999", "co_applicant_credit_score_t
 # Credit score types that the reporting rules do not define.
 INVALID_SCORE_TYPES = ("11", "12", "13", "14", "15")
 
+# What the register's codes mean, for data that comes without a table of labels.
+_SCORING_MODELS = {
+    "1": "Equifax Beacon 5.0",
+    "2": "Experian Fair Isaac Risk Model v2",
+    "3": "TransUnion FICO Risk Score Classic 04",
+    "4": "TransUnion FICO Risk Score Classic 98",
+    "5": "VantageScore 2.0",
+    "6": "VantageScore 3.0",
+    "7": "More than one credit scoring model",
+    "8": "Other credit scoring model",
+    "9": "Not applicable",
+    EXEMPT: "Exempt",
+}
+CODE_MEANINGS = {
+    OUTCOME: {"0": "Denied", "1": "Approved"},
+    HAS_CO_APPLICANT: {"0": "No co-applicant", "1": "Has co-applicant"},
+    "conforming_loan_limit": {
+        "C": "Conforming",
+        "NC": "Non-conforming",
+        "U": "Undetermined",
+        "NA": "Not applicable",
+        "Unknown": "Unknown",
+    },
+    "preapproval": {"1": "Preapproval requested", "2": "Preapproval not requested"},
+    "loan_type": {
+        "1": "Conventional",
+        "2": "FHA insured",
+        "3": "VA guaranteed",
+        "4": "USDA/RHS or FSA guaranteed",
+    },
+    "loan_purpose": {
+        "1": "Home purchase",
+        "2": "Home improvement",
+        "31": "Refinancing",
+        "32": "Cash-out refinancing",
+        "4": "Other purpose",
+        "5": "Not applicable",
+    },
+    "lien_status": {"1": "Secured by first lien", "2": "Secured by subordinate lien"},
+    "reverse_mortgage": {"1": "Reverse mortgage", "2": "Not reverse mortgage", EXEMPT: "Exempt"},
+    "open_end_line_of_credit": {
+        "1": "Open-end line of credit",
+        "2": "Not open-end line of credit",
+        EXEMPT: "Exempt",
+    },
+    "business_or_commercial_purpose": {
+        "1": "Business or commercial purpose",
+        "2": "Not business or commercial purpose",
+        EXEMPT: "Exempt",
+    },
+    "occupancy_type": {
+        "1": "Principal residence",
+        "2": "Second residence",
+        "3": "Investment property",
+    },
+    "applicant_credit_score_type": _SCORING_MODELS,
+    "co_applicant_credit_score_type": {**_SCORING_MODELS, NO_CO_APPLICANT: "No co-applicant"},
+}
+
 # Feature building: long-tailed measures get a logarithm, and two codes are not used as features.
 LOG_MEASURES = ("loan_amount", "property_value", "income")
 NON_FEATURE_CODES = ("preapproval", "reverse_mortgage")

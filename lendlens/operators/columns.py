@@ -116,11 +116,14 @@ def describe_schema(df: DataFrame, key: str, target: str | None = None) -> list[
 
 def preview(df: DataFrame, key: str, n_rows: int = 3) -> DataFrame:
     """The records with the smallest keys, turned on their side: one row per column."""
+    # With the keys known, the other columns are read only from the row groups that hold them.
+    keys = [row[0] for row in df.select(key).orderBy(key).take(n_rows)]
     cells = F.expr(f"array({', '.join(f'string({quoted(name)})' for name in df.columns)})")
-    first = df.orderBy(key).limit(n_rows).select(key, F.posexplode(cells).alias("ordinal", "cell"))
     records = F.sort_array(F.collect_list(F.struct(key, "cell")))["cell"]
     return (
-        first.groupBy("ordinal")
+        df.where(F.col(key).isin(keys))
+        .select(key, F.posexplode(cells).alias("ordinal", "cell"))
+        .groupBy("ordinal")
         .agg(records.alias("records"))
         .orderBy("ordinal")
         .select(F.lit(df.columns)[F.col("ordinal")].alias("column_name"), "records")

@@ -11,6 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from lendlens.functions.numeric import finite
 from lendlens.functions.text import null_if_in
 from lendlens.operators.columns import Roles
 from lendlens.operators.ordered import SizedTable
+from lendlens.sources.scratch import checkpoint
 from lendlens.sources.tables import literal_table
 
 # A wide table is read in slices of columns. Parquet still reads each column once, and every
@@ -32,12 +34,16 @@ def cells(df: DataFrame, roles: Roles, keep: Sequence[str] = ()) -> DataFrame:
 
     A numeric column's value is the finite double ``number``, any other's the text ``category``.
     """
+    parts = [_slice_cells(df, roles, keep, names) for names in column_slices(roles)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def column_slices(roles: Roles) -> list[Sequence[str]]:
+    """The columns in slices of about equal width, none wider than ``COLUMNS_PER_SCAN``."""
     if not roles.columns:
         raise ValueError("There are no columns to look at")
-    n_columns = len(roles.columns)
-    width = math.ceil(n_columns / math.ceil(n_columns / COLUMNS_PER_SCAN))
-    slices = [_slice_cells(df, roles, keep, start, width) for start in range(0, n_columns, width)]
-    return reduce(DataFrame.unionByName, slices)
+    n_slices = math.ceil(len(roles.columns) / COLUMNS_PER_SCAN)
+    return list(batched(roles.columns, math.ceil(len(roles.columns) / n_slices)))
 
 
 def name_columns(df: DataFrame, roles: Roles) -> DataFrame:
@@ -80,7 +86,8 @@ class Distributions:
 
     table: SizedTable
     roles: Roles
-    by: tuple[str, ...] = ()
+    by: tuple[str, ...]
+    rows_per_column: Mapping[str, int]
 
     @classmethod
     def of(
@@ -91,13 +98,19 @@ class Distributions:
         counts: Mapping[str, Column] | None = None,
     ) -> Distributions:
         """Count the values of ``df`` now, as ``count_values`` does."""
-        table = SizedTable.measure(count_values(df, roles, by, counts))
-        if table.max_rows == 0 and not by:
-            # A table without rows still has columns, and their statistics are to be reported.
-            zeros = [(name, None, None, *[0] * len(counts or ["n"])) for name in roles.numeric]
-            rows = literal_table(df.sparkSession, zeros, table.rows.schema.toNullable().toDDL())
-            table = SizedTable(rows, len(zeros), stored=True)
-        return cls(table, roles, tuple(by))
+        found = cls.from_counts(checkpoint(count_values(df, roles, by, counts)), roles, by)
+        if found.table.max_rows > 0 or by:
+            return found
+        # A table without rows still has columns, and their statistics are to be reported.
+        zeros = [(name, None, None, *[0] * len(counts or ["n"])) for name in roles.numeric]
+        schema = found.rows.schema.toNullable().toDDL()
+        return cls.from_counts(literal_table(df.sparkSession, zeros, schema), roles)
+
+    @classmethod
+    def from_counts(cls, stored: DataFrame, roles: Roles, by: Sequence[str] = ()) -> Distributions:
+        """Take up a result of ``count_values`` that is cheap to read again."""
+        sizes = dict(stored.groupBy("column_name").count().collect())
+        return cls(SizedTable(stored, sum(sizes.values()), stored=True), roles, tuple(by), sizes)
 
     @property
     def rows(self) -> DataFrame:
@@ -125,7 +138,10 @@ class Distributions:
         )
         if roles == self.roles:
             return self
-        return replace(self.where(F.col("column_name").isin(list(names))), roles=roles)
+        sizes = {name: n for name, n in self.rows_per_column.items() if name in names}
+        rows = self.rows.where(F.col("column_name").isin(list(names)))
+        table = SizedTable(rows, sum(sizes.values()), self.table.stored)
+        return Distributions(table, roles, self.by, sizes)
 
     def numeric(self) -> Distributions:
         """The counts of the numeric columns."""
@@ -135,22 +151,18 @@ class Distributions:
         """The counts of the categorical columns."""
         return self.only(self.roles.categorical)
 
-    def pooled(self) -> Distributions:
-        """The counts of all groups added up."""
-        if not self.by:
-            return self
-        rows = self.rows.groupBy("column_name", "number", "category").agg(F.sum("n").alias("n"))
-        return Distributions(SizedTable(rows, self.table.max_rows), self.roles)
-
-    def stored(self) -> Distributions:
-        """The same counts, computed once for several readers."""
-        return replace(self, table=replace(self.table, rows=self.table.reusable(), stored=True))
+    def split(self, group: str, counts: Mapping[object, str]) -> Distributions:
+        """Turn conditional counts into groups; ``counts`` names the count of each group value."""
+        parts = [F.struct(F.lit(g).alias(group), F.col(n).alias("n")) for g, n in counts.items()]
+        rows = self.rows.select(*self.keys, "number", "category", F.inline(F.array(*parts)))
+        sizes = {name: len(parts) * n for name, n in self.rows_per_column.items()}
+        table = SizedTable(rows.where("n > 0"), sum(sizes.values()), self.table.stored)
+        return Distributions(table, self.roles, (*self.by, group), sizes)
 
 
 def _slice_cells(
-    df: DataFrame, roles: Roles, keep: Sequence[str], start: int, width: int
+    df: DataFrame, roles: Roles, keep: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    names = roles.columns[start : start + width]
     numbers = [f"double({quoted(name)})" for name in names if name in roles.numeric]
     texts = [f"string({'null' if name in roles.numeric else quoted(name)})" for name in names]
     kept = [quoted(name) for name in keep]
@@ -159,7 +171,7 @@ def _slice_cells(
         .selectExpr(*kept, "_numbers", f"posexplode(array({', '.join(texts)})) AS (_at, category)")
         .select(
             *kept,
-            (F.col("_at") + start).alias("position"),
+            (F.col("_at") + roles.columns.index(names[0])).alias("position"),
             finite(F.get("_numbers", F.col("_at"))).alias("number"),
             "category",
         )

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from lendlens.operators.columns import Roles
 from lendlens.operators.distributions import Distributions, cells, name_columns
 from lendlens.operators.drift import MIN_SCALE, compare_groups
-from lendlens.operators.ordered import SizedTable
 from lendlens.operators.summaries import per_column
+from lendlens.sources.scratch import checkpoint
 
 _CELL_WIDTH = 0.002
 
@@ -42,7 +42,7 @@ def estimate_drift(
         .drop("center", "scale")
         .withColumn("category", F.lit(None).cast("string"))
     )
-    distributions = Distributions(SizedTable.measure(counts), roles, (group,))
+    distributions = Distributions.from_counts(checkpoint(counts), roles, [group])
     return compare_groups(distributions, F.col("stored"))
 
 

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, MapType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from lendlens.functions.names import column
 from lendlens.session import broadcast_bytes
+from lendlens.sources.scratch import checkpoint
 
-# Tasks over which the rows of one key are spread when the table is too large to broadcast.
-SALTS = 64
+# The most frequent keys are each spread over this many tasks. Any other key then holds less than
+# one in MAX_HOT_KEYS of the rows.
+SALTS = 512
+MAX_HOT_KEYS = 2000
 
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_WIDTH = (NumericType, BooleanType, TimestampType)
@@ -38,18 +41,22 @@ def lookup(
     """Add the columns of ``table`` to ``rows``. A null key matches a null key.
 
     The table is broadcast if it is small enough. It is measured for that unless ``table_bytes``
-    is given, so it should be cheap to read twice. A larger table is joined through a shuffle on
-    a salted key, so that a key holding a large part of the rows does not end up in one task.
+    is given, so it should be cheap to read twice. A larger table is joined through a shuffle in
+    which the most frequent keys are salted, so that none of them ends up in one task.
     """
     if table_bytes is None:
         table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     if table_bytes <= broadcast_bytes(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(table), on, how)
-    content = [column(f.name) for f in rows.schema if not isinstance(f.dataType, MapType)]
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.hash(*content), F.lit(SALTS)))
-    salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if not rows.isStreaming:
+        (rows, table), on = _salt_frequent_keys(rows, table, on), [*on, _SALT]
     # The hint stops Spark from broadcasting on an estimate what was measured to be too large.
-    return join_null_safe(salted_rows, salted_table.hint("merge"), [*on, _SALT], how).drop(_SALT)
+    return join_null_safe(rows, table.hint("merge"), on, how).drop(_SALT)
+
+
+def spreading_salt() -> Column:
+    """A salt that keeps a key's rows as spread out as they are now, even if they are all copies."""
+    return F.spark_partition_id() % SALTS
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -57,3 +64,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_right_{name}" for name in on}
     condition = [column(name).eqNullSafe(column(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _salt_frequent_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    counts = rows.groupBy(*map(column, on)).agg(F.count("*").alias(_SALT))
+    frequent = F.broadcast(checkpoint(counts.orderBy(F.desc(_SALT)).limit(MAX_HOT_KEYS)))
+    is_frequent = F.isnotnull(_SALT)
+    one_salt = F.when(is_frequent, spreading_salt()).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_frequent, SALTS - 1).otherwise(0)))
+    return (
+        join_null_safe(rows, frequent, on, "left").withColumn(_SALT, one_salt),
+        join_null_safe(table, frequent, on, "left").withColumn(_SALT, every_salt),
+    )

@@ -1,9 +1,9 @@
 """Running totals and ranks within groups of any size.
 
 Exact quantiles, ROC curves, distribution distances and rankings all walk through a group's values
-in order. A plain window gives each group to one task, which is only acceptable for a table known
-to be small. These operators take a table with a known size, and cut a large one into ranges that
-are sorted independently and then stitched together from their totals.
+in order. A plain window gives each group to one task, which is only acceptable for groups known
+to be small. These operators check that first. Otherwise they cut the table into ranges that are
+sorted independently, and stitch those together from their totals.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlens.operators.joins import join_null_safe, lookup
+from lendlens.operators.joins import MAX_HOT_KEYS, join_null_safe, spreading_salt
 from lendlens.session import rows_per_sort
 from lendlens.sources.scratch import checkpoint
 
@@ -50,9 +50,9 @@ class SizedTable:
         """Whether one task may sort all of it."""
         return self.max_rows <= rows_per_sort(self.rows.sparkSession)
 
-    def reusable(self) -> DataFrame:
-        """The rows, in a form that can be read several times."""
-        return self.rows if self.stored else checkpoint(self.rows)
+    def reusable(self) -> SizedTable:
+        """The same table, in a form that can be read several times."""
+        return self if self.stored else SizedTable(checkpoint(self.rows), self.max_rows, True)
 
 
 def accumulate(
@@ -69,28 +69,11 @@ def accumulate(
     earlier value. ``order`` is ascending and should tell the rows of a group apart; negate a
     number to walk downward.
     """
-    if table.is_small:
-        return SizedTable(_with_windows(table.rows, by, order, sums, maxima), table.max_rows)
-
-    ranged = _in_ranges(table, [*by, *order])
-    pieces = ranged.groupBy(*by, _RANGE).agg(
-        *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxima]
-    )
-    added = [f"{c}_before" for c in (*sums, *maxima)] + [f"{c}_total" for c in sums]
-    # Only a range's first and last group can reach beyond it: at most two rows per range.
-    carried = (
-        _with_windows(pieces, by, [_RANGE], sums, maxima)
-        .withColumn("_n_pieces", F.count("*").over(Window.partitionBy(*by)))
-        .where(F.col("_n_pieces") > 1)
-        .select(*by, _RANGE, F.struct(*added).alias("_carried"))
-    )
-    local = _with_windows(ranged, [_RANGE, *by], order, sums, maxima)
-    stitched = {f"{c}_before": F.greatest(f"{c}_before", f"_carried.{c}_before") for c in maxima}
-    for c in sums:
-        stitched[f"{c}_before"] = F.col(f"{c}_before") + F.zeroifnull(f"_carried.{c}_before")
-        stitched[f"{c}_total"] = F.coalesce(f"_carried.{c}_total", f"{c}_total")
-    rows = join_null_safe(local, F.broadcast(carried), [*by, _RANGE], "left")
-    return SizedTable(rows.withColumns(stitched).drop(_RANGE, "_carried"), table.max_rows)
+    if not table.is_small:
+        table = table.reusable()
+        if _has_large_group(table, by):
+            return SizedTable(_stitched(table, by, order, sums, maxima), table.max_rows)
+    return SizedTable(_with_windows(table.rows, by, order, sums, maxima), table.max_rows)
 
 
 def with_place(table: SizedTable, by: Sequence[str], order: Sequence[Column | str]) -> SizedTable:
@@ -109,17 +92,33 @@ def highest_first(name: str) -> list[Column]:
 def with_group_values(
     table: SizedTable, by: Sequence[str], aggregates: Mapping[str, Column]
 ) -> SizedTable:
-    """Put aggregates of each group, such as its total, on every one of its rows."""
+    """Put aggregates of each group, such as its total, on every one of its rows.
+
+    In a large table only the small groups go through a window. The few large ones are aggregated
+    map-side and their values broadcast, while their rows stay spread out.
+    """
     if table.is_small:
         group = Window.partitionBy(*by)
         rows = table.rows.withColumns({name: a.over(group) for name, a in aggregates.items()})
         return SizedTable(rows, table.max_rows)
-    rows = table.reusable()
+    rows = table.reusable().rows
     if not by:
         overall = {name: rows.agg(a).scalar() for name, a in aggregates.items()}
         return SizedTable(rows.withColumns(overall), table.max_rows, stored=True)
-    values = rows.groupBy(*by).agg(*[a.alias(name) for name, a in aggregates.items()])
-    return SizedTable(lookup(rows, checkpoint(values), by), table.max_rows, stored=True)
+
+    # Fewer than MAX_HOT_KEYS groups can be larger than this.
+    limit = max(rows_per_sort(rows.sparkSession), table.max_rows / MAX_HOT_KEYS)
+    values = F.struct(*[a.alias(name) for name, a in aggregates.items()])
+    hot = rows.groupBy(*by).agg(F.when(F.count("*") > limit, values).alias("_hot"))
+    is_hot, group = F.isnotnull("_hot"), Window.partitionBy(*by, "_salt")
+    salted = join_null_safe(rows, F.broadcast(hot.where(is_hot)), by, "left").withColumn(
+        "_salt", F.when(is_hot, spreading_salt())
+    )
+    columns = {
+        name: F.when(is_hot, F.col("_hot")[name]).otherwise(a.over(group))
+        for name, a in aggregates.items()
+    }
+    return SizedTable(salted.withColumns(columns).drop("_hot", "_salt"), table.max_rows)
 
 
 def _with_windows(
@@ -140,6 +139,41 @@ def _with_windows(
     )
 
 
+def _has_large_group(table: SizedTable, by: Sequence[str]) -> bool:
+    if not by:
+        return True
+    largest = table.rows.groupBy(*by).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
+    return (largest or 0) > rows_per_sort(table.rows.sparkSession)
+
+
+def _stitched(
+    table: SizedTable,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Sequence[str],
+    maxima: Sequence[str],
+) -> DataFrame:
+    ranged = _in_ranges(table, [*by, *order])
+    pieces = ranged.groupBy(*by, _RANGE).agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxima]
+    )
+    added = [f"{c}_before" for c in (*sums, *maxima)] + [f"{c}_total" for c in sums]
+    # Only a range's first and last group can reach beyond it: at most two rows per range.
+    carried = (
+        _with_windows(pieces, by, [_RANGE], sums, maxima)
+        .withColumn("_n_pieces", F.count("*").over(Window.partitionBy(*by)))
+        .where(F.col("_n_pieces") > 1)
+        .select(*by, _RANGE, F.struct(*added).alias("_carried"))
+    )
+    local = _with_windows(ranged, [_RANGE, *by], order, sums, maxima)
+    stitched = {f"{c}_before": F.greatest(f"{c}_before", f"_carried.{c}_before") for c in maxima}
+    for c in sums:
+        stitched[f"{c}_before"] = F.col(f"{c}_before") + F.zeroifnull(f"_carried.{c}_before")
+        stitched[f"{c}_total"] = F.coalesce(f"_carried.{c}_total", f"{c}_total")
+    rows = join_null_safe(local, F.broadcast(carried), [*by, _RANGE], "left")
+    return rows.withColumns(stitched).drop(_RANGE, "_carried")
+
+
 def _in_ranges(table: SizedTable, order: Sequence[Column | str]) -> DataFrame:
     """Cut the table into ranges of about equal size, numbered in ascending order.
 

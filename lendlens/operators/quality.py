@@ -7,17 +7,17 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.names import quoted
 from lendlens.functions.numeric import finite, share_or_zero, sum_where
-from lendlens.functions.text import null_if_in
 from lendlens.operators.categories import top_values
 from lendlens.operators.cleaning import null_tokens
 from lendlens.operators.columns import Roles, map_columns, text_columns
-from lendlens.operators.distributions import cells, count_values, name_columns
-from lendlens.sources.scratch import checkpoint
+from lendlens.operators.distributions import count_values
+from lendlens.operators.ordered import SizedTable, with_group_values
+from lendlens.operators.summaries import per_column
 
 # "Almost" constant or equal means in at least this many of a hundred rows.
 ALMOST_PERCENT = 95
@@ -25,9 +25,6 @@ ALMOST_PERCENT = 95
 # A column with at most this many distinct values is probably categorical.
 FEW_VALUES = 20
 
-# Tasks over which one group of identical rows can be spread.
-_COPY_SALTS = 1024
-
 # Up to this width every pair of columns gets its own aggregate; beyond it Spark would no longer
 # compile them, and pairs are compared as arrays instead.
 _MAX_COLUMNS_FOR_AGGREGATES = 14
@@ -39,27 +36,14 @@ _SKETCH_BITS = 14
 def duplicate_rows(df: DataFrame, key: str, blanks: Sequence[str] = ()) -> DataFrame:
     """The rows that repeat one with a smaller ``key``: their key, ``first_key`` and ``n_copies``.
 
-    Only keys and digests are shuffled. A group of copies is split by a salt and totalled from its
-    parts, so even a third of the table being blank records does not overload one task.
+    Only keys and digests are shuffled, and a huge group of copies, such as blank records, is never
+    brought together in one task.
     """
     roles = Roles.of(df, without=[key])
-    salt = F.pmod(F.xxhash64(key), F.lit(_COPY_SALTS))
-    digests = checkpoint(
-        _with_one_missing_value(df, roles, blanks).select(
-            key, _digest(roles).alias("digest"), salt.alias("salt")
-        )
-    )
-    copies = Window.partitionBy("digest")
-    groups = (
-        digests.groupBy("digest", "salt")
-        .agg(F.min(key).alias("first"), F.count("*").alias("n"))
-        .withColumns(
-            {"first_key": F.min("first").over(copies), "n_copies": F.sum("n").over(copies)}
-        )
-        .where(F.col("n_copies") > 1)
-    )
-    repeats = digests.join(groups, ["digest", "salt"]).where(F.col(key) > F.col("first_key"))
-    return repeats.select(key, "first_key", "n_copies")
+    digests = _with_one_missing_value(df, roles, blanks).select(key, _digest(roles).alias("digest"))
+    copies = {"first_key": F.min(key), "n_copies": F.count("*")}
+    grouped = with_group_values(SizedTable.measure(digests), ["digest"], copies).rows
+    return grouped.where(F.col(key) > F.col("first_key")).drop("digest")
 
 
 def similar_columns(
@@ -157,18 +141,15 @@ def table_counts(
 
 def estimate_cardinality(df: DataFrame, names: Sequence[str], blanks: Sequence[str]) -> DataFrame:
     """Each text column's ``n_values`` and a HyperLogLog ``distinct_estimate``, in one pass."""
-    roles = Roles(categorical=tuple(names))
-    values = cells(df, roles).where(null_if_in(F.col("category"), blanks).isNotNull())
-    # Hashing first tells apart texts that the sketch's own string handling would skip or merge.
-    sketch = F.hll_sketch_agg(F.xxhash64("category"), _SKETCH_BITS)
-    found = values.groupBy("position").agg(
-        F.count("*").alias("n_values"),
-        F.least(F.hll_sketch_estimate(sketch), F.count("*")).alias("distinct_estimate"),
+    # Hashing first spares the sketch its slow handling of text.
+    hashes = map_columns(
+        null_tokens(df, names, blanks), names, lambda c: F.when(c.isNotNull(), F.xxhash64(c))
+    )
+    figures = {"n_values": F.count, "sketch": lambda hashed: F.hll_sketch_agg(hashed, _SKETCH_BITS)}
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "n_values")
+    return per_column(hashes, Roles(categorical=tuple(names)), figures).select(
+        "column_name", "n_values", estimate.alias("distinct_estimate")
     )
-    positions = df.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS position")
-    # One row per column.
-    complete = positions.join(F.broadcast(found), "position", "left").fillna(0)
-    return name_columns(complete, roles)
 
 
 def _almost_all(count: Column) -> Column:

@@ -19,6 +19,8 @@ from lendlens.functions.scores import is_outcome
 _BITS_PER_PASS = 12
 _MAX_ROWS_TO_RANK = 20_000
 
+_MAX_COPIES_IN_PLACE = 1000
+
 
 def in_exact_sample(df: DataFrame, key: str, size: int, seed: int, purpose: str) -> Column:
     """A condition that holds for exactly ``size`` rows of ``df``, or for all if it has no more.
@@ -93,5 +95,19 @@ def balancing_copies(key: str, label: str, sizes: Mapping[int, int], seed: int)
 
 
 def repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
-    """Each row as often as ``copies``, which must be at least 1, says."""
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).drop("_copy")
+    """Each row as often as ``copies``, which must be at least 1, says.
+
+    A very rare class would swell the few tasks that hold it. Its copies are therefore first dealt
+    out over the cluster in portions.
+    """
+    rows, portion = df.withColumn("_copies", copies), F.lit(_MAX_COPIES_IN_PLACE)
+    if (rows.agg(F.max("_copies")).first()[0] or 0) > _MAX_COPIES_IN_PLACE:
+        dealt = (
+            rows.where(F.col("_copies") > portion)
+            .withColumn("_copies", F.explode(F.sequence("_copies", F.lit(1), -portion)))
+            .repartition(df.sparkSession.sparkContext.defaultParallelism)
+            .withColumn("_copies", F.least("_copies", portion))
+        )
+        rows = rows.where(F.col("_copies") <= portion).union(dealt)
+    each_copy = F.explode(F.array_repeat(F.lit(1), "_copies"))
+    return rows.withColumn("_copies", each_copy).drop("_copies")

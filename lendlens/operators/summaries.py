@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.names import column
-from lendlens.functions.numeric import finite, percent, sum_where
+from lendlens.functions.numeric import finite, percent, round_to_bits, sum_where
 from lendlens.operators.columns import Roles, map_columns
-from lendlens.operators.distributions import Distributions
+from lendlens.operators.distributions import Distributions, column_slices
 from lendlens.operators.joins import lookup
 from lendlens.operators.ordered import SizedTable, accumulate, highest_first, with_place
 from lendlens.sources.scratch import checkpoint
 
 QUARTILES = (25, 50, 75)
 
+# Gives 256 cells for every doubling of the values.
+_GRID_BITS = 9
+
 
 def describe(distributions: Distributions, percentiles: Sequence[int] = QUARTILES) -> DataFrame:
     """Exact statistics of each numeric distribution.
@@ -27,12 +32,9 @@ def describe(distributions: Distributions, percentiles: Sequence[int] = QUARTILE
     Percentiles are interpolated linearly. Spark's ``percentile`` gives the same numbers, but holds
     all the values of a group in the memory of one task.
     """
-    numeric = distributions.numeric()
-    x, n = F.col("number"), F.col("n")
-    weighted = numeric.rows.withColumns(
-        {"count": F.when(x.isNotNull(), n).otherwise(0), "sum": x * n}
-    )
-    ranked = accumulate(numeric.table.with_rows(weighted), numeric.keys, [x], ["count", "sum"])
+    numeric, x, n = distributions.numeric(), F.col("number"), F.col("n")
+    runs = _runs(numeric.table, numeric.keys, percentiles)
+    ranked = accumulate(runs, numeric.keys, [x], ["count", "sum"])
     mean = F.try_divide("sum_total", "count_total")
     neighbours = [bound for p in percentiles for bound in _neighbours(p)]
     figures = ranked.rows.groupBy(*numeric.keys).agg(
@@ -42,18 +44,20 @@ def describe(distributions: Distributions, percentiles: Sequence[int] = QUARTILE
         sum_where(n, x == 0).alias("zero_count"),
         sum_where(n, x < 0).alias("negative_count"),
         F.max(mean).alias("mean"),
-        F.sum((x - mean) * (x - mean) * n).alias("_squares"),
+        F.sum(F.col("squares") + (F.col("center") - mean) ** 2 * n).alias("_squares"),
+        F.sum((F.col("center") - mean) * n).alias("_residual"),
         F.min(x).alias("min_value"),
-        F.max(x).alias("max_value"),
+        F.max("last").alias("max_value"),
         *neighbours,
     )
-    # Rounding in the sum must not give a constant column a spread, or a mean beside its value.
+    # The residual undoes the rounding of the mean, and a constant column gets no spread at all.
+    correction = F.try_divide("_residual", "n_values")
     constant = F.col("min_value") == F.col("max_value")
-    squares = F.when(constant, 0.0).otherwise(F.col("_squares"))
+    squares = F.when(constant, 0.0).otherwise(F.col("_squares") - F.col("_residual") * correction)
     return figures.withColumns(
         {
             "mean": F.when(constant, F.col("min_value")).otherwise(F.col("mean")),
-            "std": F.sqrt(F.try_divide(squares, F.col("n_values") - 1)),
+            "std": F.sqrt(F.try_divide(F.abs(squares), F.col("n_values") - 1)),
             **{f"p{p}": _interpolated(p) for p in percentiles},
         }
     ).drop(*[name for name in figures.columns if name.startswith("_")])
@@ -64,7 +68,7 @@ def below_percentile(distributions: Distributions, percentile: int) -> Distribut
 
     The percentile is taken over all groups together, and stays on the rows as ``cutoff``.
     """
-    cutoffs = describe(distributions.pooled(), [percentile]).select(
+    cutoffs = describe(replace(distributions, by=()), [percentile]).select(
         "column_name", F.col(f"p{percentile}").alias("cutoff")
     )
     # One row per column.
@@ -130,17 +134,17 @@ def per_column(
 
     Gives one row per column, with ``column_name`` and ``n_rows``. NaN and infinities are missing.
     """
-    records = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *[figure(column(name)).alias(label) for label, figure in figures.items()],
-        )
-        for name in roles.columns
+
+    def record(name: str) -> Column:
+        values = [figure(column(name)).alias(label) for label, figure in figures.items()]
+        return F.struct(F.lit(name).alias("column_name"), *values)
+
+    rows = map_columns(df, roles.numeric, finite)
+    parts = [
+        rows.agg(F.array(*map(record, names)).alias("records"), F.count("*").alias("n_rows"))
+        for names in column_slices(roles)
     ]
-    totals = map_columns(df, roles.numeric, finite).agg(
-        F.count("*").alias("n_rows"), F.array(*records).alias("records")
-    )
-    return totals.select(F.inline("records"), "n_rows")
+    return reduce(DataFrame.union, parts).select(F.inline("records"), "n_rows")
 
 
 def rank_columns(report: DataFrame, roles: Roles, figure: str) -> DataFrame:
@@ -224,9 +228,58 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _runs(counts: SizedTable, keys: Sequence[str], percentiles: Sequence[int]) -> SizedTable:
+    """The counts as runs of neighbouring values, from ``number`` to ``last``, ready to be sorted.
+
+    In a small table every value is a run. In a large one, values are merged into the cells of a
+    grid, and only the cells that hold a percentile are opened up again. Nearly all of the table is
+    then aggregated map-side instead of being shuffled and sorted, and the result is still exact.
+    """
+
+    def as_runs(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.selectExpr(*keys, "number", "n", *columns).selectExpr(
+            "*", "if(number IS NULL, 0, n) AS count", "center * n AS sum"
+        )
+
+    single_values = ("number AS last", "number AS center", "0D AS squares")
+    unmerged = counts.with_rows(as_runs(counts.rows, *single_values))
+    if counts.is_small:
+        return unmerged
+    values = counts.rows.withColumn("cell", round_to_bits(F.col("number"), _GRID_BITS))
+    grid = SizedTable.measure(
+        values.groupBy(*keys, "cell").agg(
+            F.min("number").alias("number"),
+            F.max("number").alias("last"),
+            F.sum("n").alias("n"),
+            F.expr("sum(if(number IS NULL, 0, n)) AS count"),
+            F.expr("sum(n * (number - cell)) AS offsets"),
+            F.expr("sum(n * (number - cell) * (number - cell)) AS squared_offsets"),
+        )
+    )
+    if 4 * grid.max_rows > counts.max_rows:
+        return unmerged
+
+    holds = [f"{_rank(p)} + 1 - count_before BETWEEN 0 AND count" for p in percentiles]
+    opened = F.expr(f"ifnull(number < last, false) AND ({' OR '.join(['false', *holds])})")
+    cells = checkpoint(accumulate(grid, keys, ["cell"], ["count"]).rows)
+    inside = lookup(values, cells.where(opened).select(*keys, "cell"), [*keys, "cell"], "inner")
+    merged = as_runs(
+        cells.where(~opened),
+        "last",
+        "cell + try_divide(offsets, n) AS center",
+        "greatest(squared_offsets - try_divide(offsets * offsets, n), 0) AS squares",
+    )
+    return SizedTable.measure(merged.unionByName(as_runs(inside, *single_values)))
+
+
+def _rank(percentile: int) -> str:
+    """The whole part of a percentile's position among the sorted values, from 0."""
+    return f"(count_total - 1) * {percentile} div 100"
+
+
 def _neighbours(percentile: int) -> list[Column]:
     """Aggregates: the sorted values on either side of a percentile's position."""
-    rank = f"(count_total - 1) * {percentile} div 100"
+    rank = _rank(percentile)
     return [
         F.expr(f"max(if(count_before <= {rank}, number, null)) AS _below{percentile}"),
         F.expr(f"max(if(count_before <= {rank} + 1, number, null)) AS _above{percentile}"),

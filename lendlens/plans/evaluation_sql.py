@@ -38,21 +38,26 @@ def curve(rows: str, by: str) -> str:
             FROM {rows} WINDOW down AS (PARTITION BY {by} ORDER BY p DESC)))"""
 
 
-BATCH_SUMMARIES = f"""
-SELECT rates.*, coalesce(ranking.n_rows, 0) AS n_evaluated, accuracy, precision_score,
-    recall_score, f1, auc, logloss
-FROM (
-    SELECT batch_id, count(*) AS n_rows, avg(decision) AS approved_rate,
-        avg(1 - decision) AS denied_rate, avg({finite("p")}) AS mean_probability
-    FROM {_LOG} GROUP BY ALL) rates
-LEFT JOIN (
-    SELECT batch_id, avg((y = decision)::INT) AS accuracy,
-        coalesce({ratio("sum(y * decision)", "sum(decision)")}, 0) AS precision_score,
-        coalesce({ratio("sum(y * decision)", "sum(y)")}, 0) AS recall_score,
-        coalesce({ratio("2 * sum(y * decision)", "sum(y + decision)")}, 0) AS f1
-    FROM {_EVALUATED} GROUP BY ALL) USING (batch_id)
-LEFT JOIN {ranking_metrics(_EVALUATED, "batch_id")} ranking USING (batch_id)
-"""
+def summaries(rows: str, by: str) -> str:
+    """Each group's rates and metrics, from rows of ``y``, ``p`` and ``decision``."""
+    evaluated = f"(FROM {rows} WHERE y IN (0, 1) AND {is_probability('p')})"
+    return f"""
+        SELECT rates.*, coalesce(ranking.n_rows, 0) AS n_evaluated, accuracy, precision_score,
+            recall_score, f1, auc, logloss
+        FROM (
+            SELECT {by}, count(*) AS n_rows, avg(decision) AS approved_rate,
+                avg(1 - decision) AS denied_rate, avg({finite("p")}) AS mean_probability
+            FROM {rows} GROUP BY ALL) rates
+        LEFT JOIN (
+            SELECT {by}, avg((y = decision)::INT) AS accuracy,
+                coalesce({ratio("sum(y * decision)", "sum(decision)")}, 0) AS precision_score,
+                coalesce({ratio("sum(y * decision)", "sum(y)")}, 0) AS recall_score,
+                coalesce({ratio("2 * sum(y * decision)", "sum(y + decision)")}, 0) AS f1
+            FROM {evaluated} GROUP BY ALL) USING ({by})
+        LEFT JOIN {ranking_metrics(evaluated, by)} ranking USING ({by})"""
+
+
+BATCH_SUMMARIES = summaries(_LOG, "batch_id")
 
 CONFUSION_MATRICES = f"""
 SELECT batch_id, actual, count(*) FILTER (counted AND decision = 0) AS predicted_denied,

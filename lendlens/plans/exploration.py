@@ -70,8 +70,10 @@ def exploration_report(
     """
     study, outputs = _Study.read(spark, data_dir), Outputs(spark, output_dir)
     roles, labels = study.roles, study.labels()
-    by_outcome = study.count(roles.columns, OUTCOME)
-    overall = by_outcome.pooled().stored()
+    denied, approved = (F.col(OUTCOME).eqNullSafe(outcome) for outcome in (0, 1))
+    counts = {"n": F.lit(True), "n0": denied, "n1": approved, "n_other": ~(denied | approved)}
+    overall = Distributions.of(require_columns(study.loans, [OUTCOME]), roles, counts=counts)
+    by_outcome = overall.split(OUTCOME, {0: "n0", 1: "n1", None: "n_other"})
     statistics = checkpoint(summaries.describe(overall, PERCENTILES))
     overview = checkpoint(_overview(overall, statistics, labels))
     tables: dict[str, Callable[[], DataFrame]] = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlens import loans
 from lendlens.functions.numeric import clip, log1p, ratio_percent
 from lendlens.functions.scores import is_outcome
-from lendlens.learning.encoding import assign_slots
+from lendlens.learning.encoding import apply_slots, assign_slots
 from lendlens.learning.stages import SavedStage
 from lendlens.loans import LOAN_ID, OUTCOME, SEED
 from lendlens.operators import sampling
@@ -161,6 +161,14 @@ def feature_encoding(
     return Outputs(spark, output_dir).publish("encoding", slots)
 
 
+def encode_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stored encoding to the uploaded loans: a sparse matrix for models outside Spark."""
+    slots = feature_encoding(spark, data_dir, output_dir)
+    uploaded = read_table(spark, data_dir, "upload_rows")
+    roles = Roles.of(uploaded, _model_loans(spark, data_dir).columns, without=[OUTCOME])
+    return apply_slots(uploaded, "row_id", roles, slots)
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes in each upload that no training loan has, and that no model can know."""
     uploaded, known = read_table(spark, data_dir, "upload_rows"), _model_loans(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from lendlens.loans import CODES, MEASURES, NON_FEATURE_CODES
 from lendlens.plans.cleaning_sql import USABLE_APPLICATIONS
-from lendlens.plans.common_sql import numbers, texts
+from lendlens.plans.common_sql import numbers, ratio, texts
 
 UPLOAD_CODES = tuple(c for c in (*CODES, "has_co_applicant") if c not in NON_FEATURE_CODES)
 
@@ -43,6 +43,15 @@ FROM (
     WHERE code NOT NULL GROUP BY column_name, code)
 """
 
+ENCODED_UPLOADS = f"""
+WITH slots AS ({ENCODING_SLOTS})
+SELECT row_id, slot, coalesce({ratio("x - mean", "std")}, 0) AS value
+FROM {numbers("upload_rows", MEASURES, "row_id")} JOIN slots USING (column_name) WHERE x NOT NULL
+UNION ALL SELECT row_id, slot, 1
+FROM (SELECT *, code AS category FROM {texts("upload_rows", UPLOAD_CODES, "row_id")})
+JOIN slots USING (column_name, category)
+"""
+
 UNSEEN_CODES = f"""
 SELECT upload_id, column_name, code AS category, count(*) AS n_rows, n_rows / total AS share
 FROM {texts("upload_rows", UPLOAD_CODES, "upload_id")}

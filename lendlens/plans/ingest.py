@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.loans import ACTION, APPLICATION_ID, KEPT_COLUMNS, UNUSED_COLUMNS
+from lendlens.loans import ACTION, APPLICATION_ID, CODE_MEANINGS, KEPT_COLUMNS, UNUSED_COLUMNS
 from lendlens.operators.columns import require_columns, standardize_names
 from lendlens.operators.csv_lines import LOADED, check_headers, parse_lines
 from lendlens.session import run_concurrently
+from lendlens.sources import schemas
 from lendlens.sources.csv_files import read_text_csv, read_typed_csv
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.scratch import checkpoint
-from lendlens.sources.tables import read_loans, read_table
+from lendlens.sources.tables import literal_table, read_loans, read_table
 
 
 def import_register(
@@ -20,13 +21,17 @@ def import_register(
 ) -> DataFrame:
     """Load a register export, whose files share one header, as the all-text table ``applications``.
 
-    Each record gets its ``application_id`` here, from its place in the files.
+    Each record gets its ``application_id`` here, from its place in the files. The standard meanings
+    of the codes are stored beside it as ``code_labels``.
     """
     raw = standardize_names(read_text_csv(spark, csv_path, line_breaks_in_cells))
     numbered = require_columns(raw, [ACTION]).select(
         F.monotonically_increasing_id().alias(APPLICATION_ID), "*"
     )
-    return Outputs(spark, output_dir).publish("applications", numbered)
+    outputs = Outputs(spark, output_dir)
+    labels = [(name, *entry) for name, codes in CODE_MEANINGS.items() for entry in codes.items()]
+    outputs.publish("code_labels", literal_table(spark, labels, schemas.CODE_LABELS))
+    return outputs.publish("applications", numbered)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

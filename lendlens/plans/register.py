@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens import loans
+from lendlens.functions.numeric import sum_where
 from lendlens.functions.text import is_whole_number, null_if_in, parse_decimal, strip
 from lendlens.loans import ACTION, APPLICATION_ID, LENDER, OUTCOME, REGISTER_BLANKS
 from lendlens.operators import quality
@@ -66,9 +67,10 @@ def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("n_whole") > 0, "bigint")
         .otherwise("empty")
     )
-    counts = _count_kinds(raw, roles, kinds).withColumn("ordinal", F.col("position") + 1)
-    return name_columns(counts, roles).select(
-        "column_name", "ordinal", *kinds, inferred.alias("inferred_type")
+    ordinal = F.array_position(F.lit(list(roles.columns)), F.col("column_name")).cast("int")
+    # Cells repeat so much that it is faster to count them first and examine each text once.
+    return _count_kinds(count_values(raw, roles), kinds, "column_name").select(
+        "column_name", ordinal.alias("ordinal"), *kinds, inferred.alias("inferred_type")
     )
 
 
@@ -85,8 +87,8 @@ def numeric_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_negative": parse_decimal(cell) < 0,
         "n_unreadable": F.lit(True),
     }
-    counts = _count_kinds(_with_lender(raw), roles, kinds, "lender")
-    return name_columns(counts, roles).select(
+    texts = cells(_with_lender(raw), roles, ["lender"]).withColumn("n", F.lit(1))
+    return name_columns(_count_kinds(texts, kinds, "lender", "position"), roles).select(
         "lender",
         "column_name",
         "n_blank",
@@ -182,13 +184,13 @@ def _with_lender(raw: DataFrame) -> DataFrame:
     return require_columns(raw, [LENDER]).withColumn("lender", lender)
 
 
-def _count_kinds(raw: DataFrame, roles: Roles, kinds: Mapping[str, Column], *by: str) -> DataFrame:
-    """Count each stripped ``cell`` under the first of ``kinds`` whose condition it meets."""
+def _count_kinds(texts: DataFrame, kinds: Mapping[str, Column], *by: str) -> DataFrame:
+    """Add each text's ``n`` to the first of ``kinds`` that its stripped ``cell`` belongs to."""
     kind = F.coalesce(*[F.when(test, number) for number, test in enumerate(kinds.values())])
+    totals = [sum_where(F.col("n"), F.col("kind") == at).alias(k) for at, k in enumerate(kinds)]
     return (
-        cells(raw, roles, by)
-        .withColumn("cell", strip(F.col("category")))
-        .select(*by, "position", kind.alias("kind"))
-        .groupBy(*by, "position")
-        .agg(*[F.count_if(F.col("kind") == at).alias(name) for at, name in enumerate(kinds)])
+        texts.withColumn("cell", strip(F.col("category")))
+        .select(*by, "n", kind.alias("kind"))
+        .groupBy(*by)
+        .agg(*totals)
     )

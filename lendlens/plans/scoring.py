@@ -15,6 +15,7 @@ from lendlens.functions.scores import decide, is_right, log_loss
 from lendlens.learning.fitting import predict
 from lendlens.loans import APPROVAL_THRESHOLD, DECISION, OUTCOME, PROBABILITY, THRESHOLD
 from lendlens.operators.additive import AdditiveModels, usable_models
+from lendlens.plans.evaluation import SUMMARY_COLUMNS, summarize
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import literal_table, read_table
 
@@ -80,6 +81,13 @@ def score_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def upload_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each upload's predictions, with classification metrics where it has outcomes."""
+    rows = read_table(spark, data_dir, "upload_rows")
+    predictions = ServedModel.load(spark, data_dir, rows)(rows)
+    return summarize(predictions, "upload_id").select("upload_id", *SUMMARY_COLUMNS)
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all uploads with every saved model; compare quality, and decisions with the newest."""
     rows = read_table(spark, data_dir, "upload_rows")

@@ -2,6 +2,7 @@
 
 from lendlens.loans import MEASURES
 from lendlens.plans.common_sql import decision, finite, log_loss, numbers, texts
+from lendlens.plans.evaluation_sql import summaries
 from lendlens.plans.features_sql import UPLOAD_CODES
 
 _NUMBERS = (*MEASURES, "log_loan_amount", "log_property_value", "log_income", "loan_to_value_ratio")
@@ -34,6 +35,14 @@ SELECT row_id, upload_id, loan_approved, model_id, predicted_probability_approve
 FROM {scored("upload_rows")}
 """
 
+UPLOAD_SUMMARIES = f"""
+WITH predictions AS MATERIALIZED (
+    SELECT upload_id, loan_approved AS y, predicted_probability_approved AS p,
+        predicted_label_custom_threshold AS decision
+    FROM {scored("upload_rows")})
+{summaries("predictions", "upload_id")}
+"""
+
 MODEL_COMPARISON = f"""
 SELECT model_id, in_service, avg(decision) AS approved_rate,
     count(*) FILTER (decision <> served) AS n_disagreements,

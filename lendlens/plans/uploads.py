@@ -181,7 +181,7 @@ class UploadMonitor:
         earlier = self._held("baseline", "counts")
         if earlier is not None:
             counts = counts.unionByName(earlier)
-        distributions = Distributions(SizedTable(counts, counts.count(), stored=True), roles, by)
+        distributions = Distributions.from_counts(counts, roles, by)
         return checkpoint(compare_groups(distributions, F.col(UPLOAD) == F.col(BASELINE)))
 
     def _profile_baselines(self, step: Version, predictions: DataFrame) -> None:

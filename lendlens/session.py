@@ -23,6 +23,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps the ids that streams have seen on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile methods above 8,000 bytes, which a stage over a wide table exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates planning time on wide tables.
@@ -41,7 +47,7 @@ def build_session(
 
 
 def rows_per_sort(spark: SparkSession) -> int:
-    """The largest table whose groups may each be sorted by a single task."""
+    """The most rows of one group that a single task may be given to sort."""
     return int(spark.conf.get(ROWS_PER_SORT, "200000"))
 
 

@@ -1,4 +1,4 @@
-"""The declared schemas of the files that arrive. A stream never infers one."""
+"""Declared schemas, for inputs such as streams and uploads from which none is inferred."""
 
 from __future__ import annotations
 
@@ -18,6 +18,16 @@ _DERIVED_FEATURES = [*(f"log_{name}" for name in loans.LOG_MEASURES), LOAN_TO_VA
 # Register files have more columns; those that are not declared are never read.
 APPLICATIONS = f"{loans.APPLICATION_ID} bigint, {_columns(loans.KEPT_COLUMNS, 'string')}"
 
+USABLE_APPLICATIONS = ", ".join(
+    [
+        f"{loans.APPLICATION_ID} bigint, {OUTCOME} int",
+        _columns(loans.MEASURES, "double"),
+        _columns([*loans.CODES, loans.HAS_CO_APPLICANT], "string"),
+    ]
+)
+
+CODE_LABELS = "column_name string, code string, meaning string"
+
 UPLOAD_REQUESTS = "upload_id bigint, received_at timestamp, kind string, file_name string"
 
 UPLOAD_ROWS = ", ".join(

@@ -42,7 +42,7 @@ class Inbox:
 
 
 def backfill_inbox(outputs: Outputs, data_dir: str, table: str) -> Inbox:
-    """An inbox that delivers a stored table in a few batches, so that a stop loses little work.
+    """An inbox that delivers a stored table in several batches, so that a stop loses little work.
 
     A table of many files is streamed from where it lies. One of very few is first cut into more.
     """
@@ -55,4 +55,4 @@ def backfill_inbox(outputs: Outputs, data_dir: str, table: str) -> Inbox:
         pieces = outputs.table(f"{table}_pieces")
         source = files.fingerprint(spark, path)
         path = pieces.refresh(source, lambda: rows.repartition(n_files)).path
-    return Inbox(path, math.ceil(n_files / BACKFILL_BATCHES))
+    return Inbox(path, min(Inbox.files_per_batch, math.ceil(n_files / BACKFILL_BATCHES)))

@@ -28,18 +28,7 @@ def start_cleaning(spark: SparkSession, inbox: Inbox, output_dir: str) -> Stream
     screened-out records only the id is kept, which makes the counts of removed records part of the
     same commit as the loans.
     """
-    marked = mark_unusable(type_applications(inbox.read(spark, schemas.APPLICATIONS)))
-    fate = (
-        F.when(F.isnull(OUTCOME), "undecided")
-        .when(F.isnotnull(FIRST_STEP), "screened_out")
-        .otherwise("usable")
-    )
-    values = F.struct(*[c for c in marked.columns if c not in (APPLICATION_ID, FIRST_STEP)])
-    records = (
-        marked.withColumn("fate", fate)
-        .withColumn("loan", F.when(F.col("fate") == "usable", values))
-        .select(APPLICATION_ID, "loan.*", "fate")
-    )
+    records = _with_fates(inbox.read(spark, schemas.APPLICATIONS))
     writer = records.writeStream.format("parquet").partitionBy("fate")
     return inbox.start(writer.option("path", files.join(output_dir, CLEANED)), output_dir, CLEANED)
 
@@ -95,5 +84,21 @@ def stream_score_uploads(
     )
 
 
+def _with_fates(raw: DataFrame) -> DataFrame:
+    marked = mark_unusable(type_applications(raw))
+    fate = (
+        F.when(F.isnull(OUTCOME), "undecided")
+        .when(F.isnotnull(FIRST_STEP), "screened_out")
+        .otherwise("usable")
+    )
+    values = F.struct(*[c for c in marked.columns if c not in (APPLICATION_ID, FIRST_STEP)])
+    return (
+        marked.withColumn("fate", fate)
+        .withColumn("loan", F.when(F.col("fate") == "usable", values))
+        .select(APPLICATION_ID, "loan.*", "fate")
+    )
+
+
 def _cleaned_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(files.join(output_dir, CLEANED))
+    schema = f"{schemas.USABLE_APPLICATIONS}, fate string"
+    return spark.read.schema(schema).parquet(files.join(output_dir, CLEANED))

@@ -8,8 +8,10 @@ replaying one changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +22,11 @@ from lendlens.operators.columns import Roles
 from lendlens.operators.distributions import Distributions, count_values
 from lendlens.operators.drift import compare_groups
 from lendlens.operators.evaluation import confusion_counts
-from lendlens.operators.ordered import SizedTable
 from lendlens.plans.monitoring import BATCH, is_first_batch, monitored_roles
 from lendlens.plans.scoring import with_decisions
 from lendlens.sources import schemas
 from lendlens.sources.outputs import Outputs
+from lendlens.sources.scratch import checkpoint
 from lendlens.sources.versions import VersionedTable
 from lendlens.streaming.inbox import Inbox, backfill_inbox
 
@@ -52,8 +54,8 @@ def start_category_drift(spark: SparkSession, inbox: Inbox, output_dir: str) ->
     roles = Roles(categorical=monitored_roles(rows).categorical)
 
     def distances(counts: DataFrame) -> DataFrame:
-        table = SizedTable.measure(counts)
-        drift = compare_groups(Distributions(table, roles, (BATCH,)), is_first_batch(table.rows))
+        stored = Distributions.from_counts(checkpoint(counts), roles, [BATCH])
+        drift = compare_groups(stored, is_first_batch(stored.rows))
         return drift.drop("n_baseline", "measure").withColumnRenamed("n_current", "n_values")
 
     counts = count_values(rows, roles, [BATCH])
@@ -81,7 +83,13 @@ def stream_category_drift(
 
 
 def _first_deliveries(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    return with_decisions(inbox.read(spark, schemas.SCORED_LOANS).dropDuplicates(["score_id"]))
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["score_id"].to_numpy(), return_index=True)[1])
+
+    # A stream's dropDuplicates has no map-side step, so a flood of copies would hit one task.
+    arriving = inbox.read(spark, schemas.SCORED_LOANS).mapInArrow(thin_out, schemas.SCORED_LOANS)
+    return with_decisions(arriving.dropDuplicates(["score_id"]))
 
 
 def _keep_current(

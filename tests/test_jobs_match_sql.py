@@ -67,6 +67,7 @@ STATEMENTS = {
     features.prepare_training_data: features_sql.APPLICATION_FEATURES,
     features.class_weights: features_sql.CLASS_WEIGHTS,
     features.feature_encoding: features_sql.ENCODING_SLOTS,
+    features.encode_uploads: features_sql.ENCODED_UPLOADS,
     features.unseen_categories: features_sql.UNSEEN_CODES,
     tracking.run_comparison: tracking_sql.RUN_COMPARISON,
     evaluation.prediction_summary: evaluation_sql.BATCH_SUMMARIES,
@@ -78,6 +79,7 @@ STATEMENTS = {
     ensembles.model_leaderboard: ensembles_sql.LEADERBOARD,
     ensembles.fold_metrics: ensembles_sql.FOLD_METRICS,
     scoring.score_uploads: scoring_sql.PREDICTIONS,
+    scoring.upload_prediction_summary: scoring_sql.UPLOAD_SUMMARIES,
     scoring.compare_saved_models: scoring_sql.MODEL_COMPARISON,
     drills.make_changed_data: drills_sql.CHANGED_ROWS,
     drills.swap_summary: drills_sql.SWAP_FIGURES,

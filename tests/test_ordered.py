@@ -75,16 +75,24 @@ def test_one_huge_group_of_crowded_values_is_sorted_by_many_tasks(spark, as_if_h
         assert largest_task_share(running.where("n_before >= 0")) < 0.35
 
 
+def test_a_hot_group_gets_its_total_without_being_gathered(spark, as_if_huge):
+    rows = spark.range(20_000, numPartitions=64).selectExpr("if(id < 16000, -1, id div 2) AS k")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sized = with_group_values(SizedTable.measure(rows), ["k"], {"size": F.count("*")}).rows
+        assert largest_task_share(sized.where("size > 0")) < 0.35
+        assert dict(sized.groupBy("size").count().collect()) == {16_000: 16_000, 2: 4000}
+
+
 def test_a_small_lookup_table_is_broadcast(spark):
     joined = lookup(spark.range(100), spark.range(5).withColumn("v", F.lit("x")), ["id"])
     assert "BroadcastHashJoin" in plan_of(joined)
 
 
-def test_a_large_lookup_table_is_not_broadcast_and_a_hot_key_is_spread(spark, as_if_huge):
-    rows = spark.range(20_000).selectExpr("id", "if(id < 19000, 0, id) AS k")
+def test_a_large_lookup_table_is_shuffled_and_a_hot_key_is_spread(spark, as_if_huge):
+    rows = spark.range(20_000, numPartitions=64).selectExpr("id", "if(id < 19000, 0, id) AS k")
     names = spark.range(19_500).selectExpr("id AS k", "string(id) AS name")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(rows, names, ["k"])
-        assert "Broadcast" not in plan_of(joined)
+        assert "SortMergeJoin" in plan_of(joined)
         assert largest_task_share(joined) < 0.35
         assert joined.agg(F.count("*"), F.count("name")).first() == (20_000, 19_500)

@@ -84,6 +84,13 @@ def test_oversampling_evens_out_the_outcomes(spark, sample_dir, tmp_path):
     assert Counter(values(stored)) == {row.loan_id: row.copies for row in rows}
 
 
+def test_the_copies_of_a_very_rare_row_are_made_by_several_tasks(spark):
+    rows = table(spark, "id int, copies int", (1, 25_001), (2, 1000), (3, 1))
+    repeated = sampling.repeat_rows(rows, F.col("copies")).withColumn("at", F.spark_partition_id())
+    assert Counter(values(repeated)) == {1: 25_001, 2: 1000, 3: 1}
+    assert len({row.at for row in repeated.collect() if row.id == 1}) > 1
+
+
 def test_a_single_outcome_needs_no_balancing(spark):
     rows = spark.range(9).withColumn("y", F.lit(0))
     sizes = sampling.class_sizes(rows, "y")

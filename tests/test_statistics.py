@@ -32,6 +32,18 @@ def test_statistics_equal_numpy(spark, at_any_size):
     assert percentiles == pytest.approx(np.percentile(numbers, [0, 1, 50, 99, 100]))
 
 
+@pytest.mark.parametrize(("center", "spread"), [(0.0, 1.0), (1e9, 1e-3), (513.0, 0.5)])
+def test_merging_many_distinct_values_into_cells_stays_exact(spark, as_if_huge, center, spread):
+    numbers = np.random.default_rng(1).normal(center, spread, 60_000)
+    numbers[:20_000] = center
+    found = summaries.describe(counted(spark, *numbers.tolist(), None), [1, 25, 50, 100]).first()
+    assert (found.min_value, found.negative_count) == (numbers.min(), sum(numbers < 0))
+    assert found.mean == pytest.approx(numbers.mean(), rel=1e-11)
+    assert found.std == pytest.approx(numbers.std(ddof=1), rel=1e-7)
+    percentiles = [found.p1, found.p25, found.p50, found.p100]
+    assert percentiles == pytest.approx(np.percentile(numbers, [1, 25, 50, 100]), rel=1e-14)
+
+
 @pytest.mark.parametrize(
     ("numbers", "expected"),
     [

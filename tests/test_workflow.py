@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendlens import cli
 from lendlens.learning.candidates import BoostedTrees, Linear
 from lendlens.plans import cleaning_sql, training, workflow
+from lendlens.plans.exploration import category_distribution
 from lendlens.plans.ingest import import_register
 from lendlens.plans.submissions import reset_baseline, submit_upload
 from lendlens.plans.tracking import run_comparison
@@ -93,6 +94,7 @@ def test_from_a_register_export_to_monitored_uploads(spark, tiny_dir, tmp_path):
     assert (imported.columns, imported.count()) == (raw.columns, raw.count())
 
     workflow.versioned_stage_tables(spark, service, service)
+    assert "1: Home purchase" in values(category_distribution(spark, service).select("label"))
     holdout, changed = (read_table(spark, service, name) for name in ("holdout", "changed_holdout"))
     garbled = holdout.withColumn("loan_approved", F.lit("yes"))
     first = submit_upload(spark, export(holdout, "holdout.csv"), service).first()
