@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlens.functions.names import column
 from lendlens.operators.columns import Roles, common_columns
 from lendlens.operators.distributions import Distributions, has_value
 from lendlens.operators.ordered import SizedTable, accumulate, with_group_values
@@ -31,16 +32,21 @@ MIN_SCALE = 0.001
 
 
 def compare_tables(
-    baseline: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str] | Roles, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Compare those of ``columns`` that both tables have; ``ValueError`` if there is none."""
-    roles = Roles.of(baseline, common_columns(baseline, current, columns))
-    sides = [
-        df.select(*by, *roles.columns, F.lit(df is baseline).alias("_is_baseline"))
-        for df in (baseline, current.alias("current"))
-    ]
+    """Compare two tables, within each group of ``by``.
+
+    Of plain ``columns``, those that both tables have are compared in the role of their type, and
+    it is a ``ValueError`` if there is none. Pass ``Roles`` to measure integers on a scale.
+    """
+    if not isinstance(columns, Roles):
+        columns = Roles.of(baseline, common_columns(baseline, current, columns))
+    first, second = (
+        df.select(*by, *map(column, columns.columns), F.lit(flag).alias("_is_baseline"))
+        for df, flag in ((baseline, True), (current, False))
+    )
     is_baseline = F.col("_is_baseline")
-    return compare_subsets(sides[0].unionByName(sides[1]), roles, is_baseline, ~is_baseline, by)
+    return compare_subsets(first.union(second), columns, is_baseline, ~is_baseline, by)
 
 
 def compare_subsets(

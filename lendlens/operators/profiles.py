@@ -36,6 +36,15 @@ def column_profiles(distributions: Distributions) -> DataFrame:
     )
 
 
+def profile_records(df: DataFrame, distributions: Distributions, profiles: DataFrame) -> DataFrame:
+    """A full profile as metric records, from rows, their value counts and ``column_profiles``."""
+    return (
+        table_records(df, distributions)
+        .unionByName(column_records(profiles, distributions.by))
+        .unionByName(category_records(distributions))
+    )
+
+
 def table_records(df: DataFrame, distributions: Distributions) -> DataFrame:
     """Records of each group's shape and quality counts. ``distributions`` are those of ``df``."""
     roles, by = distributions.roles, distributions.by

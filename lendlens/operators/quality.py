@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lendlens.functions.names import quoted
 from lendlens.functions.numeric import finite, share_or_zero, sum_where
 from lendlens.operators.categories import top_values
 from lendlens.operators.cleaning import null_tokens
-from lendlens.operators.columns import Roles, map_columns, text_columns
+from lendlens.operators.columns import Roles, columns_of_type, map_columns, text_columns
 from lendlens.operators.distributions import count_values
 from lendlens.operators.ordered import SizedTable, with_group_values
 from lendlens.operators.summaries import per_column
@@ -139,8 +140,10 @@ def table_counts(
     )
 
 
-def estimate_cardinality(df: DataFrame, names: Sequence[str], blanks: Sequence[str]) -> DataFrame:
-    """Each text column's ``n_values`` and a HyperLogLog ``distinct_estimate``, in one pass."""
+def estimate_cardinality(
+    df: DataFrame, names: Sequence[str], blanks: Sequence[str] = ()
+) -> DataFrame:
+    """Each column's ``n_values`` and a HyperLogLog ``distinct_estimate``, in one pass."""
     # Hashing first spares the sketch its slow handling of text.
     hashes = map_columns(
         null_tokens(df, names, blanks), names, lambda c: F.when(c.isNotNull(), F.xxhash64(c))
@@ -152,6 +155,18 @@ def estimate_cardinality(df: DataFrame, names: Sequence[str], blanks: Sequence[s
     )
 
 
+def infer_roles(df: DataFrame, without: Sequence[str] = ()) -> Roles:
+    """Roles for an unfamiliar table: by type, except that integers with many values are numeric."""
+    by_type = Roles.of(df, without=without)
+    integers = [name for name in columns_of_type(df, IntegralType) if name not in without]
+    estimates = estimate_cardinality(df, integers).collect() if integers else []
+    varied = [row.column_name for row in estimates if row.distinct_estimate > FEW_VALUES]
+    return Roles(
+        (*by_type.numeric, *varied),
+        tuple(name for name in by_type.categorical if name not in varied),
+    )
+
+
 def _almost_all(count: Column) -> Column:
     return (count > 0) & (count * 100 >= F.col("n_rows") * ALMOST_PERCENT)
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +13,7 @@ from lendlens.operators.distributions import Distributions
 from lendlens.operators.drift import compare_groups, compare_subsets, with_verdict
 from lendlens.operators.drift_sketch import estimate_drift, summarize_baseline
 from lendlens.plans.scoring import with_decisions
+from lendlens.session import run_concurrently
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.scratch import checkpoint
 from lendlens.sources.tables import read_loans, read_table
@@ -28,16 +26,6 @@ def is_first_batch(rows: DataFrame) -> Column:
     return F.col(BATCH) == F.lit(rows.agg(F.min(BATCH)).first()[0])
 
 
-def profile_records(rows: DataFrame, counts: Distributions, columns: DataFrame) -> DataFrame:
-    """A full profile as metric records, from rows, their value counts and their column profiles."""
-    parts = [
-        profiles.table_records(rows, counts),
-        profiles.column_records(columns, counts.by),
-        profiles.category_records(counts),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def baseline_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the baseline batch column by column.
 
@@ -47,7 +35,7 @@ def baseline_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     baseline = scored.where(is_first_batch(scored))
     counts = Distributions.of(baseline, Roles.of(scored, without=["score_id", BATCH, "scored_at"]))
     columns = checkpoint(profiles.column_profiles(counts))
-    documents = profiles.as_documents(profile_records(baseline, counts, columns))
+    documents = profiles.as_documents(profiles.profile_records(baseline, counts, columns))
     Outputs(spark, output_dir).write_json("baseline_report", documents)
     return columns
 
@@ -58,9 +46,7 @@ def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The JSON ``drift_report`` holds each distance together with the batch's profile of that column.
     """
     counts = _count_by_batch(*_monitored(spark, data_dir))
-    distances = compare_groups(counts, is_first_batch(counts.rows))
-    distances = checkpoint(with_verdict(distances, [BATCH]))
-    columns = profiles.column_profiles(counts)
+    distances, columns = _distances_and_profiles(counts)
     profile = F.struct(*[name for name in columns.columns if name not in counts.keys])
     report = distances.join(columns.select(*counts.keys, profile.alias("profile")), counts.keys)
     Outputs(spark, output_dir).write_json("drift_report", report)
@@ -76,12 +62,9 @@ def monitoring_metric_records(
     """
     rows, roles = _monitored(spark, data_dir)
     counts = _count_by_batch(rows, roles)
-    distances = checkpoint(compare_groups(counts, is_first_batch(counts.rows)))
-    records = checkpoint(
-        profiles.drift_records(distances, [BATCH]).unionByName(
-            profile_records(rows, counts, profiles.column_profiles(counts))
-        )
-    )
+    distances, columns = _distances_and_profiles(counts)
+    about_drift = profiles.drift_records(distances, [BATCH])
+    records = checkpoint(about_drift.unionByName(profiles.profile_records(rows, counts, columns)))
     Outputs(spark, output_dir).write_json("metric_records", profiles.as_documents(records, [BATCH]))
     return records.withColumns({name: F.to_json(name) for name in ("params", "detail")})
 
@@ -134,9 +117,9 @@ def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.drop("n_baseline", "n_current")
 
 
-def monitored_roles(predictions: DataFrame, wanted: Sequence[str] = MONITORED_COLUMNS) -> Roles:
+def monitored_roles(predictions: DataFrame) -> Roles:
     """The monitored columns that a table has; ``ValueError`` if it has none."""
-    return Roles.of(predictions, common_columns(predictions, predictions, wanted))
+    return Roles.of(predictions, common_columns(predictions, predictions, MONITORED_COLUMNS))
 
 
 def _monitored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
@@ -148,3 +131,14 @@ def _monitored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
 
 def _count_by_batch(rows: DataFrame, roles: Roles) -> Distributions:
     return Distributions.of(rows, roles, [BATCH])
+
+
+def _distances_and_profiles(counts: Distributions) -> list[DataFrame]:
+    in_baseline = is_first_batch(counts.rows)
+    return run_concurrently(
+        counts.rows.sparkSession,
+        [
+            lambda: checkpoint(with_verdict(compare_groups(counts, in_baseline), [BATCH])),
+            lambda: checkpoint(profiles.column_profiles(counts)),
+        ],
+    )

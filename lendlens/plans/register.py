@@ -131,19 +131,21 @@ def lender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the register's duplicated, constant and empty rows and columns, and missing cells."""
     raw, roles = _read_register(spark, data_dir)
-    return quality.table_counts(raw, roles, blanks=REGISTER_BLANKS)
+    whole_rows, _ = _read_register(spark, data_dir, spread=True)
+    counts = count_values(raw, roles, blanks=REGISTER_BLANKS)
+    return quality.table_counts(whole_rows, roles, blanks=REGISTER_BLANKS, counts=counts)
 
 
 def duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records that repeat an earlier record in every column."""
-    raw, _ = _read_register(spark, data_dir)
+    raw, _ = _read_register(spark, data_dir, spread=True)
     repeats = quality.duplicate_rows(raw, APPLICATION_ID, REGISTER_BLANKS)
     return repeats.withColumnRenamed("first_key", f"first_{APPLICATION_ID}")
 
 
 def similar_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of columns that are equal in at least 95% of the records."""
-    raw, roles = _read_register(spark, data_dir)
+    raw, roles = _read_register(spark, data_dir, spread=True)
     return quality.similar_columns(raw, roles, blanks=REGISTER_BLANKS).selectExpr(
         "least(earlier, later) AS column_a",
         "greatest(earlier, later) AS column_b",

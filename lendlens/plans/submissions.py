@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from lendlens.loans import OUTCOME
 from lendlens.operators.cleaning import coerce_numbers, null_tokens, strip_text
 from lendlens.operators.columns import Roles, standardize_names
-from lendlens.plans.scoring import trained_scorer
+from lendlens.plans.scoring import ServedModel, trained_scorer
 from lendlens.plans.training import model_folder
 from lendlens.plans.uploads import MONITOR, UPLOAD, UploadMonitor
-from lendlens.sources import schemas
+from lendlens.sources import files, schemas
 from lendlens.sources.csv_files import NULL_TOKENS, read_text_csv
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.scratch import checkpoint
@@ -24,7 +25,7 @@ _UNREADABLE_OUTCOME = -1
 
 def read_upload(spark: SparkSession, csv_path: str, upload_id: int) -> DataFrame:
     """Read a CSV file of feature rows as upload rows. A column that it lacks is null throughout."""
-    template = literal_table(spark, [], schemas.UPLOAD_ROWS)
+    template = _no_rows(spark)
     cells = strip_text(standardize_names(read_text_csv(spark, csv_path)))
     rows = null_tokens(cells, cells.columns, NULL_TOKENS)
     if OUTCOME in rows.columns:
@@ -45,24 +46,31 @@ def submit_upload(spark: SparkSession, csv_path: str, service_dir: str) -> DataF
     ``service_dir`` is the folder that training saved its models in. The first file becomes the
     baseline, and every later one is compared with it.
     """
-    outputs = Outputs(spark, service_dir)
-    monitor = UploadMonitor(spark, outputs.folder(MONITOR).path)
-    score, upload_id = trained_scorer(model_folder(outputs).load()), monitor.next_upload_id()
-    request = _request(spark, upload_id, "upload", str(csv_path).rstrip("/").rpartition("/")[2])
-    monitor.handle(request, read_upload(spark, csv_path, upload_id), score)
+    score = trained_scorer(model_folder(Outputs(spark, service_dir)).load())
+    monitor = _monitor(spark, service_dir)
+    upload_id, file_name = monitor.next_upload_id(), PurePosixPath(csv_path).name
+    is_csv = file_name.lower().endswith(".csv")
+    rows = read_upload(spark, csv_path, upload_id) if is_csv else _no_rows(spark)
+    monitor.handle(_request(spark, upload_id, "upload", file_name), rows, score)
     return monitor.ledger().where(F.col(UPLOAD) == upload_id)
 
 
 def reset_baseline(spark: SparkSession, service_dir: str) -> DataFrame:
     """Forget the baseline, so that the next upload becomes the new one; return the ledger entry."""
-    outputs = Outputs(spark, service_dir)
-    monitor = UploadMonitor(spark, outputs.folder(MONITOR).path)
-    score, request_id = trained_scorer(model_folder(outputs).load()), monitor.next_upload_id()
-    no_rows = literal_table(spark, [], schemas.UPLOAD_ROWS)
-    monitor.handle(_request(spark, request_id, "reset", None), no_rows, score)
+    monitor = _monitor(spark, service_dir)
+    request_id = monitor.next_upload_id()
+    monitor.handle(_request(spark, request_id, "reset", None), _no_rows(spark), ServedModel(None))
     return monitor.ledger().where(F.col(UPLOAD) == request_id)
 
 
+def _monitor(spark: SparkSession, service_dir: str) -> UploadMonitor:
+    return UploadMonitor(spark, files.join(service_dir, MONITOR))
+
+
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return literal_table(spark, [], schemas.UPLOAD_ROWS)
+
+
 def _request(spark: SparkSession, upload_id: int, kind: str, file_name: str | None) -> DataFrame:
     entry = (upload_id, datetime.now(timezone.utc), kind, file_name)
     return literal_table(spark, [entry], schemas.UPLOAD_REQUESTS)

@@ -35,14 +35,18 @@ ARRIVAL_ORDER = ("received_at", UPLOAD)
 def validate(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each request what its rows hold, and a ``verdict`` on whether they can be scored."""
     inputs = Roles.of(rows, MONITORED_INPUTS)
-    carried = [F.when(F.count(c) > 0, c) for c in MONITORED_INPUTS if c in inputs.columns]
-    contents = map_columns(rows, inputs.numeric, finite).groupBy(UPLOAD).agg(
-        F.count("*").alias("n_rows"),
-        (F.count(OUTCOME) > 0).alias("has_outcome"),
-        F.when(F.count(OUTCOME) > 0, F.count("*") - F.count_if(is_outcome(F.col(OUTCOME)))).alias(
-            "n_bad_outcomes"
-        ),
-        F.concat_ws(",", *carried).alias("monitored_columns"),
+    carried = [F.when(F.count(c) > 0, F.lit(c)) for c in MONITORED_INPUTS if c in inputs.columns]
+    has_outcome = F.count(OUTCOME) > 0
+    n_bad_outcomes = F.when(has_outcome, F.count("*") - F.count_if(is_outcome(F.col(OUTCOME))))
+    contents = (
+        map_columns(rows, inputs.numeric, finite)
+        .groupBy(UPLOAD)
+        .agg(
+            F.count("*").alias("n_rows"),
+            has_outcome.alias("has_outcome"),
+            n_bad_outcomes.alias("n_bad_outcomes"),
+            F.concat_ws(",", *carried).alias("monitored_columns"),
+        )
     )
     verdict = (
         F.when(F.isnull("file_name"), "no_file")
@@ -100,7 +104,7 @@ class UploadMonitor:
         last = self._steps.latest()
         if last:
             requests = requests.join(last.read(self.spark, "ledger"), UPLOAD, "left_anti")
-        pending = SizedTable.measure(requests)
+        pending = SizedTable.measure(requests.dropDuplicates([UPLOAD]))
         if last and pending.max_rows == 0:
             return
         # The range reaches the scan, so the rows of other uploads need not be read.

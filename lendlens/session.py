@@ -31,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile methods above 8,000 bytes, which a stage over a wide table exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Folds and micro-batches repeat the same plans, which need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates planning time on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

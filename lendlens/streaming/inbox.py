@@ -41,14 +41,14 @@ class Inbox:
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def backfill_inbox(outputs: Outputs, data_dir: str, table: str) -> Inbox:
+def backfill_inbox(outputs: Outputs, data_dir: str, table: str, schema: str) -> Inbox:
     """An inbox that delivers a stored table in several batches, so that a stop loses little work.
 
     A table of many files is streamed from where it lies. One of very few is first cut into more.
     """
     spark = outputs.spark
     path = table_path(spark, data_dir, table)
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
     n_files = len(rows.inputFiles())
     if n_files < BACKFILL_BATCHES:
         n_files = BACKFILL_BATCHES * max(2, rows.rdd.getNumPartitions())

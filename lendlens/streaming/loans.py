@@ -64,7 +64,7 @@ def stream_clean_applications(
 ) -> DataFrame:
     """Backfill the cleaning stream from the stored register, and return the usable loans."""
     outputs = Outputs(spark, output_dir)
-    inbox = backfill_inbox(outputs, data_dir, "applications")
+    inbox = backfill_inbox(outputs, data_dir, "applications", schemas.APPLICATIONS)
     start_cleaning(spark, inbox, outputs.path).awaitTermination()
     outputs.write_summary("cleaning_progress", cleaning_progress(spark, outputs.path))
     return cleaned_loans(spark, outputs.path)
@@ -75,7 +75,7 @@ def stream_score_uploads(
 ) -> DataFrame:
     """Backfill the scoring stream from the stored uploads, with the model that is newest now."""
     outputs = Outputs(spark, output_dir)
-    inbox = backfill_inbox(outputs, data_dir, "upload_rows")
+    inbox = backfill_inbox(outputs, data_dir, "upload_rows", schemas.UPLOAD_ROWS)
     model = ServedModel.load(spark, data_dir, inbox.read(spark, schemas.UPLOAD_ROWS))
     stream = start_scoring(spark, inbox, outputs.path, lambda rows: model.sign(model(rows)))
     stream.awaitTermination()

@@ -67,7 +67,7 @@ def stream_prediction_summary(
 ) -> DataFrame:
     """Backfill the running summary of each batch from the stored log of predictions."""
     outputs = Outputs(spark, output_dir)
-    inbox = backfill_inbox(outputs, data_dir, "scored_loans")
+    inbox = backfill_inbox(outputs, data_dir, "scored_loans", schemas.SCORED_LOANS)
     start_summary(spark, inbox, outputs.path).awaitTermination()
     return outputs.table(SUMMARY).read()
 
@@ -77,7 +77,7 @@ def stream_category_drift(
 ) -> DataFrame:
     """Backfill the running categorical drift of each batch from the stored log of predictions."""
     outputs = Outputs(spark, output_dir)
-    inbox = backfill_inbox(outputs, data_dir, "scored_loans")
+    inbox = backfill_inbox(outputs, data_dir, "scored_loans", schemas.SCORED_LOANS)
     start_category_drift(spark, inbox, outputs.path).awaitTermination()
     return outputs.table(CATEGORY_DRIFT).read()
 

@@ -141,6 +141,11 @@ def test_similar_columns_equal_brute_force_on_narrow_and_wide_tables(spark, widt
     assert_same_rows(quality.similar_columns(df, Roles.of(df)).collect(), similar)
 
 
+def test_integers_are_numeric_only_if_they_have_many_values(spark):
+    df = spark.range(500).selectExpr("id", "id * 7 AS price", "id % 20 AS code", "id / 2 AS half")
+    assert quality.infer_roles(df, without=["id"]) == Roles(("half", "price"), ("code",))
+
+
 def test_estimated_quantiles_keep_their_rank_error(spark, sample_dir):
     explored = read_rows(sample_dir, "explored_loans")
     estimates = exploration.approx_numeric_quantiles(spark, sample_dir).collect()

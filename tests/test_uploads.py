@@ -19,13 +19,14 @@ BASELINE, LATER, NOT_CSV, LATEST, RESET, AFTER_RESET = 102, 103, 106, 105, 109,
 
 @pytest.fixture
 def send(spark, tiny_dir, tmp_path):
-    """Hand requests to a monitor that is started afresh on the same folder each time."""
+    """Hand requests, each twice, to a monitor that is started afresh on the same folder."""
     requests, rows = (read_table(spark, tiny_dir, name) for name in ("uploads", "upload_rows"))
     model = ServedModel.load(spark, tiny_dir, rows)
 
     def handle(*upload_ids):
         monitor = UploadMonitor(spark, tmp_path)
-        monitor.handle(requests.where(F.col("upload_id").isin(*upload_ids)), rows, model)
+        sent = requests.where(F.col("upload_id").isin(*upload_ids))
+        monitor.handle(sent.union(sent), rows, model)
         return monitor
 
     return handle
