@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lendlens.functions.names import quoted
+from lendlens.functions.names import column, quoted
 from lendlens.functions.numeric import finite, share_or_zero, sum_where
+from lendlens.functions.text import null_if_in
 from lendlens.operators.categories import top_values
 from lendlens.operators.cleaning import null_tokens
 from lendlens.operators.columns import Roles, columns_of_type, map_columns, text_columns
@@ -41,7 +43,7 @@ def duplicate_rows(df: DataFrame, key: str, blanks: Sequence[str] = ()) -> DataF
     brought together in one task.
     """
     roles = Roles.of(df, without=[key])
-    digests = _with_one_missing_value(df, roles, blanks).select(key, _digest(roles).alias("digest"))
+    digests = df.select(key, _digest(roles, blanks).alias("digest"))
     copies = {"first_key": F.min(key), "n_copies": F.count("*")}
     grouped = with_group_values(SizedTable.measure(digests), ["digest"], copies).rows
     return grouped.where(F.col(key) > F.col("first_key")).drop("digest")
@@ -57,7 +59,9 @@ def similar_columns(
     """
     narrow = len(roles.columns) <= _MAX_COLUMNS_FOR_AGGREGATES
     if by or narrow or not set(roles.columns) <= set(text_columns(df)):
-        pairs = _equal_cells_by_aggregates(_with_one_missing_value(df, roles, blanks), roles, by)
+        text = [name for name in text_columns(df) if name in roles.categorical]
+        values = null_tokens(map_columns(df, roles.numeric, finite), text, blanks)
+        pairs = _equal_cells_by_aggregates(values, roles, by)
     else:
         pairs = _equal_cells_by_arrays(df.selectExpr(*map(quoted, roles.columns)), blanks)
     names = F.lit(list(roles.columns))
@@ -91,52 +95,45 @@ def table_counts(
     counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row of quality counts per group. Pass the value ``counts`` if they are at hand."""
-    n, n_rows = F.col("n"), F.col("n_rows")
     counts = count_values(df, roles, by, blanks=blanks) if counts is None else counts
-    is_empty = F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in roles.columns))
-    about_rows = (
-        _with_one_missing_value(df, roles, blanks)
-        .groupBy(*by, _digest(roles), is_empty.alias("is_empty"))
-        .agg(F.count("*").alias("n"))
-        .groupBy(*by)
-        .agg(
-            F.sum(n).alias("n_rows"),
-            F.sum(n - 1).alias("duplicated_rows"),
-            sum_where(n, F.col("is_empty")).alias("empty_rows"),
-        )
+    n, distinct = F.col("n"), F.col("distinct_count")
+    copies = df.groupBy(*by, _digest(roles, blanks).alias("digest")).agg(F.count("*").alias("n"))
+    about_rows = copies.groupBy(*by).agg(
+        F.sum(n).alias("n_rows"),
+        F.sum(n - 1).alias("duplicated_rows"),
+        sum_where(n, F.isnull("digest")).alias("empty_rows"),
     )
-    about_columns = top_values(counts, by).groupBy(*by).agg(
-        F.count_if(F.col("distinct_count") == 0).alias("empty_columns"),
-        F.count_if(F.col("distinct_count") == 1).alias("constant_columns"),
+    columns = top_values(counts, by)
+    about_columns = columns.groupBy(*by).agg(
+        F.count_if(distinct == 0).alias("empty_columns"),
+        F.count_if(distinct == 1).alias("constant_columns"),
         F.count_if(_almost_all(F.col("top_count"))).alias("almost_constant_columns"),
         F.sum("missing_count").alias("missing_cells"),
     )
-    about_pairs = similar_columns(df, roles, by, blanks).groupBy(*by).agg(
-        F.size(F.collect_set(F.when(F.col("n_equal") == n_rows, F.col("later")))).alias(
-            "duplicated_columns"
-        ),
-        F.size(F.collect_set("later")).alias("almost_duplicated_columns"),
+    pairs = similar_columns(df, roles, by, blanks)
+    repeats = pairs.groupBy(*by, "later").agg(F.expr("bool_or(n_equal = n_rows) AS exactly"))
+    about_pairs = repeats.groupBy(*by).agg(
+        F.count_if("exactly").alias("duplicated_columns"),
+        F.count("*").alias("almost_duplicated_columns"),
     )
-    parts = about_rows.unionByName(about_columns, True).unionByName(about_pairs, True)
 
-    def total(name: str) -> Column:
-        kind = "int" if name.endswith("_columns") else "bigint"
+    def total(name: str, kind: str) -> Column:
         return F.zeroifnull(F.sum(name)).cast(kind).alias(name)
 
+    parts = about_rows.unionByName(about_columns, True).unionByName(about_pairs, True)
+    n_cells = F.sum("n_rows") * len(roles.columns)
     return parts.groupBy(*by).agg(
-        total("n_rows"),
+        total("n_rows", "bigint"),
         F.lit(len(roles.columns)).alias("n_columns"),
-        total("duplicated_rows"),
-        total("empty_rows"),
-        total("empty_columns"),
-        total("constant_columns"),
-        total("almost_constant_columns"),
-        total("duplicated_columns"),
-        total("almost_duplicated_columns"),
-        total("missing_cells"),
-        F.try_divide(F.sum("missing_cells"), F.sum(n_rows) * len(roles.columns)).alias(
-            "missing_share"
-        ),
+        total("duplicated_rows", "bigint"),
+        total("empty_rows", "bigint"),
+        total("empty_columns", "int"),
+        total("constant_columns", "int"),
+        total("almost_constant_columns", "int"),
+        total("duplicated_columns", "int"),
+        total("almost_duplicated_columns", "int"),
+        total("missing_cells", "bigint"),
+        F.try_divide(F.sum("missing_cells"), n_cells).alias("missing_share"),
     )
 
 
@@ -171,17 +168,18 @@ def _almost_all(count: Column) -> Column:
     return (count > 0) & (count * 100 >= F.col("n_rows") * ALMOST_PERCENT)
 
 
-def _with_one_missing_value(df: DataFrame, roles: Roles, blanks: Sequence[str]) -> DataFrame:
-    # Adding zero turns a negative zero into zero, so that both print alike.
-    df = map_columns(df, roles.numeric, lambda number: finite(number) + 0.0)
-    text = [name for name in text_columns(df) if name in roles.categorical]
-    return null_tokens(df, text, blanks) if blanks else df
+def _digest(roles: Roles, blanks: Sequence[str]) -> Column:
+    """A row's content in 32 bytes, or null if all its cells are missing.
 
-
-def _digest(roles: Roles) -> Column:
-    """SHA-256 of the row as a JSON array, in which no two different rows read the same."""
-    row = ", ".join(f"string({quoted(name)})" for name in roles.columns)
-    return F.expr(f"unhex(sha2(to_json(array({row})), 256))")
+    It is the SHA-256 of the row as a JSON array, in which no two different rows read the same.
+    """
+    # Adding zero turns a negative zero into zero, so that both print alike.
+    numbers = [(finite(column(name)) + 0.0).cast("string") for name in roles.numeric]
+    row = F.array(*numbers, *[F.expr(f"string({quoted(name)})") for name in roles.categorical])
+    if blanks:
+        row = F.transform(row, lambda cell: null_if_in(cell, blanks))
+    empty = json.dumps([None] * len(roles.columns), separators=(",", ":"))
+    return F.unhex(F.sha2(F.nullif(F.to_json(row), F.lit(empty)), 256))
 
 
 def _equal_cells_by_aggregates(df: DataFrame, roles: Roles, by: Sequence[str]) -> DataFrame:

@@ -39,7 +39,18 @@ _BROKEN = (
     "tract_owner_occupied_units = 0",
     *(
         f"coalesce({finite(name)}, -1) < 0"
-        for name in (*MEASURES[:3:-1], "income", "property_value", "loan_term", "loan_amount")
+        for name in (
+            "tract_median_age_of_housing_units",
+            "tract_owner_occupied_units",
+            "tract_to_msa_income_percentage",
+            "ffiec_msa_md_median_family_income",
+            "tract_minority_population_percent",
+            "tract_population",
+            "income",
+            "property_value",
+            "loan_term",
+            "loan_amount",
+        )
     ),
 )
 

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from lendlens.session import BROADCAST_BYTES, ROWS_PER_SORT, build_session
-from tests.helpers import settings
-from tests.odd_tables import write_odd_tables
+from lendlens.session import build_session
+from tests.helpers import AS_IF_HUGE, settings
+from tests.odd_tables import write_null_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,10 +42,14 @@ def odd_dir(tiny_dir, tmp_path_factory):
     return write_odd_tables(tiny_dir, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def null_dir(tiny_dir, tmp_path_factory):
+    return write_null_tables(tiny_dir, tmp_path_factory.mktemp("null"))
+
+
 @pytest.fixture
 def as_if_huge(spark):
-    """Make even small tables take the paths meant for large ones: split sorts and salted joins."""
-    with settings(spark, {ROWS_PER_SORT: "0", BROADCAST_BYTES: "0"}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -6,8 +6,12 @@ from pathlib import Path
 
 import duckdb
 
+from lendlens.session import BROADCAST_BYTES, ROWS_PER_SORT
 from lendlens.sources.tables import literal_table
 
+# Make even small tables take the paths meant for large ones: split sorts and salted joins.
+AS_IF_HUGE = {ROWS_PER_SORT: "0", BROADCAST_BYTES: "0"}
+
 
 @contextmanager
 def settings(spark, values):

@@ -77,6 +77,24 @@ def write_tables(source, target, **changed):
     return str(target)
 
 
+def write_null_tables(source, target):
+    """A copy in which every cell that may be null is."""
+
+    def keeping(*names):
+        return lambda rows: [{name: row[name] for name in names} for row in rows]
+
+    return write_tables(
+        source,
+        target,
+        applications=keeping("application_id"),
+        explored_loans=keeping("loan_id", "action_taken", "loan_approved", "has_co_applicant"),
+        upload_rows=keeping("row_id", "upload_id"),
+        scored_loans=keeping("score_id", "batch_id", "scored_at"),
+        candidate_scores=keeping("score_id", "model_name", "fold"),
+        run_log=keeping("entry_id", "run_id", "logged_at", "kind", "entry_name"),
+    )
+
+
 def write_odd_tables(source, target, seed=7):
     draws = random.Random(seed)
 

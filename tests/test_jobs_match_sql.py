@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly, compared with that statement run in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendlens.plans import (
@@ -32,7 +34,7 @@ from lendlens.streaming import loans as loan_streams
 from lendlens.streaming import predictions as prediction_streams
 from lendlens.streaming import streams_sql
 from lendlens.streaming import uploads as upload_streams
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_HUGE, assert_same_rows, run_sql, settings
 
 STATEMENTS = {
     register.raw_data_check: register_sql.OUTCOME_COUNTS,
@@ -100,14 +102,28 @@ STATEMENTS = {
     upload_streams.stream_monitor_uploads: streams_sql.UPLOAD_DRIFT,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["sample", "odd_as_if_huge", "mostly_null"])
+def results(request, spark):
+    """The data folder and each selected job's result. The jobs run side by side to save time."""
+    folders = {"sample": "sample_dir", "odd_as_if_huge": "odd_dir", "mostly_null": "null_dir"}
+    data_dir = request.getfixturevalue(folders[request.param])
+    tests = [item for item in request.session.items if item.module is request.module]
+
+    def run(job):
+        df = job(spark, data_dir)
+        return df.columns, df.collect()
 
-@every_job
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, STATEMENTS[job])
+    with settings(spark, AS_IF_HUGE if request.param == "odd_as_if_huge" else {}):
+        with ThreadPoolExecutor(4) as pool:
+            jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+            return data_dir, {job: pool.submit(run, job) for job in jobs}
 
 
-@every_job
-def test_on_odd_tables_treated_as_huge(spark, odd_dir, as_if_huge, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_a_job_returns_what_its_statement_does(results, job):
+    data_dir, finished = results
+    columns, rows = finished[job].result()
+    expected_columns, expected_rows = run_sql(data_dir, STATEMENTS[job])
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
