@@ -11,14 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def draw_long(key: str, seed: int, purpose: str) -> Column:
-    """A uniform 64-bit integer."""
-    return F.xxhash64(F.lit(f"{purpose}/{seed}"), key)
-
-
 def draw_uniform(key: str, seed: int, purpose: str) -> Column:
     """A uniform number from 0 up to, but not including, 1."""
-    return F.shiftrightunsigned(draw_long(key, seed, purpose), 11) / float(2**53)
+    bits = F.xxhash64(F.lit(f"{purpose}/{seed}"), key)
+    return F.shiftrightunsigned(bits, 11) / float(2**53)
 
 
 def draw_index(key: str, seed: int, purpose: str, n_choices: int) -> Column:

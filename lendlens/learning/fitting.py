@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -29,8 +28,7 @@ FOLD = "fold"
 _PROBABILITY = "_probability"
 _BINS_PER_UNIT = 20
 
-# Learners make hundreds of passes. Below the first size a task costs more to start than to run;
-# above the second its cached rows grow unwieldy.
+# Below the first size a task costs more to start than to run; above the second it grows unwieldy.
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -113,14 +111,17 @@ def train(df: DataFrame, problem: Problem, candidate: Candidate) -> PipelineMode
 
 
 def lay_out(df: DataFrame, problem: Problem) -> DataFrame:
-    """Store the rows that have an outcome in evenly sized tasks, in an order given by their keys.
+    """The rows that have an outcome, arranged for the hundreds of passes that learners make.
 
-    Learners sample by position, so this makes a model independent of how its input was stored.
+    A table that all the cores can take in one go is stored in even tasks, ordered by key. Learners
+    sample by position, so this also makes its model independent of how it was stored. A larger
+    table already occupies the cluster and is not worth shuffling for that.
     """
     rows = require_columns(df, [problem.key, problem.label]).where(is_outcome(F.col(problem.label)))
     n_rows, n_cores = rows.count(), df.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(n_cores, n_rows // _MIN_ROWS_PER_TASK)
-    n_tasks = max(1, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    if n_rows > n_cores * _MAX_ROWS_PER_TASK:
+        return rows
+    n_tasks = max(1, min(n_cores, n_rows // _MIN_ROWS_PER_TASK))
     return checkpoint(rows.repartition(n_tasks, problem.key).sortWithinPartitions(problem.key))
 
 

@@ -1,23 +1,22 @@
 """Reproducible samples, splits, folds and class balancing.
 
 Every choice is a function of a row's unique key and a seed. It is the same however the rows are
-ordered or partitioned, and no operator here shuffles the rows.
+ordered or partitioned, and making it shuffles no rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.functions.draws import draw_index, draw_long, draw_uniform
+from lendlens.functions.draws import draw_index, draw_uniform
 from lendlens.functions.scores import is_outcome
 
-# The search for a sample's last draw fixes this many bits per pass, until so few rows are left
-# that a top-k over them is cheap.
-_BITS_PER_PASS = 12
-_MAX_ROWS_TO_RANK = 20_000
+# How many standard deviations around its expected place a sample's last draw is first sought.
+_BAND_DEVIATIONS = 6
 
 _MAX_COPIES_IN_PLACE = 1000
 
@@ -25,30 +24,25 @@ _MAX_COPIES_IN_PLACE = 1000
 def in_exact_sample(df: DataFrame, key: str, size: int, seed: int, purpose: str) -> Column:
     """A condition that holds for exactly ``size`` rows of ``df``, or for all if it has no more.
 
-    The sample is the rows with the smallest draws. Histograms of the draws narrow down the last of
-    them in a few passes over the key column, so the table is not sorted and the sample not joined.
+    The sample is the rows with the smallest draws. Draws are uniform, so the last of them is known
+    to lie in a narrow band. One pass over the keys counts the draws below that band and ranks the
+    few inside it, about twelve times the square root of ``size``. The table is not sorted, and the
+    sample is neither gathered nor joined.
     """
-    if size <= 0:
-        return F.lit(False)
-    ticket = F.struct(draw_long(key, seed, purpose).alias("draw"), F.col(key).alias("key"))
-    tickets, rank = df.select(ticket.alias("ticket")).select("ticket.*"), size
-    for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
-        if rank <= _MAX_ROWS_TO_RANK:
-            break
-        prefix = F.shiftright("draw", shift)
-        for value, n_rows in sorted(tickets.groupBy(prefix).count().collect()):
-            if rank <= n_rows:
-                tickets = tickets.where(prefix == value)
-                break
-            rank -= n_rows
-        else:
-            return F.lit(True)
-    leading = tickets.orderBy("draw", "key").limit(rank)
-    last = leading.agg(F.max(F.struct("draw", "key"))).first()[0]
-    if last is None:
-        return F.lit(True)
-    draw = draw_long(key, seed, purpose)
-    return (draw < last["draw"]) | ((draw == last["draw"]) & (F.col(key) <= last["key"]))
+    n_rows = df.count()
+    if not 0 < size < n_rows:
+        return F.lit(size > 0)
+    draw, margin = draw_uniform(key, seed, purpose), 1 + _BAND_DEVIATIONS * math.sqrt(size)
+    while True:
+        low, high = (size - margin) / n_rows, (size + margin) / n_rows
+        band = F.sort_array(F.collect_list(F.when(draw >= low, F.struct(draw, key))))
+        position = (size - 1 - F.count_if(draw < low)).cast("int")
+        last = df.where(draw < high).agg(F.get(band, position)).first()[0]
+        if last:
+            return (draw < last[0]) | ((draw == last[0]) & (F.col(key) <= last[1]))
+        if margin > n_rows:
+            raise RuntimeError("The table lost rows while it was being sampled")
+        margin *= 2
 
 
 def sample_exactly(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:

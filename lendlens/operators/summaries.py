@@ -187,19 +187,6 @@ def zero_report(counts: DataFrame, roles: Roles) -> DataFrame:
     return rank_columns(report, roles, "zero_count")
 
 
-def approximate_percentiles(
-    df: DataFrame, names: Sequence[str], percentiles: Sequence[int], rank_error: float = 0.0005
-) -> DataFrame:
-    """Percentiles from mergeable sketches: one pass, off by at most ``rank_error`` of the rows."""
-    shares, accuracy = [p / 100 for p in percentiles], round(1 / rank_error)
-    figures = {"n_values": F.count, "found": lambda x: F.percentile_approx(x, shares, accuracy)}
-    return (
-        per_column(df, Roles(numeric=tuple(names)), figures)
-        .select("*", F.posexplode(F.lit(list(percentiles))).alias("at", "percentile"))
-        .select("column_name", "percentile", "n_values", F.get("found", "at").alias("estimate"))
-    )
-
-
 def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each ordered pair of columns, over the rows that have both."""
     numbers = df.select(

@@ -25,7 +25,7 @@ def attach_candidate_scores(
 ) -> DataFrame:
     """Attach one model's scores to their loans by id, and show what does not match on either side.
 
-    The summary counts the rows of each status.
+    The result is stored as ``attached_scores``, and the summary counts its rows by status.
     """
     # Repeated deliveries are identical, so they collapse before the shuffle.
     scored = read_table(spark, data_dir, "scored_loans").select("score_id", "batch_id", OUTCOME)
@@ -42,7 +42,7 @@ def attach_candidate_scores(
     )
     probability = F.when(F.col("status") == "ok", F.col("probability"))
     label = F.when(F.col("status").isin("ok", "bad_score"), decide(probability, APPROVAL_THRESHOLD))
-    attached = checkpoint(
+    matched = (
         scored.dropDuplicates(["score_id"])
         .join(scores.dropDuplicates(["score_id"]), "score_id", "full")
         .withColumn("status", status)
@@ -55,9 +55,11 @@ def attach_candidate_scores(
             label.alias("predicted_label"),
         )
     )
+    outputs = Outputs(spark, output_dir)
+    attached = outputs.publish("attached_scores", matched)
     counts = dict.fromkeys(("ok", "bad_score", "no_score", "no_loan"), 0)
     counts.update(attached.groupBy("status").count().collect())
-    Outputs(spark, output_dir).write_summary("score_matches", counts)
+    outputs.write_summary("score_matches", counts)
     return attached
 
 

@@ -13,7 +13,7 @@ from lendlens import loans
 from lendlens.functions.numeric import percent
 from lendlens.functions.scores import is_outcome
 from lendlens.loans import HAS_CO_APPLICANT, LOAN_ID, OUTCOME
-from lendlens.operators import categories, summaries
+from lendlens.operators import categories, sketches, summaries
 from lendlens.operators.columns import Roles, require_columns, text_columns
 from lendlens.operators.distributions import Distributions
 from lendlens.operators.ordered import SizedTable, with_group_values
@@ -120,7 +120,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every measure's quantiles in one pass, to within a thousandth of the rows."""
     study = _Study.read(spark, data_dir)
-    return summaries.approximate_percentiles(study.loans, study.roles.numeric, PERCENTILES)
+    return sketches.estimate_percentiles(study.loans, study.roles.numeric, PERCENTILES)
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from lendlens.session import run_concurrently
 from lendlens.sources import schemas
 from lendlens.sources.csv_files import read_text_csv, read_typed_csv
 from lendlens.sources.outputs import Outputs
-from lendlens.sources.scratch import checkpoint
 from lendlens.sources.tables import literal_table, read_loans, read_table
 
 
@@ -42,11 +41,13 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load register files with differing headers, and give every line a status.
 
-    The good lines are stored as the all-text table ``applications``, with the line's id as the
-    application's. The report ``not_loaded`` counts the others by file and status.
+    All of them are stored as ``parsed_lines``, and the good ones as the all-text table
+    ``applications``, with the line's id as the application's. The report ``not_loaded`` counts the
+    others by file and status.
     """
     outputs = Outputs(spark, output_dir)
-    lines = checkpoint(parse_lines(read_table(spark, data_dir, "csv_lines"), KEPT_COLUMNS, ACTION))
+    parsed = parse_lines(read_table(spark, data_dir, "csv_lines"), KEPT_COLUMNS, ACTION)
+    lines = outputs.publish("parsed_lines", parsed)
     loaded = lines.where(F.col("status") == LOADED).select(
         F.col("line_id").alias(APPLICATION_ID), *KEPT_COLUMNS
     )

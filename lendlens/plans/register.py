@@ -11,7 +11,7 @@ from lendlens import loans
 from lendlens.functions.numeric import sum_where
 from lendlens.functions.text import is_whole_number, null_if_in, parse_decimal, strip
 from lendlens.loans import ACTION, APPLICATION_ID, LENDER, OUTCOME, REGISTER_BLANKS
-from lendlens.operators import quality
+from lendlens.operators import quality, sketches
 from lendlens.operators.cleaning import binary_label
 from lendlens.operators.columns import Roles, preview, require_columns, standardize_names
 from lendlens.operators.distributions import Distributions, cells, count_values, name_columns
@@ -166,8 +166,8 @@ def constant_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each column's distinct values; twenty or fewer suggest a categorical column."""
     raw, roles = _read_register(spark, data_dir)
-    estimates = quality.estimate_cardinality(raw, roles.columns, REGISTER_BLANKS)
-    return estimates.withColumn("few_values", F.col("distinct_estimate") <= quality.FEW_VALUES)
+    estimates = sketches.estimate_cardinality(raw, roles.columns, REGISTER_BLANKS)
+    return estimates.withColumn("few_values", F.col("distinct_estimate") <= sketches.FEW_VALUES)
 
 
 def _read_register(

@@ -38,7 +38,8 @@ def values(df):
 def run_sql(data_dir, sql):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
+        parts = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(parts)).create_view(path.stem)
     result = connection.sql(sql)
     return result.columns, result.fetchall()
 

@@ -32,7 +32,8 @@ PROBLEM = Problem("id", "y", seed=1)
 
 def gradient(x, y, weights, intercept, slopes, penalty):
     """The gradient of the penalised mean log loss, which vanishes only at the optimum."""
-    errors = weights / weights.sum() * (1 / (1 + np.exp(-intercept - x @ slopes)) - y)
+    probabilities = (1 + np.tanh((intercept + x @ slopes) / 2)) / 2
+    errors = weights / weights.sum() * (probabilities - y)
     return np.r_[errors.sum(), errors @ x + 2 * penalty * np.array(slopes)]
 
 

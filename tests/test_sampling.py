@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lendlens.functions.draws import draw_long
+from lendlens.functions.draws import draw_uniform
 from lendlens.learning.encoding import apply_slots, assign_slots
 from lendlens.operators import sampling
 from lendlens.operators.columns import Roles
@@ -19,10 +19,15 @@ from tests.odd_tables import write_tables
 @pytest.mark.parametrize("size", [0, 1, 300, 20_001, 59_999, 60_000, 300_000])
 def test_a_sample_is_exactly_the_rows_with_the_smallest_draws(spark, size):
     rows = spark.range(60_000)
-    expected = rows.orderBy(draw_long("id", 42, "sample")).limit(size)
+    expected = rows.orderBy(draw_uniform("id", 42, "sample")).limit(size)
     assert sorted(values(sampling.sample_exactly(rows, "id", size, 42))) == sorted(values(expected))
 
 
+def test_a_band_that_misses_the_last_draw_is_widened(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_BAND_DEVIATIONS", 0)
+    assert sampling.sample_exactly(spark.range(60_000), "id", 30_000, 42).count() == 30_000
+
+
 def test_a_sample_and_its_complement_cover_a_table_with_text_keys(spark):
     rows = spark.range(500).selectExpr("concat('loan-', id) AS key")
     sample = sampling.sample_exactly(rows, "key", 120, 1)

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lendlens.operators import quality, summaries
+from lendlens.operators import quality, sketches, summaries
 from lendlens.operators.columns import Roles
 from lendlens.operators.distributions import Distributions
 from lendlens.plans import exploration, register
@@ -143,7 +143,17 @@ def test_similar_columns_equal_brute_force_on_narrow_and_wide_tables(spark, widt
 
 def test_integers_are_numeric_only_if_they_have_many_values(spark):
     df = spark.range(500).selectExpr("id", "id * 7 AS price", "id % 20 AS code", "id / 2 AS half")
-    assert quality.infer_roles(df, without=["id"]) == Roles(("half", "price"), ("code",))
+    assert sketches.infer_roles(df, without=["id"]) == Roles(("half", "price"), ("code",))
+
+
+def test_sketches_merged_from_many_tasks_keep_their_error(spark):
+    rows = spark.range(0, 2_000_000, 1, 40).selectExpr("id / 2 AS x", "double(null) AS none")
+    found = sketches.estimate_percentiles(rows, rows.columns, [1, 50, 99]).collect()
+    assert [row.estimate for row in found[:3]] == pytest.approx([1e4, 5e5, 9.9e5], abs=500)
+    assert [row[2:] for row in found[3:]] == [(0, None)] * 3
+    distinct, empty = sketches.estimate_cardinality(rows, rows.columns).collect()
+    assert distinct.distinct_estimate == pytest.approx(2_000_000, rel=0.03)
+    assert empty == ("none", 0, 0)
 
 
 def test_estimated_quantiles_keep_their_rank_error(spark, sample_dir):
