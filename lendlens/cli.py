@@ -26,7 +26,6 @@ _OPTIONS = {
     "service_dir": {"help": "output folder of a training job; also holds the monitoring state"},
     "model_name": {"help": "the candidate model to use"},
     "sample_rows": {"type": int, "help": "train on a random sample of at most this many loans"},
-    "line_breaks_in_cells": {"action": "store_true", "help": "quoted cells may span lines"},
 }
 
 

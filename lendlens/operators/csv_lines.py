@@ -1,7 +1,7 @@
 """Loading many CSV files whose headers differ, from a table of their lines.
 
-The input has ``file_id``, ``line_id`` (rising within a file) and ``line_text``. Lines are never
-grouped by file: each header is reduced to a short layout and joined to its lines, so one very
+The input has ``file_id``, ``line_id`` (smallest for a file's header) and ``line_text``. Lines are
+never grouped by file: each header is reduced to a short layout and joined to its lines, so one very
 large file is spread over as many tasks as it takes.
 """
 

@@ -26,6 +26,9 @@ _RANGES_PER_TASK = 3
 _MAX_ROWS_PER_RANGE = 2_000_000
 _RANGE = "_range"
 
+# Without groups a window runs as a single task, which only a table of report size may do.
+_MAX_UNGROUPED_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class SizedTable:
@@ -69,7 +72,7 @@ def accumulate(
     earlier value. ``order`` is ascending and should tell the rows of a group apart; negate a
     number to walk downward.
     """
-    if not table.is_small:
+    if not table.is_small or (not by and table.max_rows > _MAX_UNGROUPED_ROWS):
         table = table.reusable()
         if _has_large_group(table, by):
             return SizedTable(_stitched(table, by, order, sums, maxima), table.max_rows)

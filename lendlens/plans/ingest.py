@@ -10,20 +10,18 @@ from lendlens.operators.columns import require_columns, standardize_names
 from lendlens.operators.csv_lines import LOADED, check_headers, parse_lines
 from lendlens.session import run_concurrently
 from lendlens.sources import schemas
-from lendlens.sources.csv_files import read_text_csv, read_typed_csv
+from lendlens.sources.csv_files import read_lines, read_text_csv, read_typed_csv
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import literal_table, read_loans, read_table
 
 
-def import_register(
-    spark: SparkSession, csv_path: str, output_dir: str, line_breaks_in_cells: bool = False
-) -> DataFrame:
+def import_register(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
     """Load a register export, whose files share one header, as the all-text table ``applications``.
 
     Each record gets its ``application_id`` here, from its place in the files. The standard meanings
     of the codes are stored beside it as ``code_labels``.
     """
-    raw = standardize_names(read_text_csv(spark, csv_path, line_breaks_in_cells))
+    raw = standardize_names(read_text_csv(spark, csv_path))
     numbered = require_columns(raw, [ACTION]).select(
         F.monotonically_increasing_id().alias(APPLICATION_ID), "*"
     )
@@ -33,6 +31,11 @@ def import_register(
     return outputs.publish("applications", numbered)
 
 
+def import_lines(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Store files with differing headers or broken lines as ``csv_lines``, for a careful ingest."""
+    return Outputs(spark, output_dir).publish("csv_lines", read_lines(spark, csv_path))
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each register file's header before loading: missing, extra and clashing names."""
     return check_headers(read_table(spark, data_dir, "csv_lines"), KEPT_COLUMNS, UNUSED_COLUMNS)

@@ -29,24 +29,43 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Check every file's header and every record, rather than guess.
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` to a new folder of CSV files, each with a header."""
     df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: str, line_breaks_in_cells: bool = False) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files that share one header with every cell as text: ``01``, ``NA`` and blanks stay.
 
-    Large files are read in parallel unless ``line_breaks_in_cells`` is set.
+    A record with too few or too many fields is an error. Large files are split between tasks unless
+    a quoted cell spans lines, which a first pass finds out; each file is then read by one task.
     """
     files.require(spark, path, "the CSV files")
-    cells = spark.read.options(**_DIALECT, multiLine=line_breaks_in_cells, enforceSchema=False).csv(
-        path
-    )
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    spans_lines = not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    cells = spark.read.options(**_DIALECT, **_STRICT, multiLine=spans_lines).csv(path)
     return cells.select(*[F.coalesce(column(c), F.lit("")).alias(c) for c in cells.columns])
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as ``line_id``, ``file_id`` and ``line_text``; store before use.
+
+    A file's first line has the smallest id of the file.
+    """
+    files.require(spark, path, "the CSV files")
+    # Spark does not number the splits of a file in order, so later splits get a high bit.
+    later_split = F.when(F.col("_metadata.file_block_start") > 0, 2**62).otherwise(0)
+    return spark.read.text(path).select(
+        (F.monotonically_increasing_id() + later_split).alias("line_id"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def read_typed_csv(
     spark: SparkSession, path: str, schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
@@ -56,9 +75,7 @@ def read_typed_csv(
     null. A header that differs from the schema, or a cell that does not fit its type, is an error.
     """
     files.require(spark, path, "the CSV files")
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.schema(schema).options(**_DIALECT, **_STRICT, lineSep="\n", multiLine=True)
     return reader.csv(path).select(*[_restored(f, null_tokens).alias(f.name) for f in schema])
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlens.plans.ingest import import_lines, raw_csv_ingest
 from lendlens.plans.tracking import run_comparison
 from lendlens.session import run_concurrently
 from lendlens.sources import files, run_log, scratch
@@ -17,7 +18,7 @@ from lendlens.sources.csv_files import read_text_csv, read_typed_csv, write_csv
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
 from lendlens.sources.versions import VersionedTable
-from tests.helpers import assert_same_rows, table, values
+from tests.helpers import assert_same_rows, settings, table, values
 
 
 def failing_rows(spark):
@@ -128,11 +129,27 @@ def test_typed_csv_fails_on_missing_files_and_on_a_foreign_header(spark, tmp_pat
 
 def test_raw_csv_cells_stay_text(spark, tmp_path):
     (tmp_path / "raw.csv").write_text('co-applicant,no. 2\n01,NA\n, x \n"a ""b"", c","1\n2"\n')
-    raw = read_text_csv(spark, str(tmp_path), line_breaks_in_cells=True)
+    raw = read_text_csv(spark, str(tmp_path))
     assert raw.columns == ["co-applicant", "no. 2"]
     assert raw.collect() == [("01", "NA"), ("", " x "), ('a "b", c', "1\n2")]
 
 
+def test_a_ragged_raw_record_is_an_error(spark, tmp_path):
+    (tmp_path / "ragged.csv").write_text("a,b\n1,2\n1,2,3\n")
+    with pytest.raises(Exception, match="ragged.csv"):
+        read_text_csv(spark, str(tmp_path)).collect()
+
+
+def test_files_with_differing_headers_are_ingested_however_they_are_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("action_taken,Income\n" + "1,10\n" * 3000)
+    (tmp_path / "b.csv").write_text("income,action-taken\n\n" + "30,3\n" * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        import_lines(spark, str(tmp_path), tmp_path / "lake")
+    lines = raw_csv_ingest(spark, tmp_path / "lake").groupBy("status", "action_taken", "income")
+    expected = [("ok", "1", "10", 3000), ("ok", "3", "30", 500), ("blank", None, None, 1)]
+    assert_same_rows(lines.count().collect(), expected)
+
+
 def test_logged_runs_can_be_compared(spark, tmp_path):
     runs = [
         run_log.append_run(

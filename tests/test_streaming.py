@@ -88,6 +88,20 @@ def test_monitoring_does_not_redo_replayed_uploads(spark, odd_dir, run_with_cras
     assert len(list(steps.iterdir())) == 3
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tiny_dir, tmp_path):
+    rows, inbox = read_table(spark, tiny_dir, "scored_loans"), tmp_path / "inbox"
+    inbox.mkdir()
+    stream = predictions.start_summary(spark, Inbox(str(inbox), poll_every="1 second"), tmp_path)
+    try:
+        for delivery in (rows.where("batch_id > 505"), rows):
+            delivery.write.mode("append").parquet(str(inbox))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    stored = VersionedTable(spark, tmp_path, predictions.SUMMARY).read()
+    assert_matches_sql(stored, tiny_dir, streams_sql.RUNNING_SUMMARY)
+
+
 def test_a_repeated_backfill_adds_nothing(spark, tiny_dir, tmp_path):
     counts = [loans.stream_score_uploads(spark, tiny_dir, tmp_path).count() for _ in range(2)]
     assert counts == [read_table(spark, tiny_dir, "upload_rows").count()] * 2

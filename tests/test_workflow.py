@@ -90,7 +90,7 @@ def test_from_a_register_export_to_monitored_uploads(spark, tiny_dir, tmp_path):
 
     raw, service = read_table(spark, tiny_dir, "applications"), str(tmp_path / "service")
     source_names = raw.withColumnRenamed("co_applicant_age", "co-applicant_age")
-    imported = import_register(spark, export(source_names, "register.csv"), service, True)
+    imported = import_register(spark, export(source_names, "register.csv"), service)
     assert (imported.columns, imported.count()) == (raw.columns, raw.count())
 
     workflow.versioned_stage_tables(spark, service, service)
