@@ -54,6 +54,11 @@ def share_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def varies(number: Column) -> Column:
+    """Aggregate: whether the values differ. Rounding can give even a constant a tiny variance."""
+    return F.min(number) < F.max(number)
+
+
 def sum_where(amount: Column, condition: Column) -> Column:
     """Aggregate: the sum over the rows that meet the condition, and 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))

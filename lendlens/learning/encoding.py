@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.names import quoted
+from lendlens.functions.numeric import varies
 from lendlens.operators.columns import Roles
 from lendlens.operators.distributions import cells, has_value, name_columns
 from lendlens.operators.joins import lookup
@@ -49,7 +50,7 @@ def feature_statistics(df: DataFrame, roles: Roles, label: str | None = None) ->
     figures = [
         F.count_if(has_value()).alias("n_values"),
         F.avg("number").alias("mean"),
-        F.stddev_samp("number").alias("std"),
+        (F.stddev_samp("number") * varies(F.col("number")).cast("int")).alias("std"),
     ]
     if label:
         figures.append(F.count_if(F.col(label) == 1).alias("n_positive"))
@@ -95,8 +96,8 @@ class Encoding:
         scales, evidence = {}, defaultdict(dict)
         for row in sorted(statistics.collect()):
             if row.column_name in roles.numeric:
-                varies = row.std is not None and 0 < row.std < math.inf
-                scales[row.column_name] = (row.mean, row.std) if varies else (0.0, math.inf)
+                usable = row.std is not None and 0 < row.std < math.inf
+                scales[row.column_name] = (row.mean, row.std) if usable else (0.0, math.inf)
             else:
                 pull = _EVIDENCE_SMOOTHING / n_rows
                 positive = row.n_positive / sizes[1] + pull

@@ -11,7 +11,7 @@ from lendlens.operators.categories import frequencies, top_values
 from lendlens.operators.distributions import Distributions, has_value
 from lendlens.operators.drift import DRIFT_DISTANCE, DRIFT_SHARE, drift_verdict
 from lendlens.operators.quality import table_counts
-from lendlens.operators.summaries import QUARTILES, describe
+from lendlens.operators.quantiles import QUARTILES, describe
 
 NUMERIC_FIGURES = ("min_value", "max_value", "mean", "std", "p25", "p50", "p75")
 CATEGORICAL_FIGURES = ("distinct_count", "top_value", "top_count")

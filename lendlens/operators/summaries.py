@@ -1,9 +1,8 @@
-"""Descriptive statistics of numeric columns, and counts of missing and zero values."""
+"""Histograms, correlations, and counts of missing and zero values."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -11,88 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.names import column
-from lendlens.functions.numeric import finite, percent, round_to_bits, sum_where
+from lendlens.functions.numeric import finite, percent, varies
 from lendlens.operators.columns import Roles, map_columns
 from lendlens.operators.distributions import Distributions, column_slices
-from lendlens.operators.joins import lookup
-from lendlens.operators.ordered import SizedTable, accumulate, highest_first, with_place
-from lendlens.sources.scratch import checkpoint
-
-QUARTILES = (25, 50, 75)
-
-# Gives 256 cells for every doubling of the values.
-_GRID_BITS = 9
-
-
-def describe(distributions: Distributions, percentiles: Sequence[int] = QUARTILES) -> DataFrame:
-    """Exact statistics of each numeric distribution.
-
-    The columns are ``n_rows``, ``n_values``, ``missing_count``, ``zero_count``, ``negative_count``,
-    ``mean``, the sample ``std``, ``min_value``, ``max_value`` and one like ``p25`` per percentile.
-    Percentiles are interpolated linearly. Spark's ``percentile`` gives the same numbers, but holds
-    all the values of a group in the memory of one task.
-    """
-    numeric, x, n = distributions.numeric(), F.col("number"), F.col("n")
-    runs = _runs(numeric.table, numeric.keys, percentiles)
-    ranked = accumulate(runs, numeric.keys, [x], ["count", "sum"])
-    mean = F.try_divide("sum_total", "count_total")
-    neighbours = [bound for p in percentiles for bound in _neighbours(p)]
-    figures = ranked.rows.groupBy(*numeric.keys).agg(
-        F.sum(n).alias("n_rows"),
-        F.sum("count").alias("n_values"),
-        sum_where(n, x.isNull()).alias("missing_count"),
-        sum_where(n, x == 0).alias("zero_count"),
-        sum_where(n, x < 0).alias("negative_count"),
-        F.max(mean).alias("mean"),
-        F.sum(F.col("squares") + (F.col("center") - mean) ** 2 * n).alias("_squares"),
-        F.sum((F.col("center") - mean) * n).alias("_residual"),
-        F.min(x).alias("min_value"),
-        F.max("last").alias("max_value"),
-        *neighbours,
-    )
-    # The residual undoes the rounding of the mean, and a constant column gets no spread at all.
-    correction = F.try_divide("_residual", "n_values")
-    constant = F.col("min_value") == F.col("max_value")
-    squares = F.when(constant, 0.0).otherwise(F.col("_squares") - F.col("_residual") * correction)
-    return figures.withColumns(
-        {
-            "mean": F.when(constant, F.col("min_value")).otherwise(F.col("mean")),
-            "std": F.sqrt(F.try_divide(F.abs(squares), F.col("n_values") - 1)),
-            **{f"p{p}": _interpolated(p) for p in percentiles},
-        }
-    ).drop(*[name for name in figures.columns if name.startswith("_")])
-
-
-def below_percentile(distributions: Distributions, percentile: int) -> Distributions:
-    """Cut off the upper tail: keep each column's values up to and including a percentile.
-
-    The percentile is taken over all groups together, and stays on the rows as ``cutoff``.
-    """
-    cutoffs = describe(replace(distributions, by=()), [percentile]).select(
-        "column_name", F.col(f"p{percentile}").alias("cutoff")
-    )
-    # One row per column.
-    rows = distributions.rows.join(F.broadcast(checkpoint(cutoffs)), "column_name")
-    return distributions.with_rows(rows.where(F.col("number") <= F.col("cutoff"))).numeric()
-
-
-def box_figures(distributions: Distributions) -> DataFrame:
-    """Quartiles, and whiskers at the last values within 1.5 interquartile ranges of the box."""
-    keys, x = distributions.keys, F.col("number")
-    present = distributions.where(x.isNotNull())
-    q1, q3 = F.col("q1"), F.col("q3")
-    boxes = describe(present).selectExpr(
-        *keys, "n_values", "p25 AS q1", "p50 AS median", "p75 AS q3"
-    )
-    reach = 1.5 * (q3 - q1)
-    return (
-        lookup(present.rows, checkpoint(boxes), keys)
-        .groupBy(*boxes.columns)
-        .agg(
-            F.least(F.min(F.when(x >= q1 - reach, x)), q1).alias("whisker_low"),
-            F.greatest(F.max(F.when(x <= q3 + reach, x)), q3).alias("whisker_high"),
-        )
-    )
+from lendlens.operators.ordered import SizedTable, highest_first, with_place
 
 
 def histogram(distributions: Distributions, n_bins: int, **extras: Column) -> DataFrame:
@@ -195,7 +116,8 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     pairs = list(combinations_with_replacement(range(len(names)), 2))
     records = ", ".join(f"({i} AS i, {j} AS j, x{i} AS a, x{j} AS b)" for i, j in pairs)
     # Spark's corr raises an error on a constant column when ANSI mode is on.
-    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    spread = F.when(varies(F.col("a")) & varies(F.col("b")), F.stddev_pop("a") * F.stddev_pop("b"))
+    ratio = F.try_divide(F.covar_pop("a", "b"), spread)
     is_perfect = (F.col("i") == F.col("j")) | (F.abs(ratio) > 1)
     upper_half = (
         numbers.selectExpr(f"inline(array({records}))")
@@ -213,67 +135,3 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
         "n_pairs",
         "correlation",
     )
-
-
-def _runs(counts: SizedTable, keys: Sequence[str], percentiles: Sequence[int]) -> SizedTable:
-    """The counts as runs of neighbouring values, from ``number`` to ``last``, ready to be sorted.
-
-    In a small table every value is a run. In a large one, values are merged into the cells of a
-    grid, and only the cells that hold a percentile are opened up again. Nearly all of the table is
-    then aggregated map-side instead of being shuffled and sorted, and the result is still exact.
-    """
-
-    def as_runs(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.selectExpr(*keys, "number", "n", *columns).selectExpr(
-            "*", "if(number IS NULL, 0, n) AS count", "center * n AS sum"
-        )
-
-    single_values = ("number AS last", "number AS center", "0D AS squares")
-    unmerged = counts.with_rows(as_runs(counts.rows, *single_values))
-    if counts.is_small:
-        return unmerged
-    values = counts.rows.withColumn("cell", round_to_bits(F.col("number"), _GRID_BITS))
-    grid = SizedTable.measure(
-        values.groupBy(*keys, "cell").agg(
-            F.min("number").alias("number"),
-            F.max("number").alias("last"),
-            F.sum("n").alias("n"),
-            F.expr("sum(if(number IS NULL, 0, n)) AS count"),
-            F.expr("sum(n * (number - cell)) AS offsets"),
-            F.expr("sum(n * (number - cell) * (number - cell)) AS squared_offsets"),
-        )
-    )
-    if 4 * grid.max_rows > counts.max_rows:
-        return unmerged
-
-    holds = [f"{_rank(p)} + 1 - count_before BETWEEN 0 AND count" for p in percentiles]
-    opened = F.expr(f"ifnull(number < last, false) AND ({' OR '.join(['false', *holds])})")
-    cells = checkpoint(accumulate(grid, keys, ["cell"], ["count"]).rows)
-    inside = lookup(values, cells.where(opened).select(*keys, "cell"), [*keys, "cell"], "inner")
-    merged = as_runs(
-        cells.where(~opened),
-        "last",
-        "cell + try_divide(offsets, n) AS center",
-        "greatest(squared_offsets - try_divide(offsets * offsets, n), 0) AS squares",
-    )
-    return SizedTable.measure(merged.unionByName(as_runs(inside, *single_values)))
-
-
-def _rank(percentile: int) -> str:
-    """The whole part of a percentile's position among the sorted values, from 0."""
-    return f"(count_total - 1) * {percentile} div 100"
-
-
-def _neighbours(percentile: int) -> list[Column]:
-    """Aggregates: the sorted values on either side of a percentile's position."""
-    rank = _rank(percentile)
-    return [
-        F.expr(f"max(if(count_before <= {rank}, number, null)) AS _below{percentile}"),
-        F.expr(f"max(if(count_before <= {rank} + 1, number, null)) AS _above{percentile}"),
-    ]
-
-
-def _interpolated(percentile: int) -> Column:
-    below, above = F.col(f"_below{percentile}"), F.col(f"_above{percentile}")
-    hundredths = F.pmod((F.col("n_values") - 1) * percentile, F.lit(100))
-    return below + (above - below) * (hundredths / 100)

@@ -13,7 +13,7 @@ from lendlens import loans
 from lendlens.functions.numeric import percent
 from lendlens.functions.scores import is_outcome
 from lendlens.loans import HAS_CO_APPLICANT, LOAN_ID, OUTCOME
-from lendlens.operators import categories, sketches, summaries
+from lendlens.operators import categories, quantiles, sketches, summaries
 from lendlens.operators.columns import Roles, require_columns, text_columns
 from lendlens.operators.distributions import Distributions
 from lendlens.operators.ordered import SizedTable, with_group_values
@@ -74,7 +74,7 @@ def exploration_report(
     counts = {"n": F.lit(True), "n0": denied, "n1": approved, "n_other": ~(denied | approved)}
     overall = Distributions.of(require_columns(study.loans, [OUTCOME]), roles, counts=counts)
     by_outcome = overall.split(OUTCOME, {0: "n0", 1: "n1", None: "n_other"})
-    statistics = checkpoint(summaries.describe(overall, PERCENTILES))
+    statistics = checkpoint(quantiles.describe(overall, PERCENTILES))
     overview = checkpoint(_overview(overall, statistics, labels))
     tables: dict[str, Callable[[], DataFrame]] = {
         "box_statistics": partial(_box_statistics, by_outcome),
@@ -114,7 +114,7 @@ def zero_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact count, mean, spread and quantiles of every measure."""
     study = _Study.read(spark, data_dir)
-    return _numeric_summary(summaries.describe(study.count(study.roles.numeric), PERCENTILES))
+    return _numeric_summary(quantiles.describe(study.count(study.roles.numeric), PERCENTILES))
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every measure's negative values and upper tail."""
     study = _Study.read(spark, data_dir)
-    statistics = summaries.describe(study.count(study.roles.numeric), PERCENTILES)
+    statistics = quantiles.describe(study.count(study.roles.numeric), PERCENTILES)
     return _outlier_summary(statistics, study.roles)
 
 
@@ -208,9 +208,9 @@ def _overview(overall: Distributions, statistics: DataFrame, labels: DataFrame)
 
 
 def _numeric_summary(statistics: DataFrame) -> DataFrame:
-    quantiles = [f"p{p}" for p in PERCENTILES]
+    percentiles = [f"p{p}" for p in PERCENTILES]
     return statistics.select(
-        "column_name", "n_values", "mean", "std", "min_value", *quantiles, "max_value"
+        "column_name", "n_values", "mean", "std", "min_value", *percentiles, "max_value"
     )
 
 
@@ -230,7 +230,7 @@ def _outlier_summary(statistics: DataFrame, roles: Roles) -> DataFrame:
 def _trimmed(counts: Distributions) -> Distributions:
     """The main measures without their top percent, and without the losses reported as income."""
     plausible = (F.col("column_name") != "income") | (F.col("number") >= 0)
-    return summaries.below_percentile(counts.only(MAIN_MEASURES).where(plausible), TRIM_PERCENTILE)
+    return quantiles.below_percentile(counts.only(MAIN_MEASURES).where(plausible), TRIM_PERCENTILE)
 
 
 def _trimmed_histograms(overall: Distributions) -> DataFrame:
@@ -249,12 +249,12 @@ def _numeric_by_outcome(by_outcome: Distributions) -> DataFrame:
         for outcome, verdict in enumerate(("denied", "approved"))
         for label, figure in (("mean", "mean"), ("median", "p50"))
     ]
-    statistics = summaries.describe(by_outcome.only(MAIN_MEASURES), [50])
+    statistics = quantiles.describe(by_outcome.only(MAIN_MEASURES), [50])
     return statistics.groupBy("column_name").agg(*figures)
 
 
 def _box_statistics(by_outcome: Distributions) -> DataFrame:
-    boxes = summaries.box_figures(_trimmed(by_outcome.where(is_outcome(F.col(OUTCOME)))))
+    boxes = quantiles.box_figures(_trimmed(by_outcome.where(is_outcome(F.col(OUTCOME)))))
     return boxes.select("column_name", *[name for name in boxes.columns if name != "column_name"])
 
 

@@ -15,7 +15,7 @@ from lendlens.operators import quality, sketches
 from lendlens.operators.cleaning import binary_label
 from lendlens.operators.columns import Roles, preview, require_columns, standardize_names
 from lendlens.operators.distributions import Distributions, cells, count_values, name_columns
-from lendlens.operators.summaries import describe
+from lendlens.operators.quantiles import describe
 from lendlens.plans.cleaning import FIRST_STEP, mark_unusable, type_applications
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table

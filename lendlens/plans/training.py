@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens import loans
-from lendlens.functions.numeric import finite
+from lendlens.functions.numeric import finite, varies
 from lendlens.functions.scores import is_outcome, sigmoid
 from lendlens.learning import candidates as families
 from lendlens.learning.candidates import QUICK_SEARCH, BoostedTrees, Candidate
@@ -256,7 +256,7 @@ def _try_candidate(spark: SparkSession, data_dir: str, candidate: Candidate) ->
 
 
 def _standardized(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    figures = {"mean": F.avg, "std": lambda x: F.when(F.min(x) < F.max(x), F.stddev_pop(x))}
+    figures = {"mean": F.avg, "std": lambda x: F.when(varies(x), F.stddev_pop(x))}
     scales = per_column(rows, Roles(numeric=tuple(names)), figures).collect()
     return rows.withColumns(
         {name: (F.col(name) - mean) / std if std else F.lit(0.0) for name, mean, std, _ in scales}

@@ -55,8 +55,9 @@ class Outputs:
         return version.path
 
     def write_summary(self, name: str, facts: Mapping[str, Any]) -> str:
-        """Log a handful of figures, store them as one JSON file and return its path."""
-        text = json.dumps(facts, indent=2, ensure_ascii=False, default=str)
+        """Log some facts, store them as a JSON file with a line for each, and return its path."""
+        lines = [json.dumps({key: value}, ensure_ascii=False)[1:-1] for key, value in facts.items()]
+        text = "{\n  " + ",\n  ".join(lines) + "\n}"
         log.info("%s: %s", name, text)
         with self.folder(name).new_version() as version:
             return files.write_text(self.spark, version.path, "summary.json", text + "\n")

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lendlens.operators import quality, sketches, summaries
+from lendlens.operators import quality, quantiles, sketches, summaries
 from lendlens.operators.columns import Roles
 from lendlens.operators.distributions import Distributions
 from lendlens.plans import exploration, register
@@ -24,7 +24,7 @@ def test_statistics_equal_numpy(spark, at_any_size):
     draws = np.random.default_rng(0)
     numbers = np.r_[draws.normal(size=300).round(1), np.zeros(200), draws.lognormal(9, 3, size=77)]
     counts = counted(spark, *numbers.tolist(), None, math.nan, -math.inf)
-    found = summaries.describe(counts, [0, 1, 50, 99, 100]).first()
+    found = quantiles.describe(counts, [0, 1, 50, 99, 100]).first()
     assert (found.n_values, found.missing_count) == (len(numbers), 3)
     assert (found.zero_count, found.negative_count) == (sum(numbers == 0), sum(numbers < 0))
     assert [found.mean, found.std] == pytest.approx([numbers.mean(), numbers.std(ddof=1)])
@@ -36,7 +36,7 @@ def test_statistics_equal_numpy(spark, at_any_size):
 def test_merging_many_distinct_values_into_cells_stays_exact(spark, as_if_huge, center, spread):
     numbers = np.random.default_rng(1).normal(center, spread, 60_000)
     numbers[:20_000] = center
-    found = summaries.describe(counted(spark, *numbers.tolist(), None), [1, 25, 50, 100]).first()
+    found = quantiles.describe(counted(spark, *numbers.tolist(), None), [1, 25, 50, 100]).first()
     assert (found.min_value, found.negative_count) == (numbers.min(), sum(numbers < 0))
     assert found.mean == pytest.approx(numbers.mean(), rel=1e-11)
     assert found.std == pytest.approx(numbers.std(ddof=1), rel=1e-7)
@@ -54,12 +54,12 @@ def test_merging_many_distinct_values_into_cells_stays_exact(spark, as_if_huge,
     ],
 )
 def test_statistics_of_constant_single_and_absent_values(spark, numbers, expected):
-    found = summaries.describe(counted(spark, *numbers)).select("n_values", "mean", "std", "p50")
+    found = quantiles.describe(counted(spark, *numbers)).select("n_values", "mean", "std", "p50")
     assert found.collect() == [expected]
 
 
 def test_a_large_offset_does_not_swamp_the_spread(spark):
-    found = summaries.describe(counted(spark, 1e12 + 1, 1e12 + 2, 1e12 + 3)).first()
+    found = quantiles.describe(counted(spark, 1e12 + 1, 1e12 + 2, 1e12 + 3)).first()
     assert found.std == pytest.approx(1.0)
 
 
@@ -74,12 +74,12 @@ def test_a_constant_column_gets_a_range_of_width_one(spark):
 
 
 def test_whiskers_stop_at_the_last_value_within_reach(spark, at_any_size):
-    box = summaries.box_figures(counted(spark, 1.0, 2.0, 3.0, 4.0, 100.0, None)).collect()
+    box = quantiles.box_figures(counted(spark, 1.0, 2.0, 3.0, 4.0, 100.0, None)).collect()
     assert box == [("x", 5, 2.0, 3.0, 4.0, 1.0, 4.0)]
 
 
 def test_trimming_keeps_values_equal_to_the_percentile(spark):
-    kept = summaries.below_percentile(counted(spark, 1.0, 2.0, 2.0, 2.0, 9.0), 50).rows
+    kept = quantiles.below_percentile(counted(spark, 1.0, 2.0, 2.0, 2.0, 9.0), 50).rows
     assert sorted(kept.select("number", "n").collect()) == [(1.0, 1), (2.0, 3)]
 
 
@@ -94,6 +94,12 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
     assert found["none", "a"] == [0, None]
 
 
+def test_a_constant_stays_constant_when_many_tasks_are_merged(spark):
+    rows = spark.range(0, 1000, 1, 37).selectExpr("double(id) AS x", "0.1D AS flat", "7.7D AS too")
+    found = summaries.correlations(rows, rows.columns).where("correlation IS NOT NULL")
+    assert found.collect() == [("x", "x", 1000, 1.0)]
+
+
 def test_quality_counts_find_each_kind_of_flaw(spark):
     rows = [(str(n), str(n), str(max(n, 1)), "same", "NA") for n in range(38)]
     df = table(
