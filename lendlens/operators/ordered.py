@@ -21,9 +21,7 @@ from lendlens.sources.scratch import checkpoint
 # Bounds the totals that are carried from range to range, which every executor receives.
 MAX_RANGES = 20_000
 
-# Ranges are hashed to tasks, and several small ranges per task even out the load.
-_RANGES_PER_TASK = 3
-_MAX_ROWS_PER_RANGE = 2_000_000
+_ROWS_PER_RANGE = 2_000_000
 _RANGE = "_range"
 
 # Without groups a window runs as a single task, which only a table of report size may do.
@@ -156,7 +154,13 @@ def _stitched(
     sums: Sequence[str],
     maxima: Sequence[str],
 ) -> DataFrame:
-    ranged = _in_ranges(table, [*by, *order])
+    """Walk ranges of about equal size, one per task, and add what earlier ranges amount to."""
+    n_cores = table.rows.sparkSession.sparkContext.defaultParallelism
+    n_ranges = min(max(n_cores, table.max_rows // _ROWS_PER_RANGE), MAX_RANGES)
+    ranged = table.rows.repartitionByRange(n_ranges, *by, *order)
+    # Stored, so that every reader, even a task that is run again, finds a row in the same range.
+    ranged = checkpoint(ranged.withColumn(_RANGE, F.spark_partition_id()))
+
     pieces = ranged.groupBy(*by, _RANGE).agg(
         *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxima]
     )
@@ -168,22 +172,12 @@ def _stitched(
         .where(F.col("_n_pieces") > 1)
         .select(*by, _RANGE, F.struct(*added).alias("_carried"))
     )
-    local = _with_windows(ranged, [_RANGE, *by], order, sums, maxima)
+
+    one_per_task = ranged.repartitionById(n_ranges, F.col(_RANGE))
+    local = _with_windows(one_per_task, [_RANGE, *by], order, sums, maxima)
     stitched = {f"{c}_before": F.greatest(f"{c}_before", f"_carried.{c}_before") for c in maxima}
     for c in sums:
         stitched[f"{c}_before"] = F.col(f"{c}_before") + F.zeroifnull(f"_carried.{c}_before")
         stitched[f"{c}_total"] = F.coalesce(f"_carried.{c}_total", f"{c}_total")
     rows = join_null_safe(local, F.broadcast(carried), [*by, _RANGE], "left")
     return rows.withColumns(stitched).drop(_RANGE, "_carried")
-
-
-def _in_ranges(table: SizedTable, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the table into ranges of about equal size, numbered in ascending order.
-
-    The numbers are stored with the rows, so every reader, including a task that is run again,
-    finds a row in the same range.
-    """
-    n_tasks = int(table.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(_RANGES_PER_TASK * n_tasks, table.max_rows // _MAX_ROWS_PER_RANGE)
-    ranged = table.rows.repartitionByRange(min(n_ranges, MAX_RANGES), *order)
-    return checkpoint(ranged.withColumn(_RANGE, F.spark_partition_id()))

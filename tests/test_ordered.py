@@ -72,7 +72,7 @@ def test_one_huge_group_of_crowded_values_is_sorted_by_many_tasks(spark, as_if_h
     crowded = spark.range(50_000).selectExpr("'only' AS g", "1e9 + id / 1e6 AS x", "1 AS n")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         running = accumulate(SizedTable.measure(crowded), ["g"], ["x"], ["n"]).rows
-        assert largest_task_share(running.where("n_before >= 0")) < 0.35
+        assert largest_task_share(running.where("n_before >= 0")) < 0.2
 
 
 def test_a_hot_group_gets_its_total_without_being_gathered(spark, as_if_huge):
