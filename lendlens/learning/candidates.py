@@ -65,6 +65,7 @@ class BoostedTrees(Candidate):
             seed=seed,
         )
         model = learner.setFeaturesCol(self.inputs).fit(rows)
+        # This learner, unlike the others, takes no output columns when it is constructed.
         return [model.copy({model.getParam(k): v for k, v in self._columns().items()})]
 
 
@@ -83,6 +84,7 @@ class RandomForest(Candidate):
             maxDepth=self.max_depth,
             numTrees=self.n_trees,
             minInstancesPerNode=10,
+            cacheNodeIds=True,
             weightCol="weight",
             seed=seed,
             **self._columns(inputs),

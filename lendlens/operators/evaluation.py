@@ -171,7 +171,8 @@ def summarize_predictions(
     n, p = F.col("n"), F.col("threshold")
     positive, negative = F.col("positive"), F.col("negative")
     approved = decide(p, threshold) == 1
-    totals = curve_of(count_scores(df, label, score, by), by).groupBy(*by).agg(
+    curve = curve_of(count_scores(df, label, score, by), by)
+    totals = curve.groupBy(*by).agg(
         F.sum(n).alias("n_rows"),
         F.try_divide(sum_where(n, approved), F.sum(n)).alias("approved_rate"),
         F.try_divide(sum_where(n, ~approved), F.sum(n)).alias("denied_rate"),

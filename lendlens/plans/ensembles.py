@@ -27,7 +27,6 @@ def attach_candidate_scores(
 
     The result is stored as ``attached_scores``, and the summary counts its rows by status.
     """
-    # Repeated deliveries are identical, so they collapse before the shuffle.
     scored = read_table(spark, data_dir, "scored_loans").select("score_id", "batch_id", OUTCOME)
     scores = (
         read_table(spark, data_dir, "candidate_scores")
@@ -42,6 +41,7 @@ def attach_candidate_scores(
     )
     probability = F.when(F.col("status") == "ok", F.col("probability"))
     label = F.when(F.col("status").isin("ok", "bad_score"), decide(probability, APPROVAL_THRESHOLD))
+    # Repeated deliveries are identical, and collapse map-side before the join shuffles them.
     matched = (
         scored.dropDuplicates(["score_id"])
         .join(scores.dropDuplicates(["score_id"]), "score_id", "full")

@@ -39,7 +39,7 @@ class _Study:
 
     spark: SparkSession
     data_dir: str
-    loans: DataFrame
+    rows: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> _Study:
@@ -47,18 +47,18 @@ class _Study:
 
     @property
     def roles(self) -> Roles:
-        return Roles.of(self.loans, without=[LOAN_ID])
+        return Roles.of(self.rows, without=[LOAN_ID])
 
     @property
     def checked_codes(self) -> list[str]:
-        return [name for name in text_columns(self.loans) if name not in loans.PLACE_COLUMNS]
+        return [name for name in text_columns(self.rows) if name not in loans.PLACE_COLUMNS]
 
     def labels(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "code_labels")
 
     def count(self, names: Sequence[str], *by: str) -> Distributions:
-        require_columns(self.loans, [*names, *by])
-        return Distributions.of(self.loans, Roles.of(self.loans, names), by)
+        require_columns(self.rows, [*names, *by])
+        return Distributions.of(self.rows, Roles.of(self.rows, names), by)
 
 
 def exploration_report(
@@ -72,7 +72,7 @@ def exploration_report(
     roles, labels = study.roles, study.labels()
     denied, approved = (F.col(OUTCOME).eqNullSafe(outcome) for outcome in (0, 1))
     counts = {"n": F.lit(True), "n0": denied, "n1": approved, "n_other": ~(denied | approved)}
-    overall = Distributions.of(require_columns(study.loans, [OUTCOME]), roles, counts=counts)
+    overall = Distributions.of(require_columns(study.rows, [OUTCOME]), roles, counts=counts)
     by_outcome = overall.split(OUTCOME, {0: "n0", 1: "n1", None: "n_other"})
     statistics = checkpoint(quantiles.describe(overall, PERCENTILES))
     overview = checkpoint(_overview(overall, statistics, labels))
@@ -80,7 +80,7 @@ def exploration_report(
         "box_statistics": partial(_box_statistics, by_outcome),
         "trimmed_histograms": partial(_trimmed_histograms, overall),
         "log_histograms": partial(_log_histograms, overall),
-        "correlation_matrix": partial(_correlations, study.loans),
+        "correlation_matrix": partial(_correlations, study.rows),
         "numeric_by_outcome": partial(_numeric_by_outcome, by_outcome),
         "numeric_summary": partial(_numeric_summary, statistics),
         "outlier_summary": partial(_outlier_summary, statistics, roles),
@@ -102,13 +102,13 @@ def exploration_report(
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns by how many of their values are null, NaN or infinite."""
     study = _Study.read(spark, data_dir)
-    return summaries.missing_values(study.loans, study.roles)
+    return summaries.missing_values(study.rows, study.roles)
 
 
 def zero_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each measure's zeros, to tell real zeros from zeros that stand for unknown."""
     study = _Study.read(spark, data_dir)
-    return summaries.zero_values(study.loans, study.roles.numeric)
+    return summaries.zero_values(study.rows, study.roles.numeric)
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every measure's quantiles in one pass, to within a thousandth of the rows."""
     study = _Study.read(spark, data_dir)
-    return sketches.estimate_percentiles(study.loans, study.roles.numeric, PERCENTILES)
+    return sketches.estimate_percentiles(study.rows, study.roles.numeric, PERCENTILES)
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlations among the main measures and the outcome."""
-    return _correlations(_Study.read(spark, data_dir).loans)
+    return _correlations(_Study.read(spark, data_dir).rows)
 
 
 def outcome_and_co_applicant_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,8 @@ def category_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overview(overall: Distributions, statistics: DataFrame, labels: DataFrame) -> DataFrame:
-    codes = categories.with_meanings(overall.categorical().rows, labels).groupBy("column_name").agg(
+    named = categories.with_meanings(overall.categorical().rows, labels)
+    codes = named.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
         F.expr("sum(if(category IS NULL, n, 0)) AS missing_count"),
         F.count("category").alias("n_categories"),

@@ -36,7 +36,8 @@ def raw_data_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     action = parse_decimal(strip(F.col(ACTION)))
     outcome = binary_label(action, loans.APPROVED_ACTIONS, loans.DENIED_ACTIONS)
-    counts = require_columns(raw, [ACTION]).select(outcome.alias(OUTCOME)).agg(
+    outcomes = require_columns(raw, [ACTION]).select(outcome.alias(OUTCOME))
+    counts = outcomes.agg(
         F.count_if(F.col(OUTCOME) == 1).alias("approve"),
         F.count_if(F.col(OUTCOME) == 0).alias("deny"),
         F.count(OUTCOME).alias("decided"),

@@ -40,11 +40,14 @@ def size(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file, or the set of files in the folder, does."""
+    """Text that changes when a file, or a folder of files, is written anew or added to."""
+    # Object stores keep no times for folders, so a folder is dated by its writer's success marker.
     system, location = _locate(spark, path)
-    status, (n_files, n_bytes) = system.getFileStatus(location), size(spark, path)
-    name, modified = status.getPath().toString(), status.getModificationTime()
-    return f"{name} ({n_files} files, {n_bytes} bytes, modified {modified})"
+    status = system.getFileStatus(location)
+    _, dated = _locate(spark, path if status.isFile() else join(path, "_SUCCESS"))
+    modified = system.getFileStatus(dated).getModificationTime() if system.exists(dated) else None
+    n_files, n_bytes = size(spark, path)
+    return f"{status.getPath().toString()} ({n_files} files, {n_bytes} bytes, modified {modified})"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -48,10 +48,10 @@ class Outputs:
             df.write.json(version.path, ignoreNullFields=False)
         return version.path
 
-    def write_lines(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def write_lines(self, name: str, df: DataFrame) -> str:
         """Store a text column as plain text files and return their folder."""
         with self.folder(name).new_version() as version:
-            df.write.partitionBy(*partition_by).text(version.path)
+            df.write.text(version.path)
         return version.path
 
     def write_summary(self, name: str, facts: Mapping[str, Any]) -> str:

@@ -99,10 +99,10 @@ class VersionedFolder:
 class VersionedTable(VersionedFolder):
     """A folder whose versions are Parquet tables."""
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> Version:
-        """Store ``df`` as the newest version."""
+    def write(self, df: DataFrame, **notes: Any) -> Version:
+        """Store ``df`` as the newest version, with ``notes`` in its manifest."""
         with self.new_version(**notes) as version:
-            version.write(df, partition_by=partition_by)
+            version.write(df)
         return version
 
     def read(self, number: int | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ CATEGORY_DRIFT = "running_category_drift"
 
 def start_summary(spark: SparkSession, inbox: Inbox, output_dir: str) -> StreamingQuery:
     """Keep the table ``running_summary``: each batch's approval rate and confusion counts."""
-    figures = _first_deliveries(spark, inbox).groupBy(BATCH).agg(
+    rows = _first_deliveries(spark, inbox)
+    figures = rows.groupBy(BATCH).agg(
         F.count("*").alias("n_loans"),
         F.avg(DECISION).alias("approved_rate"),
         F.avg(finite(F.col(PROBABILITY))).alias("mean_probability"),

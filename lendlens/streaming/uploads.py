@@ -53,6 +53,7 @@ def stream_monitor_uploads(
     requests = read_table(spark, data_dir, "uploads").where(F.lit(model.model_id is not None))
     queue = with_place(SizedTable.measure(requests), [], ARRIVAL_ORDER)
     delivery = F.floor((F.col("place") - 1) / max(queue.max_rows, 1) * _BACKFILL_DELIVERIES)
+    # A delivery's files have no order among themselves, so they must share a micro-batch.
     inbox = Inbox(files.join(outputs.path, "requests"), files_per_batch=2**31 - 1)
     for number in range(_BACKFILL_DELIVERIES):
         queue.rows.where(delivery == number).drop("place").write.mode("append").parquet(inbox.path)

@@ -70,6 +70,13 @@ def test_one_jobs_output_is_found_as_anothers_input(spark, tmp_path):
     assert read_table(spark, tmp_path, "loans").count() == 4
 
 
+def test_a_folders_fingerprint_changes_only_with_its_files(spark, tmp_path):
+    spark.range(3).write.mode("append").parquet(str(tmp_path))
+    first, again = (files.fingerprint(spark, tmp_path) for _ in range(2))
+    spark.range(3).write.mode("append").parquet(str(tmp_path))
+    assert first == again != files.fingerprint(spark, tmp_path)
+
+
 def test_a_text_file_is_never_overwritten(spark, tmp_path):
     path = files.write_text(spark, tmp_path, "note.txt", "d\xe9j\xe0")
     with pytest.raises(FileExistsError):
