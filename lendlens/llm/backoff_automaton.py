@@ -120,8 +120,9 @@ class BackoffAutomaton:
         while len(waiting):
             keys = arc_keys(states[waiting], tokens[waiting])
             by_key = np.argsort(keys)
-            waiting, arcs = waiting[by_key], np.searchsorted(self.arcs, keys[by_key])
-            found = self.has_arc[arcs]
+            waiting, keys = waiting[by_key], keys[by_key]
+            arcs = np.searchsorted(self.arcs, keys, side="right") - 1
+            found = (self.arcs[arcs] == keys) & self.has_arc[arcs]
             moving, arcs, waiting = waiting[found], arcs[found], waiting[~found]
             gained[moving] += self.arc_weight[arcs]
             states[moving] = self.target[arcs]

@@ -1,13 +1,42 @@
 """The results of the corpus queries that SQL can state, for DuckDB, without their methods."""
 
-BENCHMARK_OVERLAP = r"""
+from lendlens.llm.queries import SITE_RULES
+from lendlens.llm.url_filter import DEFAULT_VOCABULARY
+
+_A_TO_Z = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+
+URL_VERDICTS = rf"""
+WITH rules(verdict, site, prefix) AS (
+    VALUES {", ".join(str(tuple(rule)) for rule in SITE_RULES)}
+), parsed AS (
+    SELECT page_id, translate(regexp_extract(address, '://([^/?#]*)', 1), {_A_TO_Z}) AS host,
+        regexp_extract(address, '://[^/?#]*([^?#]*)', 1) AS path,
+        regexp_extract_all(lower(url_decode(address)), '\pL+') AS words,
+        list_sort(list_intersect(words, {list(DEFAULT_VOCABULARY.strict)})) AS strict_terms,
+        list_sort(list_intersect(words, {list(DEFAULT_VOCABULARY.soft)})) AS soft_terms
+    FROM (SELECT page_id, coalesce(url, '') AS address FROM pages)
+), weighed AS (
+    SELECT *, coalesce(list_sum(list_transform(
+        soft_terms, lambda term: (MAP {DEFAULT_VOCABULARY.soft})[term])), 0)::DOUBLE AS soft_weight
+    FROM parsed
+)
+SELECT page_id, host, path, site || prefix AS rule,
+    coalesce(verdict, if(
+        len(strict_terms) > 0 OR len(soft_terms) >= 2 AND soft_weight >= 1, 'block', 'allow'
+    )) AS verdict,
+    strict_terms, soft_terms, soft_weight
+FROM weighed LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
+"""
+
+BENCHMARK_OVERLAP = rf"""
 WITH texts AS (
     SELECT false AS is_item, doc_id::VARCHAR AS id, text FROM documents
     UNION SELECT true, item_id::VARCHAR, text FROM benchmark
 ), split AS (
     SELECT is_item, id, row_number() OVER (ORDER BY is_item, id, text) AS text_number,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''), {_A_TO_Z}),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), widths AS (
@@ -67,13 +96,13 @@ SELECT doc_id, n_bytes, coalesce(n_removed, 0) AS n_removed, coalesce(n_spans, 0
 FROM texts LEFT JOIN cuts USING (doc_id)
 """
 
-COMMON_LINES = r"""
+COMMON_LINES = rf"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
 ), keyed AS (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+        {_A_TO_Z}) AS key
     FROM lines
 ), judged AS (
     SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3
