@@ -81,7 +81,7 @@ def token_lengths(
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 10-word passages of the benchmark, and of which items."""
+    """How many of each document's words lie in 10-word benchmark passages, and of which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return find_contamination(_documents(spark, data_dir), benchmark, window_words=10).select(
         "doc_id",

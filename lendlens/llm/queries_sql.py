@@ -50,7 +50,8 @@ WITH texts AS (
     SELECT d.id, i.id AS item_id, i.text_number, d.start, d.width, d.start - i.start AS shift
     FROM windows d JOIN windows i USING (passage) WHERE i.is_item AND NOT d.is_item
 ), chains AS (
-    SELECT *, start - row_number() OVER (PARTITION BY id, text_number, shift ORDER BY start) AS chain
+    SELECT *,
+        start - row_number() OVER (PARTITION BY id, text_number, shift ORDER BY start) AS chain
     FROM hits
 ), matches AS (
     SELECT id, item_id, min(start) AS start, count(*) + width - 1 AS length

@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator, and joining on keys that may be very frequent."""
+"""Carrying a caller's columns through an operator, and joining on very frequent keys."""
 
 from __future__ import annotations
 

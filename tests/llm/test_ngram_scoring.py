@@ -50,7 +50,7 @@ def scores_by_formula(rows, is_held_out, order, smoothing=8.0):
         yield doc_id, is_held_out(doc_id), *figures
 
 
-@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 2**23), (2, 2**23), (3, 40_000), (5, 2**17)])
+@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 2**23), (2, 2**23), (3, 2**15), (5, 2**17)])
 def test_scores_follow_the_formula_however_the_corpus_is_cut(spark, order, shard_bytes):
     rows = [*((i, prose(i % 40, 3 * i, "aB")) for i in range(70)), *awkward_rows()]
     with settings(spark, {SHARD_BYTES: str(shard_bytes)}):

@@ -73,7 +73,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_keeps_good_documents_and_drops_junk(spark, sample_dir):
     found = queries.quality_verdicts(spark, sample_dir)
-    expected = [(r["doc_id"], *statistics_of(r["text"])) for r in read_rows(sample_dir, "documents")]
+    rows = read_rows(sample_dir, "documents")
+    expected = [(row["doc_id"], *statistics_of(row["text"])) for row in rows]
     assert_same_rows(found.select("doc_id", *STATISTICS).collect(), expected)
     judged = found.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
