@@ -228,6 +228,10 @@ CODE_MEANINGS = {
 LOG_MEASURES = ("loan_amount", "property_value", "income")
 NON_FEATURE_CODES = ("preapproval", "reverse_mortgage")
 MAX_LOAN_TO_VALUE = 200.0
+DERIVED_FEATURES = (*(f"log_{name}" for name in LOG_MEASURES), LOAN_TO_VALUE)
+
+# The fields of an uploaded file that are read as numbers; all others are codes.
+NUMERIC_FIELDS = (*MEASURES, *DERIVED_FEATURES, "interest_rate")
 
 # Training settings.
 SEED = 42
@@ -251,6 +255,9 @@ MONITORED_INPUTS = (
 )
 MONITORED_COLUMNS = (*MONITORED_INPUTS, PROBABILITY, DECISION)
 
+# CSV files of any layout may also carry two columns that feature tables do not have.
+FILE_MONITORED_COLUMNS = (*MONITORED_COLUMNS, "interest_rate", "property_type")
+
 # Column pairs to exchange in a monitoring drill, most preferred first.
 SWAP_PAIRS = (
     ("loan_amount_log", "property_value_log"),

@@ -1,4 +1,4 @@
-"""The Spark session, the library's two size settings, and running independent jobs side by side."""
+"""The Spark session, the library's size settings, and running independent jobs side by side."""
 
 from __future__ import annotations
 
@@ -13,9 +13,18 @@ T = TypeVar("T")
 
 ROWS_PER_SORT = "spark.lendlens.rowsPerSort"
 BROADCAST_BYTES = "spark.lendlens.broadcastBytes"
+CONCURRENT_FITS = "spark.lendlens.concurrentFits"
 
 MAX_CONCURRENT_JOBS = 8
 
+# Keeps the ids that streams have seen on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results do not depend on these settings; speed and disk use do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,11 +33,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keeps the ids that streams have seen on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile methods above 8,000 bytes, which a stage over a wide table exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Folds and micro-batches repeat the same plans, which need not be compiled again.
@@ -48,6 +52,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have the session's new streams use RocksDB, unless it was given a state store of its own."""
+    for key, value in STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def rows_per_sort(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given to sort."""
     return int(spark.conf.get(ROWS_PER_SORT, "200000"))
@@ -58,13 +69,20 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
-def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def concurrent_fits(spark: SparkSession) -> int:
+    """How many models are fitted side by side. Each caches a copy of its training rows."""
+    return int(spark.conf.get(CONCURRENT_FITS, str(MAX_CONCURRENT_JOBS)))
+
+
+def run_concurrently(
+    spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
     The threads inherit the caller's job group, so cancelling it cancels them. The first failure
     is raised, and tasks that have not started by then never do.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

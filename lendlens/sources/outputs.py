@@ -36,6 +36,21 @@ class Outputs:
         """Store a Parquet table and return the stored rows."""
         return self.table(name).publish(df, partition_by)
 
+    def publish_split(
+        self, name: str, df: DataFrame, by: str, parts: Sequence[str], **notes: Any
+    ) -> DataFrame:
+        """Store a table once, and offer the rows of each value of ``by`` under that name."""
+        with self.folder(name).new_version(**notes) as whole:
+            stored = whole.write(df, partition_by=[by])
+        for part in parts:
+            folder = files.join(whole.path, f"{by}={part}")
+            with self.folder(part).new_version(**notes) as version:
+                if files.exists(self.spark, folder):
+                    version.refer_to(folder, stored.drop(by).schema)
+                else:
+                    version.write(stored.drop(by).limit(0))
+        return stored
+
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Store rows as CSV files and return their folder."""
         with self.folder(name).new_version() as version:
@@ -48,10 +63,10 @@ class Outputs:
             df.write.json(version.path, ignoreNullFields=False)
         return version.path
 
-    def write_lines(self, name: str, df: DataFrame) -> str:
+    def write_lines(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Store a text column as plain text files and return their folder."""
         with self.folder(name).new_version() as version:
-            df.write.text(version.path)
+            df.write.partitionBy(*partition_by).text(version.path)
         return version.path
 
     def write_summary(self, name: str, facts: Mapping[str, Any]) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from lendlens import loans
-from lendlens.loans import LOAN_TO_VALUE, OUTCOME, PROBABILITY
+from lendlens.loans import OUTCOME, PROBABILITY
 
 
 def _columns(names: Iterable[str], kind: str) -> str:
@@ -13,7 +13,6 @@ def _columns(names: Iterable[str], kind: str) -> str:
 
 
 _FEATURE_CODES = [name for name in loans.CODES if name not in loans.NON_FEATURE_CODES]
-_DERIVED_FEATURES = [*(f"log_{name}" for name in loans.LOG_MEASURES), LOAN_TO_VALUE]
 
 # Register files have more columns; those that are not declared are never read.
 APPLICATIONS = f"{loans.APPLICATION_ID} bigint, {_columns(loans.KEPT_COLUMNS, 'string')}"
@@ -35,7 +34,7 @@ UPLOAD_ROWS = ", ".join(
         f"row_id bigint, upload_id bigint, {OUTCOME} int",
         _columns(loans.MEASURES, "double"),
         _columns([*_FEATURE_CODES, loans.HAS_CO_APPLICANT], "string"),
-        _columns(_DERIVED_FEATURES, "double"),
+        _columns(loans.DERIVED_FEATURES, "double"),
     ]
 )
 

@@ -19,14 +19,12 @@ _MIN_TASK_BYTES = 256 * 2**10
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies: at ``<name>.parquet``, or as the newest version that a job stored."""
-    delivered = files.join(data_dir, f"{name}.parquet")
-    if files.exists(spark, delivered):
-        return delivered
+    """Where a table lies: as the newest version that a job stored, else at ``<name>.parquet``."""
     stored = VersionedTable(spark, data_dir, name).latest()
-    if stored is None:
+    path = stored.data_path if stored else files.join(data_dir, f"{name}.parquet")
+    if not files.exists(spark, path):
         raise FileNotFoundError(f"Cannot find the table '{name}' in {data_dir}")
-    return stored.path
+    return path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

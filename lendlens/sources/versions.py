@@ -32,16 +32,40 @@ class Version:
     path: str
     manifest: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def data_path(self) -> str:
+        """The folder that holds the rows, which is this version's own unless it refers to one."""
+        shared = self.manifest.get("rows_at")
+        return files.join(self._output_folder, shared) if shared else self.path
+
+    @property
+    def _output_folder(self) -> str:
+        return self.path.rsplit("/", 2)[0]
+
+    def refer_to(self, folder: str, schema: StructType) -> None:
+        """Stand for rows that another table of the same output folder has stored."""
+        relative = folder.removeprefix(f"{self._output_folder}/")
+        self.manifest.update(rows_at=relative, schemas={"": schema.jsonValue()})
+
     def write(self, df: DataFrame, name: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table as this version, or as a named part of it, and read it back."""
         df.write.partitionBy(*partition_by).parquet(files.join(self.path, name))
         self.manifest.setdefault("schemas", {})[name] = df.schema.toNullable().jsonValue()
         return self.read(df.sparkSession, name)
 
+    def write_json(self, df: DataFrame, name: str) -> None:
+        """Store one JSON document per row as a named part."""
+        df.write.json(files.join(self.path, name), ignoreNullFields=False)
+        self.manifest.setdefault("schemas", {})[name] = df.schema.toNullable().jsonValue()
+
     def read(self, spark: SparkSession, name: str = "") -> DataFrame:
         """The stored rows, with the columns and types they were written with."""
-        schema = StructType.fromJson(self.manifest["schemas"][name])
-        return spark.read.schema(schema).parquet(files.join(self.path, name)).to(schema)
+        schema = self.schema(name)
+        return spark.read.schema(schema).parquet(files.join(self.data_path, name)).to(schema)
+
+    def schema(self, name: str = "") -> StructType:
+        """The columns of the stored table, or of a named part."""
+        return StructType.fromJson(self.manifest["schemas"][name])
 
 
 class VersionedFolder:
@@ -50,6 +74,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str, *names: str):
         self.spark = spark
         self.path = files.join(folder, *names)
+        self._highest_seen: int | None = None
 
     def versions(self) -> Iterator[Version]:
         """The finished versions, newest first. Hidden and foreign entries are ignored."""
@@ -58,7 +83,7 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return next(self.versions(), None)
+        return self._finished(self._highest()) or next(self.versions(), None)
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest; ``FileNotFoundError`` if it is not finished."""
@@ -76,11 +101,21 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, **notes: Any) -> Iterator[Version]:
         """Yield the next version to write into; it is finished only if the block succeeds."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest() + 1
         version = Version(number, self._path_of(number), notes)
         yield version
         files.write_text(self.spark, version.path, MANIFEST, json.dumps(version.manifest))
 
+    def _highest(self) -> int:
+        """The highest number in use. The folder is listed once, however long a stream runs."""
+        number = self._highest_seen
+        if number is None:
+            number = max(self._numbers(), default=0)
+        while files.exists(self.spark, self._path_of(number + 1)):
+            number += 1
+        self._highest_seen = number
+        return number
+
     def _numbers(self) -> list[int]:
         matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [int(match[1]) for match in matches if match]
@@ -117,3 +152,33 @@ class VersionedTable(VersionedFolder):
     def refresh(self, source: str, build: Callable[[], DataFrame]) -> Version:
         """Store what ``build`` returns, unless the newest version was made from ``source``."""
         return self.made_from(source) or self.write(build(), source=source)
+
+
+class Journal(VersionedTable):
+    """Versions that add up: each holds only its own rows, and they are read together.
+
+    A manifest lists the ranges of finished versions before it, so only the newest one is opened.
+    """
+
+    @contextmanager
+    def new_version(self, starts_afresh: bool = False, **notes: Any) -> Iterator[Version]:
+        """Yield the next version, which continues the earlier ones unless it ``starts_afresh``."""
+        last = None if starts_afresh else self.latest()
+        spans = last.manifest["spans"] if last else []
+        with super().new_version(**notes) as version:
+            follows_on = bool(spans) and spans[-1][1] == version.number
+            start = spans.pop()[0] if follows_on else version.number
+            version.manifest["spans"] = [*spans, [start, version.number + 1]]
+            yield version
+
+    def numbers(self) -> list[int]:
+        """The versions that count, oldest first."""
+        last = self.latest()
+        spans = last.manifest["spans"] if last else []
+        return [number for span in spans for number in range(*span)]
+
+    def read_all(self, name: str = "", since: int = 0, file_format: str = "parquet") -> DataFrame:
+        """The rows of the versions from number ``since`` on, or of a named part of each."""
+        schema = self.version().schema(name)
+        paths = [files.join(self._path_of(n), name) for n in self.numbers() if n >= since]
+        return self.spark.read.load(paths, file_format, schema)
