@@ -19,6 +19,8 @@ from lendlens.sources.scratch import checkpoint
 
 LOADED = "ok"
 
+_LINE_IDS_PER_PART = 1_000_000
+
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header``, with its ``fields`` and their standard ``names``.
@@ -51,19 +53,23 @@ def check_headers(lines: DataFrame, needed: Sequence[str], unused: Sequence[str]
     )
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str], required: str) -> DataFrame:
-    """Every line but the headers, with its ``status`` and, if that is ``ok``, its text columns.
+def split_lines(
+    lines: DataFrame, columns: Sequence[str], required: Sequence[str] = ()
+) -> DataFrame:
+    """Every line but the headers, with its ``status`` and, if ``ok``, its quoted ``fields``.
 
-    The other statuses are ``bad_file`` (the header is broken, repeats a name or lacks the
-    ``required`` column), ``blank``, ``repeated_header`` and ``malformed``.
+    The other statuses are ``bad_file`` (the header is broken, repeats a name or lacks a
+    ``required`` column), ``blank``, ``repeated_header`` and ``malformed``. ``positions`` says where
+    the file's ``header`` has each of ``columns``, or is -1.
     """
     names, line = F.col("names"), F.col("line_text")
+    is_complete = F.size(F.array_except(F.lit(list(required)).cast("array<string>"), names)) == 0
     layouts = read_headers(lines).select(
         "file_id",
         "header_id",
         "header",
         F.array_size(names).alias("n_fields"),
-        (F.array_contains(names, required) & (F.array_distinct(names) == names)).alias("usable"),
+        (is_complete & (F.array_distinct(names) == names)).alias("usable"),
         F.transform(
             F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1
         ).alias("positions"),
@@ -75,22 +81,47 @@ def parse_lines(lines: DataFrame, columns: Sequence[str], required: str) -> Data
         .when(F.array_size("fields") == F.col("n_fields"), LOADED)
         .otherwise("malformed")
     )
-    picked = (
+    return (
         lookup(lines, checkpoint(layouts), ["file_id"], "inner")
         .where(F.col("line_id") != F.col("header_id"))
         .withColumn("fields", split_fields(line))
         .withColumn("status", status)
         .withColumn("fields", F.when(F.col("status") == LOADED, F.col("fields")))
-        .selectExpr(
-            "line_id",
-            "file_id",
-            "status",
-            *[f"get(fields, positions[{i}]) AS field_{i}" for i in range(len(columns))],
-        )
+        .select("line_id", "file_id", "status", "header", "line_text", "fields", "positions")
     )
+
+
+def parse_lines(lines: DataFrame, columns: Sequence[str], required: str) -> DataFrame:
+    """Each line's id, file and status as in ``split_lines``, and its text ``columns``."""
+    picks = [f"get(fields, positions[{i}]) AS field_{i}" for i in range(len(columns))]
+    picked = split_lines(lines, columns, [required]).selectExpr("*", *picks)
     values = [unquote(F.col(f"field_{i}")).alias(name) for i, name in enumerate(columns)]
     return picked.select("line_id", "file_id", "status", *values)
 
 
+def count_by_status(lines: DataFrame) -> DataFrame:
+    """For each file and status, the number of lines and the first of them."""
+    figures = [F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")]
+    return lines.groupBy("file_id", "status").agg(*figures)
+
+
+def extended_files(lines: DataFrame, added: Sequence[str]) -> DataFrame:
+    """Lines of ``split_lines`` with numeric columns appended, laid out to be written as files.
+
+    A file is cut into ``part``s of bounded size. Each is sorted, and begins with the header.
+    """
+    parted = lines.withColumn("part", F.floor(F.col("line_id") / _LINE_IDS_PER_PART))
+    header = F.concat_ws(",", "header", F.lit(list(added))).alias("text")
+    body = F.concat_ws(",", "line_text", *[F.col(name).cast("string") for name in added])
+    return (
+        parted.select("file_id", "part", header)
+        .distinct()
+        .unionByName(parted.select("file_id", "part", "line_id", body.alias("text")), True)
+        .repartition("file_id", "part")
+        .sortWithinPartitions("file_id", "part", "line_id")
+        .drop("line_id")
+    )
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), "|")

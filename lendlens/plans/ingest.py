@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlens.loans import ACTION, APPLICATION_ID, CODE_MEANINGS, KEPT_COLUMNS, UNUSED_COLUMNS
 from lendlens.operators.columns import require_columns, standardize_names
-from lendlens.operators.csv_lines import LOADED, check_headers, parse_lines
+from lendlens.operators.csv_lines import LOADED, check_headers, count_by_status, parse_lines
 from lendlens.session import run_concurrently
 from lendlens.sources import schemas
 from lendlens.sources.csv_files import read_lines, read_text_csv, read_typed_csv
@@ -21,10 +21,8 @@ def import_register(spark: SparkSession, csv_path: str, output_dir: str) -> Data
     Each record gets its ``application_id`` here, from its place in the files. The standard meanings
     of the codes are stored beside it as ``code_labels``.
     """
-    raw = standardize_names(read_text_csv(spark, csv_path))
-    numbered = require_columns(raw, [ACTION]).select(
-        F.monotonically_increasing_id().alias(APPLICATION_ID), "*"
-    )
+    raw = standardize_names(read_text_csv(spark, csv_path, number_as=APPLICATION_ID))
+    numbered = require_columns(raw, [ACTION])
     outputs = Outputs(spark, output_dir)
     labels = [(name, *entry) for name, codes in CODE_MEANINGS.items() for entry in codes.items()]
     outputs.publish("code_labels", literal_table(spark, labels, schemas.CODE_LABELS))
@@ -54,11 +52,7 @@ def raw_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     loaded = lines.where(F.col("status") == LOADED).select(
         F.col("line_id").alias(APPLICATION_ID), *KEPT_COLUMNS
     )
-    not_loaded = (
-        lines.where(F.col("status") != LOADED)
-        .groupBy("file_id", "status")
-        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
-    )
+    not_loaded = count_by_status(lines.where(F.col("status") != LOADED))
     run_concurrently(
         spark,
         [

@@ -5,7 +5,7 @@ from lendlens.plans.common_sql import finite, literals, stripped, unless_in
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
 
-_TABLES = f"""
+SPLIT_LINES = f"""
 split_lines AS (
     SELECT *, CASE WHEN regexp_full_match(line_text || ',', '({_FIELD},)+') THEN list_transform(
         regexp_extract_all(line_text || ',', '({_FIELD}),', 1),
@@ -24,7 +24,7 @@ def _listed(names: str, test: str) -> str:
 
 
 HEADER_FINDINGS = f"""
-WITH {_TABLES}
+WITH {SPLIT_LINES}
 SELECT file_id, len(names)::INT AS n_columns,
     len(list_filter(names, lambda name, i: name <> fields[i]))::INT AS n_renamed,
     len(list_filter(list_distinct(names), lambda name: name IN ({literals(UNUSED_COLUMNS)})))::INT
@@ -42,7 +42,7 @@ _CELLS = ", ".join(
 )
 
 PARSED_LINES = f"""
-WITH {_TABLES},
+WITH {SPLIT_LINES},
 judged AS (
     SELECT l.*, names, CASE
         WHEN names IS NULL OR list_unique(names) < len(names)
@@ -55,11 +55,11 @@ judged AS (
 SELECT line_id, file_id, status, {_CELLS} FROM judged
 """
 
-_NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN")
+NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN")
 
 LOANS_AFTER_HANDOFF = f"""
 SELECT * REPLACE (
     {", ".join(f"{finite(name)} AS {name}" for name in MEASURES)},
-    {", ".join(f"{unless_in(c, _NULL_TOKENS)} AS {c}" for c in (*CODES, "has_co_applicant"))})
+    {", ".join(f"{unless_in(c, NULL_TOKENS)} AS {c}" for c in (*CODES, "has_co_applicant"))})
 FROM explored_loans
 """

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from lendlens.functions.csv_fields import split_fields, unquote
 from lendlens.functions.names import column
 from lendlens.functions.numeric import finite
 from lendlens.functions.text import null_if_in
+from lendlens.operators.ordered import SizedTable, accumulate
 from lendlens.sources import files
 
 # Cell contents that CSV tools commonly read as missing.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN")
 
-# A file whose cells may hold line breaks cannot be split between tasks, so files are kept small.
+# Spark's own reader cannot split a file whose cells may hold line breaks, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
 
 # Standard quoting, with inner quotes doubled; Spark's default escapes with backslashes and trims.
@@ -33,22 +35,31 @@ _DIALECT = {
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to a new folder of CSV files, each with a header."""
-    df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    writer = df.write.partitionBy(*partition_by)
+    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
     """Read files that share one header with every cell as text: ``01``, ``NA`` and blanks stay.
 
-    A record with too few or too many fields is an error. Large files are split between tasks unless
-    a quoted cell spans lines, which a first pass finds out; each file is then read by one task.
+    A record with too few or too many fields is an error. Large files are always split between
+    tasks; if a first pass finds quoted cells that span lines, that takes a shuffle. With
+    ``number_as``, a first column of that name identifies each record by its place in the files.
     """
     files.require(spark, path, "the CSV files")
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    spans_lines = not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
-    cells = spark.read.options(**_DIALECT, **_STRICT, multiLine=spans_lines).csv(path)
-    return cells.select(*[F.coalesce(column(c), F.lit("")).alias(c) for c in cells.columns])
+    lines = spark.read.text(path, lineSep="\n")
+    spans_lines = not lines.where(_leaves_quote_open() == 1).isEmpty()
+    rows = spark.read.options(**_DIALECT, **_STRICT, multiLine=spans_lines).csv(path)
+    names = [name.removesuffix("\r") for name in rows.columns]
+    number = F.monotonically_increasing_id()
+    cells = [F.coalesce(column(name), F.lit("")) for name in rows.columns]
+    if spans_lines:
+        rows, number = _checked_fields(_whole_records(lines), names), F.col("line")
+        cells = [F.col("fields")[at] for at in range(len(names))]
+    numbers = [number.alias(number_as)] if number_as else []
+    return rows.select(*numbers, *[cell.alias(name) for cell, name in zip(cells, names)])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -85,3 +96,56 @@ def _restored(field: StructField, null_tokens: Sequence[str]) -> Column:
     if isinstance(field.dataType, (DoubleType, FloatType)):
         return finite(column(field.name))
     return column(field.name)
+
+
+def _leaves_quote_open() -> Column:
+    """1 for a line with an odd number of quotes, else 0."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record: its ``file``, first ``line``, ``value`` and ``is_header``.
+
+    A record that spans lines begins and ends with a line of an odd number of quotes, and has no
+    other. Counting such lines per split, and then within the split, tells where each line belongs.
+    """
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        _leaves_quote_open().alias("odd"),
+        "value",
+    )
+    per_split = SizedTable.measure(placed.groupBy("file", "split").agg(F.sum("odd").alias("odd")))
+    offsets = accumulate(per_split, ["file"], ["split"], ["odd"]).rows
+    # A split's offset travels as a row of its own, which sorts before the split's lines.
+    carried = offsets.select("file", "split", F.col("odd_before").alias("odd"))
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    counted = placed.unionByName(carried, allowMissingColumns=True).withColumns(
+        {
+            "n_before": F.sum("odd").over(in_split) - F.col("odd"),
+            "is_header": (F.col("split") == 0) & (F.count("line").over(in_split) == 1),
+        }
+    )
+    stands_alone = (F.col("n_before") % 2 == 0) & (F.col("odd") == 0)
+    counted = counted.where(F.isnotnull("line"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "line", "value", "is_header")))
+    joined = (
+        counted.where(~stands_alone)
+        .groupBy("file", F.expr("n_before div 2"))
+        .agg(parts.alias("parts"))
+        .selectExpr("file", "parts[0].line", r"array_join(parts.value, '\n')", "parts[0].is_header")
+    )
+    return counted.where(stands_alone).select("file", "line", "value", "is_header").union(joined)
+
+
+def _checked_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The unquoted ``fields`` of the records below the headers; a misfit fails the job."""
+    text = F.regexp_replace("value", r"\r\z", "")
+    cells = F.transform(split_fields(text), unquote)
+    parsed = records.where(text != "").withColumn("fields", cells)
+    fields, is_header = F.col("fields"), F.col("is_header")
+    fits = F.when(is_header, fields == F.lit(list(names))).otherwise(F.size(fields) == len(names))
+    misfit = F.raise_error(F.format_string("A record does not fit the header in %s", "file"))
+    once_or_never = F.when(fits, F.when(~is_header, F.array(fields))).otherwise(misfit)
+    return parsed.select("line", F.explode(once_or_never).alias("fields"))

@@ -1,5 +1,6 @@
 """Versioned outputs, CSV files, the shared folder and the run log."""
 
+import csv
 import math
 import random
 from datetime import datetime
@@ -13,11 +14,11 @@ from pyspark.sql.types import StructType
 from lendlens.plans.ingest import import_lines, raw_csv_ingest
 from lendlens.plans.tracking import run_comparison
 from lendlens.session import run_concurrently
-from lendlens.sources import files, run_log, scratch
+from lendlens.sources import files, run_log, scratch, upserts
 from lendlens.sources.csv_files import read_text_csv, read_typed_csv, write_csv
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
-from lendlens.sources.versions import VersionedTable
+from lendlens.sources.versions import Journal, VersionedTable
 from tests.helpers import assert_same_rows, settings, table, values
 
 
@@ -136,13 +137,30 @@ def test_typed_csv_fails_on_missing_files_and_on_a_foreign_header(spark, tmp_pat
 
 def test_raw_csv_cells_stay_text(spark, tmp_path):
     (tmp_path / "raw.csv").write_text('co-applicant,no. 2\n01,NA\n, x \n"a ""b"", c","1\n2"\n')
-    raw = read_text_csv(spark, str(tmp_path))
+    raw = read_text_csv(spark, str(tmp_path), number_as="n").orderBy("n").drop("n")
     assert raw.columns == ["co-applicant", "no. 2"]
     assert raw.collect() == [("01", "NA"), ("", " x "), ('a "b", c', "1\n2")]
 
 
-def test_a_ragged_raw_record_is_an_error(spark, tmp_path):
-    (tmp_path / "ragged.csv").write_text("a,b\n1,2\n1,2,3\n")
+def test_one_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    cells = ["plain", "", 'a "b"\n\nc,d', "x\r\ny", '\n"', "long\n" * 900]
+    records = [(str(at), cells[at % 5], cells[at % 4 if at % 97 else 5]) for at in range(400)]
+    with (tmp_path / "raw.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("id", "first\nremark", "second"), *records])
+    splits = {
+        "spark.sql.files.maxPartitionBytes": "1500",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, splits):
+        raw = read_text_csv(spark, str(tmp_path), number_as="n")
+        rows = sorted(raw.withColumn("task", F.spark_partition_id()).collect())
+    assert [row[1:-1] for row in rows] == records
+    assert len({row.task for row in rows}) > 4
+
+
+@pytest.mark.parametrize("text", ["a,b\n1,2\n1,2,3\n", 'a,b\n1,"\n"\n1\n', 'a,b\n1,"open\n'])
+def test_a_ragged_raw_record_is_an_error(spark, tmp_path, text):
+    (tmp_path / "ragged.csv").write_text(text)
     with pytest.raises(Exception, match="ragged.csv"):
         read_text_csv(spark, str(tmp_path)).collect()
 
@@ -157,6 +175,32 @@ def test_files_with_differing_headers_are_ingested_however_they_are_split(spark,
     assert_same_rows(lines.count().collect(), expected)
 
 
+def test_a_stored_version_replaces_a_delivered_table(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "loans.parquet"))
+    assert read_table(spark, tmp_path, "loans").count() == 2
+    VersionedTable(spark, tmp_path, "loans").write(spark.range(5))
+    assert read_table(spark, tmp_path, "loans").count() == 5
+
+
+def test_a_journal_skips_a_version_that_broke_off(spark, tmp_path):
+    journal = Journal(spark, tmp_path)
+    journal.write(spark.range(1))
+    with pytest.raises(ZeroDivisionError), journal.new_version() as broken:
+        broken.write(spark.range(7, 8))
+        raise ZeroDivisionError
+    journal.write(spark.range(1, 2))
+    assert journal.numbers() == [1, 3] and sorted(values(journal.read_all())) == [0, 1]
+
+
+def test_upserts_keep_the_newest_row_of_each_key_across_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_UPDATES", 2)
+    stored = upserts.UpsertTable(spark, tmp_path, "figures", ["key"])
+    for rows in ([("a", 1), (None, 1)], [("b", 2)], [("a", 3)], [(None, 4)]):
+        stored.upsert(table(spark, "key string, n int", *rows))
+    assert dict(stored.read().collect()) == {"a": 3, "b": 2, None: 4}
+    assert Journal(spark, tmp_path, "figures").numbers() == [3, 4]
+
+
 def test_logged_runs_can_be_compared(spark, tmp_path):
     runs = [
         run_log.append_run(
