@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.names import column
 from lendlens.functions.numeric import finite
-from lendlens.functions.scores import is_outcome
 from lendlens.functions.text import null_if_in, parse_decimal, recode, strip
 from lendlens.operators.columns import map_columns, text_columns
 
@@ -51,10 +50,3 @@ def any_equals(df: DataFrame, codes: Mapping[str, str]) -> Column:
     """Whether some column of ``df`` holds the code given for it; never null."""
     tests = [column(name).eqNullSafe(code) for name, code in codes.items() if name in df.columns]
     return reduce(or_, tests, F.lit(False))
-
-
-def require_outcomes(df: DataFrame, label: str) -> DataFrame:
-    """Type the label as an integer; the job fails on a row where it is not 0 or 1."""
-    number = parse_decimal(strip(column(label).cast("string")))
-    failure = F.raise_error(F.lit(f"Every row needs a 0 or 1 in {label}"))
-    return df.withColumn(label, F.when(is_outcome(number), number.cast("int")).otherwise(failure))

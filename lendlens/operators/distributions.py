@@ -75,6 +75,19 @@ def count_values(
     return name_columns(values.groupBy(*by, "position", "number", "category").agg(*totals), roles)
 
 
+def with_every_column(counts: DataFrame, roles: Roles) -> DataFrame:
+    """Ungrouped counts plus a zero for each column, so that a table without rows has them too."""
+    zeros = [(name, 0) for name in roles.columns]
+    listed = literal_table(counts.sparkSession, zeros, "column_name string, n bigint")
+    return counts.unionByName(listed, allowMissingColumns=True)
+
+
+def with_null_row(df: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that figures which skip nulls exist for a table without rows too."""
+    nothing = literal_table(df.sparkSession, [(0,)], "unused int").drop("unused")
+    return df.unionByName(nothing, allowMissingColumns=True)
+
+
 def has_value() -> Column:
     """Whether a row of value counts stands for a value rather than for the missing cells."""
     return F.col("number").isNotNull() | F.col("category").isNotNull()

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.operators.categories import frequencies, top_values
-from lendlens.operators.distributions import Distributions, has_value
+from lendlens.operators.distributions import Distributions, has_value, with_every_column
 from lendlens.operators.drift import DRIFT_DISTANCE, DRIFT_SHARE, drift_verdict
 from lendlens.operators.quality import table_counts
 from lendlens.operators.quantiles import QUARTILES, describe
+from lendlens.session import run_concurrently
+from lendlens.sources.scratch import checkpoint
 
 NUMERIC_FIGURES = ("min_value", "max_value", "mean", "std", "p25", "p50", "p75")
 CATEGORICAL_FIGURES = ("distinct_count", "top_value", "top_count")
@@ -22,8 +25,9 @@ CATEGORIES_PER_PART = 1000
 
 def column_profiles(distributions: Distributions) -> DataFrame:
     """One row per group and column: its role, missing values and the statistics of that role."""
-    numeric = describe(distributions)
-    categorical = top_values(distributions.categorical().rows, distributions.by)
+    numeric, coded = describe(distributions), distributions.categorical()
+    counts = coded.rows if coded.by else with_every_column(coded.rows, coded.roles)
+    categorical = top_values(counts, coded.by)
     role = F.when(distributions.roles.is_numeric(), "numeric").otherwise("categorical")
     return numeric.unionByName(categorical, allowMissingColumns=True).select(
         *distributions.keys,
@@ -45,6 +49,16 @@ def profile_records(df: DataFrame, distributions: Distributions, profiles: DataF
     )
 
 
+def stored_profile_records(df: DataFrame, distributions: Distributions) -> DataFrame:
+    """``profile_records`` computed now, with its three parts side by side."""
+    parts = [
+        lambda: checkpoint(table_records(df, distributions)),
+        lambda: checkpoint(column_records(column_profiles(distributions), distributions.by)),
+        lambda: checkpoint(category_records(distributions)),
+    ]
+    return reduce(DataFrame.unionByName, run_concurrently(df.sparkSession, parts))
+
+
 def table_records(df: DataFrame, distributions: Distributions) -> DataFrame:
     """Records of each group's shape and quality counts. ``distributions`` are those of ``df``."""
     roles, by = distributions.roles, distributions.by

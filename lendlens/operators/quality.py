@@ -17,7 +17,7 @@ from lendlens.functions.text import null_if_in
 from lendlens.operators.categories import top_values
 from lendlens.operators.cleaning import null_tokens
 from lendlens.operators.columns import Roles, map_columns, text_columns
-from lendlens.operators.distributions import count_values
+from lendlens.operators.distributions import count_values, with_every_column
 from lendlens.operators.ordered import SizedTable, with_group_values
 
 # "Almost" constant or equal means in at least this many of a hundred rows.
@@ -95,7 +95,7 @@ def table_counts(
         F.sum(n - 1).alias("duplicated_rows"),
         sum_where(n, F.isnull("digest")).alias("empty_rows"),
     )
-    columns = top_values(counts, by)
+    columns = top_values(counts if by else with_every_column(counts, roles), by)
     about_columns = columns.groupBy(*by).agg(
         F.count_if(distinct == 0).alias("empty_columns"),
         F.count_if(distinct == 1).alias("constant_columns"),

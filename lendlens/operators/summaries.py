@@ -12,24 +12,25 @@ from pyspark.sql import functions as F
 from lendlens.functions.names import column
 from lendlens.functions.numeric import finite, percent, varies
 from lendlens.operators.columns import Roles, map_columns
-from lendlens.operators.distributions import Distributions, column_slices
+from lendlens.operators.distributions import column_slices, with_null_row
 from lendlens.operators.ordered import SizedTable, highest_first, with_place
+from lendlens.sources.scratch import checkpoint
 
 
-def histogram(distributions: Distributions, n_bins: int, **extras: Column) -> DataFrame:
+def histogram(counts: DataFrame, n_bins: int, **extras: Column) -> DataFrame:
     """Equal-width bins from each column's least to its greatest value, empty bins included.
 
     A value on an inner edge falls in the upper bin, and the greatest in the last. A constant
     column gets a range of width 1. ``extras`` are further aggregates to show on a column's rows.
+    ``counts`` has ``column_name``, ``number`` and ``n``; a number may recur. It is read twice, and
+    only the ranges and the bins are shuffled.
     """
     x, low, high = F.col("number"), F.col("low"), F.col("high")
-    values = distributions.rows.where(x.isNotNull())
+    values = counts.where(x.isNotNull())
     margin = F.when(F.min(x) == F.max(x), 0.5).otherwise(0.0)
-    ranges = values.groupBy("column_name").agg(
-        (F.min(x) - margin).alias("low"),
-        (F.max(x) + margin).alias("high"),
-        *[value.alias(name) for name, value in extras.items()],
-    )
+    figures = {"low": F.min(x) - margin, "high": F.max(x) + margin, **extras}
+    named = [figure.alias(name) for name, figure in figures.items()]
+    ranges = checkpoint(values.groupBy("column_name").agg(*named))
     position = F.floor(F.try_divide(n_bins * (x - low), high - low))
     # One row per column, and at most n_bins rows per column.
     filled = (
@@ -120,7 +121,8 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     ratio = F.try_divide(F.covar_pop("a", "b"), spread)
     is_perfect = (F.col("i") == F.col("j")) | (F.abs(ratio) > 1)
     upper_half = (
-        numbers.selectExpr(f"inline(array({records}))")
+        with_null_row(numbers)
+        .selectExpr(f"inline(array({records}))")
         .selectExpr("i", "j", "if(b IS NULL, null, a) AS a", "if(a IS NULL, null, b) AS b")
         .groupBy("i", "j")
         .agg(

@@ -15,7 +15,7 @@ from lendlens.functions.scores import is_outcome
 from lendlens.loans import HAS_CO_APPLICANT, LOAN_ID, OUTCOME
 from lendlens.operators import categories, quantiles, sketches, summaries
 from lendlens.operators.columns import Roles, require_columns, text_columns
-from lendlens.operators.distributions import Distributions
+from lendlens.operators.distributions import Distributions, cells, name_columns, with_every_column
 from lendlens.operators.ordered import SizedTable, with_group_values
 from lendlens.session import run_concurrently
 from lendlens.sources.outputs import Outputs
@@ -79,7 +79,7 @@ def exploration_report(
     tables: dict[str, Callable[[], DataFrame]] = {
         "box_statistics": partial(_box_statistics, by_outcome),
         "trimmed_histograms": partial(_trimmed_histograms, overall),
-        "log_histograms": partial(_log_histograms, overall),
+        "log_histograms": partial(_log_histograms, overall.only(loans.LOG_MEASURES).rows),
         "correlation_matrix": partial(_correlations, study.rows),
         "numeric_by_outcome": partial(_numeric_by_outcome, by_outcome),
         "numeric_summary": partial(_numeric_summary, statistics),
@@ -137,7 +137,9 @@ def trimmed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give histograms of the long-tailed measures on a logarithmic scale, outliers included."""
-    return _log_histograms(_Study.read(spark, data_dir).count(loans.LOG_MEASURES))
+    roles = Roles(numeric=loans.LOG_MEASURES)
+    rows = require_columns(_Study.read(spark, data_dir).rows, roles.columns)
+    return _log_histograms(name_columns(cells(rows, roles), roles).withColumn("n", F.lit(1)))
 
 
 def numeric_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +182,8 @@ def category_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overview(overall: Distributions, statistics: DataFrame, labels: DataFrame) -> DataFrame:
-    named = categories.with_meanings(overall.categorical().rows, labels)
+    coded = overall.categorical()
+    named = with_every_column(categories.with_meanings(coded.rows, labels), coded.roles)
     codes = named.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
         F.expr("sum(if(category IS NULL, n, 0)) AS missing_count"),
@@ -235,13 +238,13 @@ def _trimmed(counts: Distributions) -> Distributions:
 
 
 def _trimmed_histograms(overall: Distributions) -> DataFrame:
-    return summaries.histogram(_trimmed(overall), TRIMMED_BINS, p99=F.max("cutoff"))
+    return summaries.histogram(_trimmed(overall).rows, TRIMMED_BINS, p99=F.max("cutoff"))
 
 
-def _log_histograms(overall: Distributions) -> DataFrame:
-    counts = overall.only(loans.LOG_MEASURES).where(F.col("number") >= 0)
-    logs = counts.rows.withColumns({"original": F.col("number"), "number": F.log1p("number")})
-    return summaries.histogram(counts.with_rows(logs), LOG_BINS, original_max=F.max("original"))
+def _log_histograms(counts: DataFrame) -> DataFrame:
+    x = F.col("number")
+    logs = counts.where(x >= 0).withColumns({"original": x, "number": F.log1p(x)})
+    return summaries.histogram(logs, LOG_BINS, original_max=F.max("original"))
 
 
 def _numeric_by_outcome(by_outcome: Distributions) -> DataFrame:
@@ -251,7 +254,8 @@ def _numeric_by_outcome(by_outcome: Distributions) -> DataFrame:
         for label, figure in (("mean", "mean"), ("median", "p50"))
     ]
     statistics = quantiles.describe(by_outcome.only(MAIN_MEASURES), [50])
-    return statistics.groupBy("column_name").agg(*figures)
+    complete = with_every_column(statistics, Roles(numeric=MAIN_MEASURES))
+    return complete.groupBy("column_name").agg(*figures)
 
 
 def _box_statistics(by_outcome: Distributions) -> DataFrame:

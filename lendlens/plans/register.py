@@ -14,7 +14,13 @@ from lendlens.loans import ACTION, APPLICATION_ID, LENDER, OUTCOME, REGISTER_BLA
 from lendlens.operators import quality, sketches
 from lendlens.operators.cleaning import binary_label
 from lendlens.operators.columns import Roles, preview, require_columns, standardize_names
-from lendlens.operators.distributions import Distributions, cells, count_values, name_columns
+from lendlens.operators.distributions import (
+    Distributions,
+    cells,
+    count_values,
+    name_columns,
+    with_every_column,
+)
 from lendlens.operators.quantiles import describe
 from lendlens.plans.cleaning import FIRST_STEP, mark_unusable, type_applications
 from lendlens.sources.outputs import Outputs
@@ -70,7 +76,8 @@ def raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ordinal = F.array_position(F.lit(list(roles.columns)), F.col("column_name")).cast("int")
     # Cells repeat so much that it is faster to count them first and examine each text once.
-    return _count_kinds(count_values(raw, roles), kinds, "column_name").select(
+    texts = with_every_column(count_values(raw, roles), roles)
+    return _count_kinds(texts, kinds, "column_name").select(
         "column_name", ordinal.alias("ordinal"), *kinds, inferred.alias("inferred_type")
     )
 
@@ -159,7 +166,8 @@ def similar_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def constant_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each column's most frequent value, and say whether it is empty or (almost) constant."""
     raw, roles = _read_register(spark, data_dir)
-    return quality.column_verdicts(count_values(raw, roles, blanks=REGISTER_BLANKS)).select(
+    counts = with_every_column(count_values(raw, roles, blanks=REGISTER_BLANKS), roles)
+    return quality.column_verdicts(counts).select(
         "column_name", "missing_count", "distinct_count", "top_value", "top_share", "verdict"
     )
 

@@ -64,12 +64,6 @@ def test_numbers_are_coerced_from_text_and_from_other_types(spark):
     assert_same_rows(coerced.collect(), [(1000.0, None, 2.0), (None, 1.5, None)])
 
 
-def test_a_required_outcome_fails_the_job_where_it_is_missing(spark):
-    assert values(cleaning.require_outcomes(table(spark, "y string", " 1.0", "0"), "y")) == [1, 0]
-    with pytest.raises(Exception, match="needs a 0 or 1 in y"):
-        cleaning.require_outcomes(table(spark, "y int", 1, None), "y").collect()
-
-
 def test_a_missing_value_passes_rules_on_values_but_not_the_rule_on_signs(spark):
     df = table(spark, "x double", 0.0, -0.0, 5.0, -1.0, None, math.inf)
 

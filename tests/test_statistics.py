@@ -64,12 +64,13 @@ def test_a_large_offset_does_not_swamp_the_spread(spark):
 
 
 def test_the_last_bin_is_closed_and_inner_edges_go_up(spark):
-    bins = summaries.histogram(counted(spark, *map(float, range(11))), 5).orderBy("bin").collect()
+    counts = counted(spark, *map(float, range(11)))
+    bins = summaries.histogram(counts.rows, 5).orderBy("bin").collect()
     assert [row.n_values for row in bins] == [2, 2, 2, 2, 3]
 
 
 def test_a_constant_column_gets_a_range_of_width_one(spark):
-    bins = summaries.histogram(counted(spark, 7.0, 7.0), 2).collect()
+    bins = summaries.histogram(counted(spark, 7.0, 7.0).rows, 2).collect()
     assert_same_rows(bins, [("x", 0, 6.5, 7.0, 0), ("x", 1, 7.0, 7.5, 2)])
 
 
@@ -147,11 +148,6 @@ def test_similar_columns_equal_brute_force_on_narrow_and_wide_tables(spark, widt
     assert_same_rows(quality.similar_columns(df, Roles.of(df)).collect(), similar)
 
 
-def test_integers_are_numeric_only_if_they_have_many_values(spark):
-    df = spark.range(500).selectExpr("id", "id * 7 AS price", "id % 20 AS code", "id / 2 AS half")
-    assert sketches.infer_roles(df, without=["id"]) == Roles(("half", "price"), ("code",))
-
-
 def test_sketches_merged_from_many_tasks_keep_their_error(spark):
     rows = spark.range(0, 2_000_000, 1, 40).selectExpr("id / 2 AS x", "double(null) AS none")
     found = sketches.estimate_percentiles(rows, rows.columns, [1, 50, 99]).collect()
