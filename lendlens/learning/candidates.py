@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import random
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -14,10 +14,11 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import Binarizer, ElementwiseProduct, VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.learning.encoding import COMPACT_VECTOR, WIDE_VECTOR, Encoding
+from lendlens.learning.inputs import INPUTS
 from lendlens.operators.sampling import repeat_rows
 
 
@@ -27,20 +28,18 @@ class Candidate(ABC):
 
     name: str
 
-    inputs = COMPACT_VECTOR
-
     @property
     def output(self) -> str:
         """The column in which the fitted classifier puts its class probabilities."""
         return f"_classes_{self.name}"
 
     @abstractmethod
-    def fit(self, rows: DataFrame, encoding: Encoding, seed: int) -> list[Transformer]:
-        """Fit on rows of ``label``, ``weight``, ``copies`` and the ``inputs`` vector."""
+    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
+        """Fit on rows of ``label``, ``weight``, ``copies`` and a vector of ``n_inputs``."""
 
-    def _columns(self, inputs: str | None = None) -> dict[str, str]:
+    def _columns(self, inputs: str = INPUTS) -> dict[str, str]:
         return {
-            "featuresCol": inputs or self.inputs,
+            "featuresCol": inputs,
             "probabilityCol": self.output,
             "rawPredictionCol": f"_raw_{self.name}",
             "predictionCol": f"_label_{self.name}",
@@ -55,7 +54,7 @@ class BoostedTrees(Candidate):
     learning_rate: float = 0.25
     n_trees: int = 20
 
-    def fit(self, rows: DataFrame, encoding: Encoding, seed: int) -> list[Transformer]:
+    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
         learner = GBTClassifier(
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
@@ -64,7 +63,7 @@ class BoostedTrees(Candidate):
             weightCol="weight",
             seed=seed,
         )
-        model = learner.setFeaturesCol(self.inputs).fit(rows)
+        model = learner.setFeaturesCol(INPUTS).fit(rows)
         # This learner, unlike the others, takes no output columns when it is constructed.
         return [model.copy({model.getParam(k): v for k, v in self._columns().items()})]
 
@@ -76,10 +75,10 @@ class RandomForest(Candidate):
     max_depth: int = 8
     n_trees: int = 30
 
-    def fit(self, rows: DataFrame, encoding: Encoding, seed: int) -> list[Transformer]:
+    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
         return [_fit(self._learner(seed), rows)]
 
-    def _learner(self, seed: int, inputs: str | None = None) -> RandomForestClassifier:
+    def _learner(self, seed: int, inputs: str = INPUTS) -> RandomForestClassifier:
         return RandomForestClassifier(
             maxDepth=self.max_depth,
             numTrees=self.n_trees,
@@ -97,18 +96,31 @@ class ExtraTrees(RandomForest):
 
     Cut points are drawn at random beforehand, and each becomes a yes/no input. A forest without
     bootstrapping then picks every split from a fresh random handful of them, so that no cut point
-    is ever optimised.
+    is ever optimised. Half the cuts are spread over the input's whole range, tails included, and
+    half over the part that holds most of its values.
     """
 
-    cuts_per_input: int = 6
+    cuts_per_input: int = 12
+
+    def cut_points(self, rows: DataFrame, seed: int) -> np.ndarray:
+        """A row of cuts for each of ``cuts_per_input``, and a column for each input."""
+        figures = Summarizer.metrics("min", "max", "mean", "std").summary(F.col(INPUTS))
+        low, high, mean, std = (vector.toArray() for vector in rows.select(figures).first()[0])
+        draws, n_wide = np.random.default_rng(seed), self.cuts_per_input // 2
+
+        def spread(n_cuts: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            strata = np.arange(n_cuts)[:, None] + draws.random((n_cuts, len(start)))
+            return start + (end - start) * strata / n_cuts
 
-    def fit(self, rows: DataFrame, encoding: Encoding, seed: int) -> list[Transformer]:
-        draws, ranges = random.Random(seed), encoding.compact_ranges() * self.cuts_per_input
-        cuts = [draws.uniform(low, high) or 1.0 for low, high in ranges]
+        bulk = np.maximum(low, mean - 2 * std), np.minimum(high, mean + 2 * std)
+        return np.vstack([spread(n_wide, low, high), spread(self.cuts_per_input - n_wide, *bulk)])
+
+    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
+        cuts = [cut or 1.0 for cut in self.cut_points(rows, seed).ravel().tolist()]
         repeated, ratios, sides = (f"_{s}_{self.name}" for s in ("repeated", "ratios", "sides"))
         # An input lies beyond its cut, as seen from zero, if their ratio exceeds 1.
         cutting = [
-            VectorAssembler(inputCols=[self.inputs] * self.cuts_per_input, outputCol=repeated),
+            VectorAssembler(inputCols=[INPUTS] * self.cuts_per_input, outputCol=repeated),
             ElementwiseProduct(
                 scalingVec=[1 / cut for cut in cuts], inputCol=repeated, outputCol=ratios
             ),
@@ -125,9 +137,9 @@ class NeuralNet(Candidate):
     hidden_layers: tuple[int, ...] = (8,)
     n_iterations: int = 30
 
-    def fit(self, rows: DataFrame, encoding: Encoding, seed: int) -> list[Transformer]:
+    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
         learner = MultilayerPerceptronClassifier(
-            layers=[len(encoding.compact_ranges()), *self.hidden_layers, 2],
+            layers=[n_inputs, *self.hidden_layers, 2],
             maxIter=self.n_iterations,
             seed=seed,
             **self._columns(),
@@ -137,13 +149,11 @@ class NeuralNet(Candidate):
 
 @dataclass(frozen=True)
 class Linear(Candidate):
-    """Ridge-penalised logistic regression with one indicator per category."""
+    """Ridge-penalised logistic regression."""
 
     penalty: float = 0.003
 
-    inputs = WIDE_VECTOR
-
-    def fit(self, rows: DataFrame, encoding: Encoding, seed: int) -> list[Transformer]:
+    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
         learner = LogisticRegression(
             regParam=self.penalty,
             standardization=False,
@@ -162,7 +172,9 @@ def _fit(learner: Estimator, rows: DataFrame) -> Transformer:
     4.1 that fails with "Task not serializable" once anything in the session has used ``observe``.
     """
     model = learner.fit(rows)
-    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    # The method is not public, so it is called only in the release that is known to need it.
+    if rows.sparkSession.version.startswith("4.1."):
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return model
 
 
@@ -190,7 +202,7 @@ FULL_SEARCH = (
     ),
     RandomForest("forest_depth10", max_depth=10, n_trees=100),
     RandomForest("forest_depth14", max_depth=14, n_trees=50),
-    ExtraTrees("extra_depth14", max_depth=14, n_trees=50, cuts_per_input=12),
+    ExtraTrees("extra_depth14", max_depth=14, n_trees=50, cuts_per_input=32),
     Linear("linear_firm"),
     Linear("linear_loose", penalty=1e-5),
 )

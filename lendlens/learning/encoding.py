@@ -1,61 +1,31 @@
-"""Turning measures and codes into model inputs."""
+"""A one-hot encoding as a table, for models outside Spark: a slot per measure and category."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import zip_longest
-
-from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.functions.names import quoted
 from lendlens.functions.numeric import varies
 from lendlens.operators.columns import Roles
-from lendlens.operators.distributions import cells, has_value, name_columns
+from lendlens.operators.distributions import cells, has_value, name_columns, with_null_row
 from lendlens.operators.joins import lookup
 from lendlens.operators.ordered import SizedTable, with_place
-from lendlens.sources.tables import literal_table
-
-# The two vectors that a fitted encoding adds. Both begin with the standardised measures. The wide
-# one goes on with an indicator per category; the compact one has one number per coded column, the
-# category's weight of evidence, which keeps 1,500 counties affordable for trees and networks.
-WIDE_VECTOR = "wide_inputs"
-COMPACT_VECTOR = "compact_inputs"
-
-# Rarer categories share one neutral input with null and unseen codes. The share also bounds the
-# size of a model, whatever a column holds: no more than 1/share categories can reach it.
-MIN_CATEGORY_ROWS = 50
-MIN_CATEGORY_SHARE = 1e-4
-
-# Rows' worth of pull towards the overall rate when a category's evidence is estimated.
-_EVIDENCE_SMOOTHING = 50
-
-# Standardised measures are limited to this range, so that far outliers cannot dominate a fit.
-_MAX_DEVIATIONS = 4.0
-
-# Goes before every code, because Spark ML cannot name a vector slot after empty text.
-_MARK = "="
 
 
-def feature_statistics(df: DataFrame, roles: Roles, label: str | None = None) -> DataFrame:
+def feature_statistics(df: DataFrame, roles: Roles) -> DataFrame:
     """One pass: ``n_values`` of each category, and of each measure with its ``mean`` and ``std``.
 
-    A measure's ``category`` is empty text. With a ``label`` there is also ``n_positive``.
+    A measure's ``category`` is empty text.
     """
-    figures = [
-        F.count_if(has_value()).alias("n_values"),
-        F.avg("number").alias("mean"),
-        (F.stddev_samp("number") * varies(F.col("number")).cast("int")).alias("std"),
-    ]
-    if label:
-        figures.append(F.count_if(F.col(label) == 1).alias("n_positive"))
-    values = cells(df, roles, [label] if label else [])
-    totals = values.groupBy("position", "category").agg(*figures)
+    totals = (
+        cells(with_null_row(df), roles)
+        .groupBy("position", "category")
+        .agg(
+            F.count_if(has_value()).alias("n_values"),
+            F.avg("number").alias("mean"),
+            (F.stddev_samp("number") * varies(F.col("number")).cast("int")).alias("std"),
+        )
+    )
     named = name_columns(totals, roles).where(roles.is_numeric() | F.isnotnull("category"))
     return named.fillna("", ["category"])
 
@@ -78,76 +48,3 @@ def apply_slots(df: DataFrame, key: str, roles: Roles, slots: DataFrame) -> Data
     standardised = F.zeroifnull(F.try_divide(F.col("number") - F.col("mean"), "std"))
     value = F.when(F.isnull("number"), 1.0).otherwise(standardised)
     return matched.select(key, "slot", value.alias("value"))
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """Each measure's centre and scale, and each frequent category's weight of evidence."""
-
-    scales: Mapping[str, tuple[float, float]]
-    evidence: Mapping[str, Mapping[str, float]]
-
-    @classmethod
-    def fit(cls, df: DataFrame, roles: Roles, label: str, sizes: Mapping[int, int]) -> Encoding:
-        """Learn from rows whose two classes have the given ``sizes``."""
-        n_rows = sum(sizes.values())
-        frequent = F.col("n_values") >= max(MIN_CATEGORY_ROWS, MIN_CATEGORY_SHARE * n_rows)
-        statistics = feature_statistics(df, roles, label).where(roles.is_numeric() | frequent)
-        scales, evidence = {}, defaultdict(dict)
-        for row in sorted(statistics.collect()):
-            if row.column_name in roles.numeric:
-                usable = row.std is not None and 0 < row.std < math.inf
-                scales[row.column_name] = (row.mean, row.std) if usable else (0.0, math.inf)
-            else:
-                pull = _EVIDENCE_SMOOTHING / n_rows
-                positive = row.n_positive / sizes[1] + pull
-                negative = (row.n_values - row.n_positive) / sizes[0] + pull
-                evidence[row.column_name][row.category] = math.log(positive / negative)
-        return cls(scales, dict(evidence))
-
-    def compact_ranges(self) -> list[tuple[float, float]]:
-        """For each slot of the compact vector, the range that holds most of its values."""
-        weights = [[0.0, *by_category.values()] for by_category in self.evidence.values()]
-        return [(-2.0, 2.0)] * len(self.scales) + [(min(w), max(w)) for w in weights]
-
-    def stages(self, spark: SparkSession) -> list[Transformer]:
-        """Spark ML stages that add both vectors, fitted on the known codes rather than on rows."""
-        scaled = [f"_scaled_{i}" for i in range(len(self.scales))]
-        texts, indexes, weights, flags = (
-            [f"_{kind}_{i}" for i in range(len(self.evidence))]
-            for kind in ("text", "index", "evidence", "flags")
-        )
-        as_text = [f"concat('{_MARK}', {quoted(name)})" for name in self.evidence]
-        stages = [_select(scaled + texts, [*map(self._scaled, self.scales), *as_text])]
-        if self.evidence:
-            marked = ([_MARK + code for code in codes] for codes in self.evidence.values())
-            known = literal_table(spark, zip_longest(*marked), " string, ".join(texts) + " string")
-            indexer = StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep")
-            indexer = indexer.fit(known)
-            one_hot = OneHotEncoder(inputCols=indexes, outputCols=flags)
-            lookups = map(self._weighed, self.evidence, indexer.labelsArray, indexes)
-            stages += [indexer, one_hot.fit(indexer.transform(known)), _select(weights, [*lookups])]
-        return [
-            *stages,
-            VectorAssembler(inputCols=scaled + flags, outputCol=WIDE_VECTOR),
-            VectorAssembler(inputCols=scaled + weights, outputCol=COMPACT_VECTOR),
-        ]
-
-    def _scaled(self, name: str) -> str:
-        center, scale = map(_double, self.scales[name])
-        x, limit = quoted(name), _double(_MAX_DEVIATIONS)
-        deviations = f"if(abs({x}) < {_double(math.inf)}, ({x} - {center}) / {scale}, 0)"
-        return f"greatest(least({deviations}, {limit}), -{limit})"
-
-    def _weighed(self, name: str, labels: Sequence[str], index: str) -> str:
-        weights = [self.evidence[name][label.removeprefix(_MARK)] for label in labels]
-        return f"array({', '.join(map(_double, [*weights, 0.0]))})[int({index})]"
-
-
-def _double(number: float) -> str:
-    return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"
-
-
-def _select(names: list[str], expressions: list[str]) -> SQLTransformer:
-    added = "".join(f", {sql} AS {name}" for name, sql in zip(names, expressions, strict=True))
-    return SQLTransformer(statement=f"SELECT *{added} FROM __THIS__")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -10,26 +12,25 @@ from operator import itemgetter
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.names import column
 from lendlens.functions.scores import is_outcome
 from lendlens.learning.candidates import Candidate
-from lendlens.learning.encoding import Encoding
+from lendlens.learning.inputs import FOLD, INPUTS, FoldStatistics
 from lendlens.learning.logistic import LogisticFit, smoothed_log_odds
 from lendlens.learning.stages import Blend, log_odds_of
 from lendlens.operators.columns import Roles, require_columns
-from lendlens.operators.sampling import balancing_copies, class_sizes, class_weight
-from lendlens.session import run_concurrently
+from lendlens.operators.sampling import balancing_copies, class_weight, fold_of
+from lendlens.session import concurrent_fits, run_concurrently
 from lendlens.sources.scratch import checkpoint
 
-FOLD = "fold"
 _PROBABILITY = "_probability"
 _BINS_PER_UNIT = 20
 
-# Below the first size a task costs more to start than to run; above the second it grows unwieldy.
-_MIN_ROWS_PER_TASK = 15_000
+# Tasks grow in number and in size alike: one for this many rows, ten for a hundred times as many.
+_ROWS_FOR_ONE_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -45,7 +46,7 @@ class Problem:
 
 @dataclass(frozen=True)
 class Members:
-    """Candidates fitted on the same rows, behind one shared preparation.
+    """Candidates fitted on the same rows.
 
     They learn on balanced classes, so each gets an offset on its log-odds that restores the true
     class ratio. If the rows lacked one of the outcomes there was nothing to learn: ``fitted`` is
@@ -53,19 +54,19 @@ class Members:
     """
 
     offsets: Mapping[str, float]
-    preparation: Sequence[Transformer] = ()
     fitted: Mapping[Candidate, Sequence[Transformer]] = field(default_factory=dict)
 
-    def log_odds(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def log_odds(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, and each member's log-odds under its name."""
         own = {candidate.name: log_odds_of(candidate.output) for candidate in self.fitted}
         scores = [
             (own.get(name, F.lit(0.0)) + offset).alias(name)
             for name, offset in self.offsets.items()
         ]
-        return PipelineModel(self._stages(list(self.fitted))).transform(rows).select(*keep, *scores)
+        scored = PipelineModel(self._stages(list(self.fitted))).transform(encoded)
+        return scored.select(*keep, *scores)
 
-    def model(self, blend: LogisticFit) -> PipelineModel:
+    def model(self, blend: LogisticFit, preparation: Sequence[Transformer] = ()) -> PipelineModel:
         """A model that can be saved: a weighted sum of the log-odds of the members named."""
         used = [candidate for candidate in self.fitted if candidate.name in blend.weights]
         offset = sum(weight * self.offsets[name] for name, weight in blend.weights.items())
@@ -75,20 +76,106 @@ class Members:
             intercept=blend.intercept + offset,
             outputCol=_PROBABILITY,
         )
-        return PipelineModel([*self._stages(used), last])
+        return PipelineModel([*(preparation if used else ()), *self._stages(used), last])
 
     def _stages(self, used: Sequence[Candidate]) -> list[Transformer]:
-        return [*self.preparation, *(stage for member in used for stage in self.fitted[member])]
+        return [stage for member in used for stage in self.fitted[member]]
 
 
 @dataclass(frozen=True)
-class _TrainingSet:
-    """Stored, encoded rows and their class sizes. With one class only, nothing is encoded."""
+class TrainingRows:
+    """The rows that have an outcome, stored once for all the fits and folds that need them."""
 
     rows: DataFrame
-    sizes: Mapping[int, int]
-    encoding: Encoding | None = None
-    preparation: Sequence[Transformer] = ()
+    problem: Problem
+    statistics: FoldStatistics
+
+    @classmethod
+    def store(
+        cls, df: DataFrame, problem: Problem, n_folds: int = 5, fold: Column | None = None
+    ) -> TrainingRows:
+        """Derive features, take statistics by fold, and store the rows; folds default to random.
+
+        Learners sample by position. The rows are therefore hashed and sorted by key, into as many
+        tasks as their number alone calls for, so that a model depends neither on how they were
+        stored nor on the size of the cluster.
+        """
+        key, label = problem.key, problem.label
+        labelled = require_columns(df, [key, label]).where(is_outcome(F.col(label)))
+        derived = PipelineModel(list(problem.derive)).transform(labelled)
+        roles = Roles.of(derived, without=[key, label, FOLD])
+        fold = fold_of(key, n_folds, problem.seed) if fold is None else fold
+        rows = derived.withColumn(FOLD, fold)
+        sizes = {(f, int(y)): n for f, y, n in rows.groupBy(FOLD, label).count().collect()}
+        statistics = FoldStatistics.of(rows, roles, label, n_folds, sizes)
+        laid_out = statistics.with_evidence(rows).repartition(n_tasks(sum(sizes.values())), key)
+        return cls(checkpoint(laid_out.sortWithinPartitions(key)), problem, statistics)
+
+    def cross_validate(self, candidates: Sequence[Candidate]) -> DataFrame:
+        """Each row's key, label and fold, with the log-odds of fits that never saw its fold.
+
+        All candidates score a row side by side, so stacking them later needs no join.
+        """
+        folds = range(self.statistics.n_folds)
+
+        def score(fold: int, members: Members) -> DataFrame:
+            rows = self.rows.where(F.col(FOLD) == fold)
+            encoded = rows.withColumn(INPUTS, self.statistics.inputs(fold))
+            return members.log_odds(encoded, [self.problem.key, self.problem.label, FOLD])
+
+        parts = [partial(score, *pair) for pair in zip(folds, self._fit(candidates, folds))]
+        return checkpoint(reduce(DataFrame.union, run_concurrently(self.rows.sparkSession, parts)))
+
+    def fit_model(self, candidates: Sequence[Candidate], blend: LogisticFit) -> PipelineModel:
+        """Fit, on all the rows, those of the candidates that the blend uses."""
+        (members,) = self._fit([c for c in candidates if c.name in blend.weights], [None])
+        return members.model(blend, [*self.problem.derive, self.statistics.encoder()])
+
+    def _fit(
+        self, candidates: Sequence[Candidate], left_out: Sequence[int | None]
+    ) -> list[Members]:
+        """Fit every candidate without each given fold, with an encoding and balance of its own."""
+        spark, n_inputs = self.rows.sparkSession, len(self.statistics.roles.columns)
+        sizes = {fold: self._class_sizes(fold) for fold in left_out}
+        sets = {fold: self._encoded(fold, sizes[fold]) for fold in sizes if len(sizes[fold]) == 2}
+        fits = {
+            (fold, candidate): partial(candidate.fit, rows, n_inputs, self.problem.seed)
+            for candidate in candidates
+            for fold, rows in sets.items()
+        }
+        stages = dict(zip(fits, run_concurrently(spark, fits.values(), concurrent_fits(spark))))
+
+        def assemble(fold: int | None) -> Members:
+            if fold not in sets:
+                prior = smoothed_log_odds(sizes[fold][1], sizes[fold][0])
+                return Members({candidate.name: prior for candidate in candidates})
+            fitted = {candidate: stages[fold, candidate] for candidate in candidates}
+            return Members(_offsets(sets[fold], sizes[fold][1], fitted), fitted)
+
+        return run_concurrently(spark, [partial(assemble, fold) for fold in left_out])
+
+    def _class_sizes(self, left_out: int | None) -> Counter[int]:
+        sizes = Counter()
+        for (fold, outcome), n_rows in self.statistics.sizes.items():
+            if fold != left_out:
+                sizes[outcome] += n_rows
+        return sizes
+
+    def _encoded(self, left_out: int | None, sizes: Mapping[int, int]) -> DataFrame:
+        """What a learner reads: a filter and a projection of the stored rows."""
+        key, label = self.problem.key, self.problem.label
+        return self.rows.where(~F.col(FOLD).eqNullSafe(left_out)).select(
+            F.col(label).cast("double").alias("label"),
+            class_weight(label, sizes).alias("weight"),
+            balancing_copies(key, label, sizes, self.problem.seed).alias("copies"),
+            self.statistics.inputs(left_out).alias(INPUTS),
+        )
+
+
+def n_tasks(n_rows: int) -> int:
+    """Into how many tasks training rows are laid out."""
+    balanced = round(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK))
+    return max(balanced, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
 
 
 def alone(name: str) -> LogisticFit:
@@ -98,7 +185,7 @@ def alone(name: str) -> LogisticFit:
 
 def predict(model: PipelineModel, rows: DataFrame, output: str = "probability") -> DataFrame:
     """``rows`` with the model's probability of label 1 added; it is never null."""
-    # Stages may drop or derive anew columns that the caller expects back unchanged.
+    # Stages may drop columns that the caller expects back, or add ones that it does not.
     kept = {f"_kept_{at}": name for at, name in enumerate(rows.columns) if name != output}
     scored = model.transform(rows.withColumns({copy: column(name) for copy, name in kept.items()}))
     return scored.select(*kept, _PROBABILITY).toDF(*kept.values(), output)
@@ -106,106 +193,22 @@ def predict(model: PipelineModel, rows: DataFrame, output: str = "probability")
 
 def train(df: DataFrame, problem: Problem, candidate: Candidate) -> PipelineModel:
     """Fit one candidate on all the rows that have an outcome."""
-    (members,) = fit_members([lay_out(df, problem)], problem, [candidate])
-    return members.model(alone(candidate.name))
-
-
-def lay_out(df: DataFrame, problem: Problem) -> DataFrame:
-    """The rows that have an outcome, arranged for the hundreds of passes that learners make.
-
-    A table that all the cores can take in one go is stored in even tasks, ordered by key. Learners
-    sample by position, so this also makes its model independent of how it was stored. A larger
-    table already occupies the cluster and is not worth shuffling for that.
-    """
-    rows = require_columns(df, [problem.key, problem.label]).where(is_outcome(F.col(problem.label)))
-    n_rows, n_cores = rows.count(), df.sparkSession.sparkContext.defaultParallelism
-    if n_rows > n_cores * _MAX_ROWS_PER_TASK:
-        return rows
-    n_tasks = max(1, min(n_cores, n_rows // _MIN_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(n_tasks, problem.key).sortWithinPartitions(problem.key))
-
-
-def fit_members(
-    subsets: Sequence[DataFrame], problem: Problem, candidates: Sequence[Candidate]
-) -> list[Members]:
-    """Fit every candidate on every subset, each with an encoding and class balance of its own."""
-    spark = subsets[0].sparkSession
-    sets = run_concurrently(spark, [partial(_encode, df, problem, candidates) for df in subsets])
-    fits = {
-        (at, candidate): partial(candidate.fit, data.rows, data.encoding, problem.seed)
-        for candidate in candidates
-        for at, data in enumerate(sets)
-        if data.encoding
-    }
-    stages = dict(zip(fits, run_concurrently(spark, fits.values())))
-
-    def assemble(at: int, data: _TrainingSet) -> Members:
-        if data.encoding is None:
-            prior = smoothed_log_odds(data.sizes.get(1, 0), data.sizes.get(0, 0))
-            return Members({candidate.name: prior for candidate in candidates})
-        fitted = {candidate: stages[at, candidate] for candidate in candidates}
-        return Members(_offsets(data, fitted), data.preparation, fitted)
-
-    return run_concurrently(spark, [partial(assemble, at, data) for at, data in enumerate(sets)])
-
-
-def other_folds(rows: DataFrame, n_folds: int) -> list[DataFrame]:
-    """For each value of ``fold``, the rows of all the other folds."""
-    return [rows.where(F.col(FOLD) != fold).drop(FOLD) for fold in range(n_folds)]
-
-
-def score_out_of_fold(rows: DataFrame, problem: Problem, by_fold: Sequence[Members]) -> DataFrame:
-    """Each row's key, label and fold, with the log-odds of the members that never saw its fold.
-
-    All members score a row side by side, so stacking them later needs no join.
-    """
-    keep = [problem.key, problem.label, FOLD]
-    parts = [
-        partial(members.log_odds, rows.where(F.col(FOLD) == fold), keep)
-        for fold, members in enumerate(by_fold)
-    ]
-    return checkpoint(reduce(DataFrame.union, run_concurrently(rows.sparkSession, parts)))
-
-
-def cross_validate(
-    rows: DataFrame, problem: Problem, candidates: Sequence[Candidate], n_folds: int
-) -> DataFrame:
-    """``score_out_of_fold`` for laid-out rows that have a ``fold`` column."""
-    by_fold = fit_members(other_folds(rows, n_folds), problem, candidates)
-    return score_out_of_fold(rows, problem, by_fold)
-
-
-def _encode(rows: DataFrame, problem: Problem, candidates: Sequence[Candidate]) -> _TrainingSet:
-    key, label = problem.key, problem.label
-    sizes = class_sizes(rows, label)
-    if len(sizes) < 2:
-        return _TrainingSet(rows, sizes)
-    derived = PipelineModel(list(problem.derive)).transform(rows)
-    encoding = Encoding.fit(derived, Roles.of(derived, without=[key, label]), label, sizes)
-    stages = encoding.stages(rows.sparkSession)
-    columns = [
-        F.col(label).cast("double").alias("label"),
-        class_weight(label, sizes).alias("weight"),
-        balancing_copies(key, label, sizes, problem.seed).alias("copies"),
-        *sorted({candidate.inputs for candidate in candidates}),
-    ]
-    encoded = checkpoint(PipelineModel(stages).transform(derived).select(columns))
-    return _TrainingSet(encoded, sizes, encoding, [*problem.derive, *stages])
+    return TrainingRows.store(df, problem).fit_model([candidate], alone(candidate.name))
 
 
 def _offsets(
-    data: _TrainingSet, fitted: Mapping[Candidate, Sequence[Transformer]]
+    encoded: DataFrame, n_positive: int, fitted: Mapping[Candidate, Sequence[Transformer]]
 ) -> dict[str, float]:
     """The shift of each member's log-odds at which its mean probability is the true rate.
 
     One pass gives a histogram of the log-odds, a few hundred bins per member, to solve it on.
     """
-    scored = PipelineModel([stage for own in fitted.values() for stage in own]).transform(data.rows)
+    scored = PipelineModel([stage for own in fitted.values() for stage in own]).transform(encoded)
     bins = [F.rint(log_odds_of(c.output) * _BINS_PER_UNIT).alias(c.name) for c in fitted]
     counts = scored.unpivot([], bins, "name", "bin").groupBy("name", "bin").count().collect()
     offsets, trials = {}, np.linspace(-25, 25, 2501)
     for name, rows in groupby(sorted(counts), itemgetter(0)):
         _, centers, n_rows = map(np.array, zip(*rows))
         positives = n_rows @ (1 / (1 + np.exp(-np.add.outer(centers / _BINS_PER_UNIT, trials))))
-        offsets[name] = float(np.interp(data.sizes[1], positives, trials))
+        offsets[name] = float(np.interp(n_positive, positives, trials))
     return {candidate.name: offsets[candidate.name] for candidate in fitted}

@@ -12,19 +12,9 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.scores import sigmoid
 from lendlens.learning.candidates import Candidate
-from lendlens.learning.fitting import (
-    FOLD,
-    Problem,
-    alone,
-    cross_validate,
-    fit_members,
-    lay_out,
-    other_folds,
-    score_out_of_fold,
-)
+from lendlens.learning.fitting import Problem, TrainingRows, alone
 from lendlens.learning.logistic import fit_logistic_by_fold
 from lendlens.operators.evaluation import evaluate, leaderboard
-from lendlens.operators.sampling import fold_of
 from lendlens.session import run_concurrently
 from lendlens.sources.scratch import checkpoint
 
@@ -49,12 +39,11 @@ def search_models(
 ) -> SearchResult:
     """Cross-validate the candidates, stack all of them and each family's best, and pick a leader.
 
-    A stack's combiner learns from out-of-fold scores only, and is itself judged out of fold.
+    A stack's combiner learns from out-of-fold scores only, and is itself judged out of fold. Only
+    the leader's members are then fitted on all the rows.
     """
-    rows = _with_folds(df, problem, n_folds)
-    subsets = [*other_folds(rows, n_folds), rows.drop(FOLD)]
-    *by_fold, final = fit_members(subsets, problem, candidates)
-    scores = score_out_of_fold(rows, problem, by_fold)
+    rows = TrainingRows.store(df, problem, n_folds)
+    scores = rows.cross_validate(candidates)
     names = [candidate.name for candidate in candidates]
     singles = _metrics(scores, problem, {name: F.col(name) for name in names})
     best = {row.model_name for row in leaderboard(singles).where("best_of_family").collect()}
@@ -70,23 +59,18 @@ def search_models(
     board = leaderboard(singles.unionByName(stacks))
     leader = _leader(board, candidates)
     blend = dict(zip(members, blends)).get(leader, alone(leader))
-    return SearchResult(leader, final.model(blend), board)
+    return SearchResult(leader, rows.fit_model(candidates, blend), board)
 
 
 def search_grid(
     df: DataFrame, problem: Problem, candidates: Sequence[Candidate], n_folds: int
 ) -> SearchResult:
     """Cross-validate the candidates on the same folds, then refit only the best on all rows."""
-    rows = _with_folds(df, problem, n_folds)
-    scores = cross_validate(rows, problem, candidates, n_folds)
+    rows = TrainingRows.store(df, problem, n_folds)
+    scores = rows.cross_validate(candidates)
     board = leaderboard(_metrics(scores, problem, {c.name: F.col(c.name) for c in candidates}))
     leader = _leader(board, candidates)
-    (final,) = fit_members([rows.drop(FOLD)], problem, [c for c in candidates if c.name == leader])
-    return SearchResult(leader, final.model(alone(leader)), board)
-
-
-def _with_folds(df: DataFrame, problem: Problem, n_folds: int) -> DataFrame:
-    return lay_out(df, problem).withColumn(FOLD, fold_of(problem.key, n_folds, problem.seed))
+    return SearchResult(leader, rows.fit_model(candidates, alone(leader)), board)
 
 
 def _metrics(scores: DataFrame, problem: Problem, log_odds: Mapping[str, Column]) -> DataFrame:

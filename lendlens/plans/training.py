@@ -17,7 +17,8 @@ from lendlens.functions.numeric import finite, varies
 from lendlens.functions.scores import is_outcome, sigmoid
 from lendlens.learning import candidates as families
 from lendlens.learning.candidates import QUICK_SEARCH, BoostedTrees, Candidate
-from lendlens.learning.fitting import FOLD, Problem, cross_validate, lay_out, predict, train
+from lendlens.learning.fitting import Problem, TrainingRows, predict, train
+from lendlens.learning.inputs import FOLD
 from lendlens.learning.logistic import fit_logistic
 from lendlens.learning.search import search_grid, search_models
 from lendlens.loans import LOAN_ID, N_FOLDS, OUTCOME, SEED
@@ -77,12 +78,13 @@ def select_model(
     """Search models on the training rows, test the leader on the others, save it and log the run.
 
     Besides the model, this writes the ``leaderboard`` as CSV and a readable ``test_report``.
-    All rows are used unless ``sample_rows`` asks for a random sample of them.
+    ``sample_rows`` asks for a random sample of the training rows; all test rows are always used.
     """
-    if sample_rows is not None:
-        rows = sampling.sample_exactly(rows, key, sample_rows, SEED)
     is_test = train_or_test(key) == "test"
-    training = require_columns(rows, [key, OUTCOME]).where(~is_test & is_outcome(F.col(OUTCOME)))
+    rows = require_columns(rows, [key, OUTCOME]).where(is_outcome(F.col(OUTCOME)))
+    training = rows.where(~is_test)
+    if sample_rows is not None:
+        training = sampling.sample_exactly(training, key, sample_rows, SEED)
     found = search_models(training, approval_problem(key), candidates, N_FOLDS)
 
     def report_on_test_rows() -> tuple[dict[str, float | None], str]:
@@ -170,8 +172,8 @@ def train_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every loan with a model that was encoded, balanced and fitted without its fold."""
     problem, candidate = approval_problem(), families.Linear("linear")
-    rows = lay_out(_labelled_loans(spark, data_dir), problem).withColumn(FOLD, _fold_by_id())
-    return cross_validate(rows, problem, [candidate], N_FOLDS).select(
+    rows = TrainingRows.store(_labelled_loans(spark, data_dir), problem, N_FOLDS, _fold_by_id())
+    return rows.cross_validate([candidate]).select(
         LOAN_ID, FOLD, OUTCOME, sigmoid(F.col(candidate.name)).alias("probability")
     )
 

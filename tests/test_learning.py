@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from lendlens.learning import fitting
 from lendlens.learning.candidates import (
     FULL_SEARCH,
     BoostedTrees,
@@ -15,16 +16,15 @@ from lendlens.learning.candidates import (
     NeuralNet,
     RandomForest,
 )
-from lendlens.learning.encoding import Encoding
-from lendlens.learning.fitting import Problem, fit_members, lay_out, predict, train
+from lendlens.learning.fitting import Problem, TrainingRows, n_tasks, predict, train
+from lendlens.learning.inputs import INPUTS
 from lendlens.learning.logistic import LogisticFit, fit_logistic, fit_logistic_by_fold
 from lendlens.learning.search import search_models
-from lendlens.operators.columns import Roles
 from lendlens.plans import ensembles, ensembles_sql, training
 from lendlens.sources.models import ModelFolder
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
-from tests.helpers import assert_same_rows, auc, run_sql, table
+from tests.helpers import AS_IF_HUGE, assert_same_rows, auc, run_sql, settings, table
 from tests.odd_tables import read_rows, write_tables
 
 PROBLEM = Problem("id", "y", seed=1)
@@ -76,10 +76,10 @@ def test_all_families_score_odd_rows_and_survive_saving(spark, tmp_path):
         NeuralNet("net", n_iterations=10),
         Linear("linear"),
     ]
-    (members,) = fit_members([lay_out(toy_rows(spark), PROBLEM)], PROBLEM, candidates)
-    model = members.model(LogisticFit(0.0, {candidate.name: 0.2 for candidate in candidates}))
+    blend = LogisticFit(0.0, {candidate.name: 0.2 for candidate in candidates})
+    model = TrainingRows.store(toy_rows(spark), PROBLEM).fit_model(candidates, blend)
     odd = [(1, 0.0, 7.0, ""), (2, 0.0, 7.0, "it's")]
-    odd += [(3, None, None, None), (4, math.nan, 1e308, "unseen")]
+    odd += [(3, None, None, None), (4, math.nan, 1e308, "unseen"), (5, -1.7e308, 7.0, "")]
     rows = table(spark, "id int, x double, constant double, code string", *odd)
 
     before = predict(model, rows).collect()
@@ -89,20 +89,55 @@ def test_all_families_score_odd_rows_and_survive_saving(spark, tmp_path):
     assert_same_rows(predict(ModelFolder(spark, tmp_path).load(), rows).collect(), before)
 
 
-def test_a_model_does_not_depend_on_how_its_rows_were_stored(spark):
+def test_a_model_depends_neither_on_storage_nor_on_the_cluster(spark, monkeypatch):
+    def scores(df):
+        return predict(train(df, PROBLEM, RandomForest("forest", 2, 3)), rows).collect()
+
+    monkeypatch.setattr(fitting, "_MAX_ROWS_PER_TASK", 100)
     rows = toy_rows(spark)
-    first, second = (
-        predict(train(df, PROBLEM, RandomForest("forest", 2, 3)), rows).collect()
-        for df in (rows, rows.repartition(7).sortWithinPartitions(F.desc("x")))
+    first = scores(rows)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(scores(rows.repartition(7).sortWithinPartitions(F.desc("x"))), first)
+
+
+def test_tasks_grow_with_the_rows_and_stay_bounded():
+    assert list(map(n_tasks, (0, 10**4, 10**6, 10**8, 10**11))) == [1, 1, 10, 100, 10**5]
+
+
+def test_twenty_thousand_codes_all_count_and_survive_saving(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr(
+        "id", "string(id % 20000) AS code", "pmod(hash(id % 20000), 2) AS y"
     )
-    assert_same_rows(first, second)
+    ModelFolder(spark, tmp_path).save(train(rows, PROBLEM, Linear("linear")))
+    with settings(spark, AS_IF_HUGE):
+        scored = predict(ModelFolder(spark, tmp_path).load(), rows.where("id < 20000"))
+        assert scored.where("int(probability > 0.5) = y").count() == 20_000
 
 
-def test_an_encoding_leaves_out_codes_that_are_too_rare_to_learn(spark):
+def test_a_code_of_its_own_does_not_tell_a_learner_the_rows_outcome(spark):
     rows = toy_rows(spark).withColumn("serial", F.col("id").cast("string"))
-    encoding = Encoding.fit(rows, Roles(("x",), ("code", "serial")), "y", {0: 328, 1: 872})
-    assert list(encoding.evidence) == ["code"]
-    assert encoding.evidence["code"][""] > 0 > encoding.evidence["code"]["it's"]
+    model = train(rows.where("id < 900"), PROBLEM, BoostedTrees("boost", n_trees=3))
+    scored = predict(model, rows.where("id >= 900")).toPandas()
+    assert auc(scored.y, scored.probability) > 0.99
+
+
+def test_far_outliers_keep_their_order_and_random_cuts_reach_them(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id < 2990, id % 10, id * 1D) AS x", "id % 2 AS y")
+    stored = TrainingRows.store(rows, PROBLEM)
+    encoded = stored.rows.withColumn(INPUTS, stored.statistics.inputs(None))
+    tail = [row[INPUTS][0] for row in encoded.where("x > 8").orderBy("x").collect()][-11:]
+    assert tail == sorted(set(tail))
+    assert ExtraTrees("extra").cut_points(encoded, seed=1).max() > 0.8 * tail[-1]
+
+
+def test_a_search_refits_only_the_members_of_its_leader(spark, monkeypatch):
+    fitted, fit = [], Linear.fit
+    monkeypatch.setattr(Linear, "fit", lambda self, *args: fitted.append(self) or fit(self, *args))
+    rows = toy_rows(spark).selectExpr("id", "x", "int(x > 4) AS y").where("x NOT BETWEEN 2 AND 6")
+    candidates = [Linear("linear_1"), Linear("linear_2", 0.01)]
+    assert search_models(rows, PROBLEM, candidates, n_folds=3).leader == "linear_1"
+    assert list(map(fitted.count, candidates)) == [4, 3]
 
 
 def test_a_search_with_one_outcome_only_predicts_that_outcome(spark):
