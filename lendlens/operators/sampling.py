@@ -51,8 +51,8 @@ def sample_exactly(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 
 
 def without_keys(df: DataFrame, taken: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not among ``taken``, for a subset that was chosen elsewhere."""
-    return df.join(taken.select(key), key, "left_anti")
+    """The rows whose key is not among ``taken``."""
+    return df.join(taken.select(key).distinct(), key, "left_anti")
 
 
 def train_or_test(key: str, test_share: float, seed: int) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -11,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.names import column
-from lendlens.functions.numeric import finite
 
 
 class Rule(NamedTuple):
-    """A reason to remove a row. Where ``broken`` is null, the row passes."""
+    """A reason to remove a row. Where ``broken`` is null, the row passes.
+
+    ``passes`` is the opposite test, for a rule that plain comparisons of stored values can state.
+    """
 
     description: str
     broken: Column
+    passes: Column | None = None
 
 
 def forbid_values(name: str, values: Sequence[object]) -> Rule:
@@ -34,8 +38,19 @@ def forbid_missing(names: Sequence[str]) -> Rule:
 
 def require_non_negative(name: str) -> Rule:
     """Remove rows whose number is negative, null, NaN or infinite."""
-    usable = (finite(column(name)) >= 0).eqNullSafe(True)
-    return Rule(f"{name} is missing or negative", ~usable)
+    # Parquet, unlike Spark, puts a negative zero below zero.
+    usable = (column(name) >= -0.0) & (column(name) < math.inf)
+    return Rule(f"{name} is missing or negative", ~usable.eqNullSafe(True), usable)
+
+
+def forbid_zero(name: str) -> Rule:
+    """Remove rows whose number is zero; a missing value passes."""
+    return forbid_values(name, [0])._replace(passes=(column(name) != 0) | column(name).isNull())
+
+
+def prescreen(stored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Apply, as filters that reach the scan, those of the rules that can be."""
+    return reduce(DataFrame.where, [r.passes for r in rules if r.passes is not None], stored)
 
 
 def first_broken_step(rules: Sequence[Rule]) -> Column:

@@ -90,7 +90,7 @@ def screening_rules() -> list[screening.Rule]:
         *[screening.forbid_values(name, loans.INVALID_SCORE_TYPES) for name in _SCORE_TYPES],
         *[screening.forbid_values(name, [loans.NOT_APPLICABLE]) for name in _MUST_APPLY],
         screening.forbid_missing(_MUST_BE_KNOWN),
-        *[screening.forbid_values(name, [0]) for name in _MUST_NOT_BE_ZERO],
+        *[screening.forbid_zero(name) for name in _MUST_NOT_BE_ZERO],
         *[screening.require_non_negative(name) for name in _MUST_NOT_BE_NEGATIVE],
     ]
 
@@ -113,6 +113,12 @@ def usable_loans(explored: DataFrame) -> DataFrame:
     return screening.screen(tidy_codes(explored), screening_rules()).drop(ACTION)
 
 
+def usable_stored_loans(explored: DataFrame) -> DataFrame:
+    """``usable_loans`` of a stored table: the numeric rules apply before any text is tidied."""
+    typed = require_columns(explored, loans.MEASURES)
+    return usable_loans(screening.prescreen(typed, screening_rules()))
+
+
 def clean_for_exploration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -142,7 +148,7 @@ def clean_for_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     outputs = Outputs(spark, output_dir)
     explored = read_loans(spark, data_dir, "explored_loans", spread=True)
-    usable = usable_loans(require_columns(explored, [ACTION, OUTCOME]))
+    usable = usable_stored_loans(require_columns(explored, [ACTION, OUTCOME]))
     stored, steps = run_concurrently(
         spark,
         [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +23,23 @@ from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_loans, read_table
 
 TRIAL_SAMPLE_ROWS = 300
+SUBSETS = ("train", "holdout")
+
+
+def derived_features(measure: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """The logarithms and the loan-to-value ratio, from the columns that ``measure`` names."""
+    ratio = ratio_percent(measure("loan_amount"), measure("property_value"))
+    return {
+        **{f"log_{name}": log1p(measure(name)) for name in loans.LOG_MEASURES},
+        loans.LOAN_TO_VALUE: clip(ratio, 0.0, loans.MAX_LOAN_TO_VALUE),
+    }
 
 
 def add_features(usable: DataFrame) -> DataFrame:
-    """Add the logarithms and the loan-to-value ratio, and drop the codes that are not features."""
+    """Add the derived features that are not supplied, and drop the codes that are not features."""
     require_columns(usable, loans.LOG_MEASURES)
-    ratio = ratio_percent(F.col("loan_amount"), F.col("property_value"))
-    return usable.drop(*loans.NON_FEATURE_CODES).withColumns(
-        {
-            **{f"log_{name}": log1p(F.col(name)) for name in loans.LOG_MEASURES},
-            loans.LOAN_TO_VALUE: clip(ratio, 0.0, loans.MAX_LOAN_TO_VALUE),
-        }
-    )
+    lacking = {name: c for name, c in derived_features().items() if name not in usable.columns}
+    return usable.drop(*loans.NON_FEATURE_CODES).withColumns(lacking)
 
 
 class LoanFeatures(SavedStage):
@@ -49,9 +54,10 @@ def holdout_size(n_rows: int) -> int:
     return min(loans.HOLDOUT_ROWS, n_rows // 5)
 
 
-def in_holdout(usable: DataFrame, key: str, n_rows: int) -> Column:
-    """Whether a loan, one of ``n_rows``, is in the random hold-out that training never sees."""
-    return sampling.in_exact_sample(usable, key, holdout_size(n_rows), SEED, "holdout")
+def train_or_holdout(usable: DataFrame, key: str, n_rows: int) -> Column:
+    """``holdout`` for the random loans, of ``n_rows``, that training never sees; else ``train``."""
+    is_held = sampling.in_exact_sample(usable, key, holdout_size(n_rows), SEED, "holdout")
+    return F.when(is_held, "holdout").otherwise("train")
 
 
 def prepare_training_data(
@@ -88,22 +94,15 @@ def build_features_and_holdout(
     """
     outputs, usable = Outputs(spark, output_dir), _model_loans(spark, data_dir)
     n_rows, features = usable.count(), add_features(usable)
-    held = in_holdout(usable, LOAN_ID, n_rows)
-
-    def store(subset: str, condition: Column) -> DataFrame:
-        stored = outputs.publish(subset, features.where(condition))
-        return stored.withColumn("subset", F.lit(subset))
-
-    train, holdout = run_concurrently(
-        spark, [partial(store, "train", ~held), partial(store, "holdout", held)]
-    )
+    marked = features.withColumn("subset", train_or_holdout(usable, LOAN_ID, n_rows))
+    stored = outputs.publish_split("feature_rows", marked, "subset", SUBSETS)
     n_held = holdout_size(n_rows)
     sizes = {"full": n_rows, "train": n_rows - n_held, "holdout": n_held}
     outputs.write_summary(
         "feature_shapes",
         {name: {"rows": size, "columns": len(features.columns)} for name, size in sizes.items()},
     )
-    return train.unionByName(holdout)
+    return stored
 
 
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +161,14 @@ def feature_encoding(
 
 
 def encode_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stored encoding to the uploaded loans: a sparse matrix for models outside Spark."""
-    slots = feature_encoding(spark, data_dir, output_dir)
+    """Apply the stored encoding to the uploaded loans: a sparse matrix for models outside Spark.
+
+    An encoding is fitted only if the output folder has none, so slots keep their meaning.
+    """
+    stored = Outputs(spark, output_dir).table("encoding")
+    slots = stored.read() if stored.latest() else feature_encoding(spark, data_dir, output_dir)
     uploaded = read_table(spark, data_dir, "upload_rows")
-    roles = Roles.of(uploaded, _model_loans(spark, data_dir).columns, without=[OUTCOME])
+    roles = Roles.of(uploaded, without=["row_id", "upload_id", OUTCOME])
     return apply_slots(uploaded, "row_id", roles, slots)
 
 

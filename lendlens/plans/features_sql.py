@@ -7,24 +7,25 @@ from lendlens.plans.common_sql import numbers, ratio, texts
 UPLOAD_CODES = tuple(c for c in (*CODES, "has_co_applicant") if c not in NON_FEATURE_CODES)
 
 
-def _with_features(table: str) -> str:
+def with_features(table: str) -> str:
+    """The rows of a table with the derived features."""
     logs = ", ".join(
         f"CASE WHEN isfinite({name}) AND {name} > -1 THEN ln(1 + {name}) END AS log_{name}"
         for name in ("loan_amount", "property_value", "income")
     )
     return f"""
         SELECT * EXCLUDE (preapproval, reverse_mortgage), {logs}, CASE
-            WHEN NOT (isfinite(loan_amount) AND isfinite(property_value)) THEN NULL
+            WHEN (isfinite(loan_amount) AND isfinite(property_value)) IS NOT TRUE THEN NULL
             WHEN property_value <> 0
                 THEN greatest(0, least(200, loan_amount / property_value * 100))
             WHEN loan_amount > 0 THEN 200 WHEN loan_amount < 0 THEN 0 END AS loan_to_value_ratio
         FROM {table}"""
 
 
-APPLICATION_FEATURES = _with_features(f"({USABLE_APPLICATIONS})")
+APPLICATION_FEATURES = with_features(f"({USABLE_APPLICATIONS})")
 
 # Without the subset, which is drawn at random.
-LOAN_FEATURES = _with_features("model_loans")
+LOAN_FEATURES = with_features("model_loans")
 
 CLASS_WEIGHTS = """
 SELECT loan_id, loan_approved, count(*) OVER (PARTITION BY loan_approved) AS class_rows,

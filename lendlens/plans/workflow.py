@@ -22,9 +22,9 @@ from lendlens.learning.fitting import predict, train
 from lendlens.loans import APPLICATION_ID, OUTCOME
 from lendlens.operators.columns import swap_columns
 from lendlens.operators.drift import compare_tables, drift_verdict
-from lendlens.plans.cleaning import decided_applications, usable_loans
+from lendlens.plans.cleaning import decided_applications, usable_stored_loans
 from lendlens.plans.drills import swap_pair
-from lendlens.plans.features import add_features, in_holdout
+from lendlens.plans.features import SUBSETS, add_features, train_or_holdout
 from lendlens.plans.scoring import trained_scorer
 from lendlens.plans.training import approval_problem, model_folder, select_model, train_or_test
 from lendlens.sources import files
@@ -47,10 +47,15 @@ class Stage:
 
     def then(self, name: str, step: Callable[[DataFrame], DataFrame]) -> Stage:
         """The next stage: ``step`` applied to these rows, stored unless it already is."""
-        table = self.outputs.table(name)
-        version = table.refresh(self.source, lambda: step(self.rows))
+        self.outputs.table(name).refresh(self.source, lambda: step(self.rows))
+        return Stage.newest(self.outputs, name)
+
+    @classmethod
+    def newest(cls, outputs: Outputs, name: str) -> Stage:
+        """The newest stored version of a table."""
+        version = outputs.table(name).version()
         log.info("Stage %s is at %s", name, version.path)
-        return Stage(self.outputs, name, version.number, version.path, version.read(table.spark))
+        return cls(outputs, name, version.number, version.path, version.read(outputs.spark))
 
 
 def training_workflow(
@@ -68,7 +73,7 @@ def training_workflow(
     outputs = Outputs(spark, output_dir)
     raw = _register(outputs, data_dir)
     explored = raw.then("explored_loans", decided_applications)
-    training, holdout = _split(explored.then("model_loans", usable_loans))
+    training, holdout = _split(explored.then("model_loans", usable_stored_loans))
     model = _leader(training, candidates, sample_rows)
 
     subsets = training.rows.withColumn("subset", train_or_test(APPLICATION_ID)).unionByName(
@@ -101,7 +106,7 @@ def versioned_stage_tables(
     outputs = Outputs(spark, output_dir)
     raw = _register(outputs, data_dir).then("raw_applications", lambda rows: rows)
     explored = raw.then("explored_loans", decided_applications)
-    usable = explored.then("model_loans", usable_loans)
+    usable = explored.then("model_loans", usable_stored_loans)
     training, holdout = _split(usable)
     changed = holdout.then("changed_holdout", lambda rows: swap_columns(rows, *swap_pair(rows)))
 
@@ -130,13 +135,14 @@ def _register(outputs: Outputs, data_dir: str) -> Stage:
     return Stage(outputs, "applications", 0, source, read_table(spark, data_dir, "applications"))
 
 
-def _split(usable: Stage) -> tuple[Stage, Stage]:
-    def subset(held: bool) -> Callable[[DataFrame], DataFrame]:
-        return lambda rows: add_features(
-            rows.where(in_holdout(rows, APPLICATION_ID, rows.count()) == held)
-        )
-
-    return usable.then("train", subset(False)), usable.then("holdout", subset(True))
+def _split(usable: Stage) -> list[Stage]:
+    """The training and hold-out rows with their features, which one pass stores together."""
+    outputs, rows = usable.outputs, usable.rows
+    if not all(outputs.table(name).made_from(usable.source) for name in SUBSETS):
+        subset = train_or_holdout(rows, APPLICATION_ID, rows.count())
+        marked = add_features(rows).withColumn("subset", subset)
+        outputs.publish_split("feature_rows", marked, "subset", SUBSETS, source=usable.source)
+    return [Stage.newest(outputs, name) for name in SUBSETS]
 
 
 def _leader(

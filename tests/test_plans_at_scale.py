@@ -67,3 +67,15 @@ def test_a_thousand_groups_are_compared_without_joining_the_baseline_to_each(spa
 
 def test_a_sample_of_millions_is_exact(spark):
     assert sampling.sample_exactly(spark.range(20_000_000), "id", 5_000_000, 1).count() == 5_000_000
+
+
+def test_log_histograms_shuffle_only_their_bins(spark, tiny_dir):
+    plan = plan_of(exploration.log_histograms(spark, tiny_dir))
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#\d+, \d+\)", plan)
+    assert "FileScan" in plan and len(keys) == plan.count("Exchange hashpartitioning") == 1
+    assert keys[0][0] == "column_name" and keys[0][1] != "number"
+
+
+def test_the_numeric_screening_rules_reach_the_scan(spark, tiny_dir):
+    plan = plan_of(cleaning.usable_stored_loans(read_table(spark, tiny_dir, "explored_loans")))
+    assert len(set(re.findall(r"GreaterThanOrEqual\((\w+),", plan))) == 10

@@ -51,6 +51,13 @@ def test_random_choices_do_not_depend_on_the_order_of_the_rows(spark, tiny_dir,
     assert_same_rows(job(spark, reordered).collect(), job(spark, tiny_dir).collect())
 
 
+def test_a_stored_encoding_is_kept_when_the_loans_change(spark, tiny_dir, tmp_path):
+    before = features.encode_uploads(spark, tiny_dir, tmp_path / "output").collect()
+    changed = write_tables(tiny_dir, tmp_path / "tables", model_loans=lambda rows: rows[:50])
+    after = features.encode_uploads(spark, changed, tmp_path / "output").collect()
+    assert sorted(after) == sorted(before)
+
+
 def test_the_holdout_is_a_fifth_of_a_small_table_and_stored_apart(spark, odd_dir, tmp_path):
     built = features.build_features_and_holdout(spark, odd_dir, tmp_path)
     outputs, fifth = Outputs(spark, tmp_path), built.count() // 5
