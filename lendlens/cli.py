@@ -25,6 +25,7 @@ _OPTIONS = {
     "output_dir": {"help": "folder for tables, reports and models"},
     "service_dir": {"help": "output folder of a training job; also holds the monitoring state"},
     "model_name": {"help": "the candidate model to use"},
+    "monitored": {"nargs": "+", "metavar": "COLUMN", "help": "columns to watch for drift"},
     "sample_rows": {"type": int, "help": "train on a random sample of at most this many loans"},
 }
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.functions.names import column
+from lendlens.functions.numeric import finite
 from lendlens.operators.columns import Roles, common_columns
 from lendlens.operators.distributions import Distributions, has_value
 from lendlens.operators.ordered import SizedTable, accumulate, with_group_values
@@ -104,6 +105,14 @@ def _report(
     )
 
 
+def _centered(table: SizedTable, family: Sequence[str], in_baseline: Column) -> SizedTable:
+    """Measure from the baseline's middle, or running sums of large numbers lose their spread."""
+    center = {"center": F.avg(F.when(in_baseline, F.col("number")))}
+    rows = with_group_values(table, family, center).rows
+    shifted = rows.withColumn("number", F.col("number") - F.zeroifnull(finite(F.col("center"))))
+    return SizedTable(shifted.drop("center"), table.max_rows)
+
+
 def _scaled(area: Column, variance: Column) -> Column:
     return (area / F.greatest(F.sqrt(variance), F.lit(MIN_SCALE))).alias("distance")
 
@@ -119,7 +128,8 @@ def _root(divergence: Column) -> Column:
 
 
 def _paired_wasserstein(counts: Distributions) -> DataFrame:
-    weighted = counts.table.with_rows(counts.rows.withColumn("sum", F.expr("number * baseline")))
+    table = _centered(counts.table, counts.keys, F.col("baseline") > 0)
+    weighted = table.with_rows(table.rows.withColumn("sum", F.expr("number * baseline")))
     steps = accumulate(
         weighted, counts.keys, ["number"], ["baseline", "current", "sum"], maxima=["number"]
     )
@@ -169,7 +179,8 @@ def _shared_wasserstein(counts: Distributions) -> DataFrame:
     three points: the start, the crossing and the end. Three ordered walks find them.
     """
     family, group = [*counts.by[:-1], "column_name"], counts.by[-1]
-    stretches = _with_starts(_with_ends(counts.table, family, group), counts.keys)
+    table = _centered(counts.table, family, F.col("is_baseline"))
+    stretches = _with_starts(_with_ends(table, family, group), counts.keys)
     rows = _with_crossings(stretches, family, group).where("NOT is_baseline")
 
     below = F.expr("level * (crossing - start) - (crossing_integral - start_integral)")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,31 +42,35 @@ def baseline_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return columns
 
 
-def drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drift_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    monitored: Sequence[str] = MONITORED_COLUMNS,
+) -> DataFrame:
     """Compare every later batch with the baseline, column by column and as a whole.
 
-    The JSON ``drift_report`` holds each distance together with the batch's profile of that column.
+    The JSON ``drift_report`` has a document for each later batch: its distances, table counts,
+    category shares, and the profile of every monitored column, also of one without any value.
     """
-    counts = _count_by_batch(*_monitored(spark, data_dir))
-    distances, columns = _distances_and_profiles(counts)
-    profile = F.struct(*[name for name in columns.columns if name not in counts.keys])
-    report = distances.join(columns.select(*counts.keys, profile.alias("profile")), counts.keys)
-    Outputs(spark, output_dir).write_json("drift_report", report)
+    rows, roles = _monitored(spark, data_dir, monitored)
+    distances, records, in_baseline = _distances_and_records(rows, roles)
+    documents = profiles.as_documents(records.where(~in_baseline), [BATCH])
+    Outputs(spark, output_dir).write_json("drift_report", documents)
     return distances.drop("n_baseline", "n_current")
 
 
 def monitoring_metric_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    monitored: Sequence[str] = MONITORED_COLUMNS,
 ) -> DataFrame:
     """Write each batch's drift and profile as one JSON document of nested metric records.
 
     Returns the records one per row, with their parameters and details as JSON text.
     """
-    rows, roles = _monitored(spark, data_dir)
-    counts = _count_by_batch(rows, roles)
-    distances, columns = _distances_and_profiles(counts)
-    about_drift = profiles.drift_records(distances, [BATCH])
-    records = checkpoint(about_drift.unionByName(profiles.profile_records(rows, counts, columns)))
+    records = checkpoint(_distances_and_records(*_monitored(spark, data_dir, monitored))[1])
     Outputs(spark, output_dir).write_json("metric_records", profiles.as_documents(records, [BATCH]))
     return records.withColumns({name: F.to_json(name) for name in ("params", "detail")})
 
@@ -97,13 +103,20 @@ def drift_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate every batch's numeric drift from ``baseline_summary``, a small stored table."""
+    """Estimate every batch's numeric drift from ``baseline_summary``, a small stored table.
+
+    The summary is made only if the output folder has none. From then on it stands for the
+    baseline, whose rows are no longer read and may expire.
+    """
     rows, roles = _monitored(spark, data_dir)
-    in_baseline = is_first_batch(rows)
-    summary = Outputs(spark, output_dir).publish(
-        "baseline_summary", summarize_baseline(rows.where(in_baseline), roles.numeric)
-    )
-    return estimate_drift(summary, rows.where(~in_baseline), roles.numeric, BATCH).drop("measure")
+    summaries = Outputs(spark, output_dir).table("baseline_summary")
+    stored = summaries.latest()
+    if stored is None or stored.manifest.get(BATCH) is None:
+        first = rows.agg(F.min(BATCH)).first()[0]
+        summary = summarize_baseline(rows.where(F.col(BATCH) == F.lit(first)), roles.numeric)
+        stored = summaries.write(summary, **{BATCH: first})
+    later = rows.where(F.col(BATCH) != F.lit(stored.manifest[BATCH]))
+    return estimate_drift(stored.read(spark), later, roles.numeric, BATCH).drop("measure")
 
 
 def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,28 +130,34 @@ def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.drop("n_baseline", "n_current")
 
 
-def monitored_roles(predictions: DataFrame) -> Roles:
+def monitored_roles(predictions: DataFrame, monitored: Sequence[str] = MONITORED_COLUMNS) -> Roles:
     """The monitored columns that a table has; ``ValueError`` if it has none."""
-    return Roles.of(predictions, common_columns(predictions, predictions, MONITORED_COLUMNS))
+    return Roles.of(predictions, common_columns(predictions, predictions, monitored))
 
 
-def _monitored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
+def _monitored(
+    spark: SparkSession, data_dir: str, monitored: Sequence[str] = MONITORED_COLUMNS
+) -> tuple[DataFrame, Roles]:
     rows = read_table(spark, data_dir, "scored_loans")
     if PROBABILITY in rows.columns:
         rows = with_decisions(rows)
-    return rows, monitored_roles(rows)
+    return rows, monitored_roles(rows, monitored)
 
 
 def _count_by_batch(rows: DataFrame, roles: Roles) -> Distributions:
     return Distributions.of(rows, roles, [BATCH])
 
 
-def _distances_and_profiles(counts: Distributions) -> list[DataFrame]:
+def _distances_and_records(rows: DataFrame, roles: Roles) -> tuple[DataFrame, DataFrame, Column]:
+    """The batches' distances, their drift and profile records, and the test for the baseline."""
+    counts = _count_by_batch(rows, roles)
     in_baseline = is_first_batch(counts.rows)
-    return run_concurrently(
-        counts.rows.sparkSession,
+    distances, about_batches = run_concurrently(
+        rows.sparkSession,
         [
             lambda: checkpoint(with_verdict(compare_groups(counts, in_baseline), [BATCH])),
-            lambda: checkpoint(profiles.column_profiles(counts)),
+            lambda: profiles.stored_profile_records(rows, counts),
         ],
     )
+    records = profiles.drift_records(distances, [BATCH]).unionByName(about_batches)
+    return distances, records, in_baseline

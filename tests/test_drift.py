@@ -15,7 +15,7 @@ from lendlens.operators.drift_sketch import estimate_drift, summarize_baseline
 from lendlens.plans import drills, monitoring, monitoring_sql
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
-from tests.helpers import run_sql, table
+from tests.helpers import assert_same_rows, run_sql, table
 
 
 def wasserstein(baseline, current):
@@ -138,15 +138,44 @@ def test_drift_uses_the_monitored_columns_that_exist_and_needs_one(spark, tiny_d
     outputs.publish("scored_loans", scored.select("batch_id", "loan_purpose"))
     distances = monitoring.drift_report(spark, tmp_path, tmp_path).collect()
     assert {row.column_name for row in distances} == {"loan_purpose"}
-    written = documents(spark, tmp_path, "drift_report")
-    assert sorted(doc["distance"] for doc in written) == sorted(row.distance for row in distances)
-    assert all(doc["profile"]["top_count"] > 0 for doc in written)
+    written = [
+        {record["metric"]: record for record in doc["metrics"]}
+        for doc in documents(spark, tmp_path, "drift_report")
+    ]
+    assert sorted(doc["drift"]["value"] for doc in written) == sorted(r.distance for r in distances)
+    assert all(min(doc["category_counts"]["detail"].values()) > 0 for doc in written)
 
     outputs.publish("scored_loans", scored.select("batch_id", "state_code"))
     with pytest.raises(ValueError, match="none of these columns"):
         monitoring.drift_report(spark, tmp_path)
 
 
+def test_the_report_profiles_a_column_that_a_batch_wholly_lacks(spark, tiny_dir, tmp_path):
+    monitoring.drift_report(spark, tiny_dir, tmp_path, monitored=["income", "state_code"])
+    (report,) = (d for d in documents(spark, tmp_path, "drift_report") if d["batch_id"] == 509)
+    records = {(record["metric"], record["column_name"]): record for record in report["metrics"]}
+    assert records["missing_count", "income"]["detail"] == {"share": 1.0}
+    assert [name for metric, name in records if metric == "drift"] == ["state_code"]
+
+
+def test_distances_stay_exact_when_values_dwarf_their_spread(spark, at_any_size):
+    samples = 1e9 + 0.01 * np.random.default_rng(1).normal([[0.0], [0.13]], size=(2, 20_000))
+    rows = [(side, x) for side, sample in enumerate(samples.tolist()) for x in sample]
+    df, in_baseline = table(spark, "side int, x double", *rows), F.col("side") == 0
+    shared = drift.compare_groups(Distributions.of(df, Roles(("x",)), ["side"]), in_baseline)
+    paired = drift.compare_subsets(df, Roles(("x",)), in_baseline, ~in_baseline)
+    expected = pytest.approx(wasserstein(*(samples - 1e9)), rel=1e-9)
+    assert shared.first().distance == expected and paired.first().distance == expected
+
+
+def test_a_stored_summary_outlives_the_rows_of_its_baseline(spark, tiny_dir, tmp_path):
+    scored = read_table(spark, tiny_dir, "scored_loans")
+    before = monitoring.approx_numeric_drift(spark, tiny_dir, tmp_path).collect()
+    later = scored.where(~monitoring.is_first_batch(scored))
+    Outputs(spark, tmp_path).publish("scored_loans", later)
+    assert_same_rows(monitoring.approx_numeric_drift(spark, tmp_path, tmp_path).collect(), before)
+
+
 def test_the_baseline_report_has_table_counts_and_category_shares(spark, odd_dir, tmp_path):
     profile = monitoring.baseline_report(spark, odd_dir, tmp_path)
     outcome = profile.where("column_name = 'loan_approved'").first()
