@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 from operator import add, attrgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from lendlens.functions.numeric import finite
 from lendlens.functions.scores import sigmoid
 from lendlens.operators.columns import columns_of_type, text_columns
 from lendlens.operators.joins import lookup, row_bytes
+from lendlens.operators.outside_models import OutsideModel, Predictor, require_sendable
 
 # Spark searches a literal map entry by entry, which beats a join only while the map is short.
 _MAX_INLINED_TERMS = 64
@@ -100,22 +103,30 @@ class AdditiveModels:
         )
 
 
-def score_with(
-    rows: DataFrame,
-    load_model: Callable[[], Callable[[pd.DataFrame], Sequence[float]]],
-    features: Sequence[str],
-    output: str,
-) -> DataFrame:
-    """Add the probabilities of a model from outside Spark.
+def export_model(intercept: float, terms: DataFrame) -> OutsideModel:
+    """One model's terms as a JSON document, with a predictor for it that needs only pandas."""
+    terms = terms.select("feature", "category", "center", "weight")
+    require_sendable(terms.agg(F.sum(row_bytes(terms))).first()[0] or 0)
+    document = {"intercept": intercept, "terms": terms.orderBy("feature", "category").collect()}
 
-    ``load_model`` runs once per task and returns a function from a batch of features to its
-    probabilities. Only ``features`` travel to Python, so the outcome cannot reach the model.
-    """
+    def load(stored: bytes) -> Predictor:
+        model, slopes, weights = json.loads(stored), {}, defaultdict(dict)
+        for feature, category, center, weight in model["terms"]:
+            if category is None:
+                slopes[feature] = (center, weight)
+            else:
+                weights[feature][category] = weight
+
+        def predict(batch: pd.DataFrame) -> np.ndarray:
+            addends = [np.full(len(batch), model["intercept"], dtype=float)]
+            for name, values in batch.items():
+                if name in slopes and values.dtype == float:
+                    addends.append((values - slopes[name][0]) * slopes[name][1])
+                elif name in weights:
+                    addends.append(values.map(weights[name]))
+            log_odds = np.nan_to_num(np.array(addends, dtype=float), posinf=0, neginf=0).sum(axis=0)
+            return np.exp(-np.logaddexp(0, -log_odds))
 
-    @F.pandas_udf("double")
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        model = load_model()
-        for batch in batches:
-            yield pd.Series(model(batch), dtype="float64")
+        return predict
 
-    return rows.withColumn(output, predict(F.struct(*map(column, features))))
+    return OutsideModel(json.dumps(document).encode(), load)

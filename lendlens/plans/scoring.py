@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.scores import decide, is_right, log_loss
 from lendlens.learning.fitting import predict
 from lendlens.loans import APPROVAL_THRESHOLD, DECISION, OUTCOME, PROBABILITY, THRESHOLD
-from lendlens.operators.additive import AdditiveModels, usable_models
+from lendlens.operators.additive import AdditiveModels, export_model, usable_models
+from lendlens.operators.outside_models import OutsideModel, score_with
 from lendlens.plans.evaluation import SUMMARY_COLUMNS, summarize
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import literal_table, read_table
@@ -40,6 +41,14 @@ def trained_scorer(model: PipelineModel) -> Scorer:
     return lambda rows: with_decisions(predict(model, rows, PROBABILITY))
 
 
+def newest_model(listing: DataFrame) -> Row | None:
+    """The entry of the model in service; if there is none, a warning says so."""
+    newest = usable_models(listing).first()
+    if newest is None:
+        log.warning("No model is saved, so nothing can be scored")
+    return newest
+
+
 @dataclass(frozen=True)
 class ServedModel:
     """The newest exported model, as a ``Scorer``. If none is saved, it scores no rows."""
@@ -50,9 +59,8 @@ class ServedModel:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, like: DataFrame) -> ServedModel:
         """Pick the model and prepare it for rows with the columns of ``like``."""
-        newest = usable_models(read_table(spark, data_dir, "saved_models")).first()
+        newest = newest_model(read_table(spark, data_dir, "saved_models"))
         if newest is None:
-            log.warning("No model is saved in %s, so nothing can be scored", data_dir)
             return cls(None)
         terms = read_table(spark, data_dir, "model_terms")
         intercepts = {newest.model_id: newest.intercept}
@@ -81,6 +89,25 @@ def score_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def score_with_outside_model(
+    spark: SparkSession, data_dir: str, model: OutsideModel | None = None
+) -> DataFrame:
+    """Score every uploaded loan through a predictor from outside Spark, keeping all its columns.
+
+    The predictor sees every column but the ids and the outcome, as sent. By default ``model`` is
+    the newest saved model, exported.
+    """
+    rows = read_table(spark, data_dir, "upload_rows")
+    if model is None:
+        newest = newest_model(read_table(spark, data_dir, "saved_models"))
+        if newest is None:
+            return ServedModel(None)(rows)
+        terms = read_table(spark, data_dir, "model_terms")
+        model = export_model(newest.intercept, terms.where(F.col("model_id") == newest.model_id))
+    features = rows.drop("row_id", "upload_id", OUTCOME).columns
+    return with_decisions(score_with(rows, model, features, PROBABILITY))
+
+
 def upload_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each upload's predictions, with classification metrics where it has outcomes."""
     rows = read_table(spark, data_dir, "upload_rows")

@@ -7,7 +7,7 @@ from lendlens.plans.features_sql import UPLOAD_CODES
 
 _NUMBERS = (*MEASURES, "log_loan_amount", "log_property_value", "log_income", "loan_to_value_ratio")
 
-_MODELS = """(
+USABLE_MODELS = """(
     SELECT *, row_number() OVER (ORDER BY modified_at DESC, model_id DESC) = 1 AS in_service
     FROM saved_models WHERE is_file AND NOT starts_with(file_name, '.'))"""
 
@@ -26,7 +26,8 @@ def scored(rows: str, which_models: str = "in_service") -> str:
             1 / (1 + exp(-(coalesce({finite("intercept")}, 0) + coalesce(z, 0))))
                 AS predicted_probability_approved,
             {decision("predicted_probability_approved")} AS predicted_label_custom_threshold
-        FROM {rows} JOIN {_MODELS} ON {which_models} LEFT JOIN sums USING (row_id, model_id))"""
+        FROM {rows} JOIN {USABLE_MODELS} ON {which_models}
+        LEFT JOIN sums USING (row_id, model_id))"""
 
 
 PREDICTIONS = f"""
@@ -35,6 +36,11 @@ SELECT row_id, upload_id, loan_approved, model_id, predicted_probability_approve
 FROM {scored("upload_rows")}
 """
 
+WHOLE_PREDICTIONS = f"""
+SELECT * EXCLUDE (model_id, in_service), 0.65::DOUBLE AS custom_threshold
+FROM {scored("upload_rows")}
+"""
+
 UPLOAD_SUMMARIES = f"""
 WITH predictions AS MATERIALIZED (
     SELECT upload_id, loan_approved AS y, predicted_probability_approved AS p,

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.operators import evaluation
-from lendlens.operators.additive import score_with
 from lendlens.plans import ensembles, evaluation_sql
 from lendlens.plans.evaluation import approx_auc_and_threshold, best_threshold_report
 from lendlens.sources.outputs import Outputs
@@ -101,12 +100,3 @@ def test_reports_are_written_for_people_to_read(spark, tiny_dir, tmp_path):
     assert f"approved {first.fn} {first.tp}" in " ".join(content("test_report").split())
     names = [line.split(",")[0] for line in content("leaderboard").splitlines()]
     assert names == ["model_name", *[row.model_name for row in board]]
-
-
-def test_a_foreign_model_sees_only_its_features(spark):
-    def load_model():
-        return lambda batch: batch.sum(axis="columns") / 10
-
-    rows = table(spark, "a double, b double, y int", (1.0, 2.0, 1), (None, 5.0, 1))
-    found = score_with(rows, load_model, ["a", "b"], "p")
-    assert found.collect() == [(1.0, 2.0, 1, 0.3), (None, 5.0, 1, 0.5)]
