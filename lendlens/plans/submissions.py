@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.loans import OUTCOME
-from lendlens.operators.cleaning import coerce_numbers, null_tokens, strip_text
-from lendlens.operators.columns import Roles, standardize_names
+from lendlens.functions.text import strip
+from lendlens.loans import (
+    DECISION,
+    FILE_MONITORED_COLUMNS,
+    NUMERIC_FIELDS,
+    OUTCOME,
+    PROBABILITY,
+    THRESHOLD,
+)
+from lendlens.operators.cleaning import coerce_numbers, null_tokens
+from lendlens.operators.columns import map_columns, standardize_names
+from lendlens.plans.features import derived_features
 from lendlens.plans.scoring import ServedModel, trained_scorer
 from lendlens.plans.training import model_folder
-from lendlens.plans.uploads import MONITOR, UPLOAD, UploadMonitor
+from lendlens.plans.uploads import BASELINE, MONITOR, ROLE, UPLOAD, UploadMonitor
 from lendlens.sources import files, schemas
 from lendlens.sources.csv_files import NULL_TOKENS, read_text_csv
 from lendlens.sources.outputs import Outputs
@@ -21,50 +31,61 @@ from lendlens.sources.scratch import checkpoint
 from lendlens.sources.tables import literal_table
 
 _UNREADABLE_OUTCOME = -1
+_OWN_COLUMNS = ("row_id", UPLOAD, ROLE, BASELINE, PROBABILITY, DECISION, THRESHOLD)
 
 
-def read_upload(spark: SparkSession, csv_path: str, upload_id: int) -> DataFrame:
-    """Read a CSV file of feature rows as upload rows. A column that it lacks is null throughout."""
-    template = _no_rows(spark)
-    cells = strip_text(standardize_names(read_text_csv(spark, csv_path)))
-    rows = null_tokens(cells, cells.columns, NULL_TOKENS)
-    if OUTCOME in rows.columns:
-        # An outcome that was sent but is not 0 or 1 must get the upload rejected, not vanish.
-        rows = coerce_numbers(rows.withColumn("_sent", F.isnotnull(OUTCOME)), [OUTCOME])
-        outcome = F.when(F.col(OUTCOME).isin(0, 1), F.col(OUTCOME).cast("int"))
-        rows = rows.withColumn(OUTCOME, outcome.when(F.col("_sent"), _UNREADABLE_OUTCOME))
-    numbered = coerce_numbers(rows, Roles.of(template).numeric).withColumns(
-        {"row_id": F.monotonically_increasing_id(), UPLOAD: F.lit(upload_id).cast("long")}
-    )
-    complete = template.unionByName(numbered, allowMissingColumns=True)
-    return checkpoint(complete.select(template.columns))
-
-
-def submit_upload(spark: SparkSession, csv_path: str, service_dir: str) -> DataFrame:
-    """Score a CSV file and monitor it; return its ledger entry with role, metrics and drift.
+def submit_upload(
+    spark: SparkSession,
+    csv_path: str,
+    service_dir: str,
+    monitored: Sequence[str] = FILE_MONITORED_COLUMNS,
+) -> DataFrame:
+    """Score a CSV file and monitor it; return its ledger entry, and where its answer was written.
 
     ``service_dir`` is the folder that training saved its models in. The first file becomes the
     baseline, and every later one is compared with it.
     """
     score = trained_scorer(model_folder(Outputs(spark, service_dir)).load())
-    monitor = _monitor(spark, service_dir)
+    monitor = UploadMonitor(spark, files.join(service_dir, MONITOR), monitored)
     upload_id, file_name = monitor.next_upload_id(), PurePosixPath(csv_path).name
     is_csv = file_name.lower().endswith(".csv")
-    rows = read_upload(spark, csv_path, upload_id) if is_csv else _no_rows(spark)
+    rows = _read_upload(spark, csv_path, upload_id) if is_csv else _no_rows(spark)
     monitor.handle(_request(spark, upload_id, "upload", file_name), rows, score)
-    return monitor.ledger().where(F.col(UPLOAD) == upload_id)
+    step = monitor.steps.version()
+    folder = files.join(step.path, "scored_csv", f"{UPLOAD}={upload_id}")
+    answer = F.when(F.isnotnull("n_rows"), folder)
+    return step.read(spark, "ledger").withColumn("scored_csv", answer)
 
 
 def reset_baseline(spark: SparkSession, service_dir: str) -> DataFrame:
     """Forget the baseline, so that the next upload becomes the new one; return the ledger entry."""
-    monitor = _monitor(spark, service_dir)
+    monitor = UploadMonitor(spark, files.join(service_dir, MONITOR))
     request_id = monitor.next_upload_id()
     monitor.handle(_request(spark, request_id, "reset", None), _no_rows(spark), ServedModel(None))
-    return monitor.ledger().where(F.col(UPLOAD) == request_id)
+    return monitor.steps.version().read(spark, "ledger")
 
 
-def _monitor(spark: SparkSession, service_dir: str) -> UploadMonitor:
-    return UploadMonitor(spark, files.join(service_dir, MONITOR))
+def _read_upload(spark: SparkSession, csv_path: str, upload_id: int) -> DataFrame:
+    """Read a CSV file as upload rows, with all the sender's columns.
+
+    Columns unknown to the service stay as they were sent; one whose name the service needs for
+    itself gets the prefix ``sent_``. A derived feature that the file lacks is computed, and any
+    other input that it lacks is null throughout.
+    """
+    template = _no_rows(spark)
+    cells = standardize_names(read_text_csv(spark, csv_path, number_as="_row_number"))
+    cells = cells.withColumnsRenamed({name: f"sent_{name}" for name in _OWN_COLUMNS})
+    known = [*template.columns, *FILE_MONITORED_COLUMNS]
+    rows = null_tokens(map_columns(cells, known, strip), known, NULL_TOKENS)
+    if OUTCOME in rows.columns:
+        # An outcome that was sent but is not 0 or 1 must get the upload rejected, not vanish.
+        rows = coerce_numbers(rows.withColumn("_sent", F.isnotnull(OUTCOME)), [OUTCOME])
+        outcome = F.when(F.col(OUTCOME).isin(0, 1), F.col(OUTCOME).cast("int"))
+        rows = rows.withColumn(OUTCOME, outcome.when(F.col("_sent"), _UNREADABLE_OUTCOME))
+    numbered = coerce_numbers(rows, NUMERIC_FIELDS).withColumnRenamed("_row_number", "row_id")
+    complete = template.unionByName(numbered, allowMissingColumns=True)
+    lacking = {name: c for name, c in derived_features().items() if name not in cells.columns}
+    return checkpoint(complete.withColumns({**lacking, UPLOAD: F.lit(upload_id).cast("long")}))
 
 
 def _no_rows(spark: SparkSession) -> DataFrame:

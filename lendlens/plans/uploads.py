@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +10,24 @@ from pyspark.sql import functions as F
 
 from lendlens.functions.numeric import finite
 from lendlens.functions.scores import is_outcome
-from lendlens.loans import MONITORED_INPUTS, OUTCOME
+from lendlens.loans import MONITORED_COLUMNS, MONITORED_INPUTS, OUTCOME, PROBABILITY
+from lendlens.operators import profiles
 from lendlens.operators.columns import Roles, map_columns
 from lendlens.operators.distributions import Distributions, count_values
 from lendlens.operators.drift import compare_groups, drift_verdict
 from lendlens.operators.joins import lookup
 from lendlens.operators.ordered import SizedTable, accumulate, with_group_values
-from lendlens.operators.profiles import column_profiles
+from lendlens.operators.sampling import without_keys
 from lendlens.plans.evaluation import SUMMARY_COLUMNS, summarize
 from lendlens.plans.monitoring import monitored_roles
 from lendlens.plans.scoring import Scorer, ServedModel
 from lendlens.session import run_concurrently
+from lendlens.sources import files
+from lendlens.sources.csv_files import write_csv
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.scratch import checkpoint
 from lendlens.sources.tables import read_table
-from lendlens.sources.versions import Version, VersionedFolder
+from lendlens.sources.versions import Journal, Version
 
 MONITOR = "monitor"
 UPLOAD = "upload_id"
@@ -89,56 +93,70 @@ def assign_roles(validated: SizedTable, held_baseline: int | None) -> DataFrame:
 class UploadMonitor:
     """Handles requests exactly once, keeping its state in a folder so that it survives restarts.
 
-    Each call of ``handle`` is one step: a version of the folder that holds everything the step
+    Each call of ``handle`` is one step: a version of the folder that holds only what the step
     wrote, and whose manifest says which baseline and which current upload are then held. A step
-    that breaks off has no manifest and so changed nothing. A reset withdraws what is held; the
-    files of earlier steps stay as the record of past decisions.
+    that breaks off has no manifest and so changed nothing. For each accepted upload, a step has
+    its rows with the predictions in ``scored_csv``, and a JSON document in ``reports``.
+
+    A reset withdraws the baseline, the current predictions and all reports. Only the ledger and
+    the log of decisions reach back beyond it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._steps = VersionedFolder(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, monitored: Sequence[str] = MONITORED_COLUMNS
+    ):
+        self.spark, self.monitored = spark, monitored
+        self.steps = Journal(spark, folder)
 
     def handle(self, requests: DataFrame, rows: DataFrame, score: Scorer) -> None:
         """Handle those of the requests that are new, however many, in one set of Spark jobs."""
-        last = self._steps.latest()
-        if last:
-            requests = requests.join(last.read(self.spark, "ledger"), UPLOAD, "left_anti")
+        last = self.steps.latest()
+        state = last.manifest if last else {"held": {}, "highest_id": 0}
+        # Ids usually rise, and the ledger then need not be read.
+        if last and not requests.where(F.col(UPLOAD) <= state["highest_id"]).isEmpty():
+            requests = without_keys(requests, self.ledger(), UPLOAD)
         pending = SizedTable.measure(requests.dropDuplicates([UPLOAD]))
         if last and pending.max_rows == 0:
             return
         # The range reaches the scan, so the rows of other uploads need not be read.
         lowest, highest = pending.rows.agg(F.min(UPLOAD), F.max(UPLOAD)).first()
         rows = rows.where(F.col(UPLOAD).between(F.lit(lowest), F.lit(highest)))
-        held = last.manifest["held"] if last else {}
         validated = SizedTable(validate(pending.rows, rows), pending.max_rows)
-        roles = checkpoint(assign_roles(validated, held.get("baseline", {}).get(UPLOAD)))
+        roles = checkpoint(assign_roles(validated, state["held"].get("baseline", {}).get(UPLOAD)))
 
-        with self._steps.new_version() as step:
+        with self.steps.new_version(highest_id=max(state["highest_id"], highest or 0)) as step:
             accepted = roles.where(F.isnotnull(BASELINE)).select(UPLOAD, ROLE, BASELINE)
             scored = score(lookup(rows, accepted, [UPLOAD], "inner"))
-            self._report(step, roles, step.write(scored, "predictions", [ROLE, UPLOAD]))
-            step.manifest["held"] = _held_after(roles, held, step.number)
+            self._report(step, roles, step.write(scored, "predictions"))
+            step.manifest["held"] = _held_after(roles, state["held"], step.number)
 
     def ledger(self) -> DataFrame:
         """Every request handled so far, with its role and any summary and drift verdict."""
-        return self._steps.version().read(self.spark, "ledger")
+        return self.steps.read_all("ledger")
+
+    def decisions(self) -> DataFrame:
+        """Every row ever scored, with its prediction."""
+        return self.steps.read_all("predictions")
 
     def next_upload_id(self) -> int:
         """An id that no handled request has."""
-        highest = self.ledger().agg(F.max(UPLOAD)).first()[0] if self._steps.latest() else None
-        return (highest or 0) + 1
+        last = self.steps.latest()
+        return last.manifest["highest_id"] + 1 if last else 1
 
     def drift_history(self) -> DataFrame:
-        """The distances of every upload that was ever compared with a baseline."""
-        return self._steps.version().read(self.spark, "drift")
+        """The distances of every upload that was compared since the last reset."""
+        return self._since_reset("drift")
+
+    def reports(self) -> DataFrame:
+        """The documents of the held baseline and of every upload that was compared with it."""
+        return self._since_reset("reports", "json")
 
     def baseline(self) -> DataFrame | None:
         """The predictions of the baseline, if one is held."""
         return self._held("baseline", "predictions")
 
     def baseline_profile(self) -> DataFrame | None:
-        """The column profiles of the baseline, if one is held."""
+        """The profiles of all the baseline's columns, if one is held."""
         return self._held("baseline", "profiles")
 
     def current(self) -> DataFrame | None:
@@ -150,49 +168,63 @@ class UploadMonitor:
         return self._held("current", "drift")
 
     def _held(self, role: str, table: str) -> DataFrame | None:
-        last = self._steps.latest()
+        last = self.steps.latest()
         entry = last.manifest["held"].get(role) if last else None
         if entry is None:
             return None
-        rows = self._steps.version(entry["step"]).read(self.spark, table)
+        rows = self.steps.version(entry["step"]).read(self.spark, table)
         return rows.where(F.col(UPLOAD) == entry[UPLOAD])
 
+    def _since_reset(self, table: str, file_format: str = "parquet") -> DataFrame:
+        last = self.steps.version()
+        baseline = last.manifest["held"].get("baseline", {UPLOAD: None, "step": last.number})
+        rows = self.steps.read_all(table, baseline["step"], file_format)
+        return rows.where(F.col(BASELINE) == F.lit(baseline[UPLOAD]))
+
     def _report(self, step: Version, roles: DataFrame, predictions: DataFrame) -> None:
-        """Write the step's profiles, and the drift history and ledger with its uploads added."""
-        drift, summaries, _ = run_concurrently(
+        """Write everything that follows from the step's predictions."""
+        watched, by = monitored_roles(predictions, self.monitored), (BASELINE, UPLOAD)
+        stored = step.write(count_values(predictions, watched, by), "counts")
+        counts = Distributions.from_counts(stored, watched, by)
+        answers = predictions.drop(ROLE, BASELINE)
+        drift, about_uploads, summaries, *_ = run_concurrently(
             self.spark,
             [
-                partial(self._measure_drift, step, predictions),
+                lambda: step.write(self._distances(counts), "drift"),
+                partial(profiles.stored_profile_records, predictions, counts),
                 lambda: checkpoint(summarize(predictions, UPLOAD).select(UPLOAD, *SUMMARY_COLUMNS)),
                 partial(self._profile_baselines, step, predictions),
+                partial(write_csv, answers, files.join(step.path, "scored_csv"), [UPLOAD]),
             ],
         )
-        verdicts = drift.groupBy(UPLOAD, BASELINE).agg(*drift_verdict())
+        of_probability = F.max(F.when(F.col("column_name") == PROBABILITY, F.col("distance")))
+        verdicts = drift.groupBy(UPLOAD, BASELINE).agg(
+            *drift_verdict(), of_probability.alias("probability_distance")
+        )
         ledger = roles.drop(BASELINE).join(summaries.join(verdicts, UPLOAD, "left"), UPLOAD, "left")
-        last = self._steps.latest()
-
-        def extend(name: str, new: DataFrame) -> None:
-            step.write(new.unionByName(last.read(self.spark, name)) if last else new, name)
-
+        records = profiles.drift_records(drift, by).unionByName(about_uploads)
         run_concurrently(
-            self.spark, [partial(extend, "drift", drift), partial(extend, "ledger", ledger)]
+            self.spark,
+            [
+                partial(step.write, ledger, "ledger"),
+                partial(step.write_json, profiles.as_documents(records, by), "reports"),
+            ],
         )
 
-    def _measure_drift(self, step: Version, predictions: DataFrame) -> DataFrame:
+    def _distances(self, counts: Distributions) -> DataFrame:
         """Compare the step's uploads with their baselines; a held one is known by its counts."""
-        roles, by = monitored_roles(predictions), (BASELINE, UPLOAD)
-        counts = step.write(count_values(predictions, roles, by), "counts")
         earlier = self._held("baseline", "counts")
         if earlier is not None:
-            counts = counts.unionByName(earlier)
-        distributions = Distributions.from_counts(counts, roles, by)
-        return checkpoint(compare_groups(distributions, F.col(UPLOAD) == F.col(BASELINE)))
+            both = counts.rows.unionByName(earlier)
+            counts = Distributions.from_counts(both, counts.roles, counts.by)
+        return compare_groups(counts, F.col(UPLOAD) == F.col(BASELINE))
 
     def _profile_baselines(self, step: Version, predictions: DataFrame) -> None:
         baselines = predictions.where(F.col(ROLE) == "baseline")
         if not baselines.isEmpty():
             roles = Roles.of(baselines, without=["row_id", UPLOAD, ROLE, BASELINE])
-            step.write(column_profiles(Distributions.of(baselines, roles, [UPLOAD])), "profiles")
+            counts = Distributions.of(baselines, roles, [UPLOAD])
+            step.write(profiles.column_profiles(counts), "profiles")
 
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,11 +235,16 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monitor_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monitor_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    monitored: Sequence[str] = MONITORED_COLUMNS,
+) -> DataFrame:
     """Run the scoring service over all requests it has not handled yet, and return its ledger."""
     requests, rows = (read_table(spark, data_dir, name) for name in ("uploads", "upload_rows"))
     model = ServedModel.load(spark, data_dir, rows)
-    monitor = UploadMonitor(spark, Outputs(spark, output_dir).folder(MONITOR).path)
+    monitor = UploadMonitor(spark, Outputs(spark, output_dir).folder(MONITOR).path, monitored)
     # Without a model the requests stay unhandled, so they are picked up once there is one.
     monitor.handle(requests.where(F.lit(model.model_id is not None)), rows, model)
     return monitor.ledger().select(

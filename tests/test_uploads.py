@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lendlens.plans import drills, scoring, scoring_sql, uploads
+from lendlens.plans import drills, scoring, scoring_sql, serving, uploads
 from lendlens.plans.scoring import ServedModel
 from lendlens.plans.uploads import UploadMonitor
 from lendlens.sources.outputs import Outputs
@@ -32,20 +32,34 @@ def send(spark, tiny_dir, tmp_path):
     return handle
 
 
+def upload_ids(df):
+    return None if df is None else {row.upload_id for row in df.collect()}
+
+
+def reported(monitor):
+    return [upload_ids(monitor.drift_history()), upload_ids(monitor.reports())]
+
+
 def held(monitor):
     parts = [monitor.baseline(), monitor.baseline_profile()]
     parts += [monitor.current(), monitor.current_drift()]
-    return [None if part is None else {row.upload_id for row in part.collect()} for part in parts]
+    return list(map(upload_ids, parts))
 
 
 def test_what_is_held_after_each_kind_of_request(send):
     assert held(send(BASELINE)) == [{BASELINE}, {BASELINE}, None, None]
     assert held(send(LATER)) == [{BASELINE}, {BASELINE}, {LATER}, {LATER}]
     assert held(send(NOT_CSV)) == [{BASELINE}, {BASELINE}, {LATER}, {LATER}]
-    assert held(send(BASELINE, LATEST)) == [{BASELINE}, {BASELINE}, {LATEST}, {LATEST}]
+    monitor = send(BASELINE, LATEST)
+    assert held(monitor) == [{BASELINE}, {BASELINE}, {LATEST}, {LATEST}]
+    assert reported(monitor) == [{LATER, LATEST}, {BASELINE, LATER, LATEST}]
+    written = [monitor.steps.version().read(monitor.spark, name) for name in ("ledger", "drift")]
+    assert list(map(upload_ids, written)) == [{LATEST}] * 2
     assert held(send(RESET)) == [None] * 4
+    assert reported(monitor) == [set(), set()]
     monitor = send(AFTER_RESET)
     assert held(monitor) == [{AFTER_RESET}, {AFTER_RESET}, None, None]
+    assert reported(monitor) == [set(), {AFTER_RESET}]
     ledger = {row.upload_id: row for row in monitor.ledger().collect()}
     assert monitor.ledger().count() == 6
     # Only one of these two was sent with outcomes.
@@ -67,6 +81,8 @@ def test_a_step_that_breaks_off_changes_nothing_and_can_be_repeated(send, monkey
     [
         scoring.score_uploads,
         scoring.compare_saved_models,
+        scoring.score_with_outside_model,
+        serving.serve_csv_files,
         drills.swap_drift_check,
         drills.swap_decision_impact,
         uploads.monitor_uploads,

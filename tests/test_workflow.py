@@ -37,6 +37,13 @@ def test_the_search_saves_its_leader_and_records_the_run(spark, sample_dir, tmp_
     assert run.model_path == training.model_folder(outputs).version().path
 
 
+def test_a_training_sample_spares_the_test_rows(spark, tiny_dir, tmp_path):
+    scored = training.train_and_select_model(spark, tiny_dir, tmp_path, [Linear("linear")], 150)
+    logged = dict(read_table(spark, tmp_path, "run_log")["entry_name", "entry_value"].collect())
+    assert logged["train_rows"] == "150"
+    assert logged["test_rows"] == str(scored.where("subset = 'test'").count())
+
+
 def test_the_workflow_resumes_at_the_stage_that_failed(spark, sample_dir, tmp_path, monkeypatch):
     outputs, candidates = Outputs(spark, tmp_path), [Linear("linear")]
 
@@ -49,7 +56,7 @@ def test_the_workflow_resumes_at_the_stage_that_failed(spark, sample_dir, tmp_pa
 
     with monkeypatch.context() as patch:
         failure = F.raise_error(F.lit("executor lost for good")).cast("int")
-        patch.setattr(workflow, "usable_loans", lambda rows: rows.withColumn("x", failure))
+        patch.setattr(workflow, "usable_stored_loans", lambda rows: rows.withColumn("x", failure))
         with pytest.raises(Exception, match="executor lost for good"):
             run()
     assert finished("explored_loans", "model_loans", "train", "models") == [[1], [], [], []]
@@ -97,11 +104,15 @@ def test_from_a_register_export_to_monitored_uploads(spark, tiny_dir, tmp_path):
     assert "1: Home purchase" in values(category_distribution(spark, service).select("label"))
     holdout, changed = (read_table(spark, service, name) for name in ("holdout", "changed_holdout"))
     garbled = holdout.withColumn("loan_approved", F.lit("yes"))
+    own = {"Loan ID": F.format_string("0%s", "application_id"), "interest_rate": F.lit(4.5)}
+    holdout, changed = holdout.withColumns(own), changed.withColumns(own)
     first = submit_upload(spark, export(holdout, "holdout.csv"), service).first()
+    answer = read_text_csv(spark, first.scored_csv)
+    assert sorted(values(answer.select("loan_id"))) == sorted(values(holdout.select("Loan ID")))
     second = submit_upload(spark, export(changed.drop("income"), "changed.csv"), service).first()
     third = submit_upload(spark, export(garbled, "garbled.csv"), service).first()
     assert (first.upload_role, first.n_evaluated) == ("baseline", holdout.count())
-    assert (second.upload_role, second.n_compared) == ("current", 8) and second.n_drifted >= 2
+    assert (second.upload_role, second.n_compared) == ("current", 9) and second.n_drifted >= 2
     assert (third.upload_role, third.verdict) == ("rejected", "bad_outcome")
     assert reset_baseline(spark, service).first().upload_role == "reset"
 
