@@ -17,6 +17,9 @@ from lendlens.sources.scratch import checkpoint
 SALTS = 512
 MAX_HOT_KEYS = 2000
 
+# A stream's frequent keys cannot be counted beforehand, so all are spread, over fewer tasks.
+STREAM_SALTS = 32
+
 _ROW_OVERHEAD_BYTES = 32
 _FIXED_WIDTH = (NumericType, BooleanType, TimestampType)
 _SALT = "_salt"
@@ -48,10 +51,12 @@ def lookup(
         table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     if table_bytes <= broadcast_bytes(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(table), on, how)
-    if not rows.isStreaming:
-        (rows, table), on = _salt_frequent_keys(rows, table, on), [*on, _SALT]
+    if rows.isStreaming:
+        rows, table = _salt_every_key(rows, table)
+    else:
+        rows, table = _salt_frequent_keys(rows, table, on)
     # The hint stops Spark from broadcasting on an estimate what was measured to be too large.
-    return join_null_safe(rows, table.hint("merge"), on, how).drop(_SALT)
+    return join_null_safe(rows, table.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def spreading_salt() -> Column:
@@ -66,6 +71,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _salt_every_key(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    one_salt = F.pmod(F.hash(*map(column, rows.columns)), F.lit(STREAM_SALTS))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
+    return rows.withColumn(_SALT, one_salt), table.withColumn(_SALT, every_salt)
+
+
 def _salt_frequent_keys(
     rows: DataFrame, table: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lendlens.operators.sampling import without_keys
 from lendlens.sources import files
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import table_path
@@ -40,19 +41,26 @@ class Inbox:
         progress = files.join(output_dir, "progress", name)
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
+    def deliver(self, rows: DataFrame, key: str, min_files: int = 1) -> None:
+        """Add the rows whose key was never delivered, so that delivering again doubles nothing."""
+        spark = rows.sparkSession
+        has_files = files.exists(spark, self.path)
+        if has_files:
+            rows = without_keys(rows, spark.read.schema(rows.schema).parquet(self.path), key)
+        n_rows = rows.count()
+        if n_rows or not has_files:
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(n_rows / min_files))
+            writer.mode("append").parquet(self.path)
+
 
 def backfill_inbox(outputs: Outputs, data_dir: str, table: str, schema: str) -> Inbox:
     """An inbox that delivers a stored table in several batches, so that a stop loses little work.
 
-    A table of many files is streamed from where it lies. One of very few is first cut into more.
+    The inbox is always the same folder, and only gets the rows whose first column, their id, is
+    new. A backfill can therefore be run again after the table was rewritten or has grown.
     """
-    spark = outputs.spark
-    path = table_path(spark, data_dir, table)
-    rows = spark.read.schema(schema).parquet(path)
-    n_files = len(rows.inputFiles())
-    if n_files < BACKFILL_BATCHES:
-        n_files = BACKFILL_BATCHES * max(2, rows.rdd.getNumPartitions())
-        pieces = outputs.table(f"{table}_pieces")
-        source = files.fingerprint(spark, path)
-        path = pieces.refresh(source, lambda: rows.repartition(n_files)).path
+    spark, path = outputs.spark, files.join(outputs.path, "inbox", table)
+    rows = spark.read.schema(schema).parquet(table_path(spark, data_dir, table))
+    Inbox(path).deliver(rows, rows.columns[0], min_files=BACKFILL_BATCHES)
+    n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return Inbox(path, min(Inbox.files_per_batch, math.ceil(n_files / BACKFILL_BATCHES)))

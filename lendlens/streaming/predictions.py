@@ -1,9 +1,9 @@
 """Streams that keep per-batch figures current while predictions arrive late, twice or out of order.
 
 No lateness bound is known, so there is no watermark: every score id is remembered, and only the id.
-That state is partitioned by id, so a huge batch does not skew it; keep it in RocksDB, as the
-recommended session settings do. Each micro-batch stores whole figures rather than increments, so
-replaying one changes nothing.
+That state is partitioned by id, so a huge batch does not skew it, and is kept in RocksDB. A
+micro-batch stores only the batches that it changed. It stores their whole figures rather than
+increments, so replaying it changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,16 +22,29 @@ from lendlens.operators.columns import Roles
 from lendlens.operators.distributions import Distributions, count_values
 from lendlens.operators.drift import compare_groups
 from lendlens.operators.evaluation import confusion_counts
+from lendlens.operators.joins import lookup
 from lendlens.plans.monitoring import BATCH, is_first_batch, monitored_roles
 from lendlens.plans.scoring import with_decisions
+from lendlens.session import keep_state_on_disk
 from lendlens.sources import schemas
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.scratch import checkpoint
-from lendlens.sources.versions import VersionedTable
+from lendlens.sources.upserts import UpsertTable
 from lendlens.streaming.inbox import Inbox, backfill_inbox
 
 SUMMARY = "running_summary"
 CATEGORY_DRIFT = "running_category_drift"
+_COUNTS = "running_category_counts"
+
+
+def summary_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """Where ``start_summary`` keeps its figures."""
+    return UpsertTable(spark, output_dir, SUMMARY, [BATCH])
+
+
+def category_drift_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+    """Where ``start_category_drift`` keeps its distances."""
+    return UpsertTable(spark, output_dir, CATEGORY_DRIFT, [BATCH, "column_name"])
 
 
 def start_summary(spark: SparkSession, inbox: Inbox, output_dir: str) -> StreamingQuery:
@@ -43,7 +56,7 @@ def start_summary(spark: SparkSession, inbox: Inbox, output_dir: str) -> Streami
         F.avg(finite(F.col(PROBABILITY))).alias("mean_probability"),
         *confusion_counts(F.col(OUTCOME), F.col(DECISION)),
     )
-    return _keep_current(figures, inbox, output_dir, SUMMARY, lambda rows: rows)
+    return _on_changes(figures, inbox, output_dir, SUMMARY, summary_table(spark, output_dir).upsert)
 
 
 def start_category_drift(spark: SparkSession, inbox: Inbox, output_dir: str) -> StreamingQuery:
@@ -53,14 +66,25 @@ def start_category_drift(spark: SparkSession, inbox: Inbox, output_dir: str) ->
     """
     rows = _first_deliveries(spark, inbox)
     roles = Roles(categorical=monitored_roles(rows).categorical)
+    all_counts = UpsertTable(spark, output_dir, _COUNTS, [BATCH, "column_name", "category"])
+    table = category_drift_table(spark, output_dir)
 
-    def distances(counts: DataFrame) -> DataFrame:
-        stored = Distributions.from_counts(checkpoint(counts), roles, [BATCH])
-        drift = compare_groups(stored, is_first_batch(stored.rows))
+    def distances(counts: DataFrame, in_baseline: Column) -> DataFrame:
+        drift = compare_groups(Distributions.from_counts(counts, roles, [BATCH]), in_baseline)
         return drift.drop("n_baseline", "measure").withColumnRenamed("n_current", "n_values")
 
-    counts = count_values(rows, roles, [BATCH])
-    return _keep_current(counts, inbox, output_dir, CATEGORY_DRIFT, distances)
+    def store(changed: DataFrame) -> None:
+        changed = checkpoint(changed)
+        all_counts.upsert(changed)
+        counts = checkpoint(all_counts.read())
+        in_baseline = is_first_batch(counts)
+        if changed.where(in_baseline).isEmpty():
+            affected = lookup(counts, changed.select(BATCH).distinct(), [BATCH], "inner")
+            table.upsert(distances(counts.where(in_baseline).unionByName(affected), in_baseline))
+        else:
+            table.replace(distances(counts, in_baseline))
+
+    return _on_changes(count_values(rows, roles, [BATCH]), inbox, output_dir, CATEGORY_DRIFT, store)
 
 
 def stream_prediction_summary(
@@ -70,7 +94,7 @@ def stream_prediction_summary(
     outputs = Outputs(spark, output_dir)
     inbox = backfill_inbox(outputs, data_dir, "scored_loans", schemas.SCORED_LOANS)
     start_summary(spark, inbox, outputs.path).awaitTermination()
-    return outputs.table(SUMMARY).read()
+    return summary_table(spark, outputs.path).read()
 
 
 def stream_category_drift(
@@ -80,7 +104,7 @@ def stream_category_drift(
     outputs = Outputs(spark, output_dir)
     inbox = backfill_inbox(outputs, data_dir, "scored_loans", schemas.SCORED_LOANS)
     start_category_drift(spark, inbox, outputs.path).awaitTermination()
-    return outputs.table(CATEGORY_DRIFT).read()
+    return category_drift_table(spark, outputs.path).read()
 
 
 def _first_deliveries(spark: SparkSession, inbox: Inbox) -> DataFrame:
@@ -93,17 +117,13 @@ def _first_deliveries(spark: SparkSession, inbox: Inbox) -> DataFrame:
     return with_decisions(arriving.dropDuplicates(["score_id"]))
 
 
-def _keep_current(
+def _on_changes(
     aggregates: DataFrame,
     inbox: Inbox,
     output_dir: str,
     name: str,
-    finish: Callable[[DataFrame], DataFrame],
+    store: Callable[[DataFrame], None],
 ) -> StreamingQuery:
-    table = VersionedTable(aggregates.sparkSession, output_dir, name)
-
-    def store(rows: DataFrame, micro_batch: int) -> None:
-        table.write(finish(rows), micro_batch=micro_batch)
-
-    writer = aggregates.writeStream.outputMode("complete").foreachBatch(store)
+    keep_state_on_disk(aggregates.sparkSession)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda rows, _: store(rows))
     return inbox.start(writer, output_dir, name)

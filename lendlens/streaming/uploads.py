@@ -14,8 +14,11 @@ from lendlens.plans.uploads import ARRIVAL_ORDER, BASELINE, MONITOR, UPLOAD, Upl
 from lendlens.sources import files, schemas
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
+from lendlens.sources.versions import Journal
 from lendlens.streaming.inbox import Inbox
 
+DRIFT_LOG = "drift_log"
+
 _BACKFILL_DELIVERIES = 2
 
 
@@ -31,15 +34,25 @@ def start_monitoring(
     An upload's rows must be stored before its request arrives; ``read_rows`` is called for every
     micro-batch to see them. The monitor skips requests that it has handled, so a micro-batch that
     is replayed after a stop reports nothing twice and never compares a baseline with itself.
+    Every distance is also appended to ``drift_log``, from which a reset withdraws nothing.
     """
     monitor = UploadMonitor(spark, files.join(output_dir, MONITOR))
-    requests = inbox.read(spark, schemas.UPLOAD_REQUESTS)
-    writer = requests.writeStream.foreachBatch(
-        lambda arrived, _: monitor.handle(arrived, read_rows(), score)
-    )
+    log = Journal(spark, output_dir, DRIFT_LOG)
+
+    def handle(arrived: DataFrame, _: int) -> None:
+        monitor.handle(arrived, read_rows(), score)
+        step = monitor.steps.version()
+        log.refresh(f"step {step.number}", lambda: step.read(spark, "drift"))
+
+    writer = inbox.read(spark, schemas.UPLOAD_REQUESTS).writeStream.foreachBatch(handle)
     return inbox.start(writer, output_dir, MONITOR)
 
 
+def drift_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The distances of every upload that the monitoring stream has compared so far."""
+    return Journal(spark, output_dir, DRIFT_LOG).read_all()
+
+
 def stream_monitor_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -56,7 +69,7 @@ def stream_monitor_uploads(
     # A delivery's files have no order among themselves, so they must share a micro-batch.
     inbox = Inbox(files.join(outputs.path, "requests"), files_per_batch=2**31 - 1)
     for number in range(_BACKFILL_DELIVERIES):
-        queue.rows.where(delivery == number).drop("place").write.mode("append").parquet(inbox.path)
+        inbox.deliver(queue.rows.where(delivery == number).drop("place"), UPLOAD)
         start_monitoring(spark, inbox, outputs.path, lambda: rows, model).awaitTermination()
-    history = UploadMonitor(spark, files.join(outputs.path, MONITOR)).drift_history()
-    return history.select(UPLOAD, "column_name", BASELINE, "measure", "distance", "drifted")
+    logged = drift_log(spark, outputs.path)
+    return logged.select(UPLOAD, "column_name", BASELINE, "measure", "distance", "drifted")

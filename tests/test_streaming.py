@@ -8,12 +8,13 @@ import pytest
 
 from lendlens.plans import cleaning_sql
 from lendlens.plans.scoring import ServedModel
-from lendlens.plans.uploads import MONITOR, UploadMonitor
+from lendlens.plans.uploads import MONITOR
 from lendlens.sources.tables import read_table
 from lendlens.sources.versions import VersionedTable
 from lendlens.streaming import loans, predictions, streams_sql, uploads
 from lendlens.streaming.inbox import Inbox
 from tests.helpers import assert_matches_sql, run_sql
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture
@@ -55,7 +56,7 @@ def test_cleaning(spark, odd_dir, run_with_crashes):
     }
 
 
-def test_scoring(spark, odd_dir, run_with_crashes):
+def test_scoring(spark, odd_dir, run_with_crashes, at_any_size):
     model = ServedModel.load(spark, odd_dir, read_table(spark, odd_dir, "upload_rows"))
     start = partial(loans.start_scoring, score=lambda rows: model.sign(model(rows)))
     stored = loans.streamed_predictions(spark, run_with_crashes(start, "upload_rows", "income"))
@@ -65,14 +66,15 @@ def test_scoring(spark, odd_dir, run_with_crashes):
 
 def test_the_summary_counts_copies_in_different_deliveries_once(spark, odd_dir, run_with_crashes):
     output = run_with_crashes(predictions.start_summary, "scored_loans", "occupancy_type")
-    stored = VersionedTable(spark, output, predictions.SUMMARY).read()
+    stored = predictions.summary_table(spark, output).read()
     assert_matches_sql(stored, odd_dir, streams_sql.RUNNING_SUMMARY)
 
 
-def test_category_drift_when_the_baseline_arrives_last(spark, odd_dir, run_with_crashes):
-    newest_first = [("batch_id", "descending")]
-    output = run_with_crashes(predictions.start_category_drift, "scored_loans", newest_first)
-    stored = VersionedTable(spark, output, predictions.CATEGORY_DRIFT).read()
+@pytest.mark.parametrize("order", ["ascending", "descending"])
+def test_category_drift_whenever_the_baseline_arrives(spark, odd_dir, run_with_crashes, order):
+    by_batch = [("batch_id", order)]
+    output = run_with_crashes(predictions.start_category_drift, "scored_loans", by_batch)
+    stored = predictions.category_drift_table(spark, output).read()
     assert_matches_sql(stored, odd_dir, streams_sql.RUNNING_CATEGORY_DRIFT)
 
 
@@ -83,7 +85,7 @@ def test_monitoring_does_not_redo_replayed_uploads(spark, odd_dir, run_with_cras
     order = [("received_at", "ascending"), ("upload_id", "ascending")]
     steps = Path(run_with_crashes(start, "uploads", order), MONITOR)
     columns, _ = run_sql(odd_dir, streams_sql.UPLOAD_DRIFT)
-    history = UploadMonitor(spark, steps).drift_history()
+    history = uploads.drift_log(spark, steps.parent)
     assert_matches_sql(history.select(columns), odd_dir, streams_sql.UPLOAD_DRIFT)
     assert len(list(steps.iterdir())) == 3
 
@@ -98,10 +100,31 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, tiny_dir, tmp_path
             stream.processAllAvailable()
     finally:
         stream.stop()
-    stored = VersionedTable(spark, tmp_path, predictions.SUMMARY).read()
+    stored = predictions.summary_table(spark, tmp_path).read()
     assert_matches_sql(stored, tiny_dir, streams_sql.RUNNING_SUMMARY)
+    last_write = VersionedTable(spark, tmp_path, predictions.SUMMARY).read()
+    assert last_write.where("batch_id > 505").isEmpty()
+    assert "RocksDB" in next(tmp_path.glob("progress/*/offsets/0")).read_text()
 
 
 def test_a_repeated_backfill_adds_nothing(spark, tiny_dir, tmp_path):
     counts = [loans.stream_score_uploads(spark, tiny_dir, tmp_path).count() for _ in range(2)]
     assert counts == [read_table(spark, tiny_dir, "upload_rows").count()] * 2
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "sql"),
+    [
+        (loans.stream_clean_applications, "applications", cleaning_sql.USABLE_APPLICATIONS),
+        (loans.stream_score_uploads, "upload_rows", streams_sql.STREAMED_PREDICTIONS),
+        (predictions.stream_prediction_summary, "scored_loans", streams_sql.RUNNING_SUMMARY),
+        (predictions.stream_category_drift, "scored_loans", streams_sql.RUNNING_CATEGORY_DRIFT),
+    ],
+    ids=["cleaning", "scoring", "summary", "category_drift"],
+)
+def test_a_backfill_resumes_after_its_table_grew_or_was_rewritten(
+    spark, tiny_dir, tmp_path, job, name, sql
+):
+    for rows_of in (lambda rows: rows[::2], list, lambda rows: rows[::-1]):
+        data_dir = write_tables(tiny_dir, tmp_path / "tables", **{name: rows_of})
+        assert_matches_sql(job(spark, data_dir, tmp_path / "output"), data_dir, sql)
