@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 LOAN_TABLES = (
     "applications",
+    "application_changes",
     "csv_lines",
     "explored_loans",
     "model_loans",
@@ -57,6 +58,11 @@ ODD_FILES = (
     ('action_taken,"income', "1,2"),
     ("", "1"),
     ("action_taken,income",),
+    (
+        "Loan Amount,property_value,log_income,income,loan_type,interest-rate,property_type",
+        '\u3000 5e4,0,NA,9,"", 4.5 ,flat',
+        "-3,1d,2.5,0.0, 1,None,n/a",
+    ),
 )
 
 _NOON = datetime(2025, 6, 1, 12, tzinfo=timezone.utc)
@@ -87,6 +93,7 @@ def write_null_tables(source, target):
         source,
         target,
         applications=keeping("application_id"),
+        application_changes=keeping("change_id", "delivery_id", "application_id", "retracted"),
         explored_loans=keeping("loan_id", "action_taken", "loan_approved", "has_co_applicant"),
         upload_rows=keeping("row_id", "upload_id"),
         scored_loans=keeping("score_id", "batch_id", "scored_at"),
@@ -173,6 +180,7 @@ def write_odd_tables(source, target, seed=7):
         source,
         target,
         applications=lambda rows: corrupt(rows, "application_id", 0.03),
+        application_changes=lambda rows: corrupt(rows, "change_id", 0.01),
         csv_lines=csv_lines,
         explored_loans=lambda rows: corrupt(
             rows, "loan_id", 0.05, spare=("loan_approved", "has_co_applicant")

@@ -7,6 +7,8 @@ import pytest
 from lendlens.plans import (
     cleaning,
     cleaning_sql,
+    deliveries,
+    deliveries_sql,
     drills,
     drills_sql,
     ensembles,
@@ -25,6 +27,8 @@ from lendlens.plans import (
     register_sql,
     scoring,
     scoring_sql,
+    serving,
+    serving_sql,
     tracking,
     tracking_sql,
     uploads,
@@ -83,6 +87,10 @@ STATEMENTS = {
     scoring.score_uploads: scoring_sql.PREDICTIONS,
     scoring.upload_prediction_summary: scoring_sql.UPLOAD_SUMMARIES,
     scoring.compare_saved_models: scoring_sql.MODEL_COMPARISON,
+    scoring.score_with_outside_model: scoring_sql.WHOLE_PREDICTIONS,
+    serving.serve_csv_files: serving_sql.SCORED_FILE_LINES,
+    deliveries.stage_version_diff: deliveries_sql.STAGE_DIFFERENCES,
+    deliveries.apply_deliveries: deliveries_sql.CURRENT_REGISTER,
     drills.make_changed_data: drills_sql.CHANGED_ROWS,
     drills.swap_summary: drills_sql.SWAP_FIGURES,
     drills.swap_drift_check: drills_sql.SWAP_DRIFT,
