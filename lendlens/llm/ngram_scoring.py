@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lendlens.functions.names import column
 from lendlens.llm.arrays import segment_sums
 from lendlens.llm.backoff_automaton import BackoffAutomaton, NgramTrie
-from lendlens.llm.shards import Columns, KeyCounts, Shard, Shards, corpus_counts
+from lendlens.llm.key_counts import KeyCounts, corpus_counts
+from lendlens.llm.shards import Columns, Shard, Shards
 
 _SCORES = (
     "held_out boolean, n_tokens long, n_known long, train_tokens long, "

@@ -37,7 +37,8 @@ from lendlens.llm.arrays import (
 )
 from lendlens.llm.batches import binary_array, struct_array, text_bytes, whole_groups
 from lendlens.llm.deep_shallow import sort_suffixes
-from lendlens.llm.shards import Columns, KeyCounts, Shard, Shards, corpus_counts
+from lendlens.llm.key_counts import KeyCounts, corpus_counts
+from lendlens.llm.shards import Columns, Shard, Shards
 
 MAX_ANCHOR_STRETCHES = 10_000
 

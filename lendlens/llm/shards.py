@@ -1,22 +1,13 @@
-"""A corpus dealt into shards of a bounded size, and counts of hashed keys over all of them.
-
-Some operators need a corpus-wide count for nearly every word or every few bytes. As Spark rows,
-those keys would be many times the size of the text. Instead each shard counts its own keys, and
-sends one compressed block to each range of the key space. A range adds up its blocks and answers
-each with the totals, in the order asked, so that no key travels back. A key that fills a third of
-the corpus costs one entry per shard, like any other.
-"""
+"""A corpus dealt into shards of a bounded size, for operators that visit each shard repeatedly."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendlens.functions.names import column
-from lendlens.llm.arrays import offsets_of, runs
 from lendlens.llm.batches import ROW_BYTES, map_texts
 
 SHARD_BYTES = "spark.lendlens.shardBytes"
 
 _MIN_SHARD_BYTES = 256 * 2**10
-_BLOCKS = "kind int, bucket long, shard long, keys binary, counts binary"
-_ANSWERS = "kind int, bucket long, shard long, counts binary"
-_TOTALS = "n_keys long, total long"
+_TASKS_PER_CORE = 32
 
 Columns = dict[str, object]
 
@@ -53,15 +41,19 @@ class Shard(NamedTuple):
 class Shards:
     """Documents dealt out by the hash of their id, so that a task run again sees the same shard.
 
-    The texts are compressed and shuffled once. All passes of one query read that same shuffle.
+    The texts are compressed and shuffled once. All passes of one query read that same shuffle. In
+    a large corpus, each task works through many shards one after another.
     """
 
     def __init__(self, docs: DataFrame, id_col: str, text_col: str, **other_columns: Column):
         spark = docs.sparkSession
         key, text = column(id_col), F.coalesce(column(text_col), F.lit(""))
         self.n_bytes = docs.agg(F.sum(F.octet_length(text) + ROW_BYTES)).first()[0] or 0
-        for_speed = min(spark.sparkContext.defaultParallelism, self.n_bytes // _MIN_SHARD_BYTES)
+        n_cores = spark.sparkContext.defaultParallelism
+        for_speed = min(n_cores, self.n_bytes // _MIN_SHARD_BYTES)
         self.count = max(math.ceil(self.n_bytes / shard_bytes(spark)), for_speed, 1)
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.n_tasks = min(self.count, max(n_partitions, _TASKS_PER_CORE * n_cores))
         shard = F.pmod(F.xxhash64(key, F.when(key.isNull(), text)), F.lit(self.count))
         rows = docs.select(
             shard.alias("shard"),
@@ -69,14 +61,14 @@ class Shards:
             map_texts(_compress_texts, text, "binary").alias("text"),
             *[value.alias(name) for name, value in other_columns.items()],
         )
-        self._groups = rows.repartition(self.count, "shard").groupBy("shard")
+        self._groups = rows.repartition(self.n_tasks, "shard").groupBy("shard")
 
     def apply(self, function: Callable[..., Columns], schema: str, *tables: DataFrame) -> DataFrame:
         """Call ``function(shard, *parts)`` for every shard that has documents.
 
         Each of ``tables`` has a column ``shard``; the function gets the shard's part of each.
         """
-        arrow_schema = _arrow_schema(schema)
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
         names = [f"part_{number}" for number in range(len(tables))]
 
         def on_shard(rows: pa.Table, mail: pa.Table | None) -> pa.Table:
@@ -90,7 +82,7 @@ class Shards:
             return self._groups.applyInArrow(lambda rows: on_shard(rows, None), schema)
         wrapped = [t.select("shard", F.struct("*").alias(name)) for name, t in zip(names, tables)]
         mail = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
-        both = self._groups.cogroup(mail.repartition(self.count, "shard").groupBy("shard"))
+        both = self._groups.cogroup(mail.repartition(self.n_tasks, "shard").groupBy("shard"))
         return both.applyInArrow(on_shard, schema)
 
     def to_every_shard(self, one_row: DataFrame) -> DataFrame:
@@ -99,82 +91,6 @@ class Shards:
         return one_row.withColumn("shard", F.explode(numbers))
 
 
-class KeyCounts:
-    """Corpus-wide sums of the counts that ``keys_of(shard)`` gives.
-
-    ``keys_of`` yields one pair of arrays for each kind of key: evenly spread unsigned 64-bit keys
-    in ascending order, and a count for each, which may be zero to merely ask.
-    """
-
-    def __init__(
-        self, shards: Shards, keys_of: Callable[[Shard], Iterable[tuple[np.ndarray, np.ndarray]]]
-    ):
-        n_buckets = shards.count
-
-        def to_blocks(shard: Shard) -> Columns:
-            blocks = {"kind": [], "bucket": [], "keys": [], "counts": []}
-            for kind, (keys, counts) in enumerate(keys_of(shard)):
-                buckets = (keys >> 32) * n_buckets >> 32
-                for start, size in zip(*runs(buckets)):
-                    gaps = np.diff(keys[start : start + size], prepend=np.uint64(0))
-                    blocks["kind"].append(kind)
-                    blocks["bucket"].append(int(buckets[start]))
-                    blocks["keys"].append(_pack(gaps))
-                    blocks["counts"].append(_pack(counts[start : start + size]))
-            return {**blocks, "shard": [shard.number] * len(blocks["kind"])}
-
-        blocks = shards.apply(to_blocks, _BLOCKS)
-        self._ranges = blocks.repartition(n_buckets, "kind", "bucket").groupBy("kind", "bucket")
-
-    def answers(self) -> DataFrame:
-        """A table for ``Shards.apply``, from which ``corpus_counts`` reads the sums."""
-
-        def answer(blocks: pa.Table) -> pa.Table:
-            sums, key_numbers, offsets = _add_up(blocks)
-            counts = [_pack(part) for part in np.split(sums[key_numbers], offsets[1:-1])]
-            return blocks.drop_columns(["keys", "counts"]).append_column("counts", [counts])
-
-        return self._ranges.applyInArrow(answer, _ANSWERS)
-
-    def totals(self, kind: int) -> DataFrame:
-        """One row: ``n_keys`` of this kind have a positive sum, and ``total`` is their sum."""
-
-        def summarize(blocks: pa.Table) -> pa.Table:
-            # A filter in the plan would be pushed below the shuffle, which then ran twice.
-            sums = _add_up(blocks)[0] if blocks["kind"][0].as_py() == kind else np.zeros(0, int)
-            return pa.table({"n_keys": [np.count_nonzero(sums)], "total": [sums.sum()]})
-
-        parts = self._ranges.applyInArrow(summarize, _TOTALS)
-        return parts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns])
-
-
-def corpus_counts(answers: pa.Table, kind: int = 0) -> np.ndarray:
-    """The corpus-wide count of each of a shard's keys, in the order in which it gave them."""
-    blocks = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")["counts"]
-    counts = [np.zeros(0, dtype=np.uint64), *map(_unpack, blocks.to_pylist())]
-    return np.concatenate(counts).view(np.int64)
-
-
-def _add_up(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sum of each distinct key, each entry's index among those, and the blocks' offsets."""
-    keys = [np.cumsum(_unpack(block)) for block in blocks["keys"].to_pylist()]
-    counts = np.concatenate([_unpack(block) for block in blocks["counts"].to_pylist()])
-    key_numbers = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    sums = np.bincount(key_numbers, counts).astype(np.int64)
-    return sums, key_numbers, offsets_of([len(part) for part in keys])
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane, so that unused bytes cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), level=1)
-
-
-def _unpack(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), dtype=np.uint8).reshape(8, -1)
-    return planes.T.ravel().view("<u8")
-
-
 def _compress_texts(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     return pa.array([compress(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
@@ -185,7 +101,3 @@ def _open_shard(rows: pa.Table) -> Shard:
     decompress = zstandard.ZstdDecompressor().decompress
     texts = pa.array([decompress(text) for text in rows["text"].to_pylist()], pa.large_binary())
     return Shard(rows["shard"][0].as_py(), rows.drop_columns(["shard", "text"]), texts)
-
-
-def _arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
