@@ -9,10 +9,14 @@ A single posting list holds one in 256 fingerprints, too many to pair up. So the
 are intersected by a shuffle instead. The first ``w`` positions that a close pair shares lie among
 the first ``d + w``; each choice of ``w`` of those, with its bytes, is a cell; and every cell gets
 its own index of the later positions. ``w`` grows with the corpus and never affects the result.
+
+A flood of near copies can fill a cell with more distinct fingerprints than are worth pairing up.
+Those are linked, just as exactly, through their variants with half the allowed bits flipped.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
@@ -38,6 +42,9 @@ N_BYTES = 8
 # A larger cell is cut into tiles of about this size, and each two tiles are searched on their own.
 TILE_SIZE = 512
 
+# Searching a member against one tile takes about as long as shuffling this many of its variants.
+VARIANTS_PER_TILE = 64
+
 _BATCH_BYTES = 2 * 2**20
 _ROWS_PER_INDEX = 2048
 
@@ -124,8 +131,39 @@ def _links(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     masks = _cell_masks(distinct.count(), max_distance, tile_size)
     cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     members = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-    tiled = _split_crowded_cells(members.withColumn("cell", cell), tile_size)
-    return tiled.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, EDGES)
+    members = members.withColumn("cell", cell)
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    crowded = checkpoint(sizes.where("n_tiles > 1"))
+    members = lookup(members, crowded, ["cell"]).fillna(1, ["n_tiles"])
+    n_variants = sum(math.comb(64, n_bits) for n_bits in range(math.ceil(max_distance / 2) + 1))
+    is_flooded = F.col("n_tiles") > math.ceil(n_variants / VARIANTS_PER_TILE)
+
+    tiled = _pair_up_tiles(members.where(~is_flooded))
+    links = tiled.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, EDGES)
+    if crowded.where(is_flooded).count() == 0:
+        return links
+    flood = members.where(is_flooded).select("fingerprint", "parent").distinct()
+    return links.union(_links_by_variants(flood, max_distance))
+
+
+def _links_by_variants(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Edges found without pairs: close fingerprints meet halfway, and there join the smallest."""
+    n_tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    start = {"bit": F.lit(-1), "n_flipped": F.lit(0)}
+    variants = distinct.repartition(n_tasks, "fingerprint").withColumns(start)
+    for _ in range(math.ceil(max_distance / 2)):
+        # Bits are flipped in ascending order, and bit 64 stands for flipping no more.
+        variants = variants.withColumn("bit", F.expr("explode(sequence(least(bit + 1, 64), 64))"))
+        variants = variants.withColumns(
+            {
+                "fingerprint": F.expr("fingerprint ^ if(bit < 64, shiftleft(1L, bit), 0)"),
+                "n_flipped": F.expr("n_flipped + int(bit < 64)"),
+            }
+        )
+    is_near = F.col("n_flipped") <= max_distance // 2
+    hub = F.min(F.when(is_near, F.col("parent"))).over(Window.partitionBy("fingerprint"))
+    met = variants.withColumn("hub", hub).where("hub != parent")
+    return met.selectExpr("greatest(hub, parent) AS node", "least(hub, parent) AS parent")
 
 
 def _cell_masks(n_fingerprints: int, max_distance: int, tile_size: int) -> list[int]:
@@ -140,11 +178,9 @@ def _cell_masks(n_fingerprints: int, max_distance: int, tile_size: int) -> list[
     ]
 
 
-def _split_crowded_cells(members: DataFrame, tile_size: int) -> DataFrame:
+def _pair_up_tiles(members: DataFrame) -> DataFrame:
     """Replace each cell of several tiles by one cell for every two of them."""
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    members = lookup(members, checkpoint(sizes.where("n_tiles > 1")), ["cell"])
-    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    n_tiles = F.col("n_tiles")
     tile = F.pmod(F.xxhash64("fingerprint"), n_tiles)
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     cell = F.xxhash64("cell", F.least(tile, "other"), F.greatest(tile, "other"))
@@ -199,5 +235,5 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     first = ranges(words.offsets[:-1], n_shingles)
     begins, ends = word_starts[first], word_starts[first + np.repeat(width, n_shingles)] - 1
     digest = xxhash.xxh64_intdigest
-    hashes = [digest(spaced[a:b], HASH_SEED) for a, b in zip(begins.tolist(), ends.tolist())]
-    return np.array(hashes, dtype=np.uint64), n_shingles
+    hashes = (digest(spaced[a:b], HASH_SEED) for a, b in zip(begins.data, ends.data))
+    return np.fromiter(hashes, np.uint64, len(first)), n_shingles

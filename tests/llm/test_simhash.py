@@ -50,7 +50,9 @@ def test_odd_documents_are_grouped_as_by_comparing_all_pairs(spark):
     assert {row.component_id for row in found if row.doc_id in (3, 5, 9)} == {3}
 
 
-@pytest.mark.parametrize(("max_distance", "tile_size"), [(4, 512), (4, 8), (7, 512)])
+@pytest.mark.parametrize(
+    ("max_distance", "tile_size"), [(4, 512), (4, 8), (4, 1), (3, 1), (7, 512)]
+)
 def test_no_link_is_lost_however_the_bits_are_spread_or_a_cell_is_cut(
     spark, max_distance, tile_size
 ):
@@ -60,6 +62,7 @@ def test_no_link_is_lost_however_the_bits_are_spread_or_a_cell_is_cut(
         prints += [bits, bits ^ sum(1 << 8 * p + draws.randrange(8) for p in positions)]
     crowd = draws.getrandbits(64)
     prints += [crowd ^ sum(1 << bit for bit in draws.sample(range(64), 3)) for _ in range(130)]
+    prints += [crowd ^ sum(1 << bit for bit in draws.sample(range(64), 2)) for _ in range(20)]
     rows = list(enumerate(draws.sample(prints, len(prints))))
     df = table(spark, "id long, fingerprint long", *[(i, signed(bits)) for i, bits in rows])
     found = simhash.group_fingerprints(df, max_distance, tile_size)
