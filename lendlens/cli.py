@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,14 +26,15 @@ _OPTIONS = {
     "output_dir": {"help": "folder for tables, reports and models"},
     "service_dir": {"help": "output folder of a training job; also holds the monitoring state"},
     "model_name": {"help": "the candidate model to use"},
+    "tokenizer_dir": {"help": "folder of tokenizer files; by default TOKENIZER_DIR"},
     "monitored": {"nargs": "+", "metavar": "COLUMN", "help": "columns to watch for drift"},
     "sample_rows": {"type": int, "help": "train on a random sample of at most this many loans"},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job of ``lendlens.plans`` and ``lendlens.streaming``, by name."""
-    modules = [
+def jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some modules by name; by default all of ``lendlens.plans`` and ``streaming``."""
+    modules = modules or [
         import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -45,14 +47,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser("lendlens", description="Run a job and show its result.")
     parser.add_argument("--master", help="Spark master; by default that of the environment")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
     parser.add_argument("--save", metavar="DIR", help="also store the whole result in this folder")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(*modules).items():
         text = inspect.getdoc(job)
         headline = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=text)
@@ -62,9 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(*modules).parse_args(argv))
     job, master, n_rows, folder = (arguments.pop(key) for key in ("job", "master", "show", "save"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lendlens").setLevel(logging.INFO)
