@@ -7,6 +7,8 @@ their names, and an empty table stays empty. Texts of any length are read whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from lendlens.llm.line_dedup import drop_common_lines
 from lendlens.llm.queries import mix_documents
 from lendlens.llm.rows import unpacked
 from lendlens.llm.simhash import drop_near_duplicates
+from lendlens.session import build_session
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
 
@@ -83,3 +86,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = outputs.publish(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds the tables documents and benchmark")
+    parser.add_argument("output_dir", help="folder for the documents that each stage keeps")
+    arguments = parser.parse_args()
+    spark = build_session()
+    run(spark, arguments.data_dir, arguments.output_dir)
+    for name, _ in STAGES:
+        print(name, read_table(spark, arguments.output_dir, name).count())
+
+
+if __name__ == "__main__":
+    main()
