@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,23 +40,25 @@ def column_profiles(distributions: Distributions) -> DataFrame:
     )
 
 
-def profile_records(df: DataFrame, distributions: Distributions, profiles: DataFrame) -> DataFrame:
-    """A full profile as metric records, from rows, their value counts and ``column_profiles``."""
-    return (
-        table_records(df, distributions)
-        .unionByName(column_records(profiles, distributions.by))
-        .unionByName(category_records(distributions))
-    )
+class Profile(NamedTuple):
+    """A full profile: ``column_profiles``, and these with all other figures as metric records."""
 
+    columns: DataFrame
+    records: DataFrame
 
-def stored_profile_records(df: DataFrame, distributions: Distributions) -> DataFrame:
-    """``profile_records`` computed now, with its three parts side by side."""
-    parts = [
-        lambda: checkpoint(table_records(df, distributions)),
-        lambda: checkpoint(column_records(column_profiles(distributions), distributions.by)),
-        lambda: checkpoint(category_records(distributions)),
-    ]
-    return reduce(DataFrame.unionByName, run_concurrently(df.sparkSession, parts))
+
+def full_profile(df: DataFrame, distributions: Distributions) -> Profile:
+    """Profile rows, whose value counts are given, now and with the three parts side by side."""
+    columns, about_table, about_categories = run_concurrently(
+        df.sparkSession,
+        [
+            lambda: checkpoint(column_profiles(distributions)),
+            lambda: checkpoint(table_records(df, distributions)),
+            lambda: checkpoint(category_records(distributions)),
+        ],
+    )
+    about_columns = column_records(columns, distributions.by)
+    return Profile(columns, about_table.unionByName(about_columns).unionByName(about_categories))
 
 
 def table_records(df: DataFrame, distributions: Distributions) -> DataFrame:

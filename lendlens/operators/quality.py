@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
@@ -49,13 +50,12 @@ def similar_columns(
     ``earlier`` and ``later`` follow the order of ``roles.columns``; ``n_equal`` is exact. Each task
     reduces its rows to one count per pair, so nothing but these counts is shuffled.
     """
-    narrow = len(roles.columns) <= _MAX_COLUMNS_FOR_AGGREGATES
-    if by or narrow or not set(roles.columns) <= set(text_columns(df)):
+    if len(roles.columns) <= _MAX_COLUMNS_FOR_AGGREGATES:
         text = [name for name in text_columns(df) if name in roles.categorical]
         values = null_tokens(map_columns(df, roles.numeric, finite), text, blanks)
         pairs = _equal_cells_by_aggregates(values, roles, by)
     else:
-        pairs = _equal_cells_by_arrays(df.selectExpr(*map(quoted, roles.columns)), blanks)
+        pairs = _equal_cells_by_arrays(df, roles, by, blanks)
     names = F.lit(list(roles.columns))
     return pairs.where(_almost_all(F.col("n_equal"))).select(
         *by,
@@ -138,15 +138,19 @@ def _digest(roles: Roles, blanks: Sequence[str]) -> Column:
 
     It is the SHA-256 of the row as a JSON array, in which no two different rows read the same.
     """
-    # Adding zero turns a negative zero into zero, so that both print alike.
-    numbers = [(finite(column(name)) + 0.0).cast("string") for name in roles.numeric]
-    row = F.array(*numbers, *[F.expr(f"string({quoted(name)})") for name in roles.categorical])
+    row = F.array(*_as_text(roles))
     if blanks:
         row = F.transform(row, lambda cell: null_if_in(cell, blanks))
     empty = json.dumps([None] * len(roles.columns), separators=(",", ":"))
     return F.unhex(F.sha2(F.nullif(F.to_json(row), F.lit(empty)), 256))
 
 
+def _as_text(roles: Roles) -> list[Column]:
+    # Adding zero turns a negative zero into zero, so that both print alike.
+    numbers = [(finite(column(name)) + 0.0).cast("string") for name in roles.numeric]
+    return [*numbers, *[F.expr(f"string({quoted(name)})") for name in roles.categorical]]
+
+
 def _equal_cells_by_aggregates(df: DataFrame, roles: Roles, by: Sequence[str]) -> DataFrame:
     types = dict(df.dtypes)
 
@@ -165,32 +169,42 @@ def _equal_cells_by_aggregates(df: DataFrame, roles: Roles, by: Sequence[str]) -
     return totals.select(*by, F.inline("pairs"), "n_rows")
 
 
-def _equal_cells_by_arrays(text: DataFrame, blanks: Sequence[str]) -> DataFrame:
-    width, blank_texts = len(text.columns), list(blanks)
+def _equal_cells_by_arrays(
+    df: DataFrame, roles: Roles, by: Sequence[str], blanks: Sequence[str]
+) -> DataFrame:
+    width, blank_texts = len(roles.columns), list(blanks)
 
     def count_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        equal, n_rows = np.zeros((width, width), np.int64), 0
+        totals = defaultdict(lambda: np.zeros((width, width), np.int64))
         for batch in batches:
+            groups, *columns = batch.columns
             # One dictionary for all columns turns text comparison into integer comparison.
-            coded = pa.concat_arrays([c.cast(pa.large_string()) for c in batch.columns])
-            coded = coded.dictionary_encode()
+            coded = pa.concat_arrays([c.cast(pa.large_string()) for c in columns])
+            coded, groups = coded.dictionary_encode(), groups.dictionary_encode()
             codes = coded.indices.fill_null(-1).to_numpy()
             blank_codes = [coded.dictionary.index(blank).as_py() for blank in blank_texts]
             codes = np.where(np.isin(codes, blank_codes), -1, codes).reshape(width, batch.num_rows)
-            for i in range(width - 1):
-                equal[i, i + 1 :] += (codes[i + 1 :] == codes[i]).sum(axis=1)
-            n_rows += batch.num_rows
+            for number, group in enumerate(groups.dictionary.to_pylist()):
+                own = codes.compress(groups.indices.to_numpy() == number, axis=1)
+                for i in range(width):
+                    totals[group][i, i:] += (own[i:] == own[i]).sum(axis=1)
         earlier, later = np.triu_indices(width, 1)
-        yield pa.record_batch(
-            {
-                "earlier": earlier.astype(np.int32),
-                "later": later.astype(np.int32),
-                "n_equal": equal[earlier, later],
-                "n_rows": np.full(len(earlier), n_rows, np.int64),
-            }
-        )
-
-    partial = text.mapInArrow(count_equal, "earlier int, later int, n_equal bigint, n_rows bigint")
-    return partial.groupBy("earlier", "later").agg(
+        for group, equal in totals.items():
+            yield pa.record_batch(
+                {
+                    "group": [group] * len(earlier),
+                    "earlier": earlier.astype(np.int32),
+                    "later": later.astype(np.int32),
+                    "n_equal": equal[earlier, later],
+                    "n_rows": equal[earlier, earlier],
+                }
+            )
+
+    texts = [F.to_json(F.struct(*by)), *_as_text(roles)]
+    partial = df.select([text.alias(f"c{at}") for at, text in enumerate(texts)]).mapInArrow(
+        count_equal, "group string, earlier int, later int, n_equal bigint, n_rows bigint"
+    )
+    keys = [F.from_json("group", df.select(*by).schema)[name].alias(name) for name in by]
+    return partial.groupBy(*keys, "earlier", "later").agg(
         F.sum("n_equal").alias("n_equal"), F.sum("n_rows").alias("n_rows")
     )

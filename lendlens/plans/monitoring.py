@@ -36,9 +36,8 @@ def baseline_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     scored = read_table(spark, data_dir, "scored_loans")
     baseline = scored.where(is_first_batch(scored))
     counts = Distributions.of(baseline, Roles.of(scored, without=["score_id", BATCH, "scored_at"]))
-    columns = checkpoint(profiles.column_profiles(counts))
-    documents = profiles.as_documents(profiles.profile_records(baseline, counts, columns))
-    Outputs(spark, output_dir).write_json("baseline_report", documents)
+    columns, records = profiles.full_profile(baseline, counts)
+    Outputs(spark, output_dir).write_json("baseline_report", profiles.as_documents(records))
     return columns
 
 
@@ -156,7 +155,7 @@ def _distances_and_records(rows: DataFrame, roles: Roles) -> tuple[DataFrame, Da
         rows.sparkSession,
         [
             lambda: checkpoint(with_verdict(compare_groups(counts, in_baseline), [BATCH])),
-            lambda: profiles.stored_profile_records(rows, counts),
+            lambda: profiles.full_profile(rows, counts).records,
         ],
     )
     records = profiles.drift_records(distances, [BATCH]).unionByName(about_batches)

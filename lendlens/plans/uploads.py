@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.functions.numeric import finite
@@ -35,6 +35,8 @@ ROLE = "upload_role"
 BASELINE = "baseline_upload_id"
 ARRIVAL_ORDER = ("received_at", UPLOAD)
 
+_REPORT_KEY = (BASELINE, UPLOAD)
+
 
 def validate(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each request what its rows hold, and a ``verdict`` on whether they can be scored."""
@@ -183,17 +185,14 @@ class UploadMonitor:
 
     def _report(self, step: Version, roles: DataFrame, predictions: DataFrame) -> None:
         """Write everything that follows from the step's predictions."""
-        watched, by = monitored_roles(predictions, self.monitored), (BASELINE, UPLOAD)
-        stored = step.write(count_values(predictions, watched, by), "counts")
-        counts = Distributions.from_counts(stored, watched, by)
+        is_baseline = F.col(UPLOAD) == F.col(BASELINE)
         answers = predictions.drop(ROLE, BASELINE)
-        drift, about_uploads, summaries, *_ = run_concurrently(
+        (drift, about_later), about_baselines, summaries, _ = run_concurrently(
             self.spark,
             [
-                lambda: step.write(self._distances(counts), "drift"),
-                partial(profiles.stored_profile_records, predictions, counts),
+                partial(self._compare, step, predictions, is_baseline),
+                partial(self._profile_baselines, step, predictions.where(is_baseline)),
                 lambda: checkpoint(summarize(predictions, UPLOAD).select(UPLOAD, *SUMMARY_COLUMNS)),
-                partial(self._profile_baselines, step, predictions),
                 partial(write_csv, answers, files.join(step.path, "scored_csv"), [UPLOAD]),
             ],
         )
@@ -202,29 +201,40 @@ class UploadMonitor:
             *drift_verdict(), of_probability.alias("probability_distance")
         )
         ledger = roles.drop(BASELINE).join(summaries.join(verdicts, UPLOAD, "left"), UPLOAD, "left")
-        records = profiles.drift_records(drift, by).unionByName(about_uploads)
+        parts = [profiles.drift_records(drift, _REPORT_KEY), about_later, *about_baselines]
+        documents = profiles.as_documents(reduce(DataFrame.unionByName, parts), _REPORT_KEY)
         run_concurrently(
+            self.spark,
+            [partial(step.write, ledger, "ledger"), partial(step.write_json, documents, "reports")],
+        )
+
+    def _compare(
+        self, step: Version, predictions: DataFrame, is_baseline: Column
+    ) -> list[DataFrame]:
+        """The later uploads' distances and profile records, over the monitored columns."""
+        roles = monitored_roles(predictions, self.monitored)
+        stored = step.write(count_values(predictions, roles, _REPORT_KEY), "counts")
+        # A baseline from an earlier step is known by its counts alone.
+        if (earlier := self._held("baseline", "counts")) is not None:
+            stored = stored.unionByName(earlier)
+        counts = Distributions.from_counts(stored, roles, _REPORT_KEY)
+        later = predictions.where(~is_baseline), counts.where(~is_baseline)
+        return run_concurrently(
             self.spark,
             [
-                partial(step.write, ledger, "ledger"),
-                partial(step.write_json, profiles.as_documents(records, by), "reports"),
+                lambda: step.write(compare_groups(counts, is_baseline), "drift"),
+                lambda: profiles.full_profile(*later).records,
             ],
         )
 
-    def _distances(self, counts: Distributions) -> DataFrame:
-        """Compare the step's uploads with their baselines; a held one is known by its counts."""
-        earlier = self._held("baseline", "counts")
-        if earlier is not None:
-            both = counts.rows.unionByName(earlier)
-            counts = Distributions.from_counts(both, counts.roles, counts.by)
-        return compare_groups(counts, F.col(UPLOAD) == F.col(BASELINE))
-
-    def _profile_baselines(self, step: Version, predictions: DataFrame) -> None:
-        baselines = predictions.where(F.col(ROLE) == "baseline")
-        if not baselines.isEmpty():
-            roles = Roles.of(baselines, without=["row_id", UPLOAD, ROLE, BASELINE])
-            counts = Distributions.of(baselines, roles, [UPLOAD])
-            step.write(profiles.column_profiles(counts), "profiles")
+    def _profile_baselines(self, step: Version, baselines: DataFrame) -> list[DataFrame]:
+        """The profile records of all the columns of the step's new baselines, if it has any."""
+        if baselines.isEmpty():
+            return []
+        roles = Roles.of(baselines, without=["row_id", UPLOAD, ROLE, BASELINE])
+        profile = profiles.full_profile(baselines, Distributions.of(baselines, roles, _REPORT_KEY))
+        step.write(profile.columns.drop(BASELINE), "profiles")
+        return [profile.records]
 
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,8 @@ def test_every_accepted_upload_gets_its_csv_and_its_report(spark, sample_dir, se
         metrics = {record["metric"] for record in reports[upload_id]}
         assert {"duplicated_rows", "quantile", "category_shares"} < metrics
         assert ("drift" in metrics) == (role == "current")
+        profiled = {record["column_name"] for record in reports[upload_id]}
+        assert "income" in profiled and ("county_code" in profiled) == (role == "baseline")
 
 
 def test_supplied_features_are_used_and_absent_ones_derived(spark, sample_dir, served):

@@ -146,6 +146,9 @@ def test_similar_columns_equal_brute_force_on_narrow_and_wide_tables(spark, widt
     similar = [pair for pair in pairs if pair[2] >= 190]
     assert 0 < len(similar) < len(pairs)
     assert_same_rows(quality.similar_columns(df, Roles.of(df)).collect(), similar)
+    twice = df.selectExpr("*", "explode(array(7, null)) AS batch")
+    by_batch = quality.similar_columns(twice, Roles.of(df), ["batch"]).collect()
+    assert_same_rows(by_batch, [(batch, *pair) for batch in (7, None) for pair in similar])
 
 
 def test_sketches_merged_from_many_tasks_keep_their_error(spark):
