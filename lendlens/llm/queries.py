@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendlens.llm.decontamination import find_contamination
 from lendlens.llm.language_id import identify_languages, train_language_model
 from lendlens.llm.line_dedup import find_common_lines
-from lendlens.llm.mixing import Tempered, mix
+from lendlens.llm.mixing import Tempered, mix, mixture_report
 from lendlens.llm.ngram_scoring import score_with_ngrams
 from lendlens.llm.quality import clean_lines
 from lendlens.llm.repeated_passages import remove_repeated_passages
@@ -128,6 +128,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", *MIXTURE, "n_tokens", "probability", "sampled")
 
 
+def mixture_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, language and topic: its tokens, those expected, and those drawn."""
+    return mixture_report(source_mixture(spark, data_dir), list(MIXTURE))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out third."""
     docs = _documents(spark, data_dir).withColumn("held_out", _fold(3) == 1)

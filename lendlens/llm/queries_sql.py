@@ -72,10 +72,13 @@ REPEATED_PASSAGES = """
 WITH texts AS (
     SELECT doc_id, hex(coalesce(text, '')) AS digits, strlen(coalesce(text, '')) AS n_bytes
     FROM documents
+), pieces AS (
+    SELECT doc_id, base, least(n_bytes - base, 100) AS size,
+        substr(digits, 2 * base + 1, 400) AS piece
+    FROM (SELECT *, unnest(range(0, n_bytes, 100)) AS base FROM texts)
 ), windows AS (
-    SELECT doc_id, unnest(range(n_bytes)) AS place,
-        unnest(list_transform(range(n_bytes), lambda i: digits[2 * i + 1:2 * i + 200])) AS passage
-    FROM texts
+    SELECT doc_id, base + step AS place, substr(piece, 2 * step + 1, 200) AS passage
+    FROM (SELECT *, unnest(range(size)) AS step FROM pieces)
 ), repeats AS (
     SELECT doc_id, place, passage[1:2] AS byte, strlen(passage) = 200
         AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat

@@ -195,8 +195,8 @@ def _close_pairs(rows: pa.Table, max_distance: int) -> tuple[np.ndarray, np.ndar
     cells = np.unique(rows["cell"].to_numpy(), return_inverse=True)[1].astype(np.uint64)
     shared = []
     for shift in range(0, 8 * N_BYTES, 8):
-        members = np.flatnonzero(masks >> shift == 0)
-        lists = cells[members] << 8 | prints[members] >> shift & 0xFF
+        members = np.flatnonzero((masks >> shift) == 0)
+        lists = (cells[members] << 8) | ((prints[members] >> shift) & 0xFF)
         by_list = np.argsort(lists, kind="stable")
         postings = members[by_list]
         starts, sizes = runs(lists[by_list])

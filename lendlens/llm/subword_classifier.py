@@ -74,8 +74,8 @@ class Subwords:
         self.buckets = np.empty(self.bounds[-1], dtype=np.int64)
         free = self.bounds[:-1]
         for length, count in zip(SUBWORD_BYTES, counts):
-            grams = marked[ranges(starts, count)] >> 8 * (8 - length)
-            self.buckets[ranges(free, count)] = (scramble(grams) >> 32) * n_buckets >> 32
+            grams = marked[ranges(starts, count)] >> (64 - 8 * length)
+            self.buckets[ranges(free, count)] = ((scramble(grams) >> 32) * n_buckets) >> 32
             free = free + count
 
     def sum_by_text(self, bucket_values: np.ndarray) -> np.ndarray:

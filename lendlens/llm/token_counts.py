@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lendlens.functions.names import column
 from lendlens.llm.arrays import segment_sums
 from lendlens.llm.batches import balanced_batches, binary_array, text_bytes
-from lendlens.session import broadcast_bytes
+
+MAX_TOKENIZER_BYTES = 64 * 2**20
 
 # Texts are cut into pieces this many bytes at a time. The tokenizer, which needs a hundred bytes
 # of memory for each token, gets the pieces in much smaller batches.
@@ -62,7 +63,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     loaders = {".json": _load_json, ".model": _load_sentencepiece}
     if path.suffix not in loaders:
         raise ValueError(f"Expected a {' or '.join(loaders)} tokenizer file, not {path.name}")
-    if path.stat().st_size > max(broadcast_bytes(spark), 64 * 2**20):
+    if path.stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path.name} is too large to send to every executor")
     load, content = loaders[path.suffix], spark.sparkContext.broadcast(path.read_bytes())
 

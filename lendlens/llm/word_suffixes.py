@@ -35,7 +35,7 @@ class WordSuffixArray:
         tied, depth = np.arange(len(self.suffixes)), 1
         while len(tied):
             suffixes = self.suffixes[tied]
-            keys = rank[suffixes] << 32 | rank[suffixes + depth]
+            keys = (rank[suffixes] << 32) | rank[suffixes + depth]
             by_key = np.argsort(keys)
             self.suffixes[tied] = suffixes = suffixes[by_key]
             starts, sizes = runs(keys[by_key])

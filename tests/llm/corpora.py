@@ -18,9 +18,9 @@ ODD_TEXTS = (
     "  three\tshort\nwords  ",
     "\x00 nul\x00 and\x1fcontrol\x7fbytes",
     "École ÉCOLE école İstanbul STRASSE ß",
-    "no\xa0break　wide line\x85next \xa0 　 end\xa0",
+    "no\xa0break\u3000wide\u2028line\x85next \xa0 \u3000 end\xa0",
     "日本語のテキストには空白がない。" * 20,
-    "🙂 é é " * 40,
+    "🙂 é e\u0301 " * 40,
     "a" * 700,
     "ab " * 300,
     "12 345 !? ...",

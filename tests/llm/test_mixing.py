@@ -78,7 +78,7 @@ def test_the_most_used_keywords_give_the_topic(spark):
 
 
 def test_the_query_flattens_every_margin(spark, sample_dir):
-    rows = report(queries.source_mixture(spark, sample_dir), *queries.MIXTURE).values()
+    rows = queries.mixture_margins(spark, sample_dir).collect()
     for name, target in queries.MIXTURE.items():
         tokens, expected = np.array([row[2:4] for row in rows if row.column_name == name]).T
         weights = tokens**target.exponent

@@ -1,17 +1,30 @@
 """The stages together: each one's decisions reach the next, on sample and on awkward tables."""
 
+from collections import Counter
+
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lendlens.llm.decontamination import find_contamination
 from lendlens.sources.tables import read_table
-from tests.helpers import assert_same_rows
-from tests.llm.corpora import CLASHING_NAMES, awkward_rows, documents, with_clashing_columns
+from tests.helpers import table
+from tests.llm.corpora import prose, with_clashing_columns
 from tests.llm.test_line_dedup import by_dictionary
 from tests.llm.test_simhash import fingerprint_of, groups_of
 
 
+@pytest.fixture(scope="module")
+def awkward(spark, tiny_dir):
+    """Documents made up for the tests: nulls in every column, copies, a long text and a leak."""
+    rows = [(1, None, "aa", "web", None), (2, "", "aa", "web", 0), (3, "42 !", None, None, 4)]
+    rows += [(4, prose("long", 60_000), "aa", "web", None), (6, prose(6, 40), None, None, None)]
+    rows += [(doc_id, prose("copy", 40), "aa", "books", 1) for doc_id in (5, 5, 7)]
+    rows += [(8, read_table(spark, tiny_dir, "benchmark").first().text, "aa", "web", None)]
+    rows += [(None, prose("nameless", 40), "aa", "web", None), (None,) * 5]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    return with_clashing_columns(table(spark, schema, *rows))
+
+
 def stage_tables(spark, data_dir, output_dir):
     corpus_pipeline.run(spark, data_dir, str(output_dir))
     return [read_table(spark, str(output_dir), name) for name, _ in corpus_pipeline.STAGES]
@@ -34,16 +47,32 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, sample_dir, tmp_pa
     assert mixed.items() < safe.items() and 0.4 < len(mixed) / len(safe) < 0.6
 
 
-@pytest.mark.parametrize("is_empty", [False, True])
-def test_awkward_and_empty_tables_pass_with_their_columns(spark, tiny_dir, tmp_path, is_empty):
-    ordinary = read_table(spark, tiny_dir, "documents")
-    rows = ordinary.union(ordinary).unionByName(documents(spark, awkward_rows()), True)
-    docs = with_clashing_columns(rows).where(F.lit(not is_empty))
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [
+        ("language_id", [1, 2, 3, None]),
+        ("line_dedup", []),
+        ("simhash_near_dedup", [2, 5, 7]),
+        ("benchmark_decontamination", [8]),
+    ],
+)
+def test_what_a_filtering_stage_does_with_awkward_rows(spark, tiny_dir, awkward, name, gone):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, awkward, tiny_dir)
+    assert kept.dtypes == awkward.dtypes
+    before, after = (Counter(df.drop("n_chars").collect()) for df in (awkward, kept))
+    assert after <= before
+    assert Counter(row.doc_id for row in (before - after).elements()) == Counter(gone)
+
+
+def test_mixing_takes_awkward_rows_whole_and_repeated_ones_together(spark, tiny_dir, awkward):
+    kept = corpus_pipeline.mix_sources(spark, awkward, tiny_dir)
+    before, after = Counter(awkward.collect()), Counter(kept.collect())
+    assert kept.dtypes == awkward.dtypes and set() < after.items() < before.items()
+
+
+def test_an_empty_table_passes_through_every_stage(spark, tiny_dir, tmp_path):
+    docs = with_clashing_columns(read_table(spark, tiny_dir, "documents")).limit(0)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     read_table(spark, tiny_dir, "benchmark").write.parquet(str(tmp_path / "benchmark.parquet"))
     tables = stage_tables(spark, str(tmp_path), tmp_path / "stages")
-    assert [stage.dtypes for stage in tables] == [docs.dtypes] * 5
-    ids = [row.doc_id for row in tables[2].collect() if row.doc_id is not None]
-    assert len(ids) == len(set(ids)) and (len(ids) > 150) != is_empty
-    extras = {row[len(rows.columns) :] for row in tables[-1].collect()}
-    assert_same_rows(extras, [] if is_empty else [("mine",) * len(CLASHING_NAMES)])
+    assert [(stage.dtypes, stage.count()) for stage in tables] == [(docs.dtypes, 0)] * 5

@@ -84,7 +84,7 @@ def test_a_repeated_row_and_a_row_without_an_id_are_later_copies(spark):
 def test_a_character_that_is_cut_in_two_is_marked(spark):
     rows = [(1, "abcdefgh" + "é"), (2, "abcdefgh" + "è!")]
     cut = remove_repeated_passages(documents(spark, rows), window_bytes=8).orderBy("doc_id")
-    assert [row.kept_text for row in cut.collect()] == ["abcdefghé", "�!"]
+    assert [row.kept_text for row in cut.collect()] == ["abcdefghé", "\ufffd!"]
 
 
 def test_tables_without_windows_lose_nothing(spark):

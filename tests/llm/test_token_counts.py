@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import awkward_rows, documents, with_clashing_columns
 from tests.odd_tables import read_rows
 
-PIECES = (*" \n\t\r\xa0\x85　 \x1c", "  ", " ", "a", "the", "'s", "'", "é", "à", "語", "7")
+PIECES = (*" \n\t\r\xa0\x85\u3000\u2009\x1c", "  ", " ", "a", "the", "'s", "'", "é", "à", "語", "7")
 
 
 def tricky_rows():
