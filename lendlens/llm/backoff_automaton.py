@@ -61,8 +61,8 @@ class NgramTrie:
 
     def hashes(self) -> Iterator[np.ndarray]:
         """For each length, a 64-bit hash of every n-gram that is the same in any batch."""
-        words = map(xxhash.xxh3_64_intdigest, [b"", *self.vocabulary.to_pylist()])
-        hashes = of_token = np.fromiter(words, dtype=np.uint64)
+        words = [b"", *self.vocabulary.to_numpy(zero_copy_only=False)]
+        hashes = of_token = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64)
         yield hashes
         for below, level in pairwise(self.levels):
             contexts, tokens = split_arcs(self.arcs[level])

@@ -143,7 +143,7 @@ def _add_up(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 64-bit numbers byte plane by byte plane, so that unused bytes cost nothing."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), level=1)
+    return zstandard.compress(planes.ravel(), level=1)
 
 
 def _unpack(block: bytes) -> np.ndarray:
