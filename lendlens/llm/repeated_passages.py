@@ -7,7 +7,7 @@ anchor, and neighbouring windows mostly share one, so they travel together as a
 
 1. Anchors are counted over the corpus. A window whose anchor occurs once has no equal, and its
    part of the array is never built.
-2. The other stretches are shuffled by anchor; identical ones are merged on the way.
+2. The other stretches are shuffled by anchor, and identical ones are merged.
 3. Each anchor's suffixes are sorted deep-shallow, which gives every window's first occurrence.
 4. Each shard removes the windows that it sent out and did not get back as a first occurrence.
 
@@ -108,14 +108,16 @@ def _first_occurrences(stretches: DataFrame, window: int) -> DataFrame:
         for rows in whole_groups(batches, "anchor", _STRETCHES_PER_SORT):
             yield _earliest_of_equal_suffixes(rows, window)
 
-    distinct = stretches.groupBy("anchor", "text").agg(
+    # One shuffle serves both for merging identical stretches and for sorting.
+    route = F.when(F.col("is_crowded"), F.xxhash64("text")).otherwise(F.col("anchor"))
+    routed = stretches.withColumn("anchor", route).repartition("anchor")
+    distinct = routed.groupBy("anchor", "text").agg(
         F.min(F.struct("id", "shard", "offset")).alias("place"),
         F.bool_or("is_crowded").alias("is_crowded"),
     )
     by_suffix_array = (
         distinct.where(~F.col("is_crowded"))
         .select("anchor", "text", "place.*")
-        .repartition("anchor")
         .sortWithinPartitions("anchor", "id", "shard", "offset")
         .mapInArrow(sort_anchors, _WINDOW_RANGES)
     )
