@@ -71,7 +71,7 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected`` to every row.
 
-    A text is rejected if its score is below the model's calibrated threshold; ``lang_pred`` is
+    A text is rejected if its score is below the model's ``min_confidence``; ``lang_pred`` is
     still the likeliest language, and of equally likely ones the first by code point. A text that
     is null or has no letter is ``und`` with a score of 0, and is rejected. A model that knows no
     language calls all other texts ``und`` too, but has no grounds to reject them.

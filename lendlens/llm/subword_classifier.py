@@ -21,13 +21,13 @@ SUBWORD_BYTES = (2, 3, 4)
 
 _CALIBRATE_ONE_IN = 5
 _CALIBRATION_PASSAGES = 4000
+_WRONG_LABEL_SHARES = (0.0003, 0.003, 0.01, 0.03, 0.1, 0.2, 0.4)
 
 
 class Settings(NamedTuple):
     """How the classifier is sized, trained and calibrated.
 
-    ``min_precision`` is the share of accepted calibration passages that must be right. The
-    threshold that achieves it is never set below ``min_confidence``.
+    A text is rejected if the calibrated probability of its best class is below ``min_confidence``.
     """
 
     bucket_bits: int = 17
@@ -35,7 +35,6 @@ class Settings(NamedTuple):
     n_steps: int = 20_000
     learning_rate: float = 1.0
     passage_words: int = 32
-    min_precision: float = 0.99
     min_confidence: float = 0.6
     seed: int = 42
 
@@ -92,7 +91,7 @@ class Subwords:
 def train_classifier(texts: pa.Array, classes: np.ndarray, settings: Settings) -> Classifier:
     """Learn classes, numbered from 0, by stochastic gradient descent on random passages.
 
-    Every fifth text of a class is held back to calibrate the probabilities and the threshold.
+    Every fifth text of a class is held back to calibrate the probabilities.
     Embeddings start at zero, so a subword that training never saw favours no class.
     """
     random = np.random.default_rng(settings.seed)
@@ -113,7 +112,7 @@ def train_classifier(texts: pa.Array, classes: np.ndarray, settings: Settings) -
     if is_held_back.any():
         drawn = random.choice(np.flatnonzero(is_held_back), _CALIBRATION_PASSAGES)
         passages = _draw_passages(corpus, drawn, 16 * settings.passage_words, random)
-        model = _calibrate(model, corpus, passages, classes[drawn], settings)
+        model = _calibrate(model, corpus, passages, classes[drawn])
     return model
 
 
@@ -140,36 +139,27 @@ def _descend(model: Classifier, buckets: np.ndarray, label: int, rate: float) ->
 
 
 def _calibrate(
-    model: Classifier,
-    corpus: Subwords,
-    passages: list[tuple[int, int]],
-    labels: np.ndarray,
-    settings: Settings,
+    model: Classifier, corpus: Subwords, passages: list[tuple[int, int]], labels: np.ndarray
 ) -> Classifier:
-    """Choose the temperature and damping of the least cross-entropy, and then the threshold."""
+    """Choose the temperature and damping under which the held-back labels are likeliest.
+
+    Some share of the labels is taken to be random, since a passage may be a quotation in another
+    language. Otherwise those few would drag down the score of every clear text.
+    """
     sums, sizes = np.zeros((len(labels), len(model.weights))), np.zeros((len(labels), 1))
     for number, passage in enumerate(passages):
         buckets = corpus.of_passage(*passage)
         sums[number], sizes[number] = model.embeddings[buckets].sum(axis=0), len(buckets)
     logits, n_classes = sums @ model.weights, model.weights.shape[1]
-    # Softened targets keep the temperature above zero when no passage is misjudged.
-    truth = (np.eye(n_classes)[labels] * len(labels) + 1) / (len(labels) + n_classes)
-
-    def probabilities(temperature: float, damping: float) -> np.ndarray:
-        return _softmax(logits / temperature / (sizes + damping))
-
-    def cross_entropy(choice: tuple[float, float]) -> float:
-        return -(truth * np.log(probabilities(*choice) + 1e-300)).sum()
-
-    choices = product(2.0 ** np.arange(-3, 3.5, 0.5), [0, *2.0 ** np.arange(1, 9)])
-    temperature, damping = min(choices, key=cross_entropy)
-    calibrated = probabilities(temperature, damping)
-    confidence, is_right = calibrated.max(axis=1), calibrated.argmax(axis=1) == labels
-    surest_first = np.argsort(-confidence, kind="stable")
-    precision = np.cumsum(is_right[surest_first]) / np.arange(1, len(labels) + 1)
-    good_enough = confidence[surest_first][precision >= settings.min_precision]
-    threshold = max(good_enough.min(initial=settings.min_precision), settings.min_confidence)
-    return Classifier(model.embeddings, model.weights / temperature, damping, float(threshold))
+
+    def log_likelihood(choice: tuple[float, float]) -> float:
+        temperature, damping = choice
+        given = _softmax(logits / temperature / (sizes + damping))[np.arange(len(labels)), labels]
+        return max(np.log((1 - w) * given + w / n_classes).sum() for w in _WRONG_LABEL_SHARES)
+
+    choices = product(2.0 ** np.arange(-2, 3.5, 0.5), [0, *2.0 ** np.arange(1, 9)])
+    temperature, damping = max(choices, key=log_likelihood)
+    return model._replace(weights=model.weights / temperature, damping=damping)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -21,10 +21,13 @@ def labelled_rows(seed, n_words, n_texts):
     return [(prose(name, n_words, ALPHABETS[lang]), lang) for lang, name in texts]
 
 
+TRAINING_ROWS = labelled_rows("train", 200, 50)
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     useless = [(None, "dd"), ("123", "ee"), ("no label", None)]
-    return table(spark, LABELLED, *labelled_rows("train", 200, 50), *useless)
+    return table(spark, LABELLED, *TRAINING_ROWS, *useless)
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,13 @@ def test_scores_of_single_words_say_how_often_they_are_right(spark, model):
     assert found.right[found.rejected].mean() < 0.7 < 0.9 < found.right[~found.rejected].mean()
 
 
+def test_wrong_labels_do_not_get_clear_texts_rejected(spark):
+    rows = [(text, "aa" if at % 7 == 0 else lang) for at, (text, lang) in enumerate(TRAINING_ROWS)]
+    model = train_language_model(table(spark, LABELLED, *rows), settings=QUICK)
+    found = identify_languages(table(spark, LABELLED, *labelled_rows("test", 60, 50)), model)
+    assert found.where("rejected OR lang != lang_pred").isEmpty()
+
+
 def test_the_whole_text_counts_and_foreign_text_is_rejected(spark, model):
     changing = prose(1, 3000, ALPHABETS["aa"]) + prose(2, 30_000, ALPHABETS["cc"]).upper()
     docs = with_clashing_columns(documents(spark, [(1, changing), (2, prose(3, 80, "жщыюя"))]))
