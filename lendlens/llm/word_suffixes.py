@@ -48,8 +48,13 @@ class WordSuffixArray:
 
         A match that begins at ``probe[i]`` is returned if it has ``min_length[i]`` words or more.
         Each search narrows its range of the array by one word at a time. The suffixes that leave
-        the range at some depth share exactly that many words with the probe.
+        the range at some depth share exactly that many words with the probe. A search ends early
+        once all of its range follows the same word as it does: it then lies inside a match that
+        another search reports. A long passage is thus walked once, not once from each of its words.
         """
+        word_before = self.words[self.suffixes - 1]
+        run_starts, run_sizes = runs(word_before)
+        run_end = np.repeat(run_starts + run_sizes, run_sizes)
         starts = np.flatnonzero(probe != STOP)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.suffixes))
         found, depth = [np.zeros((3, 0), dtype=np.int64)], 0
@@ -66,7 +71,10 @@ class WordSuffixArray:
                 is_whole = (before == STOP) | (before != self.words[in_shard - 1])
                 lengths = np.full_like(in_probe, depth)
                 found.append(np.stack([in_probe, in_shard, lengths])[:, is_whole])
-            goes_on = next_low < next_high
+            goes_on = np.flatnonzero(next_low < next_high)
+            first, before = next_low[goes_on], probe[starts[goes_on] - 1]
+            is_inside = (word_before[first] == before) & (run_end[first] >= next_high[goes_on])
+            goes_on = goes_on[(before == STOP) | ~is_inside]
             starts, low, high = starts[goes_on], next_low[goes_on], next_high[goes_on]
             depth += 1
         matches = np.hstack(found)

@@ -2,6 +2,8 @@
 
 import random
 import re
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -48,6 +50,28 @@ def test_suffixes_are_sorted_up_to_their_stops(numbers):
     assert sorted(starts) == [at for at, word in enumerate(words) if word != STOP]
 
 
+@given(*[st.lists(st.sampled_from([STOP, 1, 1, 1, 2, 2, 3]), max_size=40)] * 2, st.integers(1, 4))
+@hypothesis_settings(deadline=None, database=None, max_examples=300)
+def test_the_search_finds_every_match_that_cannot_be_extended(in_probe, in_shard, min_length):
+    probe, shard, expected = [*in_probe, STOP], [*in_shard, STOP], []
+    for a, b in product(range(len(probe)), range(len(shard))):
+        length = [x == y != STOP for x, y in zip(probe[a:], shard[b:])].index(False)
+        if length >= min_length and not probe[a - 1] == shard[b - 1] != STOP:
+            expected.append((a, b, length))
+    index = WordSuffixArray(np.array(shard))
+    found = index.longest_matches(np.array(probe), np.full(len(probe), min_length))
+    assert sorted(zip(*found)) == expected
+
+
+def test_a_long_item_costs_searches_in_proportion_to_its_length():
+    item = np.append(np.random.default_rng(7).integers(1, 500, 2000), STOP)
+    index = WordSuffixArray(np.tile(item, 3))
+    with patch.object(index, "_bisect", wraps=index._bisect) as bisect:
+        found = index.longest_matches(item, np.full(len(item), 10))
+    assert found.length.tolist() == [2000] * 3
+    assert sum(len(call.args[0]) for call in bisect.call_args_list) < 10 * len(item)
+
+
 @pytest.mark.parametrize(("block_bytes", "shard_bytes"), [(BLOCK_BYTES, 2**23), (500, 300)])
 def test_all_longest_matches_are_found_however_the_work_is_cut(spark, block_bytes, shard_bytes):
     draws = random.Random(4)
