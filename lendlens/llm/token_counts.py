@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -29,12 +31,19 @@ _ENCODE_BYTES = 128 * 2**10
 # The bytes in which the UTF-8 form of a white-space character can end.
 _SPACE_ENDINGS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 
+# A longer run without spaces is also cut where one of these letters (ASCII, kana, Han, Hangul) or
+# digits meets one of these punctuation marks.
+_RUN_CHARS = 1024
+_LETTERS = r"0-9A-Za-z\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
+_MARKS = string.punctuation + "、。，：；！？"
+
 
 class _Encoder(NamedTuple):
-    """A tokenizer's lengths, and whether no token of it reaches from a word into the next space."""
+    """A tokenizer's lengths, and the spaces and marks into which no token reaches from a word."""
 
     lengths: Callable[[list[str]], list[int]]
-    stops_at_spaces: bool
+    stops_at_spaces: bool = False
+    stops_at_marks: str = ""
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -53,8 +62,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     truncated or padded.
 
     If the tokenizer's settings prove it safe, texts are cut before each space or line break that
-    follows a word. A very long text then never reaches the tokenizer at once, and pieces that
-    recur in a batch are encoded once. Other tokenizers get whole texts. The count is the same.
+    follows a word, and long runs without either, such as Chinese prose or minified code, before
+    punctuation. A very long text then never reaches the tokenizer at once, and pieces that recur
+    in a batch are encoded once. Other tokenizers get whole texts. The count is the same.
 
     Null and empty texts have no bytes or tokens, and invalid UTF-8 is encoded as U+FFFD. Repeated
     rows are counted alike, columns with the two names are replaced, and an empty table stays empty.
@@ -87,6 +97,8 @@ def _count(texts: pa.Array, encoder: _Encoder) -> np.ndarray:
         ends_word = np.frombuffer(data.tobytes().translate(table), dtype=bool)
         is_cut[1:-1] = ends_word[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
     is_cut[bounds] = True
+    if encoder.stops_at_marks:
+        is_cut[list(_cuts_at_marks(data, np.flatnonzero(is_cut), encoder.stops_at_marks))] = True
     starts = np.flatnonzero(is_cut[:-1])
     pieces = binary_array(data, starts).dictionary_encode()
     lengths = []
@@ -96,6 +108,18 @@ def _count(texts: pa.Array, encoder: _Encoder) -> np.ndarray:
     return segment_sums(per_piece, np.searchsorted(starts, bounds))
 
 
+def _cuts_at_marks(data: np.ndarray, cuts: np.ndarray, marks: str) -> Iterator[int]:
+    """Further places to cut, between a letter and a mark, where the ``cuts`` lie far apart."""
+    word_end = re.compile(f"[{_LETTERS}](?=[{re.escape(marks)}])")
+    for number in np.flatnonzero(np.diff(cuts) > _RUN_CHARS):
+        position, n_chars = cuts[number], 0
+        run = data[position : cuts[number + 1]].tobytes().decode()
+        while found := word_end.search(run, n_chars + _RUN_CHARS):
+            position += len(run[n_chars : found.end()].encode())
+            n_chars = found.end()
+            yield position
+
+
 def _load_json(content: bytes) -> _Encoder:
     # A task owns one core; the library would otherwise start a thread for each of the machine's.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -106,12 +130,16 @@ def _load_json(content: bytes) -> _Encoder:
     def lengths(texts: list[str]) -> list[int]:
         return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
-    return _Encoder(lengths, _stops_at_spaces(json.loads(content)))
+    settings = json.loads(content)
+    if not _stops_at_spaces(settings):
+        return _Encoder(lengths)
+    added = "".join(token["content"] for token in settings.get("added_tokens", []))
+    return _Encoder(lengths, True, "".join(mark for mark in _MARKS if mark not in added))
 
 
 def _load_sentencepiece(content: bytes) -> _Encoder:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return _Encoder(lambda texts: list(map(len, model.encode(texts, num_threads=1))), False)
+    return _Encoder(lambda texts: list(map(len, model.encode(texts, num_threads=1))))
 
 
 def _stops_at_spaces(settings: dict) -> bool:

@@ -2,13 +2,15 @@
 
 import json
 import random
+from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lendlens.llm import queries
+from lendlens.llm import queries, token_counts
 from lendlens.llm.batches import balanced_batches
 from lendlens.llm.token_counts import count_tokens, tokenizer_path
 from tests.helpers import assert_same_rows
@@ -54,6 +56,23 @@ def test_a_token_that_swallows_spaces_prevents_cutting_and_truncation_is_off(spa
     assert_counts_like_whole_texts(spark, str(tmp_path / "greedy.json"))
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        ("語", "文", "の", "テ", "한", "。", "，", "」", "々", "é"),
+        ("key", "7", "'s", "'", "l", '":', "{", ",", "_", "|>", "<|endoftext|>", "\t"),
+    ],
+)
+def test_a_long_text_without_spaces_is_encoded_in_short_pieces(parts):
+    path = tokenizer_path(queries.TOKENIZER_FILE)
+    texts = ["".join(random.Random(seed).choices(parts, k=60_000)) for seed in range(3)]
+    encoder = token_counts._load_json(Path(path).read_bytes())
+    lengths = Mock(wraps=encoder.lengths)
+    counts = token_counts._count(pa.array(texts), encoder._replace(lengths=lengths))
+    assert counts.tolist() == list(map(whole_text_counter(path), texts))
+    assert max(len(piece) for call in lengths.call_args_list for piece in call.args[0]) < 2000
+
+
 def test_batches_are_balanced_by_bytes_and_lose_no_text():
     texts = ["x" * 5000] * 20 + ["x" * 50] * 1000 + [None] * 1000
     batches = [batch.to_pylist() for batch in balanced_batches(pa.array(texts), 20_000)]
