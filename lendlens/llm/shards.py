@@ -39,10 +39,11 @@ class Shard(NamedTuple):
 
 
 class Shards:
-    """Documents dealt out by the hash of their id, so that a task run again sees the same shard.
+    """Documents dealt out by a hash of id and text, so that a task run again sees the same shard.
 
-    The texts are compressed and shuffled once. All passes of one query read that same shuffle. In
-    a large corpus, each task works through many shards one after another.
+    Neither the copies of one text nor the texts of one id gather in a shard. The texts are
+    compressed and shuffled once. All passes of one query read that same shuffle. In a large
+    corpus, each task works through many shards one after another.
     """
 
     def __init__(self, docs: DataFrame, id_col: str, text_col: str, **other_columns: Column):
@@ -54,7 +55,7 @@ class Shards:
         self.count = max(math.ceil(self.n_bytes / shard_bytes(spark)), for_speed, 1)
         n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.n_tasks = min(self.count, max(n_partitions, _TASKS_PER_CORE * n_cores))
-        shard = F.pmod(F.xxhash64(key, F.when(key.isNull(), text)), F.lit(self.count))
+        shard = F.pmod(F.xxhash64(key, text), F.lit(self.count))
         rows = docs.select(
             shard.alias("shard"),
             key.alias("id"),
