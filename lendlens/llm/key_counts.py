@@ -8,13 +8,15 @@ corpus costs one entry per shard, like any other.
 
 With very many shards, blocks would shrink to a key or two. Shards then form teams of at most
 ``MAX_FAN_OUT``, and each team adds up its counts and asks the next level as if it were one shard.
-Every group thus stays the size of one shard's keys, and three levels serve 16 million shards.
+Every group thus stays the size of one shard's keys, and two levels serve 16 million shards.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,23 @@ from pyspark.sql import functions as F
 from lendlens.llm.arrays import offsets_of, runs
 from lendlens.llm.shards import Columns, Shard, Shards
 
-MAX_FAN_OUT = 256
+# Blocks this many to a shard take a fifth more bytes than large ones; a level repeats them all.
+MAX_FAN_OUT = 4096
 
 # ``shard`` is the sender: a shard on the first level, and a team on later ones.
 _ANSWERS = "kind long, bucket long, shard long, counts binary"
 _BLOCKS = f"{_ANSWERS}, keys binary"
 
 
+class _Sums(NamedTuple):
+    """Some blocks' distinct keys and their sums; ``asked`` finds each block's keys among them."""
+
+    keys: np.ndarray
+    sums: np.ndarray
+    asked: np.ndarray
+    block_sizes: np.ndarray
+
+
 class KeyCounts:
     """Sums of the counts that ``keys_of(shard)`` gives.
 
@@ -74,7 +86,7 @@ class KeyCounts:
 
         def summarize(blocks: pa.Table) -> pa.Table:
             # A filter in the plan would be pushed below the shuffle, which then ran twice.
-            sums = _add_up(blocks)[1] if blocks["kind"][0].as_py() == kind else np.zeros(0, int)
+            sums = _add_up(blocks).sums if blocks["kind"][0].as_py() == kind else np.zeros(0, int)
             return pa.table({"n_keys": [np.count_nonzero(sums)], "total": [sums.sum()]})
 
         parts = self._levels[-1].applyInArrow(summarize, "n_keys long, total long")
@@ -92,8 +104,7 @@ class KeyCounts:
 def corpus_counts(answers: pa.Table, kind: int = 0) -> np.ndarray:
     """The corpus-wide count of each of a shard's keys, in the order in which it gave them."""
     blocks = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")["counts"]
-    counts = [np.zeros(0, dtype=np.uint64), *map(_unpack, blocks.to_pylist())]
-    return np.concatenate(counts).view(np.int64)
+    return _unpack(blocks)[0].view(np.int64)
 
 
 def _blocks(
@@ -101,22 +112,22 @@ def _blocks(
 ) -> pa.Table:
     buckets = ((keys >> 32) * n_ranges >> 32).view(np.int64)
     starts, sizes = runs(buckets)
-    parts = list(map(slice, starts, starts + sizes))
-    gaps = (np.diff(keys[part], prepend=np.uint64(0)) for part in parts)
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[starts] = keys[starts]
     return pa.table(
         {
-            "kind": np.full(len(parts), kind),
+            "kind": np.full(len(starts), kind),
             "bucket": buckets[starts],
-            "shard": np.full(len(parts), sender),
-            "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-            "keys": pa.array(map(_pack, gaps), pa.binary()),
+            "shard": np.full(len(starts), sender),
+            "counts": _pack(counts, sizes),
+            "keys": _pack(gaps, sizes),
         }
     )
 
 
 def _asking_onward(n_ranges: int) -> Callable[[pa.Table], pa.Table]:
     def merge(blocks: pa.Table) -> pa.Table:
-        keys, sums, _ = _add_up(blocks)
+        keys, sums, *_ = _add_up(blocks)
         return _blocks(blocks["kind"][0].as_py(), blocks["team"][0].as_py(), keys, sums, n_ranges)
 
     return merge
@@ -124,28 +135,35 @@ def _asking_onward(n_ranges: int) -> Callable[[pa.Table], pa.Table]:
 
 def _answer(blocks: pa.Table, from_above: pa.Table | None) -> pa.Table:
     """Answer each block with the team's own sums, or with those that the next level gave it."""
-    _, sums, asked = _add_up(blocks)
-    if from_above is not None:
-        sums = corpus_counts(from_above, blocks["kind"][0].as_py())
-    counts = [_pack(sums[places]) for places in asked]
-    return blocks.select(["kind", "bucket", "shard"]).append_column("counts", [counts])
+    summed = _add_up(blocks)
+    kind = blocks["kind"][0].as_py()
+    sums = summed.sums if from_above is None else corpus_counts(from_above, kind)
+    counts = _pack(sums[summed.asked], summed.block_sizes)
+    return blocks.select(["kind", "bucket", "shard"]).append_column("counts", counts)
 
 
-def _add_up(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys, the sum of each, and for each block where its keys are among them."""
-    keys = [np.cumsum(_unpack(block)) for block in blocks["keys"].to_pylist()]
-    counts = np.concatenate([_unpack(block) for block in blocks["counts"].to_pylist()])
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(places, counts).astype(np.int64)
-    return distinct, sums, np.split(places, offsets_of(list(map(len, keys)))[1:-1])
+def _add_up(blocks: pa.Table) -> _Sums:
+    gaps, sizes = _unpack(blocks["keys"])
+    starts, keys = offsets_of(sizes)[:-1], np.cumsum(gaps)
+    # The running sum wraps around, and taking off that of the earlier blocks undoes it.
+    keys -= np.repeat(keys[starts] - gaps[starts], sizes)
+    distinct, places = np.unique(keys, return_inverse=True)
+    sums = np.bincount(places, _unpack(blocks["counts"])[0]).astype(np.int64)
+    return _Sums(distinct, sums, places, sizes)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane, so that unused bytes cost nothing."""
+def _pack(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Blocks of 64-bit numbers, compressed by byte plane so that unused bytes cost nothing."""
     planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.ravel(), level=1)
-
-
-def _unpack(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), dtype=np.uint8).reshape(8, -1)
-    return planes.T.ravel().view("<u8")
+    compress = zstandard.ZstdCompressor(level=1).compress
+    bounds = pairwise(offsets_of(sizes).tolist())
+    return pa.array([compress(planes[:, begin:end].ravel()) for begin, end in bounds], "binary")
+
+
+def _unpack(blocks: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and sizes that ``_pack`` was given."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    raw = [decompress(block) for block in blocks.to_pylist()]
+    parts = (np.frombuffer(planes, np.uint8).reshape(8, -1).T for planes in raw)
+    sizes = np.array([len(planes) // 8 for planes in raw], dtype=np.int64)
+    return np.vstack([np.zeros((0, 8), np.uint8), *parts]).ravel().view("<u8"), sizes

@@ -12,7 +12,7 @@ from lendlens.llm.shards import SHARD_BYTES, Shards
 from tests.helpers import plan_of, settings
 
 
-@pytest.mark.parametrize("max_fan_out", [256, 3])
+@pytest.mark.parametrize("max_fan_out", [key_counts.MAX_FAN_OUT, 3])
 def test_counts_are_exact_and_the_corpus_is_shuffled_once(spark, monkeypatch, max_fan_out):
     def distinct_numbers(shard):
         numbers = np.array(b" ".join(shard.texts.to_pylist()).split(), dtype=np.uint64)
