@@ -57,7 +57,7 @@ class KeyCounts:
     ):
         n_levels = max(math.ceil(math.log(shards.count, MAX_FAN_OUT)), 1)
         self._fan_out = fan_out = math.ceil(shards.count ** (1 / n_levels))
-        self._n_tasks = shards.n_tasks
+        self._shards = shards
 
         def ask(shard: Shard) -> Columns:
             parts = [
@@ -96,9 +96,9 @@ class KeyCounts:
         return self._grouped(blocks, "bucket", f"shard div {self._fan_out}")
 
     def _grouped(self, rows: DataFrame, key_range: str, team: str) -> GroupedData:
-        group = ("kind", "key_range", "team")
         marked = rows.selectExpr("*", f"{key_range} AS key_range", f"{team} AS team")
-        return marked.repartition(self._n_tasks, *group).groupBy(*group)
+        number = F.col("team") * self._fan_out + F.col("key_range")
+        return self._shards.deal(marked, number, "kind", "key_range", "team")
 
 
 def corpus_counts(answers: pa.Table, kind: int = 0) -> np.ndarray:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,7 +62,15 @@ class Shards:
             map_texts(_compress_texts, text, "binary").alias("text"),
             *[value.alias(name) for name, value in other_columns.items()],
         )
-        self._groups = rows.repartition(self.n_tasks, "shard").groupBy("shard")
+        self._groups = self.deal(rows, F.col("shard"), "shard")
+
+    def deal(self, rows: DataFrame, number: Column, *keys: str) -> GroupedData:
+        """Group rows by ``keys``, and give the groups to the tasks in turn by their ``number``.
+
+        Hashing so few, large groups would leave a third of the tasks idle and give others several.
+        """
+        marked = rows.withColumn("task", (number % self.n_tasks).cast("int"))
+        return marked.repartitionById(self.n_tasks, "task").groupBy("task", *keys)
 
     def apply(self, function: Callable[..., Columns], schema: str, *tables: DataFrame) -> DataFrame:
         """Call ``function(shard, *parts)`` for every shard that has documents.
@@ -83,7 +91,7 @@ class Shards:
             return self._groups.applyInArrow(lambda rows: on_shard(rows, None), schema)
         wrapped = [t.select("shard", F.struct("*").alias(name)) for name, t in zip(names, tables)]
         mail = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
-        both = self._groups.cogroup(mail.repartition(self.n_tasks, "shard").groupBy("shard"))
+        both = self._groups.cogroup(self.deal(mail, F.col("shard"), "shard"))
         return both.applyInArrow(on_shard, schema)
 
     def to_every_shard(self, one_row: DataFrame) -> DataFrame:
@@ -101,4 +109,4 @@ def _open_shard(rows: pa.Table) -> Shard:
     rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
     decompress = zstandard.ZstdDecompressor().decompress
     texts = pa.array([decompress(text) for text in rows["text"].to_pylist()], pa.large_binary())
-    return Shard(rows["shard"][0].as_py(), rows.drop_columns(["shard", "text"]), texts)
+    return Shard(rows["shard"][0].as_py(), rows.drop_columns(["task", "shard", "text"]), texts)

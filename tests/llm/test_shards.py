@@ -1,9 +1,10 @@
 """Shards stay about equally large, whatever many rows have in common."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlens.llm.shards import SHARD_BYTES, Shards
-from tests.helpers import settings, values
+from tests.helpers import plan_of, settings, values
 
 
 @pytest.mark.parametrize(
@@ -20,3 +21,14 @@ def test_an_id_or_a_text_on_a_third_of_the_rows_fills_no_shard(spark, doc_id, te
         shards = Shards(docs, "doc_id", "text")
     sizes = values(shards.apply(lambda shard: {"n_rows": [len(shard.rows)]}, "n_rows long"))
     assert sum(sizes) == 3000 and max(sizes) < 1.3 * 3000 / shards.count < 1000
+
+
+def test_every_task_gets_one_shard_and_each_side_is_shuffled_once(spark):
+    docs = spark.range(3000).selectExpr("id", "string(id) AS text")
+    with settings(spark, {SHARD_BYTES: "10000"}):
+        shards = Shards(docs, "id", "text")
+    mail = shards.to_every_shard(spark.range(1))
+    seen = shards.apply(lambda shard, own: {"n_letters": [len(own)]}, "n_letters long", mail)
+    placed = seen.select(F.spark_partition_id(), "n_letters")
+    assert placed.collect() == [(task, 1) for task in range(shards.count)]
+    assert plan_of(placed).partition("== Initial Plan ==")[0].count("Exchange") == 2
