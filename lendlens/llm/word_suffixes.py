@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lendlens.llm.arrays import ranges, runs
+from lendlens.llm.arrays import ranges, runs, segment_of
 
 STOP = 0
 
@@ -23,6 +23,37 @@ class Matches(NamedTuple):
     length: np.ndarray
 
 
+class _WordsBefore:
+    """The word before each suffix of the array, as runs of equal words.
+
+    Each query is a range of the array and a word. No suffix counts as following ``STOP``.
+    """
+
+    def __init__(self, words: np.ndarray):
+        starts = runs(words)[0]
+        self._words, self._bounds = words[starts], np.append(starts, len(words))
+
+    def all_follow(self, low: np.ndarray, high: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether all suffixes in each range, which must not be empty, follow its word."""
+        run = segment_of(low, self._bounds)
+        return (word != STOP) & (self._words[run] == word) & (self._bounds[run + 1] >= high)
+
+    def not_following(
+        self, low: np.ndarray, high: np.ndarray, word: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes that do not follow their range's word: that range, and their slots.
+
+        The others are skipped a run at a time, so the work is in proportion to the result.
+        """
+        first = segment_of(low, self._bounds)
+        n_runs = segment_of(high - 1, self._bounds) - first + 1
+        query, run = np.repeat(np.arange(len(low)), n_runs), ranges(first, n_runs)
+        differs = (word[query] == STOP) | (self._words[run] != word[query])
+        begin = np.maximum(self._bounds[run], low[query])
+        sizes = (np.minimum(self._bounds[run + 1], high[query]) - begin) * differs
+        return np.repeat(query, sizes), ranges(begin, sizes)
+
+
 class WordSuffixArray:
     """The suffixes of a sequence of words, sorted by prefix doubling."""
 
@@ -52,30 +83,25 @@ class WordSuffixArray:
         once all of its range follows the same word as it does: it then lies inside a match that
         another search reports. A long passage is thus walked once, not once from each of its words.
         """
-        word_before = self.words[self.suffixes - 1]
-        run_starts, run_sizes = runs(word_before)
-        run_end = np.repeat(run_starts + run_sizes, run_sizes)
+        words_before = _WordsBefore(self.words[self.suffixes - 1])
         starts = np.flatnonzero(probe != STOP)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.suffixes))
         found, depth = [np.zeros((3, 0), dtype=np.int64)], 0
         while len(starts):
-            wanted = probe[starts + depth]
+            wanted, before = probe[starts + depth], probe[starts - 1]
             next_low = self._bisect(low, high, depth, wanted)
             next_high = self._bisect(next_low, high, depth, wanted + (wanted != STOP))
             is_long = depth >= min_length[starts]
             for begin, end in ((low, next_low), (next_high, high)):
-                sizes = (end - begin)[is_long]
-                in_probe = np.repeat(starts[is_long], sizes)
-                in_shard = self.suffixes[ranges(begin[is_long], sizes)]
-                before = probe[in_probe - 1]
-                is_whole = (before == STOP) | (before != self.words[in_shard - 1])
-                lengths = np.full_like(in_probe, depth)
-                found.append(np.stack([in_probe, in_shard, lengths])[:, is_whole])
-            goes_on = np.flatnonzero(next_low < next_high)
-            first, before = next_low[goes_on], probe[starts[goes_on] - 1]
-            is_inside = (word_before[first] == before) & (run_end[first] >= next_high[goes_on])
-            goes_on = goes_on[(before == STOP) | ~is_inside]
-            starts, low, high = starts[goes_on], next_low[goes_on], next_high[goes_on]
+                if len(ending := np.flatnonzero(is_long & (begin < end))):
+                    bounds = begin[ending], end[ending]
+                    search, slots = words_before.not_following(*bounds, before[ending])
+                    lengths = np.full_like(slots, depth)
+                    found.append(np.stack([starts[ending[search]], self.suffixes[slots], lengths]))
+            going = np.flatnonzero(next_low < next_high)
+            is_inside = words_before.all_follow(next_low[going], next_high[going], before[going])
+            going = going[~is_inside]
+            starts, low, high = starts[going], next_low[going], next_high[going]
             depth += 1
         matches = np.hstack(found)
         return Matches(*matches[:, np.lexsort(matches[:2])])

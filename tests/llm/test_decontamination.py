@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from lendlens.llm import queries, queries_sql
+from lendlens.llm import queries, queries_sql, word_suffixes
 from lendlens.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
 from lendlens.llm.shards import SHARD_BYTES
 from lendlens.llm.word_suffixes import STOP, WordSuffixArray
@@ -72,6 +72,15 @@ def test_a_long_item_costs_searches_in_proportion_to_its_length():
     assert sum(len(call.args[0]) for call in bisect.call_args_list) < 10 * len(item)
 
 
+def test_a_word_repeated_on_both_sides_costs_work_in_proportion_to_the_matches():
+    item, shard = (np.append(np.ones(n_words, dtype=int), STOP) for n_words in (200, 20_000))
+    index = WordSuffixArray(shard)
+    with patch.object(word_suffixes, "ranges", wraps=word_suffixes.ranges) as listed:
+        found = index.longest_matches(item, np.full(len(item), 10))
+    assert len(found.length) == (20_000 - 9) + (200 - 10)
+    assert sum(call.args[1].sum() for call in listed.call_args_list) < 3 * len(found.length)
+
+
 @pytest.mark.parametrize(("block_bytes", "shard_bytes"), [(BLOCK_BYTES, 2**23), (500, 300)])
 def test_all_longest_matches_are_found_however_the_work_is_cut(spark, block_bytes, shard_bytes):
     draws = random.Random(4)
