@@ -122,13 +122,13 @@ def clean_lines(
     text = column(text_col)
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     passing = F.zip_with(lines, "line_faults", lambda line, fault: F.when(fault.isNull(), line))
-    lost_share = F.try_divide(F.length(text) - F.length("clean_text"), F.length(text))
+    cleaned = F.when(text.isNotNull(), F.array_join(passing, "\n"))
+    lost_share = F.try_divide(F.length(text) - F.length(cleaned), F.length(text))
     n_words = F.col("n_words")
     repeats_itself = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     return (
         docs.withColumns({**text_statistics(text), "line_faults": F.transform(lines, first_fault)})
-        .withColumn("clean_text", F.when(text.isNotNull(), F.array_join(passing, "\n")))
-        .withColumn("lost_share", F.coalesce(lost_share, F.lit(0.0)))
+        .withColumns({"clean_text": cleaned, "lost_share": F.coalesce(lost_share, F.lit(0.0))})
         .withColumn("base_failed", (n_words < min_words) | repeats_itself)
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost_share))
     )

@@ -67,6 +67,13 @@ def test_a_document_goes_once_it_loses_more_than_half(spark):
     assert found[0].lost_share == 0.5
 
 
+def test_a_second_pass_over_the_cleaned_text_judges_its_own_loss(spark):
+    good = prose(1, 30)
+    untouched = clean_lines(documents(spark, [(1, good + "\n" + "x" * 1000)]), rules={})
+    (row,) = clean_lines(untouched, text_col="clean_text").collect()
+    assert (row.clean_text, row.lost_share, row.kept) == (good, 1001 / len(row.text), False)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert clean_lines(documents(spark, [])).isEmpty()
 
