@@ -19,6 +19,9 @@ from lendlens.sources.tables import literal_table, read_table
 
 COMBINER_PENALTY = 0.005
 
+# Each member is a column, and the combiner's sums grow with the square of their number.
+MAX_MEMBERS = 500
+
 
 def attach_candidate_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "boost_1"
@@ -85,7 +88,7 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the weights with which all candidates' probabilities add up to log-odds of approval."""
     scores = checkpoint(_usable_scores(spark, data_dir))
-    members = sorted(row.model_name for row in scores.select("model_name").distinct().collect())
+    members = _member_names(scores)
     rows, inputs = _side_by_side(scores, members)
     sizes, terms = class_sizes(rows, OUTCOME), []
     if len(sizes) == 2:
@@ -98,8 +101,7 @@ def stack_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_best_of_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack each family's best candidate, scoring every loan by a combiner that never saw it."""
     scores = checkpoint(_usable_scores(spark, data_dir))
-    best = _leaderboard(scores).where("best_of_family").select("model_name")
-    members = sorted(row.model_name for row in best.collect())
+    members = _member_names(_leaderboard(scores).where("best_of_family"))
     rows, inputs = _side_by_side(scores, members)
     rows = rows.withColumn("fold", F.pmod("score_id", F.lit(N_FOLDS)).cast("int"))
     _, log_odds = fit_logistic_by_fold(rows, inputs, OUTCOME, COMBINER_PENALTY, N_FOLDS)
@@ -132,6 +134,14 @@ def _leaderboard(scores: DataFrame) -> DataFrame:
     return leaderboard(evaluate(scores, OUTCOME, "probability", ["model_name"]))
 
 
+def _member_names(models: DataFrame) -> list[str]:
+    """All the distinct names, sorted. Too many are an error; none is ever left out."""
+    names = models.select("model_name").distinct().take(MAX_MEMBERS + 1)
+    if len(names) > MAX_MEMBERS:
+        raise ValueError(f"Cannot stack more than {MAX_MEMBERS} models; choose among them first")
+    return sorted(row.model_name for row in names)
+
+
 def _side_by_side(scores: DataFrame, members: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The loans that every member scored, with a column per member, and those columns' names."""
     columns = {f"member_{at}": F.col("model_name") == name for at, name in enumerate(members)}

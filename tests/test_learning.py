@@ -250,6 +250,13 @@ def test_the_stack_of_all_models_minimises_its_loss(spark, sample_dir):
     assert np.abs(left).max() < 1e-10
 
 
+@pytest.mark.parametrize("stack", [ensembles.stack_all_models, ensembles.stack_best_of_family])
+def test_too_many_members_are_refused_rather_than_left_out(spark, tiny_dir, monkeypatch, stack):
+    monkeypatch.setattr(ensembles, "MAX_MEMBERS", 2)
+    with pytest.raises(ValueError, match="more than 2 models"):
+        stack(spark, tiny_dir)
+
+
 def test_the_stack_of_each_familys_best_keeps_up_with_its_members(spark, sample_dir):
     found = ensembles.stack_best_of_family(spark, sample_dir).orderBy("score_id").toPandas()
     _, best = run_sql(sample_dir, f"FROM ({ensembles_sql.LEADERBOARD}) WHERE best_of_family")
