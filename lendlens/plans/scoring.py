@@ -18,6 +18,7 @@ from lendlens.operators.additive import AdditiveModels, export_model, usable_mod
 from lendlens.operators.outside_models import OutsideModel, score_with
 from lendlens.plans.evaluation import SUMMARY_COLUMNS, summarize
 from lendlens.sources.outputs import Outputs
+from lendlens.sources.scratch import checkpoint
 from lendlens.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
@@ -129,7 +130,11 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     served = None
     while intercepts := dict(islice(models, MODELS_PER_PASS)):
-        served = served or next(iter(intercepts.items()))
+        if served is None:
+            served = next(iter(intercepts.items()))
+        else:
+            # Storing the earlier passes keeps their terms from piling up in one plan.
+            comparison = checkpoint(comparison)
         comparison = comparison.unionByName(_compare(rows, terms, intercepts, served))
     return comparison
 

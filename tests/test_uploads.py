@@ -100,6 +100,7 @@ def test_without_a_saved_model_nothing_is_scored(spark, tiny_dir, tmp_path, job)
 def test_many_saved_models_are_compared_in_several_passes(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(scoring, "MODELS_PER_PASS", 4)
     comparison = scoring.compare_saved_models(spark, odd_dir)
+    assert plan_of(comparison).count("Generate inline") == 1
     assert_matches_sql(comparison, odd_dir, scoring_sql.MODEL_COMPARISON)
 
 
