@@ -12,6 +12,8 @@ from tests.odd_tables import write_null_tables, write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Suites that share a process share its session, and so must name the same folders.
+    base = tmp_path_factory.getbasetemp()
     session = build_session(
         "local[*]",
         {
@@ -19,8 +21,8 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "8",
             "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(base / "shared"),
+            "spark.sql.warehouse.dir": str(base / "warehouse"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
