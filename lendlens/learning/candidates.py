@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import Binarizer, ElementwiseProduct, VectorAssembler
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.learning import trees
 from lendlens.learning.inputs import INPUTS
+from lendlens.learning.stages import TreeEnsemble
 from lendlens.operators.sampling import repeat_rows
 
 
+@dataclass(frozen=True)
+class Fit:
+    """A fitted classifier and, if fitting gave them, its training rows by step of log-odds."""
+
+    stages: list[Transformer]
+    counts: Mapping[int, int] | None = None
+
+
 @dataclass(frozen=True)
 class Candidate(ABC):
     """A classifier with fixed settings. ``name`` gives its family up to the first underscore."""
@@ -33,13 +39,24 @@ class Candidate(ABC):
         """The column in which the fitted classifier puts its class probabilities."""
         return f"_classes_{self.name}"
 
+    @property
+    def team(self) -> Hashable:
+        """Candidates of one team share their passes over the rows in ``fit_team``."""
+        return self
+
     @abstractmethod
     def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
-        """Fit on rows of ``label``, ``weight``, ``copies`` and a vector of ``n_inputs``."""
+        """Fit on rows of ``label``, ``weight``, ``copies``, ``places_cuts`` and an input vector."""
 
-    def _columns(self, inputs: str = INPUTS) -> dict[str, str]:
+    def fit_team(
+        self, team: Sequence[Candidate], rows: DataFrame, n_inputs: int, seed: int
+    ) -> list[Fit]:
+        """Fit several candidates of this one's team."""
+        return [Fit(member.fit(rows, n_inputs, seed)) for member in team]
+
+    def _columns(self) -> dict[str, str]:
         return {
-            "featuresCol": inputs,
+            "featuresCol": INPUTS,
             "probabilityCol": self.output,
             "rawPredictionCol": f"_raw_{self.name}",
             "predictionCol": f"_label_{self.name}",
@@ -47,47 +64,76 @@ class Candidate(ABC):
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Candidate):
+class Trees(Candidate):
+    """An ensemble of decision trees. Any number of them grow side by side."""
+
+    @property
+    def team(self) -> Hashable:
+        return Trees
+
+    @property
+    def _cutting(self) -> Hashable:
+        """Equal for ensembles that get the same ``_cuts``."""
+        return "quantiles"
+
+    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
+        return self.fit_team([self], rows, n_inputs, seed)[0].stages
+
+    def fit_team(
+        self, team: Sequence[Trees], rows: DataFrame, n_inputs: int, seed: int
+    ) -> list[Fit]:
+        cutters = {member._cutting: member for member in team}
+        cuts = {way: member._cuts(rows, n_inputs, seed) for way, member in cutters.items()}
+        growths = [member._growths(cuts[member._cutting], seed) for member in team]
+        counts = trees.grow(rows, INPUTS, growths)
+        return [Fit([member._model(own)], n) for member, own, n in zip(team, growths, counts)]
+
+    def _cuts(self, rows: DataFrame, n_inputs: int, seed: int) -> list[np.ndarray]:
+        """Each input's rising cuts: its quantiles among the few rows that are marked for this."""
+        marked = rows.where("places_cuts").select("weight", vector_to_array(F.col(INPUTS)))
+        table = np.reshape([[weight, *x] for weight, x in marked.collect()], (-1, 1 + n_inputs))
+        return [trees.quantile_cuts(values, table[:, 0]) for values in table.T[1:]]
+
+    @abstractmethod
+    def _growths(self, cuts: Sequence[np.ndarray], seed: int) -> list[trees.Growth]:
+        """The ensemble before its first split."""
+
+    def _model(self, growths: Sequence[trees.Growth]) -> TreeEnsemble:
+        return TreeEnsemble(
+            inputCol=INPUTS,
+            outputCol=self.output,
+            trees=[tree for growth in growths for tree in growth.trees()],
+            boosted=isinstance(growths[0], trees.Boosting),
+        )
+
+
+@dataclass(frozen=True)
+class BoostedTrees(Trees):
     """Gradient-boosted decision trees."""
 
     max_depth: int = 3
     learning_rate: float = 0.25
     n_trees: int = 20
 
-    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
-        learner = GBTClassifier(
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            maxIter=self.n_trees,
-            minInstancesPerNode=20,
-            weightCol="weight",
-            seed=seed,
-        )
-        model = learner.setFeaturesCol(INPUTS).fit(rows)
-        # This learner, unlike the others, takes no output columns when it is constructed.
-        return [model.copy({model.getParam(k): v for k, v in self._columns().items()})]
+    def _growths(self, cuts: Sequence[np.ndarray], seed: int) -> list[trees.Growth]:
+        schedule = {"n_trees": self.n_trees, "rate": self.learning_rate}
+        return [trees.Boosting(cuts, self.max_depth, min_rows=20, **schedule)]
 
 
 @dataclass(frozen=True)
-class RandomForest(Candidate):
+class RandomForest(Trees):
     """Trees on bootstrap samples, each split chosen among a random subset of the inputs."""
 
     max_depth: int = 8
     n_trees: int = 30
 
-    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
-        return [_fit(self._learner(seed), rows)]
-
-    def _learner(self, seed: int, inputs: str = INPUTS) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            maxDepth=self.max_depth,
-            numTrees=self.n_trees,
-            minInstancesPerNode=10,
-            cacheNodeIds=True,
-            weightCol="weight",
-            seed=seed,
-            **self._columns(inputs),
-        )
+    _tree = trees.BootstrapTree
+
+    def _growths(self, cuts: Sequence[np.ndarray], seed: int) -> list[trees.Growth]:
+        return [
+            self._tree(cuts, self.max_depth, min_rows=10, seed=(seed, number))
+            for number in range(self.n_trees)
+        ]
 
 
 @dataclass(frozen=True)
@@ -102,6 +148,12 @@ class ExtraTrees(RandomForest):
 
     cuts_per_input: int = 12
 
+    _tree = trees.RandomCutTree
+
+    @property
+    def _cutting(self) -> Hashable:
+        return "random", self.cuts_per_input
+
     def cut_points(self, rows: DataFrame, seed: int) -> np.ndarray:
         """A row of cuts for each of ``cuts_per_input``, and a column for each input."""
         figures = Summarizer.metrics("min", "max", "mean", "std").summary(F.col(INPUTS))
@@ -115,19 +167,8 @@ class ExtraTrees(RandomForest):
         bulk = np.maximum(low, mean - 2 * std), np.minimum(high, mean + 2 * std)
         return np.vstack([spread(n_wide, low, high), spread(self.cuts_per_input - n_wide, *bulk)])
 
-    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
-        cuts = [cut or 1.0 for cut in self.cut_points(rows, seed).ravel().tolist()]
-        repeated, ratios, sides = (f"_{s}_{self.name}" for s in ("repeated", "ratios", "sides"))
-        # An input lies beyond its cut, as seen from zero, if their ratio exceeds 1.
-        cutting = [
-            VectorAssembler(inputCols=[INPUTS] * self.cuts_per_input, outputCol=repeated),
-            ElementwiseProduct(
-                scalingVec=[1 / cut for cut in cuts], inputCol=repeated, outputCol=ratios
-            ),
-            Binarizer(threshold=1.0, inputCol=ratios, outputCol=sides),
-        ]
-        learner = self._learner(seed, sides).setBootstrap(False).setMaxBins(2)
-        return [*cutting, _fit(learner, PipelineModel(cutting).transform(rows))]
+    def _cuts(self, rows: DataFrame, n_inputs: int, seed: int) -> list[np.ndarray]:
+        return list(np.sort(self.cut_points(rows, seed).T))
 
 
 @dataclass(frozen=True)

@@ -3,36 +3,39 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.functions.draws import draw_uniform
 from lendlens.functions.names import column
 from lendlens.functions.scores import is_outcome
-from lendlens.learning.candidates import Candidate
+from lendlens.learning.candidates import Candidate, Fit
 from lendlens.learning.inputs import FOLD, INPUTS, FoldStatistics
 from lendlens.learning.logistic import LogisticFit, smoothed_log_odds
 from lendlens.learning.stages import Blend, log_odds_of
+from lendlens.learning.trees import STEPS_PER_UNIT
 from lendlens.operators.columns import Roles, require_columns
 from lendlens.operators.sampling import balancing_copies, class_weight, fold_of
 from lendlens.session import concurrent_fits, run_concurrently
 from lendlens.sources.scratch import checkpoint
 
 _PROBABILITY = "_probability"
-_BINS_PER_UNIT = 20
 
 # Tasks grow in number and in size alike: one for this many rows, ten for a hundred times as many.
 _ROWS_FOR_ONE_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+# About this many rows decide where trees may cut an input, as in Spark ML. All rows pick the cuts.
+_ROWS_FOR_CUTS = 10_000
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -135,24 +138,29 @@ class TrainingRows:
         self, candidates: Sequence[Candidate], left_out: Sequence[int | None]
     ) -> list[Members]:
         """Fit every candidate without each given fold, with an encoding and balance of its own."""
+        spark, teams = self.rows.sparkSession, defaultdict(list)
+        for candidate in candidates:
+            teams[candidate.team].append(candidate)
+        fits = [partial(self._fit_without, f, candidates, list(teams.values())) for f in left_out]
+        return run_concurrently(spark, fits, math.ceil(concurrent_fits(spark) / max(len(teams), 1)))
+
+    def _fit_without(
+        self,
+        left_out: int | None,
+        candidates: Sequence[Candidate],
+        teams: Sequence[Sequence[Candidate]],
+    ) -> Members:
         spark, n_inputs = self.rows.sparkSession, len(self.statistics.roles.columns)
-        sizes = {fold: self._class_sizes(fold) for fold in left_out}
-        sets = {fold: self._encoded(fold, sizes[fold]) for fold in sizes if len(sizes[fold]) == 2}
-        fits = {
-            (fold, candidate): partial(candidate.fit, rows, n_inputs, self.problem.seed)
-            for candidate in candidates
-            for fold, rows in sets.items()
-        }
-        stages = dict(zip(fits, run_concurrently(spark, fits.values(), concurrent_fits(spark))))
-
-        def assemble(fold: int | None) -> Members:
-            if fold not in sets:
-                prior = smoothed_log_odds(sizes[fold][1], sizes[fold][0])
-                return Members({candidate.name: prior for candidate in candidates})
-            fitted = {candidate: stages[fold, candidate] for candidate in candidates}
-            return Members(_offsets(sets[fold], sizes[fold][1], fitted), fitted)
-
-        return run_concurrently(spark, [partial(assemble, fold) for fold in left_out])
+        sizes = self._class_sizes(left_out)
+        if len(sizes) < 2:
+            prior = smoothed_log_odds(sizes[1], sizes[0])
+            return Members({candidate.name: prior for candidate in candidates})
+        rows = self._encoded(left_out, sizes)
+        fits = [partial(t[0].fit_team, t, rows, n_inputs, self.problem.seed) for t in teams]
+        results = run_concurrently(spark, fits, concurrent_fits(spark))
+        found = dict(zip(chain(*teams), chain(*results)))
+        offsets = _offsets(rows, sizes[1], {member: found[member] for member in candidates})
+        return Members(offsets, {member: found[member].stages for member in candidates})
 
     def _class_sizes(self, left_out: int | None) -> Counter[int]:
         sizes = Counter()
@@ -164,10 +172,12 @@ class TrainingRows:
     def _encoded(self, left_out: int | None, sizes: Mapping[int, int]) -> DataFrame:
         """What a learner reads: a filter and a projection of the stored rows."""
         key, label = self.problem.key, self.problem.label
+        draw = draw_uniform(key, self.problem.seed, "cuts")
         return self.rows.where(~F.col(FOLD).eqNullSafe(left_out)).select(
             F.col(label).cast("double").alias("label"),
             class_weight(label, sizes).alias("weight"),
             balancing_copies(key, label, sizes, self.problem.seed).alias("copies"),
+            (draw < _ROWS_FOR_CUTS / sum(sizes.values())).alias("places_cuts"),
             self.statistics.inputs(left_out).alias(INPUTS),
         )
 
@@ -197,18 +207,23 @@ def train(df: DataFrame, problem: Problem, candidate: Candidate) -> PipelineMode
 
 
 def _offsets(
-    encoded: DataFrame, n_positive: int, fitted: Mapping[Candidate, Sequence[Transformer]]
+    encoded: DataFrame, n_positive: int, fits: Mapping[Candidate, Fit]
 ) -> dict[str, float]:
     """The shift of each member's log-odds at which its mean probability is the true rate.
 
-    One pass gives a histogram of the log-odds, a few hundred bins per member, to solve it on.
+    It is solved on a histogram of the log-odds, a few hundred bins per member. One pass gives
+    those that fitting did not.
     """
-    scored = PipelineModel([stage for own in fitted.values() for stage in own]).transform(encoded)
-    bins = [F.rint(log_odds_of(c.output) * _BINS_PER_UNIT).alias(c.name) for c in fitted]
-    counts = scored.unpivot([], bins, "name", "bin").groupBy("name", "bin").count().collect()
+    counts = {candidate.name: dict(fit.counts or {}) for candidate, fit in fits.items()}
+    if rest := [candidate for candidate, fit in fits.items() if fit.counts is None]:
+        scored = PipelineModel([stage for c in rest for stage in fits[c].stages]).transform(encoded)
+        bins = [F.rint(log_odds_of(c.output) * STEPS_PER_UNIT).alias(c.name) for c in rest]
+        counted = scored.unpivot([], bins, "name", "bin").groupBy("name", "bin").count()
+        for name, center, n_rows in counted.collect():
+            counts[name][center] = n_rows
     offsets, trials = {}, np.linspace(-25, 25, 2501)
-    for name, rows in groupby(sorted(counts), itemgetter(0)):
-        _, centers, n_rows = map(np.array, zip(*rows))
-        positives = n_rows @ (1 / (1 + np.exp(-np.add.outer(centers / _BINS_PER_UNIT, trials))))
+    for name, histogram in counts.items():
+        centers, n_rows = map(np.array, zip(*sorted(histogram.items())))
+        positives = n_rows @ (1 / (1 + np.exp(-np.add.outer(centers / STEPS_PER_UNIT, trials))))
         offsets[name] = float(np.interp(n_positive, positives, trials))
-    return {candidate.name: offsets[candidate.name] for candidate in fitted}
+    return offsets

@@ -5,17 +5,15 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.ml import Transformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCols, HasOutputCol
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.scores import sigmoid
-
-# Forests give probabilities of exactly 0 and 1, whose log-odds would be infinite.
-_CERTAINTY_MARGIN = 1e-4
+from lendlens.learning.trees import CERTAINTY_MARGIN, sum_of_leaves
 
 
 class SavedStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -39,8 +37,21 @@ class Blend(SavedStage, HasInputCols, HasOutputCol):
         return dataset.withColumn(self.getOutputCol(), sigmoid(log_odds))
 
 
+class TreeEnsemble(SavedStage, HasInputCol, HasOutputCol):
+    """Adds the class probabilities that boosted or averaged trees give to a vector of inputs."""
+
+    trees = Param(Params._dummy(), "trees", "each tree's levels of splits and its leaves' values")
+    boosted = Param(Params._dummy(), "boosted", "whether the values add up to half the log-odds")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees = self.getOrDefault(self.trees)
+        total = sum_of_leaves(trees, self.getInputCol())
+        p = sigmoid(2 * total) if self.getOrDefault(self.boosted) else total / len(trees)
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(1 - p, p)))
+
+
 def log_odds_of(class_probabilities: str) -> Column:
     """The finite log-odds of class 1, from a classifier's probability vector."""
     p = vector_to_array(F.col(class_probabilities))[1]
-    limited = F.greatest(F.least(p, F.lit(1 - _CERTAINTY_MARGIN)), F.lit(_CERTAINTY_MARGIN))
+    limited = F.greatest(F.least(p, F.lit(1 - CERTAINTY_MARGIN)), F.lit(CERTAINTY_MARGIN))
     return -F.log(1 / limited - 1)
