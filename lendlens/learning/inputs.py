@@ -26,6 +26,7 @@ from lendlens.learning.stages import SavedStage
 from lendlens.operators.code_tables import CodeTable
 from lendlens.operators.columns import Roles
 from lendlens.operators.distributions import cells, has_value, name_columns
+from lendlens.session import keep_wide_stages_compiled
 from lendlens.sources import files
 from lendlens.sources.scratch import checkpoint
 
@@ -60,6 +61,7 @@ class Encoder(SavedStage):
         return encoder
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        keep_wide_stages_compiled(dataset.sparkSession)
         weights = _evidence_columns(self.getOrDefault(self.codes))
         rows = CodeTable.measure(self.evidence).attach(dataset, weights)
         vector = _vector(self.getOrDefault(self.scales), list(weights.values()))

@@ -25,6 +25,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The JVM does not compile methods above 8,000 bytes, which a stage over a wide table exceeds.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Results do not depend on these settings; speed and disk use do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,8 +36,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM does not compile methods above 8,000 bytes, which a stage over a wide table exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **SHORT_METHODS,
     # Folds and micro-batches repeat the same plans, which need not be compiled again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates planning time on wide tables.
@@ -54,7 +56,16 @@ def build_session(
 
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Have the session's new streams use RocksDB, unless it was given a state store of its own."""
-    for key, value in STATE_ON_DISK.items():
+    _set_unless_given(spark, STATE_ON_DISK)
+
+
+def keep_wide_stages_compiled(spark: SparkSession) -> None:
+    """Have the session split code too long for the JVM to compile, unless it was given a limit."""
+    _set_unless_given(spark, SHORT_METHODS)
+
+
+def _set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -21,6 +21,7 @@ from lendlens.learning.inputs import INPUTS
 from lendlens.learning.logistic import LogisticFit, fit_logistic, fit_logistic_by_fold
 from lendlens.learning.search import search_models
 from lendlens.plans import ensembles, ensembles_sql, training
+from lendlens.session import SHORT_METHODS
 from lendlens.sources.models import ModelFolder
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
@@ -272,3 +273,15 @@ def test_the_full_search_has_twenty_distinct_candidates_of_every_family():
     assert len({candidate.name for candidate in FULL_SEARCH}) == 20
     families = {BoostedTrees, RandomForest, ExtraTrees, NeuralNet, Linear}
     assert set(map(type, FULL_SEARCH)) == families
+
+
+def test_a_loaded_model_scores_in_compiled_code_unless_told_otherwise(spark, tmp_path):
+    ((limit, short),) = SHORT_METHODS.items()
+    ModelFolder(spark, tmp_path).save(train(toy_rows(spark), PROBLEM, BoostedTrees("b", 1, 1, 1)))
+    model = ModelFolder(spark, tmp_path).load()
+    with settings(spark, {limit: "20000"}):
+        predict(model, toy_rows(spark))
+        assert spark.conf.get(limit) == "20000"
+        spark.conf.unset(limit)
+        predict(model, toy_rows(spark))
+        assert spark.conf.get(limit) == short
