@@ -10,6 +10,7 @@ from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,11 +157,17 @@ class TrainingRows:
             prior = smoothed_log_odds(sizes[1], sizes[0])
             return Members({candidate.name: prior for candidate in candidates})
         rows = self._encoded(left_out, sizes)
-        fits = [partial(t[0].fit_team, t, rows, n_inputs, self.problem.seed) for t in teams]
-        results = run_concurrently(spark, fits, concurrent_fits(spark))
-        found = dict(zip(chain(*teams), chain(*results)))
-        offsets = _offsets(rows, sizes[1], {member: found[member] for member in candidates})
-        return Members(offsets, {member: found[member].stages for member in candidates})
+        # One team reads the rows too seldom to repay the room that a cache takes.
+        if len(teams) > 1:
+            rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fits = [partial(t[0].fit_team, t, rows, n_inputs, self.problem.seed) for t in teams]
+            results = run_concurrently(spark, fits, concurrent_fits(spark))
+            found = dict(zip(chain(*teams), chain(*results)))
+            offsets = _offsets(rows, sizes[1], {member: found[member] for member in candidates})
+            return Members(offsets, {member: found[member].stages for member in candidates})
+        finally:
+            rows.unpersist()
 
     def _class_sizes(self, left_out: int | None) -> Counter[int]:
         sizes = Counter()

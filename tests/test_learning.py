@@ -285,3 +285,17 @@ def test_a_loaded_model_scores_in_compiled_code_unless_told_otherwise(spark, tmp
         spark.conf.unset(limit)
         predict(model, toy_rows(spark))
         assert spark.conf.get(limit) == short
+
+
+def test_families_share_one_cached_encoding_which_is_then_released(spark, monkeypatch):
+    def noting(self, rows, *args):
+        seen.append((rows, rows.storageLevel.useDisk))
+        return fit(self, rows, *args)
+
+    seen, fit = [], Linear.fit
+    monkeypatch.setattr(Linear, "fit", noting)
+    candidates = [Linear("linear"), BoostedTrees("boost", 1, n_trees=1)]
+    blend = LogisticFit(0.0, {"linear": 0.5, "boost": 0.5})
+    TrainingRows.store(toy_rows(spark), PROBLEM).fit_model(candidates, blend)
+    ((rows, was_cached),) = seen
+    assert was_cached and not rows.storageLevel.useDisk
