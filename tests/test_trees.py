@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendlens.learning import trees
 from lendlens.learning.candidates import BoostedTrees, ExtraTrees, RandomForest
 from lendlens.learning.inputs import INPUTS
+from lendlens.learning.stages import log_odds_of
 from tests.helpers import table
 
 
@@ -81,3 +82,12 @@ def test_tallies_count_every_row_in_its_node(kind):
         assert (tallies[0, 0] == expected).all()
         tree.deepen(*tree.best_splits(tallies, np.ones(2)))
     assert len(tree.finished[0][1]) > 16
+
+
+def test_random_cuts_do_not_widen_the_rows_that_are_scored(spark):
+    rows, extra = encoded_rows(spark, 3), ExtraTrees("extra", 3, 4)
+    (model,) = extra.fit(rows, 3, seed=1)
+    scored = model.transform(rows)
+    means = dict(scored.groupBy("label").agg(F.avg(log_odds_of(extra.output))).collect())
+    assert scored.columns == [*rows.columns, extra.output]
+    assert means[0] < 0 < means[1]
