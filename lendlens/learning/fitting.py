@@ -25,7 +25,7 @@ from lendlens.learning.stages import Blend, log_odds_of
 from lendlens.learning.trees import STEPS_PER_UNIT
 from lendlens.operators.columns import Roles, require_columns
 from lendlens.operators.sampling import balancing_copies, class_weight, fold_of
-from lendlens.session import concurrent_fits, run_concurrently
+from lendlens.session import concurrent_fits, keep_wide_stages_compiled, run_concurrently
 from lendlens.sources.scratch import checkpoint
 
 _PROBABILITY = "_probability"
@@ -104,6 +104,7 @@ class TrainingRows:
         tasks as their number alone calls for, so that a model depends neither on how they were
         stored nor on the size of the cluster.
         """
+        keep_wide_stages_compiled(df.sparkSession)
         key, label = problem.key, problem.label
         labelled = require_columns(df, [key, label]).where(is_outcome(F.col(label)))
         derived = PipelineModel(list(problem.derive)).transform(labelled)

@@ -33,6 +33,8 @@ from lendlens.sources.scratch import checkpoint
 INPUTS = "inputs"
 FOLD = "fold"
 
+_EVIDENCE = "_evidence"
+
 # Rows' worth of pull towards the overall rate when a category's evidence is estimated.
 _EVIDENCE_SMOOTHING = 50
 
@@ -109,22 +111,24 @@ class FoldStatistics:
         return cls(roles, n_folds, sizes, defaultdict(list, measures), counts)
 
     def with_evidence(self, rows: DataFrame) -> DataFrame:
-        """Replace each code by an array: its evidence without the row's fold and each other one."""
+        """Replace the codes by their evidence without the row's fold and each other one.
+
+        It is one array for all the codes, which takes half the room of an array for each.
+        """
         folds = range(self.n_folds)
         pairs = ", ".join(self._evidence({own, other}) for own, other in product(folds, folds))
         table = CodeTable.measure(checkpoint(self._by_category(f"array({pairs})")))
         weights = _evidence_columns(self.roles.categorical)
-        own = {
-            name: F.slice(name, F.col(FOLD) * self.n_folds + 1, self.n_folds)
-            for name in weights.values()
-        }
-        return table.attach(rows, weights).withColumns(own).drop(*self.roles.categorical)
+        start, unknown = F.col(FOLD) * self.n_folds + 1, F.array_repeat(F.expr("0F"), self.n_folds)
+        own = [F.coalesce(F.slice(name, start, self.n_folds), unknown) for name in weights.values()]
+        joined = table.attach(rows, weights).withColumn(_EVIDENCE, F.concat(*own))
+        return joined.drop(*weights, *weights.values())
 
     def inputs(self, left_out: int | None) -> Column:
         """``INPUTS`` for rows ``with_evidence``, from statistics that leave out a fold or none."""
         index = FOLD if left_out is None else left_out
-        weights = _evidence_columns(self.roles.categorical).values()
-        return _vector(self._scales(left_out), [f"{name}[{index}]" for name in weights])
+        starts = range(0, len(self.roles.categorical) * self.n_folds, self.n_folds)
+        return _vector(self._scales(left_out), [f"{_EVIDENCE}[{at} + {index}]" for at in starts])
 
     def encoder(self) -> Encoder:
         """The encoding for new rows, which draws on all the folds."""

@@ -299,3 +299,16 @@ def test_families_share_one_cached_encoding_which_is_then_released(spark, monkey
     TrainingRows.store(toy_rows(spark), PROBLEM).fit_model(candidates, blend)
     ((rows, was_cached),) = seen
     assert was_cached and not rows.storageLevel.useDisk
+
+
+def test_training_rows_are_narrow_and_compiled_in_a_plain_session(spark):
+    ((limit, short),) = SHORT_METHODS.items()
+    rows = toy_rows(spark).withColumn("other", F.expr("nullif(string(id % 4), '0')"))
+    with settings(spark, SHORT_METHODS):
+        spark.conf.unset(limit)
+        stored = TrainingRows.store(rows, PROBLEM)
+        assert spark.conf.get(limit) == short
+    assert [kind for _, kind in stored.rows.dtypes].count("array<float>") == 1
+    for key, inputs in stored.rows.select("id", stored.statistics.inputs(1)).collect():
+        assert (inputs[2] > 0) == (key % 3 == 0)
+        assert (inputs[3] == 0) == (key % 4 == 0)
