@@ -185,7 +185,7 @@ class NeuralNet(Candidate):
             seed=seed,
             **self._columns(),
         )
-        return [_fit(learner, repeat_rows(rows, F.col("copies")))]
+        return [fit_without_summary(learner, repeat_rows(rows, F.col("copies")))]
 
 
 @dataclass(frozen=True)
@@ -203,10 +203,10 @@ class Linear(Candidate):
             weightCol="weight",
             **self._columns(),
         )
-        return [_fit(learner, rows)]
+        return [fit_without_summary(learner, rows)]
 
 
-def _fit(learner: Estimator, rows: DataFrame) -> Transformer:
+def fit_without_summary(learner: Estimator, rows: DataFrame) -> Transformer:
     """Fit, and drop the training summary.
 
     The summary refers to the session and travels with the model into every scoring task. In Spark

@@ -293,8 +293,8 @@ class RandomCutTree(RandomTree):
 
     def tally(self, block: Block) -> np.ndarray:
         node, (inputs, cuts) = nodes_of(self.levels, block.bins), self.offered
-        counts, growing = np.zeros((*inputs.shape, 2), np.int64), np.flatnonzero(self.may_split)
-        for some in np.array_split(growing, math.ceil(len(growing) / _FEW_NODES)):
+        counts, nodes = np.zeros((*inputs.shape, 2), np.int64), np.arange(len(inputs))
+        for some in np.array_split(nodes, math.ceil(len(nodes) / _FEW_NODES)):
             inside = _bits(node == some.astype(node.dtype)[:, None])[:, None]
             beyond = block.sides[inputs[some], cuts[some]]
             beyond &= inside

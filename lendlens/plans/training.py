@@ -21,6 +21,7 @@ from lendlens.learning.fitting import Problem, TrainingRows, predict, train
 from lendlens.learning.inputs import FOLD
 from lendlens.learning.logistic import fit_logistic
 from lendlens.learning.search import search_grid, search_models
+from lendlens.learning.spark_forests import SparkExtraTrees, SparkForest
 from lendlens.loans import LOAN_ID, N_FOLDS, OUTCOME, SEED
 from lendlens.operators import sampling
 from lendlens.operators.columns import Roles, require_columns
@@ -156,12 +157,12 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a random forest and score the held-back fifth of the loans."""
-    return _try_candidate(spark, data_dir, families.RandomForest("forest"))
+    return _try_candidate(spark, data_dir, SparkForest("forest"))
 
 
 def train_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train extremely randomised trees and score the held-back fifth of the loans."""
-    return _try_candidate(spark, data_dir, families.ExtraTrees("extra"))
+    return _try_candidate(spark, data_dir, SparkExtraTrees("extra"))
 
 
 def train_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_ensembles_share_their_passes_and_grow_as_they_would_alone(spark):
         models = team[0].fit_team(team, rows, 3, seed=1)
         context.setLocalProperty("spark.jobGroup.id", None)
         n_jobs = len(context.statusTracker().getJobIdsForGroup(group))
-        return [model.getOrDefault("trees") for (model,) in models], n_jobs
+        return [model.stages[0].getOrDefault("trees") for model in models], n_jobs
 
     context, rows = spark.sparkContext, encoded_rows(spark, 3)
     few = [RandomForest("forest", 4, 2), ExtraTrees("extra", 4, 2)]
