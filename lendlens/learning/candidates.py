@@ -8,16 +8,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.learning import trees
+from lendlens.learning import networks, trees
+from lendlens.learning.blocks import Blocks, PackedRows
 from lendlens.learning.inputs import INPUTS
-from lendlens.learning.stages import TreeEnsemble
-from lendlens.operators.sampling import repeat_rows
+from lendlens.learning.stages import Network, TreeEnsemble
+
+Rows = DataFrame | Blocks
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,9 @@ class Candidate(ABC):
 
     name: str
 
+    # Whether ``fit`` also takes its rows packed as ``Blocks``.
+    reads_blocks = False
+
     @property
     def output(self) -> str:
         """The column in which the fitted classifier puts its class probabilities."""
@@ -45,11 +49,11 @@ class Candidate(ABC):
         return self
 
     @abstractmethod
-    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
+    def fit(self, rows: Rows, n_inputs: int, seed: int) -> list[Transformer]:
         """Fit on rows of ``label``, ``weight``, ``copies``, ``places_cuts`` and an input vector."""
 
     def fit_team(
-        self, team: Sequence[Candidate], rows: DataFrame, n_inputs: int, seed: int
+        self, team: Sequence[Candidate], rows: Rows, n_inputs: int, seed: int
     ) -> list[Fit]:
         """Fit several candidates of this one's team."""
         return [Fit(member.fit(rows, n_inputs, seed)) for member in team]
@@ -67,6 +71,8 @@ class Candidate(ABC):
 class Trees(Candidate):
     """An ensemble of decision trees. Any number of them grow side by side."""
 
+    reads_blocks = True
+
     @property
     def team(self) -> Hashable:
         return Trees
@@ -76,23 +82,29 @@ class Trees(Candidate):
         """Equal for ensembles that get the same ``_cuts``."""
         return "quantiles"
 
-    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
+    def fit(self, rows: Rows, n_inputs: int, seed: int) -> list[Transformer]:
         return self.fit_team([self], rows, n_inputs, seed)[0].stages
 
-    def fit_team(
-        self, team: Sequence[Trees], rows: DataFrame, n_inputs: int, seed: int
-    ) -> list[Fit]:
+    def fit_team(self, team: Sequence[Trees], rows: Rows, n_inputs: int, seed: int) -> list[Fit]:
         cutters = {member._cutting: member for member in team}
         cuts = {way: member._cuts(rows, n_inputs, seed) for way, member in cutters.items()}
         growths = [member._growths(cuts[member._cutting], seed) for member in team]
-        counts = trees.grow(rows, INPUTS, growths)
+        counts = trees.grow(_blocks(rows), growths)
         return [Fit([member._model(own)], n) for member, own, n in zip(team, growths, counts)]
 
-    def _cuts(self, rows: DataFrame, n_inputs: int, seed: int) -> list[np.ndarray]:
+    def _cuts(self, rows: Rows, n_inputs: int, seed: int) -> list[np.ndarray]:
         """Each input's rising cuts: its quantiles among the few rows that are marked for this."""
-        marked = rows.where("places_cuts").select("weight", vector_to_array(F.col(INPUTS)))
-        table = np.reshape([[weight, *x] for weight, x in marked.collect()], (-1, 1 + n_inputs))
-        return [trees.quantile_cuts(values, table[:, 0]) for values in table.T[1:]]
+
+        def marked(block: PackedRows) -> np.ndarray:
+            order = block.extra("places_cuts")
+            chosen = np.flatnonzero(order)
+            places = order[chosen], np.full(len(chosen), block.place[0])
+            return np.vstack([*places, block.extra("weight")[chosen], block.inputs(chosen)])
+
+        # Weights are added up in the rows' stored order, because rounding decides tied quantiles.
+        table = np.hstack(_blocks(rows).map(marked).collect())
+        weights, *inputs = table[2:, np.lexsort(table[:2])]
+        return [trees.quantile_cuts(values, weights) for values in inputs]
 
     @abstractmethod
     def _growths(self, cuts: Sequence[np.ndarray], seed: int) -> list[trees.Growth]:
@@ -154,10 +166,10 @@ class ExtraTrees(RandomForest):
     def _cutting(self) -> Hashable:
         return "random", self.cuts_per_input
 
-    def cut_points(self, rows: DataFrame, seed: int) -> np.ndarray:
+    def cut_points(self, rows: Rows, seed: int) -> np.ndarray:
         """A row of cuts for each of ``cuts_per_input``, and a column for each input."""
-        figures = Summarizer.metrics("min", "max", "mean", "std").summary(F.col(INPUTS))
-        low, high, mean, std = (vector.toArray() for vector in rows.select(figures).first()[0])
+        figures = _blocks(rows).moments()
+        low, high, mean, std = figures.low, figures.high, figures.mean, figures.std()
         draws, n_wide = np.random.default_rng(seed), self.cuts_per_input // 2
 
         def spread(n_cuts: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -167,43 +179,65 @@ class ExtraTrees(RandomForest):
         bulk = np.maximum(low, mean - 2 * std), np.minimum(high, mean + 2 * std)
         return np.vstack([spread(n_wide, low, high), spread(self.cuts_per_input - n_wide, *bulk)])
 
-    def _cuts(self, rows: DataFrame, n_inputs: int, seed: int) -> list[np.ndarray]:
+    def _cuts(self, rows: Rows, n_inputs: int, seed: int) -> list[np.ndarray]:
         return list(np.sort(self.cut_points(rows, seed).T))
 
 
 @dataclass(frozen=True)
-class NeuralNet(Candidate):
-    """A feed-forward network. It takes no row weights, so the rarer class is repeated instead."""
+class Layered(Candidate):
+    """Layers of weighted sums, fitted by descending the gradient of the log loss."""
+
+    reads_blocks = True
+
+    def fit(self, rows: Rows, n_inputs: int, seed: int) -> list[Transformer]:
+        layers = [layer.tolist() for layer in self._layers(rows, n_inputs, seed)]
+        return [Network(inputCol=INPUTS, outputCol=self.output, layers=layers)]
+
+    def fit_team(self, team: Sequence[Layered], rows: Rows, n_inputs: int, seed: int) -> list[Fit]:
+        def counted(model: Network) -> Fit:
+            layers = list(map(np.array, model.getOrDefault(model.layers)))
+            return Fit([model], networks.log_odds_counts(_blocks(rows), layers))
+
+        return [counted(*member.fit(rows, n_inputs, seed)) for member in team]
+
+    @abstractmethod
+    def _layers(self, rows: Rows, n_inputs: int, seed: int) -> networks.Layers:
+        """The fitted weights."""
+
+
+@dataclass(frozen=True)
+class NeuralNet(Layered):
+    """A feed-forward network. It balances the classes by counting the rarer one's ``copies``."""
 
     hidden_layers: tuple[int, ...] = (8,)
     n_iterations: int = 30
 
-    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
-        learner = MultilayerPerceptronClassifier(
-            layers=[n_inputs, *self.hidden_layers, 2],
-            maxIter=self.n_iterations,
-            seed=seed,
-            **self._columns(),
-        )
-        return [fit_without_summary(learner, repeat_rows(rows, F.col("copies")))]
+    def _layers(self, rows: Rows, n_inputs: int, seed: int) -> networks.Layers:
+        widths = [n_inputs, *self.hidden_layers, 2]
+        start = _first_weights(rows.sparkSession, widths, seed)
+        return networks.fit_network(_blocks(rows), widths, start, self.n_iterations, tolerance=1e-6)
 
 
 @dataclass(frozen=True)
-class Linear(Candidate):
+class Linear(Layered):
     """Ridge-penalised logistic regression."""
 
     penalty: float = 0.003
 
-    def fit(self, rows: DataFrame, n_inputs: int, seed: int) -> list[Transformer]:
-        learner = LogisticRegression(
-            regParam=self.penalty,
-            standardization=False,
-            tol=1e-5,
-            maxIter=40,
-            weightCol="weight",
-            **self._columns(),
-        )
-        return [fit_without_summary(learner, rows)]
+    def _layers(self, rows: Rows, n_inputs: int, seed: int) -> networks.Layers:
+        return networks.fit_linear(_blocks(rows), self.penalty, max_steps=40, tolerance=1e-5)
+
+
+def _blocks(rows: Rows) -> Blocks:
+    return rows if isinstance(rows, Blocks) else Blocks(rows, INPUTS)
+
+
+def _first_weights(spark: SparkSession, widths: list[int], seed: int) -> np.ndarray:
+    """The random weights that Spark ML gives a network before its first step."""
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), widths[0]))
+    blank = spark.range(1, numPartitions=1).select(F.lit(0.0), zeros).toDF("label", "features")
+    untrained = MultilayerPerceptronClassifier(layers=widths, maxIter=0, seed=seed).fit(blank)
+    return untrained.weights.toArray()
 
 
 def fit_without_summary(learner: Estimator, rows: DataFrame) -> Transformer:

@@ -12,12 +12,14 @@ from itertools import chain
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.draws import draw_uniform
 from lendlens.functions.names import column
 from lendlens.functions.scores import is_outcome
+from lendlens.learning.blocks import Blocks
 from lendlens.learning.candidates import Candidate, Fit
 from lendlens.learning.inputs import FOLD, INPUTS, FoldStatistics
 from lendlens.learning.logistic import LogisticFit, smoothed_log_odds
@@ -129,7 +131,8 @@ class TrainingRows:
             return members.log_odds(encoded, [self.problem.key, self.problem.label, FOLD])
 
         parts = [partial(score, *pair) for pair in zip(folds, self._fit(candidates, folds))]
-        return checkpoint(reduce(DataFrame.union, run_concurrently(self.rows.sparkSession, parts)))
+        scores = reduce(DataFrame.union, run_concurrently(self.rows.sparkSession, parts))
+        return checkpoint(scores).coalesce(n_tasks(sum(self.statistics.sizes.values())))
 
     def fit_model(self, candidates: Sequence[Candidate], blend: LogisticFit) -> PipelineModel:
         """Fit, on all the rows, those of the candidates that the blend uses."""
@@ -157,17 +160,23 @@ class TrainingRows:
         if len(sizes) < 2:
             prior = smoothed_log_odds(sizes[1], sizes[0])
             return Members({candidate.name: prior for candidate in candidates})
-        rows = self._encoded(left_out, sizes)
-        # One team reads the rows too seldom to repay the room that a cache takes.
-        if len(teams) > 1:
+        encoded = self._encoded(left_out, sizes)
+        rows, seed = encoded.withColumn(INPUTS, array_to_vector(F.col(INPUTS))), self.problem.seed
+        blocks = Blocks(encoded, INPUTS)
+        sources = [blocks if team[0].reads_blocks else rows for team in teams]
+        # One team reads the plain rows too seldom to repay the room that their cache takes.
+        if sources.count(rows) > 1:
             rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fits = [partial(t[0].fit_team, t, rows, n_inputs, self.problem.seed) for t in teams]
+            if blocks in sources:
+                blocks.cache()
+            fits = [partial(t[0].fit_team, t, it, n_inputs, seed) for t, it in zip(teams, sources)]
             results = run_concurrently(spark, fits, concurrent_fits(spark))
             found = dict(zip(chain(*teams), chain(*results)))
             offsets = _offsets(rows, sizes[1], {member: found[member] for member in candidates})
             return Members(offsets, {member: found[member].stages for member in candidates})
         finally:
+            blocks.unpersist()
             rows.unpersist()
 
     def _class_sizes(self, left_out: int | None) -> Counter[int]:
@@ -186,7 +195,7 @@ class TrainingRows:
             class_weight(label, sizes).alias("weight"),
             balancing_copies(key, label, sizes, self.problem.seed).alias("copies"),
             (draw < _ROWS_FOR_CUTS / sum(sizes.values())).alias("places_cuts"),
-            self.statistics.inputs(left_out).alias(INPUTS),
+            self.statistics.input_values(left_out).alias(INPUTS),
         )
 
 

@@ -66,8 +66,8 @@ class Encoder(SavedStage):
         keep_wide_stages_compiled(dataset.sparkSession)
         weights = _evidence_columns(self.getOrDefault(self.codes))
         rows = CodeTable.measure(self.evidence).attach(dataset, weights)
-        vector = _vector(self.getOrDefault(self.scales), list(weights.values()))
-        return rows.withColumn(INPUTS, vector).drop(*weights.values())
+        values = _values(self.getOrDefault(self.scales), list(weights.values()))
+        return rows.withColumn(INPUTS, array_to_vector(values)).drop(*weights.values())
 
 
 @dataclass(frozen=True)
@@ -126,9 +126,13 @@ class FoldStatistics:
 
     def inputs(self, left_out: int | None) -> Column:
         """``INPUTS`` for rows ``with_evidence``, from statistics that leave out a fold or none."""
+        return array_to_vector(self.input_values(left_out))
+
+    def input_values(self, left_out: int | None) -> Column:
+        """``inputs`` as a plain array."""
         index = FOLD if left_out is None else left_out
         starts = range(0, len(self.roles.categorical) * self.n_folds, self.n_folds)
-        return _vector(self._scales(left_out), [f"{_EVIDENCE}[{at} + {index}]" for at in starts])
+        return _values(self._scales(left_out), [f"{_EVIDENCE}[{at} + {index}]" for at in starts])
 
     def encoder(self) -> Encoder:
         """The encoding for new rows, which draws on all the folds."""
@@ -185,9 +189,9 @@ def _evidence_columns(codes: Sequence[str]) -> dict[str, str]:
     return {name: f"_evidence_{position}" for position, name in enumerate(codes)}
 
 
-def _vector(scales: Sequence[tuple[str, float, float]], weights: Sequence[str]) -> Column:
+def _values(scales: Sequence[tuple[str, float, float]], weights: Sequence[str]) -> Column:
     values = [*(_scaled(*scale) for scale in scales), *weights]
-    return array_to_vector(F.expr(f"array({', '.join(f'nvl({v}, 0D)' for v in values)})"))
+    return F.expr(f"array({', '.join(f'nvl({v}, 0D)' for v in values)})")
 
 
 def _scaled(name: str, center: float, scale: float) -> str:

@@ -53,8 +53,13 @@ def search_models(
         partial(fit_logistic_by_fold, scores, inputs, problem.label, STACK_PENALTY, n_folds)
         for inputs in members.values()
     ]
-    blends, out_of_fold = zip(*run_concurrently(df.sparkSession, fits))
-    stacks = _metrics(scores, problem, dict(zip(members, out_of_fold)))
+    # Each combiner passes over the scores several times, and a cache reads faster than a file.
+    scores.persist()
+    try:
+        blends, out_of_fold = zip(*run_concurrently(df.sparkSession, fits))
+        stacks = _metrics(scores, problem, dict(zip(members, out_of_fold)))
+    finally:
+        scores.unpersist()
 
     board = leaderboard(singles.unionByName(stacks))
     leader = _leader(board, candidates)

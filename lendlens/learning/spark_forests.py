@@ -18,6 +18,7 @@ from lendlens.learning.inputs import INPUTS
 class SparkForest(RandomForest):
     """A random forest fitted by Spark ML."""
 
+    reads_blocks = False
     fit_team = Candidate.fit_team
 
     @property

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.functions.scores import sigmoid
+from lendlens.learning.networks import network_output
 from lendlens.learning.trees import CERTAINTY_MARGIN, sum_of_leaves
 
 
@@ -50,6 +51,16 @@ class TreeEnsemble(SavedStage, HasInputCol, HasOutputCol):
         return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(1 - p, p)))
 
 
+class Network(SavedStage, HasInputCol, HasOutputCol):
+    """Adds the class probabilities that a network or a linear model gives to a vector of inputs."""
+
+    layers = Param(Params._dummy(), "layers", "each layer's weights by input, then its biases")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        p = sigmoid(network_output(self.getOrDefault(self.layers), self.getInputCol()))
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(1 - p, p)))
+
+
 def log_odds_of(class_probabilities: str) -> Column:
     """The finite log-odds of class 1, from a classifier's probability vector."""
     p = vector_to_array(F.col(class_probabilities))[1]

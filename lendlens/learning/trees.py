@@ -12,16 +12,18 @@ import sys
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, TaskContext, cloudpickle
+from pyspark import RDD, cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendlens.learning.blocks import CACHE_LEVEL, Blocks, PackedRows, add_up_tasks, lines_of
+
 # Tasks receive this module's code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,21 +35,18 @@ CERTAINTY_MARGIN = 1e-4
 # How finely a model's log-odds on its training rows are counted.
 STEPS_PER_UNIT = 20
 
-# A block's working arrays stay in the processor's cache.
-_BLOCK_ROWS = 2**15
-
 # Up to this many nodes, a comparison of all rows per node beats a lookup per row.
 _FEW_NODES = 16
 
+# The bits of this many nodes and their cuts stay in the processor's cache.
+_NODES_AT_ONCE = 4
+
 # A pass takes a fraction of a microsecond per row, so smaller tasks would mostly be starting up.
 _ROWS_PER_TASK = 500_000
 
 # About how many nodes' tallies one task adds up.
 _NODES_PER_TASK = 5_000
 
-# Small tallies of more tasks than this are added up in two steps.
-_TASKS_COLLECTED_AT_ONCE = 64
-
 # Gains that are this small, or this close to each other, are so by rounding only.
 _NO_GAIN = 1e-20
 _EQUAL_GAINS = 1e-10
@@ -82,14 +81,15 @@ def nodes_of(levels: Sequence[Level], columns: np.ndarray) -> np.ndarray:
                 beyond |= (node == at) & (columns[inputs[at]] > cuts[at].item())
         else:
             node = node.astype(np.intp)
-            cells = (inputs * n_rows).take(node) + np.arange(n_rows)
-            beyond = columns.take(cells) > cuts.take(node)
+            cells = _pick(inputs * n_rows, node)
+            cells += np.arange(n_rows)
+            beyond = _pick(columns, cells) > _pick(cuts.astype(columns.dtype), node)
         kind = np.min_scalar_type(2 * len(inputs) - 1)
         if splits.all():
             node = node.astype(kind, copy=False) * 2 + beyond.view(np.uint8)
         else:
             first_child = np.arange(len(splits)) + splits.cumsum() - splits
-            node = first_child.astype(kind).take(node) + beyond.view(np.uint8)
+            node = _pick(first_child.astype(kind), node) + beyond.view(np.uint8)
     return node
 
 
@@ -101,9 +101,9 @@ def sum_of_leaves(trees: Sequence[Mapping[str, list]], inputs: str) -> Column:
     ]
 
     def add_up(vectors: pa.Array) -> pa.Array:
-        columns, total = _columns(vectors), np.zeros(len(vectors))
+        columns, total = lines_of(vectors), np.zeros(len(vectors))
         for levels, values in arrays:
-            total += values.take(nodes_of(levels, columns))
+            total += _pick(values, nodes_of(levels, columns))
         return pa.array(total)
 
     return F.arrow_udf(add_up, "double")(vector_to_array(F.col(inputs)))
@@ -127,6 +127,18 @@ class Block:
         """By input and cut, a bit for each row that lies beyond it."""
         return np.stack([_bits(self.bins > cut) for cut in range(self.n_cuts)], axis=1)
 
+    def members(self, levels: Sequence[Level]) -> np.ndarray:
+        """By node below the last level, a bit for each row that reaches it."""
+        inside = _bits(np.ones((1, self.bins.shape[1]), bool))
+        for inputs, cuts, splits in levels:
+            beyond = self.sides[inputs[splits], cuts[splits]]
+            beyond &= inside[splits]
+            first_child = np.flatnonzero(splits) + np.arange(len(beyond))
+            inside = inside.repeat(1 + splits, axis=0)
+            inside[first_child] ^= beyond
+            inside[first_child + 1] = beyond
+        return inside
+
 
 class Growth(ABC):
     """Trees that grow one after the other, by the splits that most reduce the weighted variance.
@@ -160,7 +172,7 @@ class Growth(ABC):
 
     def total(self, bins: np.ndarray) -> np.ndarray:
         """For each row, the sum of its values in the finished trees."""
-        return sum(values[nodes_of(tree, bins).astype(np.intp)] for tree, values in self.finished)
+        return sum(_pick(values, nodes_of(tree, bins)) for tree, values in self.finished)
 
     def best_splits(self, tallies: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each node's best offer and bin, whether it splits there, and the next level's values."""
@@ -216,7 +228,8 @@ class Growth(ABC):
 class Boosting(Growth):
     """A tree on outcomes of -1 and 1, then trees on the gradient of the log loss.
 
-    Their values add up to half the log-odds.
+    Their values add up to half the log-odds. Only the smaller side of each split is tallied: the
+    other has what remains of their parent's tallies.
     """
 
     def __init__(
@@ -224,21 +237,45 @@ class Boosting(Growth):
     ):
         super().__init__(cuts, max_depth, min_rows)
         self.n_trees, self.rate = n_trees, rate
+        self.is_tallied = self.parent_tallies = None
 
     def tally(self, block: Block) -> np.ndarray:
+        node = nodes_of(self.levels, block.bins)
+        if self.levels:
+            rows = np.flatnonzero(_pick(self.is_tallied, node))
+            bins, node = block.bins.take(rows, axis=1, mode="clip"), _pick(node, rows)
+            block = Block(block.place, block.label, bins, block.n_cuts)
         sign = 2.0 * block.label - 1
-        target = np.full(block.bins.shape[1], sign)
+        target = np.full(len(node), sign)
         if self.finished:
             target = 4 * sign / (1 + np.exp(2 * sign * self.total(block.bins)))
-        start = nodes_of(self.levels, block.bins).astype(np.intp) * N_BINS**2
-        size, by_input = len(self.may_split) * N_BINS**2, []
+        start, size = node.astype(np.intp) * N_BINS**2, len(self.may_split) * N_BINS**2
+        joint, ones = np.empty((2, len(self.may_split), N_BINS, N_BINS)), np.ones(N_BINS)
+        (counts, sums), cells, by_input = joint.reshape(2, size), np.empty_like(start), []
         for pair in block.pairs:
-            cells = start + pair
-            joint = np.array([np.bincount(cells, None, size), np.bincount(cells, target, size)])
-            joint = joint.reshape(2, -1, N_BINS, N_BINS)
-            by_input += [joint.sum(axis=3), joint.sum(axis=2)]
+            np.add(start, pair, out=cells)
+            counts[:], sums[:] = np.bincount(cells, None, size), np.bincount(cells, target, size)
+            by_input += [joint @ ones, ones @ joint]
         return np.stack(by_input[: len(self.cuts)], axis=2)
 
+    def best_splits(self, tallies: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The splits, and last the tallies of all nodes."""
+        if self.levels:
+            n_children = 1 + self.levels[-1][2]
+            tallied = np.add.reduceat(tallies, n_children.cumsum() - n_children, axis=2)
+            rest = (self.parent_tallies - tallied).repeat(n_children, axis=2)
+            tallies = np.where(self.is_tallied[:, None, None], tallies, rest * (rest[:, :1] > 0))
+        return *super().best_splits(tallies, weights), tallies
+
+    def deepen(self, *found: np.ndarray) -> None:
+        slots, bins, splits, values, tallies = found
+        super().deepen(slots, bins, splits, values)
+        nodes = np.arange(len(slots))
+        n_below = tallies[:, 0].sum(axis=0)[nodes, slots].cumsum(axis=1)
+        few_below = 2 * n_below[nodes, bins] <= n_below[:, -1]
+        self.is_tallied = np.c_[splits & few_below, ~few_below][np.c_[np.ones_like(splits), splits]]
+        self.parent_tallies = tallies if self.levels else None
+
     def offer(self) -> tuple[np.ndarray, np.ndarray]:
         inputs = np.tile(np.arange(len(self.cuts)), (len(self.may_split), 1))
         return inputs, np.zeros_like(inputs)
@@ -274,14 +311,16 @@ class BootstrapTree(RandomTree):
         n_rows = block.bins.shape[1]
         copies = _poisson(np.random.default_rng([*self.seed, 1, *block.place]), n_rows)
         drawn = np.flatnonzero(copies > 0)
-        copies = copies.take(drawn).astype(float)
-        node = nodes_of(self.levels, block.bins).take(drawn).astype(np.intp)
+        copies = _pick(copies, drawn).astype(float)
+        node = _pick(nodes_of(self.levels, block.bins), drawn).astype(np.intp)
         start, size = node * N_BINS, len(self.may_split) * N_BINS
-        counts = [
-            np.bincount(start + block.bins.take(lines[node] + drawn), copies, size)
-            for lines in self.offered[0].T * n_rows
-        ]
-        return np.array(counts, np.int64).reshape(1, len(counts), -1, N_BINS).swapaxes(1, 2)
+        lines, cells = self.offered[0].T * n_rows, np.empty_like(node)
+        counts = np.empty((len(lines), size), np.int64)
+        for own, line in zip(counts, lines):
+            line.take(node, out=cells, mode="clip")
+            cells += drawn
+            own[:] = np.bincount(np.add(start, _pick(block.bins, cells), out=cells), copies, size)
+        return counts.reshape(1, len(counts), -1, N_BINS).swapaxes(1, 2)
 
     def offer(self) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.draw(len(self.cuts))
@@ -292,14 +331,15 @@ class RandomCutTree(RandomTree):
     """Rows count once; nodes pick among a few random cuts, of which every input has as many."""
 
     def tally(self, block: Block) -> np.ndarray:
-        node, (inputs, cuts) = nodes_of(self.levels, block.bins), self.offered
-        counts, nodes = np.zeros((*inputs.shape, 2), np.int64), np.arange(len(inputs))
-        for some in np.array_split(nodes, math.ceil(len(nodes) / _FEW_NODES)):
-            inside = _bits(node == some.astype(node.dtype)[:, None])[:, None]
+        inside, (inputs, cuts) = block.members(self.levels), self.offered
+        counts = np.empty((*inputs.shape, 2), np.int64)
+        for at in range(0, len(inputs), _NODES_AT_ONCE):
+            some = slice(at, at + _NODES_AT_ONCE)
             beyond = block.sides[inputs[some], cuts[some]]
-            beyond &= inside
-            counts[some, :, 1] = n_beyond = np.bitwise_count(beyond).sum(axis=2, dtype=np.uint16)
-            counts[some, :, 0] = np.bitwise_count(inside).sum(axis=2) - n_beyond
+            beyond &= inside[some, None]
+            counts[some, :, 1] = np.bitwise_count(beyond).sum(axis=2, dtype=np.uint16)
+        n_inside = np.bitwise_count(inside).sum(axis=1, dtype=np.uint16)
+        counts[..., 0] = n_inside[:, None] - counts[..., 1]
         return counts[None]
 
     def offer(self) -> tuple[np.ndarray, np.ndarray]:
@@ -307,7 +347,14 @@ class RandomCutTree(RandomTree):
         return np.divmod(self.draw(len(self.cuts) * per_input), per_input)
 
 
-def grow(rows: DataFrame, inputs: str, ensembles: Sequence[Sequence[Growth]]) -> list[Counter[int]]:
+def count_log_odds(probabilities: np.ndarray) -> Counter[int]:
+    """How many of the probabilities have which log-odds, in steps of ``1 / STEPS_PER_UNIT``."""
+    log_odds = -np.log(1 / probabilities.clip(CERTAINTY_MARGIN, 1 - CERTAINTY_MARGIN) - 1)
+    steps, n_rows = np.unique_counts(np.rint(log_odds * STEPS_PER_UNIT).astype(np.int16))
+    return Counter(dict(zip(steps.tolist(), n_rows.tolist())))
+
+
+def grow(rows: Blocks, ensembles: Sequence[Sequence[Growth]]) -> list[Counter[int]]:
     """Finish the ensembles on rows of both labels, with balanced classes. The rows are read once.
 
     Returns each ensemble's log-odds on these rows, counted in steps of ``1 / STEPS_PER_UNIT``.
@@ -315,7 +362,7 @@ def grow(rows: DataFrame, inputs: str, ensembles: Sequence[Sequence[Growth]]) ->
     growths = [growth for ensemble in ensembles for growth in ensemble]
     cut_sets = {id(growth.cuts): growth.cuts for growth in growths}
     set_of = {growth: list(cut_sets).index(id(growth.cuts)) for growth in growths}
-    blocks = _binned(rows, inputs, list(cut_sets.values())).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _binned(rows, list(cut_sets.values())).persist(CACHE_LEVEL)
     try:
         sizes = blocks.map(lambda block: np.eye(2)[block[1]] * block[2].shape[-1]).reduce(add)
         merged = blocks.coalesce(math.ceil(sizes.sum() / _ROWS_PER_TASK))
@@ -331,31 +378,15 @@ def grow(rows: DataFrame, inputs: str, ensembles: Sequence[Sequence[Growth]]) ->
         blocks.unpersist()
 
 
-def _binned(rows: DataFrame, inputs: str, cut_sets: Sequence[Sequence[np.ndarray]]) -> RDD:
-    """For up to ``_BLOCK_ROWS`` rows: their place, their one label, and bins by set and input."""
+def _binned(rows: Blocks, cut_sets: Sequence[Sequence[np.ndarray]]) -> RDD:
+    """For each block: its place, its one label, and bins by set and input."""
     kind = np.min_scalar_type(max(len(own) for cuts in cut_sets for own in cuts))
-    shape = len(cut_sets), len(cut_sets[0])
-
-    def bins_of(columns: np.ndarray, cuts: Sequence[np.ndarray]) -> list[np.ndarray]:
-        return [(x > own[:, None]).view(np.uint8).sum(0, kind) for x, own in zip(columns, cuts)]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.empty((*shape, 0), kind)] for _ in range(2)]
-        for batch in batches:
-            columns, labels = _columns(batch[1]), batch[0].to_numpy()
-            bins = np.array([bins_of(columns, cuts) for cuts in cut_sets])
-            for label, own in enumerate(parts):
-                own.append(bins.compress(labels == label, axis=2))
-        for label, bins in enumerate(map(np.dstack, parts)):
-            for start in range(0, bins.shape[2], _BLOCK_ROWS):
-                place = [TaskContext.get().partitionId(), label, start]
-                block = bins[..., start : start + _BLOCK_ROWS].tobytes()
-                yield pa.record_batch({"place": [place], "label": [label], "bins": [block]})
-
-    vectors = rows.select("label", vector_to_array(F.col(inputs)).alias(inputs))
-    return vectors.mapInArrow(pack, "place array<bigint>, label bigint, bins binary").rdd.map(
-        lambda row: (row.place, row.label, np.frombuffer(row.bins, kind).reshape(*shape, -1))
-    )
+
+    def bins_of(block: PackedRows, cuts: Sequence[np.ndarray]) -> list[np.ndarray]:
+        pairs = zip(block.columns, cuts)
+        return [_pick(own.searchsorted(table).astype(kind), codes) for (table, codes), own in pairs]
+
+    return rows.map(lambda it: (it.place, it.label, np.array([bins_of(it, c) for c in cut_sets])))
 
 
 def _tallies(blocks: RDD, growing: Sequence[Growth], sets: Sequence[int]) -> RDD:
@@ -382,8 +413,7 @@ def _splits_of_few_nodes(tallies: RDD, growing: Sequence[Growth], weights: np.nd
     def merge(one: dict, other: dict) -> dict:
         return {at: one.get(at, 0) + other.get(at, 0) for at in one | other}
 
-    depth = 1 if tallies.getNumPartitions() <= _TASKS_COLLECTED_AT_ONCE else 2
-    totals = tallies.map(lambda pair: dict([pair])).treeReduce(merge, depth)
+    totals = add_up_tasks(tallies.map(lambda pair: dict([pair])), merge)
     return [(at, growing[at].best_splits(total, weights)) for at, total in totals.items()]
 
 
@@ -400,16 +430,15 @@ def _log_odds_counts(
     def count(ensemble: Sequence[Growth], bins: np.ndarray) -> Counter[int]:
         total = sum(growth.total(bins) for growth in ensemble)
         p = (1 + np.tanh(total)) / 2 if isinstance(ensemble[0], Boosting) else total / len(ensemble)
-        log_odds = -np.log(1 / p.clip(CERTAINTY_MARGIN, 1 - CERTAINTY_MARGIN) - 1)
-        steps, n_rows = np.unique_counts(np.rint(log_odds * STEPS_PER_UNIT).astype(np.int16))
-        return Counter(dict(zip(steps.tolist(), n_rows.tolist())))
+        return count_log_odds(p)
 
     counts = blocks.map(lambda block: [count(it, block[2][at]) for it, at in zip(ensembles, sets)])
     return counts.reduce(lambda one, other: list(map(add, one, other)))
 
 
-def _columns(vectors: pa.Array) -> np.ndarray:
-    return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist. Checking them would take twice as long."""
+    return values.take(places, mode="clip")
 
 
 def _bits(flags: np.ndarray) -> np.ndarray:

@@ -27,6 +27,7 @@ from lendlens.plans.drills import swap_pair
 from lendlens.plans.features import SUBSETS, add_features, train_or_holdout
 from lendlens.plans.scoring import trained_scorer
 from lendlens.plans.training import approval_problem, model_folder, select_model, train_or_test
+from lendlens.session import keep_wide_stages_compiled
 from lendlens.sources import files
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.run_log import append_run
@@ -131,6 +132,7 @@ def versioned_stage_tables(
 
 def _register(outputs: Outputs, data_dir: str) -> Stage:
     spark = outputs.spark
+    keep_wide_stages_compiled(spark)
     source = files.fingerprint(spark, table_path(spark, data_dir, "applications"))
     return Stage(outputs, "applications", 0, source, read_table(spark, data_dir, "applications"))
 

@@ -10,11 +10,12 @@ from lendlens.plans.exploration import category_distribution
 from lendlens.plans.ingest import import_register
 from lendlens.plans.submissions import reset_baseline, submit_upload
 from lendlens.plans.tracking import run_comparison
+from lendlens.session import SHORT_METHODS
 from lendlens.sources.csv_files import read_text_csv
 from lendlens.sources.outputs import Outputs
 from lendlens.sources.tables import read_table
 from lendlens.sources.versions import VersionedTable
-from tests.helpers import auc, run_sql, values
+from tests.helpers import auc, run_sql, settings, values
 from tests.odd_tables import write_tables
 
 SMALL_SEARCH = [BoostedTrees("boost_1", 3, 0.4, 5), Linear("linear_1"), Linear("linear_2", 10.0)]
@@ -128,3 +129,15 @@ def test_the_command_line_explains_every_job():
     assert all(name in cli.build_parser().format_help() for name in cli.jobs())
     with pytest.raises(SystemExit):
         cli.main(["drift_report"])
+
+
+def test_the_first_stage_is_compiled_in_a_plain_session(spark, tmp_path, monkeypatch):
+    def stop(rows):
+        raise InterruptedError(spark.conf.get(limit))
+
+    ((limit, short),) = SHORT_METHODS.items()
+    spark.range(1).write.parquet(str(tmp_path / "applications.parquet"))
+    monkeypatch.setattr(workflow, "decided_applications", stop)
+    with settings(spark, SHORT_METHODS), pytest.raises(InterruptedError, match=f"^{short}$"):
+        spark.conf.unset(limit)
+        workflow.training_workflow(spark, str(tmp_path), tmp_path / "out")
